@@ -1,0 +1,75 @@
+"""The three kinds of raw record, and how their text becomes typed columns."""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse import schemas
+from tallyhouse.functions.parsing import as_code, as_id, as_int, as_price, as_years
+
+
+@dataclass(frozen=True)
+class RecordKind:
+    """A record is well-formed if every field in `readers` can be read. Other fields stay text."""
+
+    name: str
+    fields: list[str]
+    csv_header: list[str]
+    readers: Mapping[str, Callable[[Column], Column]]
+
+    def parse(self, raw: DataFrame) -> DataFrame:
+        """Every row with its origin, typed fields, `raw` fields and the `reason` it is malformed, if it is."""
+        present = raw.columns
+        origin = [
+            column.name if column.name in present else F.lit(None).cast(column.dataType).alias(column.name)
+            for column in schemas.ORIGIN
+        ]
+        typed = [self.readers[name](F.col(name)).alias(name) if name in self.readers else name for name in self.fields]
+        reason = F.coalesce(*[F.when(F.isnull(name), f"parse:{name}") for name in self.readers])
+        return raw.select(*origin, *typed, F.struct(*self.fields).alias("raw")).withColumn("reason", reason)
+
+    def well_formed(self, raw: DataFrame) -> DataFrame:
+        """The origin and typed fields of the well-formed rows."""
+        return accepted(self.parse(raw))
+
+
+def accepted(parsed: DataFrame) -> DataFrame:
+    """The well-formed ones among parsed rows."""
+    return parsed.where(F.isnull("reason")).drop("raw", "reason")
+
+
+def refused(parsed: DataFrame) -> DataFrame:
+    """The malformed ones among parsed rows, as they are quarantined."""
+    return parsed.where(F.isnotnull("reason")).select(*schemas.ORIGIN.names, "reason", "raw")
+
+
+# `csv_header` holds the names that senders use for the fields, in the same order.
+CUSTOMERS = RecordKind(
+    name="customers",
+    fields=schemas.CUSTOMER_FIELDS.names,
+    csv_header=[
+        "Customer_ID",
+        "Gender",
+        "Age",
+        "Occupation",
+        "City_Category",
+        "Stay_In_Current_City_Years",
+        "Marital_Status",
+    ],
+    readers={"customer_id": as_id, "stay_in_current_city_years": as_years, "marital_status": as_int},
+)
+PRODUCTS = RecordKind(
+    name="products",
+    fields=schemas.PRODUCT_FIELDS.names,
+    csv_header=["Product_ID", "Product_Category", "price$", "storeID", "storeName", "supplierID", "supplierName"],
+    readers={"product_id": as_code, "price": as_price, "store_id": as_id, "supplier_id": as_id},
+)
+LINES = RecordKind(
+    name="transactions",
+    fields=schemas.LINE_FIELDS.names,
+    csv_header=["orderID", "date", "Customer_ID", "Product_ID", "quantity"],
+    readers={"order_id": as_id, "customer_id": as_id, "quantity": as_int},
+)
+RECORD_KINDS = (CUSTOMERS, PRODUCTS, LINES)

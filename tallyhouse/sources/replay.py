@@ -1,0 +1,57 @@
+"""Play stored tables back as streams, in the order of one of their columns.
+
+A file stream takes files as they land and knows nothing about the order of rows. A replay therefore
+cuts the tables into steps of about one batch and lands one step at a time. Its progress lives in
+the warehouse, so a replay that was stopped goes on where it was.
+"""
+
+import math
+import uuid
+from collections.abc import Iterator
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.joins import estimated_bytes, union_all
+from tallyhouse.sources.tables import batch_bytes
+from tallyhouse.sources.warehouse import Warehouse
+
+
+def replay(
+    warehouse: Warehouse, order: str, min_steps: int = 2, **tables: DataFrame
+) -> Iterator[tuple[str, DataFrame]]:
+    """Yield a table's name and stream each time that more of it has landed.
+
+    Steps are equally large as far as ties in `order` allow, and all tables are cut at the same
+    values. The caller runs the stream to its end before it asks for more.
+    """
+    name = f"replay-{'-'.join(tables)}-by-{order}"
+    home = warehouse.stream_folder(name)
+    with warehouse.transaction(name) as tx:
+        if name not in tx.commit.marks:
+            tx.commit.marks[name] = _stage(tables, order, min_steps, f"{home}/staged-{uuid.uuid4().hex}")
+    staged, files = tx.commit.marks[name], warehouse.files
+
+    def stream(table: str) -> tuple[str, DataFrame]:
+        return table, warehouse.spark.readStream.schema(tables[table].schema).parquet(f"{home}/{table}/*")
+
+    yield from (stream(table) for table in tables if files.names(f"{home}/{table}"))
+    to_land = [(int(step.removeprefix("step=")), table) for table in tables for step in files.names(f"{staged}/{table}")]
+    for step, table in sorted(to_land, key=lambda landing: landing[0]):
+        files.move(f"{staged}/{table}/step={step}", f"{home}/{table}/{step}")
+        yield stream(table)
+
+
+def _stage(tables: dict[str, DataFrame], order: str, min_steps: int, folder: str) -> str:
+    position = F.col(order).cast("double").alias("position")
+    positions = union_all(rows.select(position) for rows in tables.values())
+    size = sum(estimated_bytes(rows) for rows in tables.values())
+    steps = max(min_steps, math.ceil(size / batch_bytes(positions.sparkSession)))
+    cuts = positions.approxQuantile("position", [step / steps for step in range(1, steps)], 0.01 / steps)
+    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
+    into_steps = Bucketizer(splits=splits, inputCol="position", outputCol="step")
+    for table, rows in tables.items():
+        stepped = into_steps.transform(rows.select("*", position)).drop("position")
+        stepped.withColumn("step", F.col("step").cast("int")).write.partitionBy("step").parquet(f"{folder}/{table}")
+    return folder
