@@ -46,7 +46,7 @@ def purchase_amount_model(
     predicted = F.round(F.sinh("prediction"), 2).alias("predicted_amount")
     with warehouse.transaction("train purchase amount model") as tx:
         tx.commit.marks[MODEL_MARK] = tx.new_folder("purchase_amount_model")
-        model.save(tx.commit.marks[MODEL_MARK])
+        model.save(warehouse.path(tx.commit.marks[MODEL_MARK]))
         tx.replace(purchase_amount_predictions=model.transform(later).select("sales_id", "actual_amount", predicted))
         tx.replace(purchase_amount_error=_errors(tx["purchase_amount_predictions"], training_mean))
     return tx["purchase_amount_predictions"]

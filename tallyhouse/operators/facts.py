@@ -11,8 +11,9 @@ from tallyhouse.functions.dates import date_id
 from tallyhouse.functions.measures import line_amount
 from tallyhouse.functions.parsing import as_date
 from tallyhouse.operators.calendar import CALENDAR
-from tallyhouse.operators.joins import lookup, spread, union_all
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.records import LINES
+from tallyhouse.sources.sizes import spread
 from tallyhouse.sources.warehouse import Snapshot, Transaction
 
 log = logging.getLogger(__name__)

@@ -8,53 +8,49 @@ No order is expanded by itself, and sets grow from their rarest product, whose o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.operators.pairs import ITEM, frequent_pairs, split_orders
+from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.pairs import ITEM, Orders, frequent_pairs, items_sold
 from tallyhouse.sources.scratch import materialize
 
 
-def frequent_sets(items: DataFrame, min_orders: int, max_size: int) -> DataFrame:
+def frequent_sets(orders: Orders, min_orders: int, max_size: int) -> DataFrame:
     """Every set of 2 to `max_size` products in at least `min_orders` orders: sorted `products`, `order_count`."""
-    sales = items.groupBy("product_id").agg(F.count("*").alias("sold"))
-    common = materialize(sales.where(F.col("sold") >= min_orders))
-    items = lookup(items, "left_semi", product_id=common)
-    pairs = materialize(_rarest_first(frequent_pairs(split_orders(items), min_orders), common))
-
+    common = materialize(items_sold(orders.items).where(F.col("sold") >= min_orders))
+    orders = orders.only(common)
+    pairs = materialize(_rarest_first(frequent_pairs(orders, min_orders), common))
+    partners = pairs.selectExpr("products[0] AS last", "products[1] AS product_id")
+
+    members = materialize(orders.items.distinct())
+    singles = members.select("order_id", F.array("product_id").alias("products"))
+    holders = _grow(singles, partners.select(F.array("last").alias("products"), "product_id"), members)
     levels = [pairs]
     for size in range(3, max_size + 1):
-        candidates = materialize(_extensions(levels[-1], pairs, size))
-        if candidates.isEmpty():
-            break
-        counts = _holders(items, candidates, size).groupBy("products").agg(F.count("*").alias("order_count"))
-        level = counts.where(F.col("order_count") >= min_orders)
-        levels.append(materialize(level) if size < max_size else level)
+        holders = _grow(holders, _extensions(levels[-1], partners), members)
+        if size < max_size:
+            holders = materialize(holders)
+        counts = holders.groupBy("products").agg(F.count("*").alias("order_count"))
+        levels.append(counts.where(F.col("order_count") >= min_orders))
     return union_all(levels).withColumn("products", F.sort_array("products"))
 
 
 def _rarest_first(pairs: DataFrame, sales: DataFrame) -> DataFrame:
-    weighed = pairs.join(sales.toDF("product_a", "sold_a"), "product_a").join(sales.toDF("product_b", "sold_b"), "product_b")
-    return weighed.selectExpr(
+    for side in "ab":
+        pairs = pairs.join(sales.toDF(f"product_{side}", f"sold_{side}"), f"product_{side}")
+    return pairs.selectExpr(
         "if(sold_a <= sold_b, array(product_a, product_b), array(product_b, product_a)) AS products",
         "pair_orders AS order_count",
     )
 
 
-def _extensions(smaller: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
-    """Sets of `size` that add a partner of the last product, and stay frequent without the last but one."""
-    partners = pairs.selectExpr("products[0] AS last", "products[1] AS added")
-    grown = smaller.selectExpr("products AS base", "element_at(products, -1) AS last").join(partners, "last")
-    sibling = F.array_append(F.slice("base", 1, size - 2), F.col("added"))
-    plausible = grown.withColumn("products", sibling).join(smaller, "products", "left_semi")
-    return plausible.select(F.array_append("base", F.col("added")).alias("products"))
-
-
-def _holders(items: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
-    """One row per candidate and order that holds it. Candidates with a common beginning share its joins."""
-    wanted = candidates.select(F.explode("products").alias("product_id")).distinct()
-    members = materialize(lookup(items, "left_semi", product_id=wanted).distinct())
-    holders = members.select("order_id", F.array("product_id").alias("products"))
-    for held in range(1, size):
-        steps = candidates.selectExpr(f"slice(products, 1, {held}) AS products", f"products[{held}] AS product_id")
-        extended = holders.join(steps.distinct(), "products").join(members, ITEM)
-        holders = extended.select("order_id", F.array_append("products", F.col("product_id")).alias("products"))
-    return holders
+def _extensions(sets: DataFrame, partners: DataFrame) -> DataFrame:
+    """The partners of each set's last product that would also make a frequent set in its place."""
+    offered = sets.select("products", F.element_at("products", -1).alias("last")).join(partners, "last")
+    swapped = F.expr("array_append(slice(products, 1, size(products) - 1), product_id)")
+    viable = offered.withColumn("swapped", swapped).join(sets.selectExpr("products AS swapped"), "swapped")
+    return viable.select("products", "product_id")
+
+
+def _grow(holders: DataFrame, extensions: DataFrame, members: DataFrame) -> DataFrame:
+    """From the orders that hold each set, those that also hold a product that extends it."""
+    grown = holders.join(extensions, "products").join(members, ITEM)
+    return grown.select("order_id", F.array_append("products", F.col("product_id")).alias("products"))

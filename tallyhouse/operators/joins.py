@@ -1,78 +1,56 @@
 """Joins to keyed tables that hold up when the table is large and a few keys carry much of the input."""
 
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.sizes import fits_broadcast, parallelism
+
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 200
-MIN_SPLIT_BYTES = 4 * 2**20
-MIN_TASK_BYTES = 2**19
-_SALT = "_salt"
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size for a plan. For stored tables it comes from the file sizes."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp])?b?", setting.strip().lower()).groups("b")
-    return estimated_bytes(table) <= int(number) * 1024 ** "bkmgtp".index(unit)
+SALTS_PER_TASK = 8
 
 
 def lookup(rows: DataFrame, how: str = "inner", /, **tables: DataFrame) -> DataFrame:
     """Join rows to tables, each passed under the name of its key: `lookup(lines, store_id=stores)`.
 
-    A table that passes the size check is broadcast. A larger one is joined through a shuffle in
-    which rows with a hot or null key are salted over all partitions, and only the table's hot rows
-    are repeated for them. The salt is a hash of the row, so a retried task sends it the same way.
+    A table that passes the size check is broadcast. A larger one is joined with its hot keys salted.
     """
     large = [key for key, table in tables.items() if not fits_broadcast(table)]
     hot = hot_keys(rows, large) if large else {}
     for key, table in tables.items():
         if key in large:
-            rows = _salted_join(rows, table, key, hot[key], how)
+            rows = salted_join(rows, table, key, hot[key], how)
         else:
             rows = rows.join(F.broadcast(table), key, how)
     return rows
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list]:
+def hot_keys(rows: DataFrame, keys: Collection[str]) -> dict[str, list]:
     """Per key column, the values that would fill half a shuffle partition by themselves.
 
     They are estimated from a sample. The answer only decides how a join is spread, never its result.
     """
     sketches = [F.expr(f"approx_top_k({key}, {MAX_HOT_KEYS})").alias(key) for key in keys]
     seen = rows.sample(HOT_KEY_SAMPLE, seed=0).agg(F.count("*").alias("rows"), *sketches).first()
-    floor = seen["rows"] / (2 * _shuffle_partitions(rows))
+    floor = seen["rows"] / (2 * parallelism(rows.sparkSession))
     return {key: [value for value, count in seen[key] if value is not None and count > floor] for key in keys}
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot: list, how: str) -> DataFrame:
-    salts = 4 * _shuffle_partitions(rows)
+def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: list, how: str = "inner") -> DataFrame:
+    """A shuffle join in which rows with a hot or null key go to all partitions instead of one.
+
+    Only the table's hot rows are repeated. The salt is a hash of the row rather than a random
+    number, so a task that is run again sends every row the same way.
+    """
+    salts = SALTS_PER_TASK * parallelism(rows.sparkSession)
     is_hot = F.col(key).isin(hot)
-    row_salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(*rows.columns), salts)).otherwise(0)
+    row_salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(*rows.columns), salts)).otherwise(0)
     table_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted_table = table.withColumn(_SALT, F.explode(table_salts))
-    return rows.withColumn(_SALT, row_salt).join(salted_table, [key, _SALT], how).drop(_SALT)
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Share out an input that is too small for Spark to split over all cores. Larger ones stay as they are."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
-    tasks = min(cores, size // MIN_TASK_BYTES)
-    return rows.repartition(tasks, *rows.columns) if tasks > 1 + size // MIN_SPLIT_BYTES else rows
+    salted_table = table.withColumn("_salt", F.explode(table_salts))
+    return rows.withColumn("_salt", row_salt).join(salted_table, [key, "_salt"], how).drop("_salt")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -8,6 +8,8 @@ product sets aside its n - 1 largest. The largest orders are thus only probed fo
 All functions take items: rows of `order_id` and `product_id`, in which repeats add nothing.
 """
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,12 +29,19 @@ PAIR = ["product_a", "product_b"]
 
 @dataclass(frozen=True)
 class Orders:
-    """Items divided by the size of their order. `bulk` is free of repeats, and None without bulk orders."""
+    """The items of `count` orders, also divided by size. `bulk` has no repeats, and is None without bulk orders."""
 
     count: int
+    items: DataFrame
     regular: DataFrame
     bulk: DataFrame | None
 
+    def only(self, products: DataFrame) -> Orders:
+        """The same orders without the items of other products."""
+        parts = (self.items, self.regular, self.bulk)
+        kept = (None if part is None else lookup(part, "left_semi", product_id=products) for part in parts)
+        return Orders(self.count, *kept)
+
 
 def order_items(facts: DataFrame) -> DataFrame:
     """The items of all facts that belong to an order."""
@@ -44,10 +53,15 @@ def split_orders(items: DataFrame) -> Orders:
     sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
     count, largest = sizes.agg(F.count("*"), F.max("size")).first()
     if not count or largest <= BASKET_LIMIT:
-        return Orders(count, items, None)
+        return Orders(count, items, items, None)
     bulk_orders = materialize(sizes.where(F.col("size") > BASKET_LIMIT).select("order_id"))
-    regular = lookup(items, "left_anti", order_id=bulk_orders)
-    return Orders(count, regular, materialize(lookup(items, "left_semi", order_id=bulk_orders).distinct()))
+    bulk = materialize(lookup(items, "left_semi", order_id=bulk_orders).distinct())
+    return Orders(count, items, lookup(items, "left_anti", order_id=bulk_orders), bulk)
+
+
+def items_sold(items: DataFrame) -> DataFrame:
+    """How many items each product has `sold`: a cheap upper bound on the orders that it shares with any other."""
+    return items.groupBy("product_id").agg(F.count("*").alias("sold"))
 
 
 def regular_pair_counts(items: DataFrame) -> DataFrame:
@@ -64,9 +78,9 @@ def frequent_pairs(orders: Orders, min_orders: int) -> DataFrame:
     return add_bulk_orders(regular_pair_counts(orders.regular), orders.bulk, min_orders)
 
 
-def pairs_with_orders(items: DataFrame, orders: Orders, min_orders: int) -> DataFrame:
+def pairs_with_orders(orders: Orders, min_orders: int) -> DataFrame:
     """The frequent pairs with `orders_a` and `orders_b`, the number of orders of each product by itself."""
-    per_product = items.groupBy("product_id").agg(F.count_distinct("order_id"))
+    per_product = orders.items.groupBy("product_id").agg(F.count_distinct("order_id"))
     pairs = frequent_pairs(orders, min_orders).join(per_product.toDF("product_a", "orders_a"), "product_a")
     return pairs.join(per_product.toDF("product_b", "orders_b"), "product_b")
 
@@ -100,7 +114,7 @@ def top_pairs(items: DataFrame, top: int) -> DataFrame:
     be in a better pair, and usually that rules out all the others without counting their pairs.
     """
     best_first = [F.desc("pair_orders"), *PAIR]
-    sales = items.groupBy("product_id").agg(F.count("*").alias("sold"))
+    sales = items_sold(items)
     ranked = sales.orderBy(F.desc("sold"), "product_id").take(LEADERS + 1)
     leaders = items.where(F.col("product_id").isin([row.product_id for row in ranked[:LEADERS]]))
     best = materialize(regular_pair_counts(leaders).orderBy(*best_first).limit(top))

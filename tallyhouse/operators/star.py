@@ -9,7 +9,8 @@ from pyspark.sql.types import DecimalType
 from tallyhouse.functions.measures import total
 from tallyhouse.operators.calendar import CALENDAR, Period, time_dim
 from tallyhouse.operators.dimensions import DIMENSIONS
-from tallyhouse.operators.joins import fits_broadcast, lookup
+from tallyhouse.operators.joins import hot_keys, lookup, salted_join
+from tallyhouse.sources.sizes import fits_broadcast
 from tallyhouse.sources.tables import Source, open_tables
 from tallyhouse.sources.warehouse import Snapshot
 
@@ -30,7 +31,8 @@ class Star:
     def rows(self, columns: Sequence[str], during: Period | None = None) -> DataFrame:
         """One row per fact, with the given fact, dimension and calendar columns."""
         dimensions = self._dimensions(columns)
-        facts = _keep(self.facts(during), [*columns, *dimensions])
+        # With their id, equal facts of a hot key get different salts.
+        facts = _keep(self.facts(during), ["sales_id", *columns, *dimensions])
         return lookup(facts, **dimensions).select(*columns)
 
     def totals(self, by: Sequence[str], during: Period | None = None, **measures: Column | str) -> DataFrame:
@@ -38,6 +40,7 @@ class Star:
 
         Small dimensions are broadcast to the scan. Before a large one is joined, the facts are
         summed down to its key, which shrinks the shuffle and flattens a hot customer or product.
+        With two large ones a hot key still has a row per key of the other, so it is salted as well.
         """
         dimensions = self._dimensions(by)
         large = {key: table for key, table in dimensions.items() if not fits_broadcast(table)}
@@ -46,10 +49,11 @@ class Star:
         for key, table in dimensions.items():
             if key not in large:
                 rows = rows.join(F.broadcast(table), key)
+        hot = hot_keys(self.facts(during), large) if len(large) > 1 else {}
         while large:
             rows = sum_by(_keep(rows, [*by, *large, *measures]), measures)
             key, table = large.popitem()
-            rows = rows.join(table, key)
+            rows = salted_join(rows, table, key, hot[key]) if hot.get(key) else rows.join(table, key)
         return sum_by(rows.select(*by, *measures), measures)
 
     def facts(self, during: Period | None = None) -> DataFrame:

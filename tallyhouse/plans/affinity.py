@@ -21,9 +21,8 @@ def product_pair_rules(spark: SparkSession, source: Source, min_orders: int = MI
     `support` is the pair's share of all orders, `confidence` its share of the first product's orders,
     and `lift` how much likelier the other product is in those than in any order.
     """
-    items = order_items(open_tables(spark, source)["sales_fact"])
-    orders = split_orders(items)
-    rules = pairs_with_orders(items, orders, min_orders).selectExpr(
+    orders = split_orders(order_items(open_tables(spark, source)["sales_fact"]))
+    rules = pairs_with_orders(orders, min_orders).selectExpr(
         "stack(2, product_a, product_b, orders_a, orders_b, product_b, product_a, orders_b, orders_a)"
         " AS (product_id, other_product_id, orders, other_orders)",
         "pair_orders",
@@ -47,9 +46,8 @@ def frequent_product_sets(
     max_size: int = 4,
 ) -> DataFrame:
     """Sets of 2 to `max_size` products that are in at least `min_orders` orders and `min_share` of all orders."""
-    items = order_items(open_tables(spark, source)["sales_fact"])
-    all_orders = items.select("order_id").distinct().count()
-    sets = frequent_sets(items, max(min_orders, math.ceil(all_orders * min_share)), max_size)
+    orders = split_orders(order_items(open_tables(spark, source)["sales_fact"]))
+    sets = frequent_sets(orders, max(min_orders, math.ceil(orders.count * min_share)), max_size)
     members = [F.get("products", place).alias(f"product_{place + 1}") for place in range(max_size)]
     return sets.select(*members, F.size("products").alias("set_size"), "order_count")
 
@@ -63,9 +61,8 @@ def product_affinity_groups(
     one's orders. A product without links is a group of one.
     """
     facts = open_tables(spark, source)["sales_fact"]
-    items = order_items(facts)
     strong = F.col("pair_orders") * min_share.denominator >= F.greatest("orders_a", "orders_b") * min_share.numerator
-    links = pairs_with_orders(items, split_orders(items), min_orders).where(strong)
+    links = pairs_with_orders(split_orders(order_items(facts)), min_orders).where(strong)
     members = connected_components(links.selectExpr("product_a AS a", "product_b AS b")).toDF("product_id", "component")
     groups = members.groupBy("component").agg(F.min("product_id").alias("lowest"), F.count("*").alias("size"))
     products = facts.select("product_id").distinct().join(lookup(members, component=groups), "product_id", "left")

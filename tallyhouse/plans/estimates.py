@@ -25,12 +25,11 @@ def approx_distinct_buyers(spark: SparkSession, source: Source) -> DataFrame:
     The facts are sketched once; the subtotals merge those sketches.
     """
     star = Star(spark, source)
-    facts = star.facts(CALENDAR).groupBy("store_id", "year")
+    facts = lookup(star.facts(CALENDAR), "left_semi", store_id=star.tables["store_dim"])
     counted = {"buyers": "customer_id", "order_count": "order_id"}
-    sketches = facts.agg(*(F.hll_sketch_agg(key, HLL_PRECISION).alias(name) for name, key in counted.items()))
-    known = lookup(sketches, "left_semi", store_id=star.tables["store_dim"])
+    sketches = [F.hll_sketch_agg(key, HLL_PRECISION).alias(name) for name, key in counted.items()]
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
-    return known.rollup("store_id", "year").agg(*estimates)
+    return facts.groupBy("store_id", "year").agg(*sketches).rollup("store_id", "year").agg(*estimates)
 
 
 def approx_purchase_quantiles(spark: SparkSession, source: Source) -> DataFrame:

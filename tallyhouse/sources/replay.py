@@ -13,8 +13,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import estimated_bytes, union_all
-from tallyhouse.sources.tables import batch_bytes
+from tallyhouse.operators.joins import union_all
+from tallyhouse.sources.sizes import batch_bytes, estimated_bytes
 from tallyhouse.sources.warehouse import Warehouse
 
 

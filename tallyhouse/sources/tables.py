@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import INPUT_TABLES
 from tallyhouse.sources.files import Files
+from tallyhouse.sources.sizes import batch_bytes
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 
-BATCH_BYTES_SETTING = "spark.tallyhouse.batchBytes"
-BATCH_BYTES_PER_CORE = 128 * 2**20
-
 
 class Tables(Protocol):
     """Anything that gives a DataFrame for a table name, such as a dict or a warehouse snapshot."""
@@ -21,12 +19,6 @@ class Tables(Protocol):
 Source = str | Tables
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """The most input that a micro-batch takes: the setting, or else one file split per core."""
-    configured = spark.conf.get(BATCH_BYTES_SETTING, None)
-    return int(configured or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-
-
 def stream_path(spark: SparkSession, path: str) -> str:
     """The path as a file stream accepts it: a folder as it is, a single file as a pattern."""
     if Files(spark, path).is_folder(path):

@@ -16,6 +16,8 @@ from collections.abc import Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from itertools import chain
+from posixpath import basename
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +62,7 @@ class Snapshot:
         return self._read(table, self.folders(table))
 
     def folders(self, table: str) -> list[str]:
-        """The Parquet folders that make up a table, for readers outside Spark as well."""
+        """The Parquet folders of a table: relative to the warehouse or, if adopted, with their scheme."""
         return self.commit.folders.get(table, [])
 
     def partitions(self, table: str, column: str, values: Collection[int]) -> DataFrame:
@@ -72,15 +74,20 @@ class Snapshot:
         """The rows that this very commit wrote to a table."""
         return self._read(table, [folder for folder in self.folders(table) if folder in self.commit.written])
 
+    def create_views(self) -> None:
+        """Make every table available to `spark.sql` under its name."""
+        for table in self.commit.folders:
+            self[table].createOrReplaceTempView(table)
+
     def _other_partitions(self, table: str, column: str, values: Collection[int]) -> list[str]:
         wanted = {f"{column}={value}" for value in values}
-        names = {folder: folder.rpartition("/")[2] for folder in self.folders(table)}
-        return [folder for folder, name in names.items() if name.startswith(f"{column}=") and name not in wanted]
+        partitioned = [folder for folder in self.folders(table) if basename(folder).startswith(f"{column}=")]
+        return [folder for folder in partitioned if basename(folder) not in wanted]
 
     def _read(self, table: str, folders: list[str]) -> DataFrame:
         schema = WAREHOUSE_TABLES.get(table) or StructType.fromJson(self.commit.schemas[table])
         if folders:
-            return self.spark.read.schema(schema).parquet(*folders)
+            return self.spark.read.schema(schema).parquet(*map(self.warehouse.path, folders))
         return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
@@ -109,6 +116,8 @@ class Transaction(Snapshot):
             }
         for table, write in writes.items():
             self._list(table, [write.result()])
+            if table not in WAREHOUSE_TABLES:
+                self.commit.schemas[table] = tables[table].schema.jsonValue()
 
     def replace(self, **tables: DataFrame) -> None:
         """Replace the contents of tables. The new rows may be computed from the old ones."""
@@ -117,35 +126,35 @@ class Transaction(Snapshot):
 
     def append_split(self, rows: DataFrame, column: str) -> DataFrame:
         """Add each row to the declared table that its `column` names, in one pass. Returns them read back."""
-        folder = self.new_folder("lines")
-        rows.write.partitionBy(column).parquet(folder)
-        for name in self.warehouse.files.names(folder):
-            self._list(name.removeprefix(f"{column}="), [f"{folder}/{name}"])
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        folder = self._write("lines", rows, column)
+        for part in self._parts(folder):
+            self._list(basename(part).removeprefix(f"{column}="), [part])
+        return self.spark.read.schema(rows.schema).parquet(self.warehouse.path(folder))
 
     def replace_partitions(
         self, table: str, rows: DataFrame, column: str, values: Collection[int] | None = None
     ) -> DataFrame:
-        """Write one folder per value of `column`, in place of the given partitions or of all.
+        """Write a declared table in one folder per value of `column`, in place of the given partitions or of all.
 
         The column only names the folders and is not part of the table. Returns what was written,
         read back together with that column.
         """
         folder = self._write(table, rows, column)
         self.commit.folders[table] = [] if values is None else self._other_partitions(table, column, values)
-        self._list(table, [f"{folder}/{name}" for name in self.warehouse.files.names(folder)])
-        return self.spark.read.schema(rows.schema).parquet(folder)
-
-    def _write(self, table: str, rows: DataFrame, *partition_by: str) -> str:
-        if table not in WAREHOUSE_TABLES:
-            self.commit.schemas[table] = rows.drop(*partition_by).schema.jsonValue()
-        folder = self.new_folder(table)
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-        return folder
+        self._list(table, self._parts(folder))
+        return self.spark.read.schema(rows.schema).parquet(self.warehouse.path(folder))
 
     def new_folder(self, name: str) -> str:
-        """An unused path in the warehouse, named after the commit that will publish it."""
-        return f"{self.warehouse.root}/{name}/{self.commit.version:08d}-{uuid.uuid4().hex}"
+        """An unused folder of the warehouse, named after the commit that will publish it."""
+        return f"data/{name}/{self.commit.version:08d}-{uuid.uuid4().hex}"
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+        folder = self.new_folder(name)
+        rows.write.parquet(self.warehouse.path(folder), partitionBy=partition_by)
+        return folder
+
+    def _parts(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self.warehouse.files.names(self.warehouse.path(folder))]
 
     def _list(self, table: str, folders: list[str]) -> None:
         self.commit.folders[table] = self.folders(table) + folders
@@ -208,6 +217,30 @@ class Warehouse:
         schema = "version bigint, generation bigint, action string, metrics map<string, bigint>"
         return self.spark.read.schema(schema).json(f"{self.root}/commits").orderBy("version")
 
+    def unused_folders(self, keep: int = 10) -> list[str]:
+        """Folders that were replaced or never published and that none of the last `keep` commits needs.
+
+        The warehouse deletes nothing itself; this is the list for whoever looks after the storage.
+        """
+        if keep < 1:
+            raise ValueError("the latest commit must be kept")
+        latest = self.version
+        needed = set()
+        for version in range(max(latest - keep, 0) + 1, latest + 1):
+            commit = self.snapshot(version).commit
+            named = [*chain.from_iterable(commit.folders.values()), *map(str, commit.marks.values())]
+            needed.update("/".join(folder.split("/")[:3]) for folder in named)
+        return [
+            self.path(f"data/{table}/{name}")
+            for table in self.files.names(self.path("data"))
+            for name in self.files.names(self.path(f"data/{table}"))
+            if f"data/{table}/{name}" not in needed and int(name.partition("-")[0]) <= latest
+        ]
+
+    def path(self, folder: str) -> str:
+        """The full path of a folder that a commit names."""
+        return folder if ":" in folder else f"{self.root}/{folder}"
+
     def stream_folder(self, name: str) -> str:
         """Where a stream records its progress. A full reload moves on to fresh folders."""
         return f"{self.root}/streams/{self.snapshot().commit.generation}/{name}"

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.operators.dimensions import CUSTOMER, merge_master
-from tallyhouse.operators.joins import lookup, spread
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.records import LINES
 from tallyhouse.sources.replay import replay
+from tallyhouse.sources.sizes import spread
 from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.customers import ARRIVALS, CUSTOMER_BY_ARRIVAL

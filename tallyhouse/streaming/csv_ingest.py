@@ -4,16 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.operators.facts import load_lines
+from tallyhouse.operators.dimensions import merge_masters
+from tallyhouse.operators.facts import load_lines, retry_pending
 from tallyhouse.operators.records import CUSTOMERS, LINES, PRODUCTS, RECORD_KINDS
 from tallyhouse.sources.csv_files import read_records, unusable_files
+from tallyhouse.sources.plain_csv import numbered, read_master, stream_lines
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import Transaction, Warehouse
-from tallyhouse.streaming.fact_stream import reload_dimensions
+from tallyhouse.streaming.fact_stream import reload_dimensions, star_summary
 from tallyhouse.streaming.runner import run_stream
 
 
+def plain_csv_load(
+    spark: SparkSession,
+    customers: str,
+    products: str,
+    transactions: str,
+    target: str,
+    resume: bool = False,
+    every: str | None = None,
+) -> DataFrame:
+    """Build the warehouse from three CSV files, or folders of them. Returns what each table holds.
+
+    With `resume`, the stored warehouse is kept: the masters are merged into it, pending lines are
+    retried, and only transaction files that it hasn't seen are loaded.
+    """
+    warehouse = Warehouse(spark, target)
+    masters = read_master(spark, customers, CUSTOMERS), read_master(spark, products, PRODUCTS)
+    lines = stream_lines(spark, transactions)
+    with warehouse.transaction("load master files") as tx:
+        if not resume:
+            tx.reset(*schemas.STAR_TABLES)
+        merge_masters(tx, *masters)
+        retry_pending(tx)
+    run_stream(lines, warehouse, "plain_csv", lambda tx, batch: load_lines(tx, numbered(batch)), every=every)
+    return star_summary(warehouse.snapshot())
+
+
 def csv_warehouse_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rebuild the warehouse from delivered files: dimensions first, then the stream of transaction files.
 

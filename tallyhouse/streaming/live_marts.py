@@ -5,10 +5,7 @@ in `target` left off, and returns the mart as it stands when the input is exhaus
 an interval, it keeps running instead.
 """
 
-from collections.abc import Collection
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
@@ -16,15 +13,16 @@ from tallyhouse.functions.dates import month_id, quarter_label, utc_day, utc_hou
 from tallyhouse.functions.measures import mean
 from tallyhouse.functions.parsing import as_date
 from tallyhouse.operators.calendar import CALENDAR
-from tallyhouse.operators.facts import new_facts
+from tallyhouse.operators.facts import load_lines, new_facts
+from tallyhouse.operators.merges import upsert, upsert_monthly_sums, upsert_sums
 from tallyhouse.operators.star import AMOUNT, Star, sum_by
 from tallyhouse.operators.windows import top_per_group
 from tallyhouse.plans.reports import SPIKE_FACTOR, TOP
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import TableFolder, Tables
+from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.fact_stream import FEED, refresh_dimensions
-from tallyhouse.streaming.runner import run_stream, upsert
+from tallyhouse.streaming.runner import run_stream
 
 
 def stream_feed_freshness(
@@ -66,7 +64,11 @@ def stream_top_products(
     only the months that it touches.
     """
     tables, warehouse = TableFolder(spark, source), Warehouse(spark, target)
-    run_stream(tables.stream("sales_fact"), warehouse, "top_products", partial(_rerank, tables, top), every=every)
+
+    def rank(tx: Transaction, facts: DataFrame) -> None:
+        update_ranking(tx, facts, tables["product_dim"], top)
+
+    run_stream(tables.stream("sales_fact"), warehouse, "top_products", rank, every=every)
     return warehouse["top_products"]
 
 
@@ -79,37 +81,45 @@ def stream_spike_alerts(
     it touches; that may add, change or withdraw alerts.
     """
     tables, warehouse = TableFolder(spark, source), Warehouse(spark, target)
-    run_stream(tables.stream("sales_fact"), warehouse, "spike_alerts", partial(_realert, tables, factor), every=every)
+
+    def alert(tx: Transaction, facts: DataFrame) -> None:
+        update_alerts(tx, facts, tables["product_dim"], factor)
+
+    run_stream(tables.stream("sales_fact"), warehouse, "spike_alerts", alert, every=every)
     return warehouse["spike_alerts"]
 
 
-def _upsert_hours(tx: Transaction, changed: DataFrame) -> None:
-    upsert(tx, "feed_freshness", changed, ["hour_start"])
+def feed_to_live_ranking(
+    spark: SparkSession, source: str, target: str | None = None, every: str | None = None, top: int = TOP
+) -> DataFrame:
+    """Load the stream of lines and rank the products in the same commits, so the ranking never lags the facts."""
+    tables, warehouse = TableFolder(spark, source), Warehouse(spark, target)
+    refresh_dimensions(warehouse, tables)
 
+    def load_and_rank(tx: Transaction, lines: DataFrame) -> None:
+        load_lines(tx, lines)
+        update_ranking(tx, tx.added("sales_fact"), tx["product_dim"], top)
 
-def _add_store_sales(tx: Transaction, lines: DataFrame) -> None:
-    added = new_facts(tx, lines).select(
-        "store_id",
-        quarter_label(F.col("order_date")).alias("quarter"),
-        F.lit(1).alias("fact_rows"),
-        F.col(AMOUNT).alias("total_sales"),
-    )
-    tx.replace(store_quarter_totals=sum_by(added.unionByName(tx["store_quarter_totals"]), ["fact_rows", "total_sales"]))
+    run_stream(tables.stream(FEED), warehouse, FEED, load_and_rank, every=every)
+    return warehouse["top_products"]
 
 
-def _rerank(tables: Tables, top: int, tx: Transaction, facts: DataFrame) -> None:
+def update_ranking(tx: Transaction, facts: DataFrame, products: DataFrame, top: int) -> None:
+    """Add new facts to `product_month_totals`, and rank their months anew in `top_products`."""
+    star = Star(tx.spark, {"sales_fact": facts, "product_dim": products})
     group, month = ["year", "month", "day_type"], F.expr("year * 100 + month")
-    added = materialize(_star(tx, tables, facts).totals([*group, "product_id"], CALENDAR, total_revenue=AMOUNT))
-    months = _accumulate(tx, "product_month_totals", added, "total_revenue", month)
+    added = materialize(star.totals([*group, "product_id"], CALENDAR, total_revenue=AMOUNT))
+    months = upsert_monthly_sums(tx, "product_month_totals", added, ["total_revenue"], month)
     totals = tx.partitions("product_month_totals", "month_id", months)
     ranking = top_per_group(totals, group, [F.desc("total_revenue"), "product_id"], top, "product_rank")
     tx.replace(top_products=tx["top_products"].where(~month.isin(months)).unionByName(ranking))
 
 
-def _realert(tables: Tables, factor: int, tx: Transaction, facts: DataFrame) -> None:
-    star = _star(tx, tables, facts.where(F.isnotnull(AMOUNT)))
+def update_alerts(tx: Transaction, facts: DataFrame, products: DataFrame, factor: int) -> None:
+    """Add new facts to `product_day_totals`, and judge their products and years anew in `spike_alerts`."""
+    star = Star(tx.spark, {"sales_fact": facts.where(F.isnotnull(AMOUNT)), "product_dim": products})
     added = materialize(star.totals(["product_id", "full_date"], CALENDAR, daily_sales=AMOUNT))
-    months = _accumulate(tx, "product_day_totals", added, "daily_sales", month_id(F.col("full_date")))
+    months = upsert_monthly_sums(tx, "product_day_totals", added, ["daily_sales"], month_id(F.col("full_date")))
     years = {month // 100 for month in months}
 
     series, year = ["product_id", "year"], F.year("full_date").alias("year")
@@ -120,20 +130,22 @@ def _realert(tables: Tables, factor: int, tx: Transaction, facts: DataFrame) ->
     tx.replace_partitions("spike_alerts", standing.unionByName(alerts), "year", years)
 
 
+def _upsert_hours(tx: Transaction, changed: DataFrame) -> None:
+    upsert(tx, "feed_freshness", changed, ["hour_start"])
+
+
+def _add_store_sales(tx: Transaction, lines: DataFrame) -> None:
+    added = new_facts(tx, lines).select(
+        "store_id",
+        quarter_label(F.col("order_date")).alias("quarter"),
+        F.lit(1).alias("fact_rows"),
+        F.col(AMOUNT).alias("total_sales"),
+    )
+    upsert_sums(tx, "store_quarter_totals", added, ["fact_rows", "total_sales"])
+
+
 def _spikes(days: DataFrame, factor: int) -> DataFrame:
     earlier = Window.partitionBy("product_id", "year").orderBy("full_date").rowsBetween(Window.unboundedPreceding, -1)
     sold, count = F.sum("daily_sales").over(earlier).cast(schemas.TOTAL), F.count("*").over(earlier)
     judged = days.withColumns({"earlier_days": count.cast("int"), "earlier_avg": mean(sold, count, schemas.MEAN_TOTAL)})
     return judged.where(F.col("daily_sales") > factor * F.col("earlier_avg"))
-
-
-def _star(tx: Transaction, tables: Tables, facts: DataFrame) -> Star:
-    return Star(tx.spark, {"sales_fact": facts, "product_dim": tables["product_dim"]})
-
-
-def _accumulate(tx: Transaction, table: str, added: DataFrame, measure: str, month: Column) -> Collection[int]:
-    """Add a batch's sums to a table kept in monthly folders. Returns the months, at most those of the calendar."""
-    months = [row[0] for row in added.select(month).distinct().collect()]
-    totals = sum_by(added.unionByName(tx.partitions(table, "month_id", months)), [measure])
-    tx.replace_partitions(table, totals.withColumn("month_id", month).hint("rebalance", "month_id"), "month_id", months)
-    return months

@@ -5,15 +5,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, spread
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.merges import upsert
 from tallyhouse.operators.pairs import ITEM, PAIR, add_bulk_orders, regular_pair_counts, split_orders, sum_pairs
 from tallyhouse.operators.records import LINES
 from tallyhouse.plans.affinity import MIN_PAIR_ORDERS
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.sizes import spread
 from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.fact_stream import FEED
-from tallyhouse.streaming.runner import run_stream, upsert
+from tallyhouse.streaming.runner import run_stream
 
 FOLD_TALLIES_AFTER = 32
 
