@@ -11,7 +11,10 @@ from importlib import resources
 def sql_definition(job: Callable) -> str | None:
     """The job's definition for its default arguments, or None where the result isn't fixed."""
     file = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    if not file.is_file():
-        return None
-    relations = resources.files(__package__) / "sql" / "relations.sql"
-    return f"{relations.read_text('utf-8')}SELECT * FROM (\n{file.read_text('utf-8')}) AS result"
+    return with_relations(file.read_text("utf-8")) if file.is_file() else None
+
+
+def with_relations(query: str) -> str:
+    """A query, preceded by the shared relations."""
+    relations = (resources.files(__package__) / "sql" / "relations.sql").read_text("utf-8")
+    return f"{relations}SELECT * FROM (\n{query}\n) AS result"

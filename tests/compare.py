@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallyhouse.schemas import INPUT_TABLES
+from tallyhouse.sql_definitions import with_relations
 
 
 def duckdb_result(sql: str, folder: str) -> pa.Table:
@@ -20,6 +21,11 @@ def duckdb_result(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def query(folder: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query that may use the shared relations."""
+    return list(_tuples(duckdb_result(with_relations(sql), folder)))
+
+
 def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
     """Equal names, types and rows in any order. Only doubles may differ, by rounding."""
     actual, expected = _in_utc(result.toArrow()), _in_utc(expected)

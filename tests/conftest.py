@@ -72,3 +72,9 @@ def one_file_per_batch(configure):
 def no_broadcast(configure):
     """Treat every table as too large to broadcast."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def small_batches(configure):
+    """Batches of about one file of the odd tables, so that their streams take several."""
+    configure({BATCH_BYTES_SETTING: "10000"})

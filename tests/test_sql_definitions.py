@@ -4,7 +4,6 @@ import pytest
 
 from tallyhouse.cli import jobs
 from tallyhouse.schemas import INPUT_TABLES
-from tallyhouse.sources.sizes import BATCH_BYTES_SETTING
 from tallyhouse.sql_definitions import sql_definition
 from tests import odd_data
 from tests.compare import assert_same_rows, duckdb_result
@@ -13,8 +12,6 @@ from tests.rows import deliver
 every_defined_job = pytest.mark.parametrize(
     "job", [pytest.param(job, id=name) for name, job in jobs().items() if sql_definition(job)]
 )
-# About one file of the odd tables, so that their streams take several batches.
-SMALL_BATCHES = {BATCH_BYTES_SETTING: "10000"}
 
 
 def check(spark, job, folder):
@@ -22,8 +19,7 @@ def check(spark, job, folder):
 
 
 @every_defined_job
-def test_on_odd_rows(spark, odd_folder, configure, job):
-    configure(SMALL_BATCHES)
+def test_on_odd_rows(spark, odd_folder, small_batches, job):
     check(spark, job, odd_folder)
 
 
@@ -35,8 +31,8 @@ def test_on_sample_data(spark, data_dir, job):
 
 @pytest.mark.slow
 @every_defined_job
-def test_without_broadcasts_ansi_mode_or_utc(spark, source, configure, no_broadcast, job):
-    configure(SMALL_BATCHES | {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Asia/Kathmandu"})
+def test_without_broadcasts_ansi_mode_or_utc(spark, source, configure, small_batches, no_broadcast, job):
+    configure({"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Asia/Kathmandu"})
     check(spark, job, odd_data.write(source, seed=1))
 
 
