@@ -8,7 +8,9 @@ from tallyhouse.operators.star import AMOUNT, Star
 from tallyhouse.sources.tables import Source
 
 
-def store_sales_forecast(spark: SparkSession, source: Source, first_year: int = 2016, last_year: int = 2020) -> DataFrame:
+def store_sales_forecast(
+    spark: SparkSession, source: Source, first_year: int = 2016, last_year: int = 2020
+) -> DataFrame:
     """Fit each store's monthly sales as a slope plus a constant per calendar month, and extend them by a year.
 
     Months without sales count as 0, so every calendar month has the same years and least squares has

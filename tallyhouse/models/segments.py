@@ -44,7 +44,8 @@ def customer_segments(spark: SparkSession, source: Source, target: str | None =
 def _profiles(spending: DataFrame, axes: list[str]) -> DataFrame:
     """Shares are quotients of whole cents, so equal profiles are equal to the last bit."""
     place = F.array_position(F.lit(axes), F.col("product_category")).cast("int")
-    by_axis = spending.groupBy("customer_id", F.pmod(place - 1, len(axes) + 1).alias("axis")).agg(total("spent").alias("spent"))
+    axis = F.when(place > 0, place - 1).otherwise(len(axes)).alias("axis")
+    by_axis = spending.groupBy("customer_id", axis).agg(total("spent").alias("spent"))
     customers = by_axis.groupBy("customer_id").agg(
         total("spent").alias("total_purchase"),
         F.expr("map_from_entries(collect_list(struct(axis, cast(spent * 100 AS double))))").alias("cents"),
@@ -59,7 +60,8 @@ def _fit(profiles: DataFrame, segments: int) -> KMeansModel:
     """A start that leaves a segment empty is followed by a more thorough one."""
     for attempt in range(ATTEMPTS):
         steps = segments if attempt else 2
-        model = KMeans(k=segments, seed=attempt, initSteps=steps, maxIter=100, tol=1e-3, predictionCol="segment").fit(profiles)
+        k_means = KMeans(k=segments, seed=attempt, initSteps=steps, maxIter=100, tol=1e-3, predictionCol="segment")
+        model = k_means.fit(profiles)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             break
     return model

@@ -34,6 +34,6 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    first_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
+    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in ("a", "b")]
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
 from tallyhouse.operators.calendar import time_dim
-from tallyhouse.operators.records import CUSTOMERS, PRODUCTS, RecordKind, accepted, refused
+from tallyhouse.operators.joins import narrowed
+from tallyhouse.sources.records import CUSTOMERS, PRODUCTS, RecordKind, accepted, refused
 from tallyhouse.sources.warehouse import Snapshot, Transaction
 
 
@@ -66,8 +67,13 @@ PRODUCT_LOOKUP = Dimension(
 def absent_rows(stored: Snapshot, parsed: DataFrame, dimensions: Sequence[Dimension]) -> dict[str, DataFrame]:
     """What a parsed master adds, per table: new keys for its dimensions and new rows for its quarantine."""
     rows, quarantine = accepted(parsed), dimensions[0].quarantine
-    absent = {dim.table: dim.members(rows).join(stored[dim.table], dim.key, "left_anti") for dim in dimensions}
-    return absent | {quarantine: refused(parsed).distinct().subtract(stored[quarantine])}
+    absent = {quarantine: refused(parsed).subtract(stored[quarantine])}
+    for dim in dimensions:
+        absent[dim.table] = dim.members(rows)
+        if stored.folders(dim.table):
+            present = narrowed(stored[dim.table].select(dim.key), dim.key, rows)
+            absent[dim.table] = absent[dim.table].join(present, dim.key, "left_anti")
+    return absent
 
 
 def merge_master(tx: Transaction, raw: DataFrame, *dimensions: Dimension) -> None:

@@ -12,13 +12,14 @@ from tallyhouse.functions.measures import line_amount
 from tallyhouse.functions.parsing import as_date
 from tallyhouse.operators.calendar import CALENDAR
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.operators.records import LINES
-from tallyhouse.sources.sizes import spread
+from tallyhouse.sources.records import LINES
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Snapshot, Transaction
 
 log = logging.getLogger(__name__)
 
 LINE_TABLES = ("sales_fact", "pending_lines", "rejected_lines")
+FACTS_LOADED = "facts loaded"
 _LAST_SALES_ID = "last sales_id"
 
 
@@ -86,7 +87,7 @@ def load_lines(tx: Transaction, lines: DataFrame) -> LoadCounts:
     """
     last_id = _last_sales_id(tx)
     is_fact, is_pending = F.col("outcome") == "fact", F.col("outcome") == "pending"
-    routed = triage(spread(lines), tx["customer_dim"], tx["product_lookup"]).select(
+    routed = triage(lines, tx["customer_dim"], tx["product_lookup"]).select(
         F.when(is_fact, "sales_fact").when(is_pending, "pending_lines").otherwise("rejected_lines").alias("table"),
         F.when(is_fact, F.monotonically_increasing_id() + (last_id + 1)).alias("sales_id"),
         *schemas.WAREHOUSE_TABLES["sales_fact"].names[1:],
@@ -99,17 +100,24 @@ def load_lines(tx: Transaction, lines: DataFrame) -> LoadCounts:
 
     counts = LoadCounts(*sizes)
     tx.commit.marks[_LAST_SALES_ID] = highest_id if counts.fact_lines else last_id
+    tx.commit.marks[FACTS_LOADED] = tx.commit.marks.get(FACTS_LOADED, 0) + counts.fact_lines
     tx.commit.metrics.update(asdict(counts))
-    log.info("%s: %s", tx.commit.action, counts)
+    log.info("%s: %s, %d facts loaded in all", tx.commit.action, counts, tx.commit.marks[FACTS_LOADED])
     return counts
 
 
-def retry_pending(tx: Transaction) -> None:
-    """Judge the waiting lines again. Those whose customer is still unknown go on waiting."""
-    if tx.folders("pending_lines"):
-        waiting = tx["pending_lines"].select(*schemas.ORIGIN.names, "raw.*")
-        tx.clear("pending_lines")
-        load_lines(tx, waiting)
+def retry_pending(tx: Transaction, new_customers: DataFrame | None = None) -> None:
+    """Load the pending lines whose customer is now known, and leave the others pending.
+
+    A caller who knows which customers are new spares the backlog a join with the whole dimension.
+    """
+    if not tx.folders("pending_lines"):
+        return
+    backlog = tx["pending_lines"]
+    known = (tx["customer_dim"] if new_customers is None else new_customers).select("customer_id")
+    released = materialize(lookup(backlog, "left_semi", customer_id=known))
+    tx.replace(pending_lines=lookup(backlog, "left_anti", customer_id=released.select("customer_id").distinct()))
+    load_lines(tx, released.select(*schemas.ORIGIN.names, "raw.*"))
 
 
 def outcomes(load: Snapshot) -> DataFrame:

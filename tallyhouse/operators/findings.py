@@ -16,9 +16,9 @@ def findings(rows: DataFrame, identity: Sequence[Column | str], tests: Mapping[s
     A test is a condition for failure, and the details to report under the same names in every test.
     Clean rows are filtered out before anything is exploded.
     """
-    failures = [
-        F.when(fails, F.struct(F.lit(column).alias("column_name"), *(value.alias(name) for name, value in details.items())))
-        for column, (fails, details) in tests.items()
-    ]
+    failures = []
+    for column, (fails, details) in tests.items():
+        named = (value.alias(name) for name, value in details.items())
+        failures.append(F.when(fails, F.struct(F.lit(column).alias("column_name"), *named)))
     failing = rows.where(reduce(operator.or_, (fails for fails, _ in tests.values())))
     return failing.select(*identity, F.inline(F.array(*failures))).where(F.isnotnull("column_name"))

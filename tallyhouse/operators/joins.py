@@ -16,16 +16,26 @@ SALTS_PER_TASK = 8
 def lookup(rows: DataFrame, how: str = "inner", /, **tables: DataFrame) -> DataFrame:
     """Join rows to tables, each passed under the name of its key: `lookup(lines, store_id=stores)`.
 
-    A table that passes the size check is broadcast. A larger one is joined with its hot keys salted.
+    The sizes decide how. A small table is broadcast. A large table is scanned past the broadcast
+    keys of few rows, so that a micro-batch never shuffles a whole dimension. If both sides are
+    large they are shuffled, with the hot keys salted.
     """
     large = [key for key, table in tables.items() if not fits_broadcast(table)]
-    hot = hot_keys(rows, large) if large else {}
+    hot = hot_keys(rows, large) if large and not fits_broadcast(rows) else {}
+    joined = rows
     for key, table in tables.items():
-        if key in large:
-            rows = salted_join(rows, table, key, hot[key], how)
+        if key in hot:
+            joined = salted_join(joined, table, key, hot[key], how)
         else:
-            rows = rows.join(F.broadcast(table), key, how)
-    return rows
+            joined = joined.join(narrowed(table, key, rows) if key in large else F.broadcast(table), key, how)
+    return joined
+
+
+def narrowed(table: DataFrame, key: str, rows: DataFrame) -> DataFrame:
+    """A large table cut down, without a shuffle, to the keys of few rows. Otherwise the table as it is."""
+    if fits_broadcast(table) or not fits_broadcast(rows):
+        return table
+    return table.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
 
 
 def hot_keys(rows: DataFrame, keys: Collection[str]) -> dict[str, list]:

@@ -66,4 +66,6 @@ def product_affinity_groups(
     members = connected_components(links.selectExpr("product_a AS a", "product_b AS b")).toDF("product_id", "component")
     groups = members.groupBy("component").agg(F.min("product_id").alias("lowest"), F.count("*").alias("size"))
     products = facts.select("product_id").distinct().join(lookup(members, component=groups), "product_id", "left")
-    return products.selectExpr("product_id", "coalesce(lowest, product_id) AS group_id", "coalesce(size, 1) AS group_size")
+    return products.selectExpr(
+        "product_id", "coalesce(lowest, product_id) AS group_id", "coalesce(size, 1) AS group_size"
+    )

@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv_text
 from tallyhouse.operators.dimensions import CUSTOMER, PRODUCT_LOOKUP, Dimension, absent_rows
-from tallyhouse.operators.records import RECORD_KINDS
 from tallyhouse.sources.csv_files import body_records, inspect, read_records, unusable_files
+from tallyhouse.sources.records import RECORD_KINDS
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.sizes import spread
 from tallyhouse.sources.tables import Source, open_tables
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def csv_file_check(spark: SparkSession, source: Source) -> DataFrame:
     """Before a load: is each file's header usable, and how many records are narrower or wider than it?"""
-    files = inspect(open_tables(spark, source)["csv_files"], *RECORD_KINDS)
+    files = inspect(spread(open_tables(spark, source)["csv_files"]), *RECORD_KINDS)
     records = body_records(F.coalesce("csv_text", F.lit("")))
     measured = files.withColumn("widths", F.transform(records, lambda record: F.size(csv_text.fields(record))))
     counted = {
@@ -37,10 +39,11 @@ def product_csv_lookup_load(spark: SparkSession, source: Source, target: str | N
 
 def _rebuild(spark: SparkSession, source: Source, target: str | None, dim: Dimension) -> DataFrame:
     files = open_tables(spark, source)["csv_files"]
+    records = materialize(read_records(spread(files), dim.kind))
     with Warehouse(spark, target).transaction(f"load {dim.table} from files") as tx:
         tx.clear(dim.table, dim.quarantine)
         tx.append(
-            **absent_rows(tx, dim.kind.parse(read_records(files, dim.kind)), [dim]),
+            **absent_rows(tx, dim.kind.parse(records), [dim]),
             rejected_files=unusable_files(files, dim.kind).subtract(tx["rejected_files"]),
         )
     return tx[dim.table]

@@ -33,15 +33,16 @@ def master_data_load(spark: SparkSession, source: Source, target: str | None = N
         tx.clear(*(table for dim in DIMENSIONS for table in (dim.table, dim.quarantine)))
         merge_masters(tx, tables["customer_master"], tables["product_master"])
 
-    counts = ["rows_read", "rows_rejected", "rows_loaded"]
-    tagged = union_all(
-        rows.select(F.lit(dim.table).alias("dimension"), F.lit(count).alias("count"))
+    count = F.count("*")
+    accounts = union_all(
+        tx[dim.table].agg(
+            F.lit(dim.table).alias("dimension"),
+            tables[dim.master].agg(count).scalar().alias("rows_read"),
+            tx[dim.quarantine].agg(count).scalar().alias("rows_rejected"),
+            count.alias("rows_loaded"),
+        )
         for dim in DIMENSIONS
-        for count, rows in zip(counts, (tables[dim.master], tx[dim.quarantine], tx[dim.table]))
     )
-    counted = tagged.groupBy("dimension").agg(*(F.count_if(F.col("count") == count).alias(count) for count in counts))
-    names = spark.range(1, numPartitions=1).select(F.explode(F.lit([dim.table for dim in DIMENSIONS])).alias("dimension"))
-    accounts = names.join(counted, "dimension", "left").fillna(0)
     return accounts.withColumn("rows_superseded", F.expr("rows_read - rows_rejected - rows_loaded"))
 
 

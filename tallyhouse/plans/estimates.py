@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.calendar import CALENDAR
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.records import LINES
 from tallyhouse.operators.star import AMOUNT, Star
+from tallyhouse.sources.records import LINES
 from tallyhouse.sources.tables import Source, open_tables
 
 # 2**14 registers: a standard error of about 0.8%.

@@ -10,6 +10,7 @@ from tallyhouse import schemas
 from tallyhouse.operators.dimensions import CUSTOMER, DIMENSIONS, merge_master, merge_masters
 from tallyhouse.operators.facts import ReconciliationError, feed_fingerprint, load_lines, outcomes, retry_pending
 from tallyhouse.plans.reports import REPORT_YEAR, top_products_by_month_day_type
+from tallyhouse.sources.sizes import spread
 from tallyhouse.sources.tables import Source, Tables, open_tables, start_from
 from tallyhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 
@@ -75,6 +76,6 @@ def _backfill(warehouse: Warehouse, tables: Tables) -> Snapshot:
 def _load_feed(tx: Transaction, tables: Tables) -> None:
     feed = tables["transaction_feed"]
     merge_masters(tx, tables["customer_master"], tables["product_master"])
-    lines_in, counts = feed.count(), load_lines(tx, feed)
+    lines_in, counts = feed.count(), load_lines(tx, spread(feed))
     if lines_in != counts.lines_out:
         raise ReconciliationError(f"read {lines_in} lines but wrote {counts}")

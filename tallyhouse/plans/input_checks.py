@@ -9,8 +9,8 @@ from tallyhouse.functions.parsing import as_date
 from tallyhouse.operators.dimensions import DIMENSIONS, Dimension
 from tallyhouse.operators.findings import findings
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.operators.records import CUSTOMERS, LINES, PRODUCTS
 from tallyhouse.schemas import TEXT_LIMITS
+from tallyhouse.sources.records import CUSTOMERS, LINES, PRODUCTS
 from tallyhouse.sources.tables import Source, open_tables
 
 TYPED_FIELDS = {

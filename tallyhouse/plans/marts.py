@@ -12,6 +12,7 @@ from tallyhouse.operators.facts import feed_fingerprint, new_facts
 from tallyhouse.operators.star import AMOUNT, Star, sum_by
 from tallyhouse.operators.windows import with_growth
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.sizes import spread
 from tallyhouse.sources.tables import Source, open_tables, start_from
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -36,7 +37,7 @@ def store_quarterly_mart_refresh(
             start_from(tx, tables, "customer_dim", "store_dim")
             merge_masters(tx, tables["customer_master"], tables["product_master"])
             previous = tx["store_quarterly_mart"].select(*key, F.col("total_sales").alias("previous_sales"))
-            added = new_facts(tx, feed).select(
+            added = new_facts(tx, spread(feed)).select(
                 "store_id", quarter_label(F.col("order_date")).alias("quarter"), F.col(AMOUNT).alias("added_sales")
             )
             sides = ["previous_sales", "added_sales"]
@@ -75,7 +76,8 @@ def demographic_sales_cube(spark: SparkSession, source: Source, target: str | No
     """
     by = ["gender", "age", "occupation", "city_category"]
     customers = Star(spark, source).totals(["customer_id", *by], fact_rows=F.lit(1), total_purchase=AMOUNT)
-    cells = sum_by(customers.drop("customer_id").withColumn("buyers", F.lit(1)), ["fact_rows", "buyers", "total_purchase"])
+    buyers = customers.drop("customer_id").withColumn("buyers", F.lit(1))
+    cells = sum_by(buyers, ["fact_rows", "buyers", "total_purchase"])
     cube = cells.cube(*by).agg(
         F.grouping_id().cast("int").alias("merged_mask"),
         F.sum("fact_rows").alias("fact_rows"),

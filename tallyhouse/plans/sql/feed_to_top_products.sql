@@ -5,4 +5,6 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT * FROM totals
-QUALIFY row_number() OVER (PARTITION BY month, day_type ORDER BY total_revenue DESC NULLS LAST, product_id NULLS FIRST) <= 5
+QUALIFY row_number() OVER (
+    PARTITION BY month, day_type ORDER BY total_revenue DESC NULLS LAST, product_id NULLS FIRST
+) <= 5

@@ -6,4 +6,6 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT * FROM totals
-QUALIFY row_number() OVER (PARTITION BY product_category ORDER BY total_revenue DESC NULLS LAST, city_category NULLS FIRST) <= 5
+QUALIFY row_number() OVER (
+    PARTITION BY product_category ORDER BY total_revenue DESC NULLS LAST, city_category NULLS FIRST
+) <= 5

@@ -46,8 +46,10 @@ def report_suite_run(spark: SparkSession, source: Source, target: str | None = N
     with Warehouse(spark, target).transaction("run reports") as tx:
         tx.replace(**{report.__name__: report(spark, state) for report in dict.fromkeys(REPORTS)})
 
-    names = [report.__name__ for report in REPORTS]
-    rows = union_all(tx[name].select(F.lit(name).alias("report")) for name in dict.fromkeys(names))
-    numbered = spark.range(1, numPartitions=1).select(F.posexplode(F.lit(names)).alias("index", "report"))
-    counted = numbered.join(rows.groupBy("report").count(), "report", "left")
-    return counted.selectExpr("index + 1 AS report_no", "report", "coalesce(count, 0) AS row_count").orderBy("report_no")
+    sizes = (
+        tx[report.__name__].agg(
+            F.lit(number).alias("report_no"), F.lit(report.__name__).alias("report"), F.count("*").alias("row_count")
+        )
+        for number, report in enumerate(REPORTS, 1)
+    )
+    return union_all(sizes).orderBy("report_no")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv_text
-from tallyhouse.operators.records import RecordKind
+from tallyhouse.sources.records import RecordKind
 
 
 def inspect(files: DataFrame, *kinds: RecordKind) -> DataFrame:

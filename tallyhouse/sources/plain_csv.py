@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse import schemas
-from tallyhouse.operators.records import LINES, RecordKind
+from tallyhouse.sources.records import LINES, RecordKind
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.sizes import batch_bytes
 from tallyhouse.sources.tables import stream_path

@@ -8,12 +8,12 @@ the warehouse, so a replay that was stopped goes on where it was.
 import math
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import union_all
 from tallyhouse.sources.sizes import batch_bytes, estimated_bytes
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -37,15 +37,19 @@ def replay(
         return table, warehouse.spark.readStream.schema(tables[table].schema).parquet(f"{home}/{table}/*")
 
     yield from (stream(table) for table in tables if files.names(f"{home}/{table}"))
-    to_land = [(int(step.removeprefix("step=")), table) for table in tables for step in files.names(f"{staged}/{table}")]
-    for step, table in sorted(to_land, key=lambda landing: landing[0]):
-        files.move(f"{staged}/{table}/step={step}", f"{home}/{table}/{step}")
+    waiting = [(step, table) for table in tables for step in files.names(f"{staged}/{table}")]
+    for step, table in sorted(waiting, key=lambda landing: _number(landing[0])):
+        files.move(f"{staged}/{table}/{step}", f"{home}/{table}/{_number(step)}")
         yield stream(table)
 
 
+def _number(step_folder: str) -> int:
+    return int(step_folder.removeprefix("step="))
+
+
 def _stage(tables: dict[str, DataFrame], order: str, min_steps: int, folder: str) -> str:
     position = F.col(order).cast("double").alias("position")
-    positions = union_all(rows.select(position) for rows in tables.values())
+    positions = reduce(lambda first, second: first.union(second), (rows.select(position) for rows in tables.values()))
     size = sum(estimated_bytes(rows) for rows in tables.values())
     steps = max(min_steps, math.ceil(size / batch_bytes(positions.sparkSession)))
     cuts = positions.approxQuantile("position", [step / steps for step in range(1, steps)], 0.01 / steps)

@@ -74,11 +74,6 @@ class Snapshot:
         """The rows that this very commit wrote to a table."""
         return self._read(table, [folder for folder in self.folders(table) if folder in self.commit.written])
 
-    def create_views(self) -> None:
-        """Make every table available to `spark.sql` under its name."""
-        for table in self.commit.folders:
-            self[table].createOrReplaceTempView(table)
-
     def _other_partitions(self, table: str, column: str, values: Collection[int]) -> list[str]:
         wanted = {f"{column}={value}" for value in values}
         partitioned = [folder for folder in self.folders(table) if basename(folder).startswith(f"{column}=")]

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.operators.dimensions import CUSTOMER, merge_master
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.records import LINES
+from tallyhouse.sources.records import LINES
 from tallyhouse.sources.replay import replay
-from tallyhouse.sources.sizes import spread
 from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.customers import ARRIVALS, CUSTOMER_BY_ARRIVAL
@@ -33,7 +32,7 @@ class BoundedWait:
 
     def take_lines(self, tx: Transaction, lines: DataFrame) -> None:
         """Judge a batch of raw lines; malformed ones are left out."""
-        self._judge(tx, LINES.parse(spread(lines)).where(F.isnull("reason")), self._overdue(tx))
+        self._judge(tx, LINES.parse(lines).where(F.isnull("reason")), self._overdue(tx))
 
     def take_customers(self, tx: Transaction, arrivals: DataFrame) -> None:
         """Insert a batch of customers, move time on, and judge the waiting lines again."""
@@ -93,4 +92,5 @@ def stream_bounded_customer_wait(
         run_stream(stream, warehouse, f"bounded_{table}", steps[table])
     with warehouse.transaction("expire waiting lines") as tx:
         wait.close(tx)
-    return tx["matched_lines"].unionByName(tx["expired_lines"]).select("line_no", "customer_id", "status", "wait_micros")
+    judged = tx["matched_lines"].unionByName(tx["expired_lines"])
+    return judged.select("line_no", "customer_id", "status", "wait_micros")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.operators.dimensions import merge_masters
 from tallyhouse.operators.facts import load_lines, retry_pending
-from tallyhouse.operators.records import CUSTOMERS, LINES, PRODUCTS, RECORD_KINDS
 from tallyhouse.sources.csv_files import read_records, unusable_files
 from tallyhouse.sources.plain_csv import numbered, read_master, stream_lines
+from tallyhouse.sources.records import CUSTOMERS, LINES, PRODUCTS, RECORD_KINDS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import Transaction, Warehouse

@@ -55,4 +55,4 @@ def insert_customers(tx: Transaction, arrivals: DataFrame) -> None:
 def admit_customers(tx: Transaction, arrivals: DataFrame) -> None:
     """Insert a batch's absent customers and, in the same commit, release the lines that waited for them."""
     merge_master(tx, arrivals, CUSTOMER_BY_ARRIVAL)
-    retry_pending(tx)
+    retry_pending(tx, tx.added(CUSTOMER.table))

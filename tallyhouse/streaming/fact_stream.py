@@ -36,6 +36,7 @@ def sales_fact_stream_load(
     """Match, price and append the lines that the warehouse hasn't seen yet. Returns all its facts.
 
     The masters are merged first, which releases the pending lines of customers who are new in them.
+    Every batch logs its counts and the running number of facts, and records them in its commit.
     """
     tables, warehouse = TableFolder(spark, source), Warehouse(spark, target)
     refresh_dimensions(warehouse, tables)
@@ -45,7 +46,9 @@ def sales_fact_stream_load(
     return warehouse["sales_fact"].select("line_no", *schemas.SALES_FACT.names)
 
 
-def stream_load_audit(spark: SparkSession, source: str, target: str | None = None, every: str | None = None) -> DataFrame:
+def stream_load_audit(
+    spark: SparkSession, source: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """Load the stream and account for its lines per arrival day, as they were judged when they came in.
 
     Each batch commits its counts to `arrival_audit` together with its facts, so the two always agree.
@@ -58,7 +61,8 @@ def stream_load_audit(spark: SparkSession, source: str, target: str | None = Non
     days = sum_by(warehouse["arrival_audit"].drop("version"), counts)
     # One row per day is left here, however many lines came.
     to_date = F.sum("fact_lines").over(Window.orderBy("arrival_date"))
-    return days.select("arrival_date", F.expr(" + ".join(counts)).alias("lines_in"), *counts, to_date.alias("facts_to_date"))
+    lines_in = F.expr(" + ".join(counts))
+    return days.select("arrival_date", lines_in.alias("lines_in"), *counts, to_date.alias("facts_to_date"))
 
 
 def reload_dimensions(warehouse: Warehouse, customers: DataFrame, products: DataFrame) -> None:

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merges import upsert
 from tallyhouse.operators.pairs import ITEM, PAIR, add_bulk_orders, regular_pair_counts, split_orders, sum_pairs
-from tallyhouse.operators.records import LINES
 from tallyhouse.plans.affinity import MIN_PAIR_ORDERS
+from tallyhouse.sources.records import LINES
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.sizes import spread
 from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.fact_stream import FEED
@@ -39,11 +38,13 @@ def stream_product_pairs(
 
 
 def _count_pairs(min_orders: int, tx: Transaction, lines: DataFrame) -> None:
-    items = materialize(LINES.well_formed(spread(lines)).where(F.col("product_id") != "").select(*ITEM).distinct())
+    items = LINES.well_formed(lines).where(F.col("product_id") != "").select(*ITEM).distinct()
     before = tx["order_products"]
     if tx.folders("order_products"):
+        items = materialize(items)
         before = materialize(lookup(before, "left_semi", order_id=items.select("order_id").distinct()))
-    tx.append(order_products=items.join(before, ITEM, "left_anti"))
+        items = items.join(before, ITEM, "left_anti")
+    tx.append(order_products=items)
     after = before.unionByName(tx.added("order_products"))
     _tally(tx, before, after)
     _publish(tx, after.select("product_id").distinct(), min_orders)

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.sources.sizes import spread
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 
 
@@ -25,7 +26,7 @@ def run_stream(
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         with warehouse.transaction(f"{name} batch {batch_id}") as tx:
             if batch_id > tx.commit.marks.get(name, -1):
-                apply(tx, batch)
+                apply(tx, spread(batch))
                 tx.commit.marks[name] = batch_id
             else:
                 # Stateful operators only save their state when the batch is consumed.

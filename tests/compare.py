@@ -29,7 +29,7 @@ def query(folder: str, sql: str) -> list[tuple]:
 def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
     """Equal names, types and rows in any order. Only doubles may differ, by rounding."""
     actual, expected = _in_utc(result.toArrow()), _in_utc(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema == expected.schema
 
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     found, wanted = (Counter(_tuples(table.drop_columns(doubles))) for table in (actual, expected))

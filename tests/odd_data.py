@@ -10,7 +10,7 @@ import random
 from decimal import Decimal
 
 from tallyhouse.operators.pairs import BASKET_LIMIT
-from tallyhouse.operators.records import CUSTOMERS, LINES, PRODUCTS
+from tallyhouse.sources.records import CUSTOMERS, LINES, PRODUCTS
 from tests.rows import at, csv_file, customer, deliver, fact, line, product
 
 BAD_INTEGERS = [None, "", " ", "x", "1.0", "1e2", "\t3", "3\n", "٣", "1 2", "--1", "+", "9223372036854775808"]
@@ -29,7 +29,8 @@ class _Dice(random.Random):
         return self.choice(unusual) if self.random() < share else usual
 
     def integer(self, highest):
-        return self.mostly(self.choice(["{}", "{}", " {} ", "00{}", "+{}"]).format(self.randint(0, highest)), BAD_INTEGERS)
+        form = self.choice(["{}", "{}", " {} ", "00{}", "+{}"])
+        return self.mostly(form.format(self.randint(0, highest)), BAD_INTEGERS)
 
     def labels(self, *names):
         return {name: self.mostly(self.choice("aA"), LABELS, 0.6) for name in names}
@@ -136,6 +137,7 @@ def _csv_files(dice: _Dice) -> list[dict]:
     files = [("notes", "a,b\n1,2\n")]
     for kind, make in makers:
         texts = [dice.csv_text(kind, [make(number) for number in range(40)]) for _ in range(4)]
-        broken = [None, "", "\r\n\n", texts[0].lower(), ",".join(kind.csv_header), ",".join(kind.csv_header[1:]) + "\n1"]
+        headers = [",".join(kind.csv_header), ",".join(kind.csv_header[1:]) + "\n1"]
+        broken = [None, "", "\r\n\n", texts[0].lower(), *headers]
         files += [(kind.name, text) for text in [*texts, texts[0], *broken]]
     return [csv_file(number, kind, text) for number, (kind, text) in enumerate(files)]

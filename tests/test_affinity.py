@@ -92,7 +92,8 @@ def test_streamed_pairs_are_right_after_every_batch(spark, source, target, tiny_
     seen = [[] for _ in orders]
     for batch in range(3):
         lines = list(enumerate(arriving))[batch::3]
-        deliver(source, transaction_feed=[line(no, "1", product, order_id=str(order)) for no, (order, product) in lines])
+        feed = [line(number, "1", product, order_id=str(order)) for number, (order, product) in lines]
+        deliver(source, transaction_feed=feed)
         for _, (order, product) in lines:
             seen[order].append(product)
         assert values(product_pairs.stream_product_pairs(spark, source, target)) == expected_pairs(seen, 3)

@@ -67,7 +67,7 @@ def test_a_second_backfill_replaces_the_first(spark, shop, target):
 
 
 def test_a_load_that_loses_lines_is_not_published(spark, shop, target, monkeypatch):
-    monkeypatch.setattr(facts, "spread", lambda lines: lines.where("line_no > 1"))
+    monkeypatch.setattr(fact_loads, "spread", lambda lines: lines.where("line_no > 1"))
     with pytest.raises(ReconciliationError):
         fact_loads.sales_fact_batch_load(spark, shop, target)
     assert Warehouse(spark, target).version == 0
@@ -95,9 +95,11 @@ def test_a_second_retry_adds_nothing(spark, shop, target):
 
 
 def test_merging_a_master_again_changes_nothing(spark, shop, target):
-    columns = ("customer_id", "gender", "inserted")
-    assert values(dimension_loads.customer_dim_merge(spark, shop, target), *columns) == [(1, "F", True), (9, "X", False)]
-    assert values(dimension_loads.customer_dim_merge(spark, shop, target), *columns) == [(1, "F", False), (9, "X", False)]
+    def merge():
+        return values(dimension_loads.customer_dim_merge(spark, shop, target), "customer_id", "gender", "inserted")
+
+    assert merge() == [(1, "F", True), (9, "X", False)]
+    assert merge() == [(1, "F", False), (9, "X", False)]
     assert Warehouse(spark, target)["rejected_customers"].count() == 1
 
 
@@ -125,7 +127,11 @@ def test_yearly_reports_open_one_folder_of_a_compacted_warehouse(spark, shop, ta
 
 def test_a_faulty_compaction_is_not_published(spark, shop, target, monkeypatch):
     write = Transaction.replace_partitions
-    monkeypatch.setattr(Transaction, "replace_partitions", lambda tx, name, rows, by: write(tx, name, rows.limit(1), by))
+
+    def lose_rows(tx, table, rows, column):
+        return write(tx, table, rows.limit(1), column)
+
+    monkeypatch.setattr(Transaction, "replace_partitions", lose_rows)
     with pytest.raises(ReconciliationError):
         exports.sales_fact_compaction(spark, shop, target)
     assert Warehouse(spark, target).version == 0

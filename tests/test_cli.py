@@ -19,3 +19,9 @@ def test_a_result_is_shown_by_default(spark, odd_folder, capsys):
 def test_the_help_lists_every_job():
     listed = cli.build_parser().format_help()
     assert all(name in listed for name in cli.jobs())
+
+
+def test_sql_sees_the_star(spark, odd_folder, target):
+    statement = "SELECT DISTINCT season FROM sales_fact JOIN time_dim USING (date_id) WHERE half_year = 'H1'"
+    cli.main(["sql", odd_folder, statement, "--output", target])
+    assert values(spark.read.parquet(target)) == ["Spring", "Winter"]

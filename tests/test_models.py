@@ -1,6 +1,7 @@
 """The models on held-out data, and on inputs that leave them little to learn."""
 
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -41,7 +42,8 @@ def test_nothing_to_learn_from_gives_no_rows(spark, sell, model):
 
 def test_forecast_equals_least_squares(spark, sell):
     sales = np.random.default_rng(0).choice([0, -40, 15, 70, 300], 60)
-    facts = [fact(0, str(sales[step]), date_id=20160101 + step // 12 * 10000 + step % 12 * 100) for step in sales.nonzero()[0]]
+    days = [year * 10000 + month * 100 + 1 for year in range(2016, 2021) for month in range(1, 13)]
+    facts = [fact(0, str(amount), date_id=day) for day, amount in zip(days, sales) if amount]
     design = np.column_stack([np.arange(72), np.tile(np.eye(12), (6, 1))])
     fit = np.linalg.lstsq(design[:60], sales, rcond=None)[0]
     forecast = values(store_sales_forecast(spark, sell(facts)), "month", "forecast_sales", "monthly_trend")
@@ -63,7 +65,7 @@ def test_amounts_are_predicted_better_than_by_the_mean(spark, data_dir, target):
 
 
 def test_predictions_ignore_later_amounts_and_take_unseen_values(spark, sell):
-    later = [fact(0, amount, product, 20210105) for amount, product in [("1", "A"), ("900", "A"), ("1", "B"), ("1", "C")]]
+    later = [fact(0, amount, product, 20210105) for amount, product in zip(["1", "900", "1", "1"], "AABC")]
     source = sell([fact(0, "10"), fact(0, "100", "B"), fact(0, None, "C"), *later])
     cheap, dear, other, unseen = (row[2] for row in values(purchase_amount_model(spark, source)))
     assert cheap == dear == pytest.approx(10, rel=0.01)
@@ -104,7 +106,8 @@ def test_segments_are_tight_and_settled(spark, request, target, sample):
 
 
 def test_six_profiles_get_a_segment_each_however_unequal_their_numbers(spark, sell):
-    crowd = [fact(0, f"{key * part}.{part}0", product, customer_id=key) for key in range(5, 60) for part, product in ((1, "G"), (2, "H"))]
+    mix = {"G": Decimal("0.11"), "H": Decimal("0.22")}
+    crowd = [fact(0, key * part, product, customer_id=key) for key in range(5, 60) for product, part in mix.items()]
     loners = [fact(0, "1", product, customer_id=key) for key, product in enumerate("ABCDE")]
     segments = [row[2] for row in values(customer_segments(spark, sell(crowd + loners)))]
     assert sorted(segments[:6]) == list(range(6))
@@ -142,6 +145,7 @@ def test_recommendations_beat_the_best_sellers(spark, data_dir, target):
             later[customer_id].add(product_id)
 
     baseline = {key: [product for product in best_sellers if product not in bought[key]][:5] for key in later}
-    rate, baseline_rate = (np.mean([bool(later[key] & set(picks[key])) for key in later]) for picks in (recommended, baseline))
+    hits = [(bool(later[key] & set(recommended[key])), bool(later[key] & set(baseline[key]))) for key in later]
+    rate, baseline_rate = np.mean(hits, axis=0)
     assert rate > 1.1 * baseline_rate
     assert Warehouse(spark, target)["recommendation_hits"].first() == pytest.approx((len(later), rate, baseline_rate))

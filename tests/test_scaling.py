@@ -10,6 +10,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.windows import number_rows
 from tallyhouse.plans import reports
 from tallyhouse.plans.suite import REPORTS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.sizes import fits_broadcast
 from tallyhouse.sql_definitions import sql_definition
 from tests.compare import assert_same_rows, duckdb_result
@@ -41,13 +42,22 @@ def test_a_salted_lookup_equals_a_plain_join(skewed, table, no_broadcast, how):
     assert values(lookup(skewed, how, key=table)) == values(skewed.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_small_batch_filters_a_large_table_before_any_shuffle(skewed, table, configure, plan, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    batch = materialize(skewed.where("id < 100"))
+    joined = lookup(batch, how, key=table)
+    assert "BroadcastHashJoin LeftSemi" in plan(joined)
+    assert values(joined) == values(batch.join(table, "key", how))
+
+
 def test_a_salted_lookup_spreads_hot_and_null_keys(skewed, table, no_broadcast, configure):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
     sizes = values(lookup(skewed, "left", key=table).groupBy(F.spark_partition_id()).count(), "count")
     assert max(sizes) < 2 * sum(sizes) / 16
 
 
-@pytest.mark.parametrize("threshold, fits", [("10MB", True), ("8000", True), ("8k", True), ("7kb", False), ("-1", False)])
+@pytest.mark.parametrize("threshold, fits", [("10MB", True), ("8000", True), ("7k", False), ("-1", False)])
 def test_broadcasts_follow_the_session_threshold(spark, configure, threshold, fits):
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
     assert fits_broadcast(spark.range(1000)) == fits

@@ -100,6 +100,18 @@ def test_a_full_reload_reads_the_feed_again(spark, masters, target):
     assert values(fact_stream.warehouse_full_reload(spark, masters, target)) == first
 
 
+def test_small_batches_meet_dimensions_too_large_to_broadcast(spark, source, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "12k"})
+    deliver(
+        source,
+        customer_master=[customer(key, str(key)) for key in range(10, 30_000)],
+        product_master=[product(key, f"P{key}") for key in range(30_000)],
+        customer_arrivals=[customer(key, str(key), arrived_at=at(hours=key)) for key in (8, 10)],
+        transaction_feed=[line(1, "10", "P1"), line(2, "8", "P2"), line(3, "9", "P1"), line(4, "11", "unknown")],
+    )
+    assert values(customers.late_customer_stream_load(spark, source), "line_no", "waited") == [(1, False), (2, True)]
+
+
 def test_a_restart_takes_new_files_and_new_customers(spark, masters, target):
     def load():
         return values(fact_stream.sales_fact_stream_load(spark, masters, target), "line_no")

@@ -69,8 +69,7 @@ def test_a_transaction_without_changes_leaves_no_commit(warehouse):
 
 def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, target, tmp_path):
     copy = Warehouse(spark, str(shutil.copytree(target, tmp_path / "copy")))
-    copy.snapshot().create_views()
-    assert values(spark.sql("SELECT sum(id) FROM numbers")) == [1]
+    assert values(copy["numbers"]) == [0, 1]
     assert all("/copy/" in file for file in copy["numbers"].inputFiles())
 
 
