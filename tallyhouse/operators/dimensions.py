@@ -14,6 +14,7 @@ from tallyhouse import schemas
 from tallyhouse.operators.calendar import time_dim
 from tallyhouse.operators.joins import narrowed
 from tallyhouse.sources.records import CUSTOMERS, PRODUCTS, RecordKind, accepted, refused
+from tallyhouse.sources.tables import Tables
 from tallyhouse.sources.warehouse import Snapshot, Transaction
 
 
@@ -50,6 +51,10 @@ class Dimension:
         winners = rows.groupBy(self.key).agg(pick(content, F.struct(*self.order)).alias("winner"))
         return winners.select(self.key, "winner.*")
 
+    def delivered(self, tables: Tables) -> DataFrame:
+        """The members that the raw master among `tables` would give."""
+        return self.members(self.kind.well_formed(tables[self.master]))
+
 
 CUSTOMER = Dimension("customer_dim", schemas.CUSTOMER_DIM, "customer_master", CUSTOMERS, first_wins=True)
 PRODUCT = Dimension("product_dim", schemas.PRODUCT_DIM, "product_master", PRODUCTS, first_wins=False)

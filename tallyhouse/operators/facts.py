@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.functions.dates import date_id
+from tallyhouse.functions.dates import date_id, quarter_label
 from tallyhouse.functions.measures import line_amount
 from tallyhouse.functions.parsing import as_date
 from tallyhouse.operators.calendar import CALENDAR
@@ -23,10 +23,6 @@ FACTS_LOADED = "facts loaded"
 _LAST_SALES_ID = "last sales_id"
 
 
-class ReconciliationError(RuntimeError):
-    """What a job wrote doesn't add up to what it read, so it was not published."""
-
-
 @dataclass(frozen=True)
 class LoadCounts:
     """How many lines a load sent to each of its three tables."""
@@ -45,7 +41,7 @@ def triage(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataF
 
     'parse': a number can't be read. 'pending': the customer is not known yet. 'product': the product
     is unknown. 'date': the day is unreadable or outside the calendar. 'range': the amount is too
-    large to store. Otherwise 'fact'. `matched_at` is when both line and customer had arrived.
+    large to store. Otherwise 'fact'. `waited_until` is when the customer came, if after the line.
 
     `customers` and `products` are the customer dimension and the product lookup.
     """
@@ -61,7 +57,7 @@ def triage(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataF
             "date_id": F.when(CALENDAR.holds(day), date_id(day)),
             "unit_price": F.col("price").cast(schemas.AMOUNT),
             "total_sales_amount": line_amount(F.col("quantity"), F.col("price")),
-            "matched_at": F.greatest("arrived_at", "known_at"),
+            "waited_until": F.when(F.col("known_at") > F.col("arrived_at"), F.col("known_at")),
         }
     )
     outcome = (
@@ -75,9 +71,10 @@ def triage(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataF
     return priced.withColumn("outcome", outcome).drop("reason", "known", "known_at", "price")
 
 
-def new_facts(stored: Snapshot, lines: DataFrame) -> DataFrame:
-    """The facts that raw lines would become, for marts that need their sums but not the facts themselves."""
-    return triage(lines, stored["customer_dim"], stored["product_lookup"]).where(F.col("outcome") == "fact")
+def store_sales(triaged: DataFrame) -> DataFrame:
+    """Store, quarter and amount of the lines that are facts, for marts that need no more of them."""
+    quarter = quarter_label(F.col("order_date")).alias("quarter")
+    return triaged.where(F.col("outcome") == "fact").select("store_id", quarter, "total_sales_amount")
 
 
 def load_lines(tx: Transaction, lines: DataFrame) -> LoadCounts:
@@ -86,17 +83,17 @@ def load_lines(tx: Transaction, lines: DataFrame) -> LoadCounts:
     New facts get ids above all earlier ones. Each task numbers its own rows, so ids have gaps.
     """
     last_id = _last_sales_id(tx)
-    is_fact, is_pending = F.col("outcome") == "fact", F.col("outcome") == "pending"
-    routed = triage(lines, tx["customer_dim"], tx["product_lookup"]).select(
-        F.when(is_fact, "sales_fact").when(is_pending, "pending_lines").otherwise("rejected_lines").alias("table"),
+    is_fact = F.col("outcome") == "fact"
+    rows = triage(lines, tx["customer_dim"], tx["product_lookup"]).select(
         F.when(is_fact, F.monotonically_increasing_id() + (last_id + 1)).alias("sales_id"),
         *schemas.WAREHOUSE_TABLES["sales_fact"].names[1:],
         F.when(~is_fact, F.col("outcome")).alias("reason"),
         F.when(~is_fact, F.col("raw")).alias("raw"),
     )
-    written = tx.append_split(routed, "table")
-    per_table = [F.count_if(F.col("table") == table) for table in LINE_TABLES]
-    highest_id, *sizes = written.agg(F.max("sales_id"), *per_table).first()
+    reason = F.col("reason")
+    routes = dict(zip(LINE_TABLES, (reason.isNull(), reason == "pending", reason != "pending")))
+    written = tx.append_split(rows, **routes)
+    highest_id, *sizes = written.agg(F.max("sales_id"), *map(F.count_if, routes.values())).first()
 
     counts = LoadCounts(*sizes)
     tx.commit.marks[_LAST_SALES_ID] = highest_id if counts.fact_lines else last_id
@@ -121,7 +118,7 @@ def retry_pending(tx: Transaction, new_customers: DataFrame | None = None) -> No
 
 
 def outcomes(load: Snapshot) -> DataFrame:
-    """What became of each line that one commit judged, as read back from the three tables."""
+    """What became of each line that one commit handled, as read back from the three tables."""
     no_amount = F.lit(None).cast(schemas.AMOUNT)
     verdicts = {
         "sales_fact": (F.lit("fact"), F.col("total_sales_amount")),

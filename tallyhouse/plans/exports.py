@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.functions.measures import total
 from tallyhouse.operators.calendar import CALENDAR, time_dim
-from tallyhouse.operators.facts import ReconciliationError
 from tallyhouse.operators.star import AMOUNT, Star
 from tallyhouse.sources.tables import Source, open_tables
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import ReconciliationError, Warehouse
 
 WIDE_COLUMNS = [
     *["sales_id", "order_id", "full_date", "year", "quarter", "day_type"],

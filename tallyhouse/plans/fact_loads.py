@@ -5,14 +5,15 @@ Lines of unknown customers go to `pending_lines`, other unusable ones to `reject
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.operators.dimensions import CUSTOMER, DIMENSIONS, merge_master, merge_masters
-from tallyhouse.operators.facts import ReconciliationError, feed_fingerprint, load_lines, outcomes, retry_pending
+from tallyhouse.operators.dimensions import CUSTOMER, DIMENSIONS, PRODUCT_LOOKUP, merge_master, merge_masters
+from tallyhouse.operators.facts import feed_fingerprint, load_lines, outcomes, retry_pending, triage
 from tallyhouse.plans.reports import REPORT_YEAR, top_products_by_month_day_type
 from tallyhouse.sources.sizes import spread
 from tallyhouse.sources.tables import Source, Tables, open_tables, start_from
-from tallyhouse.sources.warehouse import Snapshot, Transaction, Warehouse
+from tallyhouse.sources.warehouse import ReconciliationError, Snapshot, Transaction, Warehouse
 
 
 def sales_fact_batch_load(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -40,8 +41,21 @@ def sales_fact_append(
 
 
 def transaction_triage(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Backfill, and tell for every line whether it became a fact, is pending, or why it was rejected."""
-    return outcomes(_backfill(Warehouse(spark, target), open_tables(spark, source))).select("line_no", "outcome")
+    """A dry run of the load: whether each line would become a fact, wait for its customer, or why it would fail.
+
+    The star is left alone. The lines that would not load are written with their raw fields to
+    `triage_pending` and `triage_rejected`.
+    """
+    tables, outcome = open_tables(spark, source), F.col("outcome")
+    triaged = triage(spread(tables["transaction_feed"]), CUSTOMER.delivered(tables), PRODUCT_LOOKUP.delivered(tables))
+    with Warehouse(spark, target).transaction("triage") as tx:
+        tx.replace(triage=triaged.select("line_no", "outcome", F.when(outcome != "fact", F.col("raw")).alias("raw")))
+        rejected = tx["triage"].where(~outcome.isin("fact", "pending"))
+        tx.replace(
+            triage_pending=tx["triage"].where(outcome == "pending").select("line_no", "raw.*"),
+            triage_rejected=rejected.select("line_no", outcome.alias("reason"), "raw.*"),
+        )
+    return tx["triage"].drop("raw")
 
 
 def pending_redrive(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

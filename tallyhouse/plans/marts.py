@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.functions.dates import quarter_label
 from tallyhouse.functions.measures import percent_of, total
 from tallyhouse.operators.calendar import CALENDAR
-from tallyhouse.operators.dimensions import merge_masters
-from tallyhouse.operators.facts import feed_fingerprint, new_facts
+from tallyhouse.operators.dimensions import PRODUCT_LOOKUP
+from tallyhouse.operators.facts import feed_fingerprint, store_sales, triage
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.star import AMOUNT, Star, sum_by
 from tallyhouse.operators.windows import with_growth
+from tallyhouse.sources.records import CUSTOMERS, with_origin
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.sizes import spread
-from tallyhouse.sources.tables import Source, open_tables, start_from
+from tallyhouse.sources.tables import Source, Tables, open_tables
 from tallyhouse.sources.warehouse import Warehouse
 
+MART_KEY = ["store_id", "quarter"]
 DRILL_LEVELS = ["month", "season", "year", "all"]
 
 
@@ -28,22 +30,13 @@ def store_quarterly_mart_refresh(
     often the job is run; it is recognised by `feed_id` or, without one, by its contents.
     """
     tables, warehouse = open_tables(spark, source), Warehouse(spark, target)
-    feed, key = tables["transaction_feed"], ["store_id", "quarter"]
-    mark = f"refresh mart with feed {feed_id or feed_fingerprint(feed)}"
-    with warehouse.transaction(mark) as tx:
+    mark = f"refresh mart with feed {feed_id or feed_fingerprint(tables['transaction_feed'])}"
+    with warehouse.transaction("write store-quarter mart") as tx:
         if "store_quarterly_mart" not in tx:
-            tx.append(store_quarterly_mart=Star(spark, tables).totals(key, CALENDAR, total_sales=AMOUNT))
+            tx.append(store_quarterly_mart=Star(spark, tables).totals(MART_KEY, CALENDAR, total_sales=AMOUNT))
+    with warehouse.transaction(mark) as tx:
         if mark not in tx.commit.marks:
-            start_from(tx, tables, "customer_dim", "store_dim")
-            merge_masters(tx, tables["customer_master"], tables["product_master"])
-            previous = tx["store_quarterly_mart"].select(*key, F.col("total_sales").alias("previous_sales"))
-            added = new_facts(tx, spread(feed)).select(
-                "store_id", quarter_label(F.col("order_date")).alias("quarter"), F.col(AMOUNT).alias("added_sales")
-            )
-            sides = ["previous_sales", "added_sales"]
-            mart = sum_by(previous.unionByName(added, allowMissingColumns=True), sides).fillna(0, sides)
-            new_total = (F.col("previous_sales") + F.col("added_sales")).cast(schemas.TOTAL)
-            tx.replace(store_quarterly_mart=mart.withColumn("total_sales", new_total))
+            tx.replace(store_quarterly_mart=_with_feed(tx["store_quarterly_mart"], tables))
             tx.commit.marks[mark] = tx.commit.version
     return tx["store_quarterly_mart"]
 
@@ -117,3 +110,15 @@ def product_share_of_store(spark: SparkSession, source: Source) -> DataFrame:
         percent_of(F.col("total_sales"), F.col("store_sales")).alias("product_share_percent"),
         percent_of(F.col("supplier_sales"), F.col("store_sales")).alias("supplier_share_percent"),
     )
+
+
+def _with_feed(mart: DataFrame, tables: Tables) -> DataFrame:
+    """The mart with the feed's sales added to its rows, and with new rows where it had none."""
+    known = (tables["customer_dim"], CUSTOMERS.well_formed(tables["customer_master"]))
+    customers = with_origin(union_all(rows.select("customer_id") for rows in known).distinct())
+    triaged = triage(spread(tables["transaction_feed"]), customers, PRODUCT_LOOKUP.delivered(tables))
+    previous = mart.select(*MART_KEY, F.col("total_sales").alias("previous_sales"))
+    added = store_sales(triaged).withColumnRenamed(AMOUNT, "added_sales")
+    sides = ["previous_sales", "added_sales"]
+    merged = sum_by(previous.unionByName(added, allowMissingColumns=True), sides).fillna(0, sides)
+    return merged.withColumn("total_sales", (F.col("previous_sales") + F.col("added_sales")).cast(schemas.TOTAL))

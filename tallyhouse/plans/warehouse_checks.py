@@ -1,4 +1,4 @@
-"""Checks of the stored star. Parquet enforces no keys or references, so these jobs audit them."""
+"""Checks of the stored star. Parquet enforces no primary or foreign keys, so these jobs audit them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +13,14 @@ from tallyhouse.sources.tables import Source, open_tables
 
 
 def fact_orphan_check(spark: SparkSession, source: Source) -> DataFrame:
-    """For each of the five references: the facts, keys and revenue that have no dimension row.
+    """For each of the five foreign keys: the facts, keys and revenue that have no dimension row.
 
     Reports leave such facts out silently; this shows how much they miss.
     """
     tables = open_tables(spark, source)
     facts = tables["sales_fact"]
-    references = {"date_id": time_dim(spark)} | {dim.key: tables[dim.table] for dim in DIMENSIONS}
-    return union_all(_orphans(facts, key, dimension) for key, dimension in references.items())
+    dimensions = {"date_id": time_dim(spark)} | {dim.key: tables[dim.table] for dim in DIMENSIONS}
+    return union_all(_orphans(facts, key, dimension) for key, dimension in dimensions.items())
 
 
 def fact_amount_check(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,9 +38,7 @@ def fact_amount_check(spark: SparkSession, source: Source) -> DataFrame:
 def master_drift_report(spark: SparkSession, source: Source) -> DataFrame:
     """Stored dimension values that the masters have since changed. An insert-only merge leaves them stale."""
     tables = open_tables(spark, source)
-    masters = {dim.master: dim.kind for dim in DIMENSIONS}
-    rows = {master: kind.well_formed(tables[master]) for master, kind in masters.items()}
-    return union_all(_drift(tables[dim.table], dim.members(rows[dim.master]), dim) for dim in DIMENSIONS)
+    return union_all(_drift(tables[dim.table], dim.delivered(tables), dim) for dim in DIMENSIONS)
 
 
 def calendar_coverage(spark: SparkSession, source: Source) -> DataFrame:

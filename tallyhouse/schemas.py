@@ -107,7 +107,7 @@ WAREHOUSE_TABLES = {
     "store_dim": STORE_DIM,
     "supplier_dim": SUPPLIER_DIM,
     "time_dim": TIME_DIM,
-    "sales_fact": struct(SALES_FACT, ORIGIN, matched_at=TIME),
+    "sales_fact": struct(SALES_FACT, ORIGIN, waited_until=TIME),
     # What a load needs and what it sets aside.
     "product_lookup": struct(PRODUCT_DIM, struct(price=PRICE), STORE_DIM, SUPPLIER_DIM, file_id=ID),
     "raw_lines": struct(struct(file_id=ID, line_no=ID), LINE_FIELDS),

@@ -13,23 +13,31 @@ from pyspark.sql.types import StructField, StructType
 from tallyhouse import schemas
 from tallyhouse.sources.records import LINES, RecordKind
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.sizes import batch_bytes
-from tallyhouse.sources.tables import stream_path
+from tallyhouse.sources.tables import file_stream
 
 DIALECT = {"encoding": "UTF-8", "quote": '"', "escape": '"'}
 CHECKED_HEADER = {"header": True, "enforceSchema": False}
 
 
 def read_master(spark: SparkSession, path: str, kind: RecordKind) -> DataFrame:
-    """The raw records of a master, in file order. Quoted fields may hold line breaks, so a file is not split."""
+    """The raw records of a master, with a `line_no` that rises through each file.
+
+    Files are read in parallel splits unless a quoted field spans lines. A record's number is its
+    split's first byte plus its place in the split, which no record of a later split can undercut.
+    """
+    open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+    spans_lines = not spark.read.text(path).where(open_quote).isEmpty()
     reader = spark.read.schema(_header_schema(spark, path, kind)).options(**DIALECT, **CHECKED_HEADER)
-    return materialize(numbered(reader.csv(path, multiLine=True).select(*_columns(kind))))
+    split = ["file_path", "file_block_start"]
+    read = reader.csv(path, multiLine=spans_lines).select(*_columns(kind), *(f"_metadata.{name}" for name in split))
+    records = materialize(numbered(read))
+    shifts = records.groupBy(*split).agg((F.col("file_block_start") - F.min("line_no")).alias("shift"))
+    return records.join(shifts, split).withColumn("line_no", F.col("line_no") + F.col("shift")).drop(*split, "shift")
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw order lines as a stream. Each is one line of text, so a large file is read by many tasks."""
-    reader = spark.readStream.schema(_header_schema(spark, path, LINES)).options(**DIALECT, **CHECKED_HEADER)
-    files = reader.option("maxBytesPerTrigger", batch_bytes(spark)).csv(stream_path(spark, path))
+    files = file_stream(spark, path, "csv", _header_schema(spark, path, LINES), **DIALECT, **CHECKED_HEADER)
     return files.select(*_columns(LINES), F.col("_metadata.file_modification_time").alias("arrived_at"))
 
 

@@ -21,20 +21,22 @@ class RecordKind:
 
     def parse(self, raw: DataFrame) -> DataFrame:
         """Every row with its origin, typed fields, `raw` fields and the `reason` it is malformed, if it is."""
-        present = raw.columns
-        origin = [
-            column.name if column.name in present else F.lit(None).cast(column.dataType).alias(column.name)
-            for column in schemas.ORIGIN
-        ]
         typed = [self.readers[name](F.col(name)).alias(name) if name in self.readers else name for name in self.fields]
         reason = F.coalesce(*[F.when(F.isnull(name), f"parse:{name}") for name in self.readers])
-        return raw.select(*origin, *typed, F.struct(*self.fields).alias("raw")).withColumn("reason", reason)
+        parsed = with_origin(raw).select(*schemas.ORIGIN.names, *typed, F.struct(*self.fields).alias("raw"))
+        return parsed.withColumn("reason", reason)
 
     def well_formed(self, raw: DataFrame) -> DataFrame:
         """The origin and typed fields of the well-formed rows."""
         return accepted(self.parse(raw))
 
 
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Add the origin columns that the rows lack, as nulls."""
+    lacking = [column for column in schemas.ORIGIN if column.name not in rows.columns]
+    return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in lacking})
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The well-formed ones among parsed rows."""
     return parsed.where(F.isnull("reason")).drop("raw", "reason")

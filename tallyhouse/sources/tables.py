@@ -1,8 +1,10 @@
 """Input tables by name, from a folder of Parquet tables, a warehouse or DataFrames at hand."""
 
+import os
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import INPUT_TABLES
 from tallyhouse.sources.files import Files
@@ -19,12 +21,15 @@ class Tables(Protocol):
 Source = str | Tables
 
 
-def stream_path(spark: SparkSession, path: str) -> str:
-    """The path as a file stream accepts it: a folder as it is, a single file as a pattern."""
-    if Files(spark, path).is_folder(path):
-        return path
-    folder, slash, name = path.rpartition("/")
-    return f"{folder}{slash}{{{name}}}"
+def file_stream(spark: SparkSession, path: str, file_format: str, schema: StructType, **options) -> DataFrame:
+    """A file, or the files that land in a folder, read in place, a bounded number of bytes per batch."""
+    if not Files(spark, path).is_folder(path):
+        # A file stream takes a folder or a pattern, but no plain file.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    # By default Spark ignores a file that is dated a week before the newest one it has seen.
+    limits = {"maxBytesPerTrigger": batch_bytes(spark), "maxFileAge": "36500d"}
+    return spark.readStream.load(path, file_format, schema, **limits, **options)
 
 
 class TableFolder:
@@ -32,7 +37,7 @@ class TableFolder:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = os.fspath(folder).rstrip("/")
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -41,21 +46,16 @@ class TableFolder:
         return self.spark.read.schema(INPUT_TABLES[table]).parquet(self.path(table))
 
     def stream(self, table: str) -> DataFrame:
-        """The table's files as a stream, read in place, a bounded number of bytes per batch."""
-        return (
-            self.spark.readStream.schema(INPUT_TABLES[table])
-            .option("maxBytesPerTrigger", batch_bytes(self.spark))
-            .parquet(stream_path(self.spark, self.path(table)))
-        )
+        return file_stream(self.spark, self.path(table), "parquet", INPUT_TABLES[table])
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables behind a source. A warehouse is pinned to its latest commit."""
     if isinstance(source, Warehouse):
         return source.snapshot()
-    if not isinstance(source, str):
+    if not isinstance(source, str | os.PathLike):
         return source
-    warehouse = Warehouse(spark, source)
+    warehouse = Warehouse(spark, os.fspath(source))
     return warehouse.snapshot() if warehouse.version else TableFolder(spark, source)
 
 

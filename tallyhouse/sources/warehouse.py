@@ -20,7 +20,7 @@ from itertools import chain
 from posixpath import basename
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,10 @@ from tallyhouse.sources.files import Files
 from tallyhouse.sources.scratch import new_folder
 
 
+class ReconciliationError(RuntimeError):
+    """What a job wrote doesn't add up to what it read, so it was not published."""
+
+
 @dataclass
 class Commit:
     """One state of the warehouse.
@@ -119,11 +123,16 @@ class Transaction(Snapshot):
         self.clear(*tables)
         self.append(**tables)
 
-    def append_split(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add each row to the declared table that its `column` names, in one pass. Returns them read back."""
-        folder = self._write("lines", rows, column)
-        for part in self._parts(folder):
-            self._list(basename(part).removeprefix(f"{column}="), [part])
+    def append_split(self, rows: DataFrame, **conditions: Column) -> DataFrame:
+        """Add each row to the first declared table whose condition it meets, in one pass. Returns them read back.
+
+        `rows` has the columns of all these tables, and each table reads its own.
+        """
+        part = F.coalesce(*(F.when(condition, number) for number, condition in enumerate(conditions.values())))
+        folder = self._write("lines", rows.withColumn("part", part), "part")
+        tables = {f"part={number}": table for number, table in enumerate(conditions)}
+        for written in self._parts(folder):
+            self._list(tables[basename(written)], [written])
         return self.spark.read.schema(rows.schema).parquet(self.warehouse.path(folder))
 
     def replace_partitions(

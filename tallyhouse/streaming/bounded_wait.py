@@ -31,20 +31,20 @@ class BoundedWait:
     limit: timedelta
 
     def take_lines(self, tx: Transaction, lines: DataFrame) -> None:
-        """Judge a batch of raw lines; malformed ones are left out."""
-        self._judge(tx, LINES.parse(lines).where(F.isnull("reason")), self._overdue(tx))
+        """Match a batch of raw lines; malformed ones are left out."""
+        self._match(tx, LINES.parse(lines).where(F.isnull("reason")), self._overdue(tx))
 
     def take_customers(self, tx: Transaction, arrivals: DataFrame) -> None:
-        """Insert a batch of customers, move time on, and judge the waiting lines again."""
+        """Insert a batch of customers, move time on, and match the waiting lines again."""
         merge_master(tx, arrivals, CUSTOMER_BY_ARRIVAL)
         latest = arrivals.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
         if latest is not None:
             tx.commit.marks[_CLOCK] = max(latest, tx.commit.marks.get(_CLOCK, latest))
-        self._judge_waiting(tx, self._overdue(tx))
+        self._match_waiting(tx, self._overdue(tx))
 
     def close(self, tx: Transaction) -> None:
         """No more customers will come: expire whatever is still waiting."""
-        self._judge_waiting(tx, F.lit(True))
+        self._match_waiting(tx, F.lit(True))
 
     @property
     def _limit_micros(self) -> int:
@@ -53,27 +53,29 @@ class BoundedWait:
     def _overdue(self, tx: Transaction) -> Column:
         return F.unix_micros("arrived_at") + self._limit_micros < F.lit(tx.commit.marks.get(_CLOCK))
 
-    def _judge_waiting(self, tx: Transaction, overdue: Column) -> None:
+    def _match_waiting(self, tx: Transaction, overdue: Column) -> None:
         if tx.folders("waiting_lines"):
             waiting = tx["waiting_lines"]
             tx.clear("waiting_lines")
-            self._judge(tx, waiting, overdue)
+            self._match(tx, waiting, overdue)
 
-    def _judge(self, tx: Transaction, lines: DataFrame, overdue: Column) -> None:
+    def _match(self, tx: Transaction, lines: DataFrame, overdue: Column) -> None:
         identity = [*schemas.ORIGIN.names, "customer_id"]
         customers = tx[CUSTOMER.table].selectExpr("customer_id", "arrived_at AS known_at", "true AS known")
         matched = lookup(lines.select(*identity, "raw"), "left", customer_id=customers)
         wait = F.expr("CASE WHEN known THEN greatest(unix_micros(known_at) - unix_micros(arrived_at), 0) END")
         in_time = wait <= self._limit_micros
         given_up = F.col("known") | overdue
-        routed = matched.select(
-            F.when(in_time, "matched_lines").when(given_up, "expired_lines").otherwise("waiting_lines").alias("table"),
+        rows = matched.select(
             *identity,
             F.when(wait == 0, "immediate").when(in_time, "waited").when(given_up, "expired").alias("status"),
             F.when(in_time, wait).alias("wait_micros"),
             F.when(in_time, None).otherwise(F.col("raw")).alias("raw"),
         )
-        tx.append_split(routed, "table")
+        status = F.col("status")
+        tx.append_split(
+            rows, waiting_lines=status.isNull(), expired_lines=status == "expired", matched_lines=status != "expired"
+        )
 
 
 def stream_bounded_customer_wait(
@@ -92,5 +94,5 @@ def stream_bounded_customer_wait(
         run_stream(stream, warehouse, f"bounded_{table}", steps[table])
     with warehouse.transaction("expire waiting lines") as tx:
         wait.close(tx)
-    judged = tx["matched_lines"].unionByName(tx["expired_lines"])
-    return judged.select("line_no", "customer_id", "status", "wait_micros")
+    settled = tx["matched_lines"].unionByName(tx["expired_lines"])
+    return settled.select("line_no", "customer_id", "status", "wait_micros")

@@ -30,9 +30,10 @@ def late_customer_stream_load(spark: SparkSession, source: str, target: str | No
     steps = {FEED: load_lines, ARRIVALS: admit_customers}
     for table, stream in replay(warehouse, "arrived_at", **{table: tables[table] for table in steps}):
         run_stream(stream, warehouse, table, steps[table])
-    waited = (F.col("matched_at") > F.col("arrived_at")).alias("waited")
     return warehouse["sales_fact"].select(
-        "line_no", "date_id", "customer_id", "product_id", "total_sales_amount", "matched_at", waited
+        *["line_no", "date_id", "customer_id", "product_id", "total_sales_amount"],
+        F.coalesce("waited_until", "arrived_at").alias("matched_at"),
+        F.isnotnull("waited_until").alias("waited"),
     )
 
 

@@ -49,7 +49,7 @@ def sales_fact_stream_load(
 def stream_load_audit(
     spark: SparkSession, source: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Load the stream and account for its lines per arrival day, as they were judged when they came in.
+    """Load the stream and account for its lines per arrival day, by the outcome they had when they came in.
 
     Each batch commits its counts to `arrival_audit` together with its facts, so the two always agree.
     """

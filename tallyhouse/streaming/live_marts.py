@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.functions.dates import month_id, quarter_label, utc_day, utc_hour
+from tallyhouse.functions.dates import month_id, utc_day, utc_hour
 from tallyhouse.functions.measures import mean
 from tallyhouse.functions.parsing import as_date
 from tallyhouse.operators.calendar import CALENDAR
-from tallyhouse.operators.facts import load_lines, new_facts
+from tallyhouse.operators.facts import load_lines, store_sales, triage
 from tallyhouse.operators.merges import upsert, upsert_monthly_sums, upsert_sums
 from tallyhouse.operators.star import AMOUNT, Star
 from tallyhouse.operators.windows import top_per_group
@@ -77,7 +77,7 @@ def stream_spike_alerts(
 ) -> DataFrame:
     """The days on which a product sold more than `factor` times its mean over the earlier days of the year.
 
-    A late fact moves the mean of all later days, so a batch judges anew each product and year that
+    A late fact moves the mean of all later days, so a batch checks anew each product and year that
     it touches; that may add, change or withdraw alerts.
     """
     tables, warehouse = TableFolder(spark, source), Warehouse(spark, target)
@@ -116,7 +116,7 @@ def update_ranking(tx: Transaction, facts: DataFrame, products: DataFrame, top:
 
 
 def update_alerts(tx: Transaction, facts: DataFrame, products: DataFrame, factor: int) -> None:
-    """Add new facts to `product_day_totals`, and judge their products and years anew in `spike_alerts`."""
+    """Add new facts to `product_day_totals`, and check their products and years anew in `spike_alerts`."""
     star = Star(tx.spark, {"sales_fact": facts.where(F.isnotnull(AMOUNT)), "product_dim": products})
     added = materialize(star.totals(["product_id", "full_date"], CALENDAR, daily_sales=AMOUNT))
     months = upsert_monthly_sums(tx, "product_day_totals", added, ["daily_sales"], month_id(F.col("full_date")))
@@ -135,17 +135,13 @@ def _upsert_hours(tx: Transaction, changed: DataFrame) -> None:
 
 
 def _add_store_sales(tx: Transaction, lines: DataFrame) -> None:
-    added = new_facts(tx, lines).select(
-        "store_id",
-        quarter_label(F.col("order_date")).alias("quarter"),
-        F.lit(1).alias("fact_rows"),
-        F.col(AMOUNT).alias("total_sales"),
-    )
+    sales = store_sales(triage(lines, tx["customer_dim"], tx["product_lookup"]))
+    added = sales.withColumnRenamed(AMOUNT, "total_sales").withColumn("fact_rows", F.lit(1))
     upsert_sums(tx, "store_quarter_totals", added, ["fact_rows", "total_sales"])
 
 
 def _spikes(days: DataFrame, factor: int) -> DataFrame:
     earlier = Window.partitionBy("product_id", "year").orderBy("full_date").rowsBetween(Window.unboundedPreceding, -1)
     sold, count = F.sum("daily_sales").over(earlier).cast(schemas.TOTAL), F.count("*").over(earlier)
-    judged = days.withColumns({"earlier_days": count.cast("int"), "earlier_avg": mean(sold, count, schemas.MEAN_TOTAL)})
-    return judged.where(F.col("daily_sales") > factor * F.col("earlier_avg"))
+    means = days.withColumns({"earlier_days": count.cast("int"), "earlier_avg": mean(sold, count, schemas.MEAN_TOTAL)})
+    return means.where(F.col("daily_sales") > factor * F.col("earlier_avg"))

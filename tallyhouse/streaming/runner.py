@@ -22,15 +22,21 @@ def run_stream(
     a failure Spark delivers the last batch again: it is applied if that commit is missing and
     skipped if not. Calling this again with the same name resumes.
     """
+    generation = warehouse.snapshot().commit.generation
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         with warehouse.transaction(f"{name} batch {batch_id}") as tx:
-            if batch_id > tx.commit.marks.get(name, -1):
-                apply(tx, spread(batch))
-                tx.commit.marks[name] = batch_id
-            else:
+            last_batch = tx.commit.marks.get(name, -1)
+            if tx.commit.generation != generation:
+                raise RuntimeError(f"the warehouse was reloaded while the stream {name} was running")
+            if batch_id < last_batch:
+                raise RuntimeError(f"the checkpoint of {name} is behind the warehouse, which has batch {last_batch}")
+            if batch_id == last_batch:
                 # Stateful operators only save their state when the batch is consumed.
                 batch.write.format("noop").mode("append").save()
+            else:
+                apply(tx, spread(batch))
+                tx.commit.marks[name] = batch_id
 
     query = (
         stream.writeStream.foreachBatch(commit_batch)

@@ -6,7 +6,7 @@ WITH days AS (
     GROUP BY ALL
 ),
 -- Whole-number division keeps the rounding exact.
-judged AS (
+means AS (
     SELECT product_id, full_date, daily_sales, (count(*) OVER w)::INTEGER AS earlier_days,
         round(
             ((sum(daily_sales) OVER w * 10000000)::HUGEINT // nullif(count(*) OVER w, 0))::DECIMAL(30, 0) * 0.0000001, 6
@@ -14,4 +14,4 @@ judged AS (
     FROM days
     WINDOW w AS (PARTITION BY product_id, year ORDER BY full_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
-SELECT * FROM judged WHERE daily_sales > 2 * earlier_avg
+SELECT * FROM means WHERE daily_sales > 2 * earlier_avg

@@ -5,10 +5,9 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.operators import facts
-from tallyhouse.operators.facts import ReconciliationError
 from tallyhouse.operators.star import Star
 from tallyhouse.plans import dimension_loads, exports, fact_loads, marts, reports, suite
-from tallyhouse.sources.warehouse import Transaction, Warehouse
+from tallyhouse.sources.warehouse import ReconciliationError, Transaction, Warehouse
 from tallyhouse.sql_definitions import sql_definition
 from tests.compare import assert_same_rows, duckdb_result
 from tests.rows import customer, deliver, fact, line, product, values
@@ -60,6 +59,14 @@ def test_every_line_lands_in_one_table_with_its_raw_fields(spark, shop, target):
     assert warehouse.history().first().metrics == {"fact_lines": 2, "pending_lines": 3, "rejected_lines": 4}
 
 
+def test_triage_sets_lines_aside_without_touching_the_star(spark, shop, target):
+    fact_loads.transaction_triage(spark, shop, target)
+    stored = Warehouse(spark, target).snapshot()
+    assert values(stored["triage_pending"], "line_no", "customer_id") == [(4, "8"), (5, "8"), (6, "9")]
+    assert values(stored["triage_rejected"], "reason", "order_date")[0] == ("date", "2014-12-31")
+    assert "sales_fact" not in stored and "customer_dim" not in stored
+
+
 def test_a_second_backfill_replaces_the_first(spark, shop, target):
     first = values(fact_loads.sales_fact_batch_load(spark, shop, target))
     assert values(fact_loads.sales_fact_batch_load(spark, shop, target)) == first

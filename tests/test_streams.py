@@ -1,5 +1,6 @@
 """Streams under crashes, restarts and every interleaving of lines and customers."""
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -100,6 +101,22 @@ def test_a_full_reload_reads_the_feed_again(spark, masters, target):
     assert values(fact_stream.warehouse_full_reload(spark, masters, target)) == first
 
 
+def test_a_stream_stops_when_the_warehouse_is_reloaded_under_it(spark, masters, target, one_file_per_batch):
+    for number in range(2):
+        deliver(masters, transaction_feed=[line(number)])
+    stream = TableFolder(spark, masters).stream("transaction_feed")
+    with pytest.raises(StreamingQueryException, match="was reloaded"):
+        run_stream(stream, Warehouse(spark, target), "lines", lambda tx, _: tx.reset())
+
+
+def test_a_file_that_lands_with_an_old_date_is_still_loaded(spark, masters, target):
+    deliver(masters, transaction_feed=[line(1)])
+    os.utime(f"{masters}/transaction_feed.parquet/part-0.parquet")
+    fact_stream.sales_fact_stream_load(spark, masters, target)
+    deliver(masters, transaction_feed=[line(2)])
+    assert values(fact_stream.sales_fact_stream_load(spark, masters, target), "line_no") == [1, 2]
+
+
 def test_small_batches_meet_dimensions_too_large_to_broadcast(spark, source, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "12k"})
     deliver(
@@ -134,7 +151,7 @@ def test_late_customers_match_alike_in_any_interleaving(spark, masters, target,
     steps = [("transaction_feed", load_lines), ("customer_arrivals", customers.admit_customers)]
     for table, step in steps if lines_first else reversed(steps):
         run_stream(tables.stream(table), warehouse, table, step)
-    matched = values(warehouse["sales_fact"], "line_no", "matched_at")
+    matched = values(warehouse["sales_fact"], "line_no", "coalesce(waited_until, arrived_at)")
     assert matched == [(1, at(minutes=1)), (2, at(hours=1)), (90, at(minutes=90))]
     assert values(warehouse["pending_lines"], "line_no") == [3]
 
