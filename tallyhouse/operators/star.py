@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 from tallyhouse.functions.measures import total
 from tallyhouse.operators.calendar import CALENDAR, Period, time_dim
 from tallyhouse.operators.dimensions import DIMENSIONS
-from tallyhouse.operators.joins import hot_keys, lookup, salted_join
+from tallyhouse.operators.joins import hot_keys, lookup, narrowed, salted_join
 from tallyhouse.sources.sizes import fits_broadcast
 from tallyhouse.sources.tables import Source, open_tables
 from tallyhouse.sources.warehouse import Snapshot
@@ -43,13 +43,14 @@ class Star:
         With two large ones a hot key still has a row per key of the other, so it is salted as well.
         """
         dimensions = self._dimensions(by)
-        large = {key: table for key, table in dimensions.items() if not fits_broadcast(table)}
+        facts = self.facts(during)
+        large = {key: narrowed(table, key, facts) for key, table in dimensions.items() if not fits_broadcast(table)}
         values = {name: F.col(value) if isinstance(value, str) else value for name, value in measures.items()}
-        rows = self.facts(during).withColumns(values)
+        rows = facts.withColumns(values)
         for key, table in dimensions.items():
             if key not in large:
                 rows = rows.join(F.broadcast(table), key)
-        hot = hot_keys(self.facts(during), large) if len(large) > 1 else {}
+        hot = hot_keys(facts, large) if len(large) > 1 else {}
         while large:
             rows = sum_by(_keep(rows, [*by, *large, *measures]), measures)
             key, table = large.popitem()

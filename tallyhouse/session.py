@@ -8,7 +8,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording the Python call site of every column expression dominates the time to plan a batch.
+    # Streams run the same plans batch after batch; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression slows the planning of each batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

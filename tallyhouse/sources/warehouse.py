@@ -46,7 +46,7 @@ class Commit:
     action: str = ""
     folders: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
-    marks: dict[str, int | str] = field(default_factory=dict)
+    marks: dict[str, int | str | list[str]] = field(default_factory=dict)
     written: list[str] = field(default_factory=list)
     metrics: dict[str, int] = field(default_factory=dict)
 

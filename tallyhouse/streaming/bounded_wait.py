@@ -10,12 +10,11 @@ from tallyhouse import schemas
 from tallyhouse.operators.dimensions import CUSTOMER, merge_master
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.records import LINES
-from tallyhouse.sources.replay import replay
 from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.customers import ARRIVALS, CUSTOMER_BY_ARRIVAL
 from tallyhouse.streaming.fact_stream import FEED
-from tallyhouse.streaming.runner import run_stream
+from tallyhouse.streaming.replay import replay
 
 _CLOCK = "latest customer arrival"
 
@@ -89,9 +88,7 @@ def stream_bounded_customer_wait(
     with warehouse.transaction("merge customer_master") as tx:
         merge_master(tx, tables["customer_master"], CUSTOMER)
     wait = BoundedWait(timedelta(hours=hours))
-    steps = {FEED: wait.take_lines, ARRIVALS: wait.take_customers}
-    for table, stream in replay(warehouse, "arrived_at", **{table: tables[table] for table in steps}):
-        run_stream(stream, warehouse, f"bounded_{table}", steps[table])
+    replay(tables, warehouse, "bounded_wait", "arrived_at", {FEED: wait.take_lines, ARRIVALS: wait.take_customers})
     with warehouse.transaction("expire waiting lines") as tx:
         wait.close(tx)
     settled = tx["matched_lines"].unionByName(tx["expired_lines"])

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import CUSTOMER, merge_master
 from tallyhouse.operators.facts import load_lines, retry_pending
-from tallyhouse.sources.replay import replay
 from tallyhouse.sources.tables import TableFolder, start_from
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.fact_stream import FEED, reload_dimensions
-from tallyhouse.streaming.runner import run_stream
+from tallyhouse.streaming.replay import replay
 
 ARRIVALS = "customer_arrivals"
 
@@ -27,9 +26,7 @@ def late_customer_stream_load(spark: SparkSession, source: str, target: str | No
     """
     tables, warehouse = TableFolder(spark, source), Warehouse(spark, target)
     reload_dimensions(warehouse, tables["customer_master"], tables["product_master"])
-    steps = {FEED: load_lines, ARRIVALS: admit_customers}
-    for table, stream in replay(warehouse, "arrived_at", **{table: tables[table] for table in steps}):
-        run_stream(stream, warehouse, table, steps[table])
+    replay(tables, warehouse, "late_customers", "arrived_at", {FEED: load_lines, ARRIVALS: admit_customers})
     return warehouse["sales_fact"].select(
         *["line_no", "date_id", "customer_id", "product_id", "total_sales_amount"],
         F.coalesce("waited_until", "arrived_at").alias("matched_at"),
@@ -42,8 +39,7 @@ def stream_customer_dim_insert(spark: SparkSession, source: str, target: str | N
     tables, warehouse = TableFolder(spark, source), Warehouse(spark, target)
     with warehouse.transaction("start from stored customers") as tx:
         start_from(tx, tables, CUSTOMER.table)
-    for _, stream in replay(warehouse, "line_no", customer_arrivals=tables[ARRIVALS]):
-        run_stream(stream, warehouse, "customer_inserts", insert_customers)
+    replay(tables, warehouse, "customer_inserts", "line_no", {ARRIVALS: insert_customers})
     inserted = warehouse[CUSTOMER.table].where(F.isnotnull("arrived_at"))
     return inserted.select(*CUSTOMER.schema.names, "line_no", "arrived_at")
 

@@ -68,7 +68,7 @@ def stream_top_products(
     def rank(tx: Transaction, facts: DataFrame) -> None:
         update_ranking(tx, facts, tables["product_dim"], top)
 
-    run_stream(tables.stream("sales_fact"), warehouse, "top_products", rank, every=every)
+    run_stream(_product_sales(tables), warehouse, "top_products", rank, every=every)
     return warehouse["top_products"]
 
 
@@ -85,14 +85,14 @@ def stream_spike_alerts(
     def alert(tx: Transaction, facts: DataFrame) -> None:
         update_alerts(tx, facts, tables["product_dim"], factor)
 
-    run_stream(tables.stream("sales_fact"), warehouse, "spike_alerts", alert, every=every)
+    run_stream(_product_sales(tables), warehouse, "spike_alerts", alert, every=every)
     return warehouse["spike_alerts"]
 
 
 def feed_to_live_ranking(
     spark: SparkSession, source: str, target: str | None = None, every: str | None = None, top: int = TOP
 ) -> DataFrame:
-    """Load the stream of lines and rank the products in the same commits, so the ranking never lags the facts."""
+    """Load the stream of lines and rank their products in the same commits, so the ranking never lags the load."""
     tables, warehouse = TableFolder(spark, source), Warehouse(spark, target)
     refresh_dimensions(warehouse, tables)
 
@@ -130,6 +130,11 @@ def update_alerts(tx: Transaction, facts: DataFrame, products: DataFrame, factor
     tx.replace_partitions("spike_alerts", standing.unionByName(alerts), "year", years)
 
 
+def _product_sales(tables: TableFolder) -> DataFrame:
+    """Columns are chosen on the stream, since nothing that a batch step does reaches the scan."""
+    return tables.stream("sales_fact").select("date_id", "product_id", AMOUNT)
+
+
 def _upsert_hours(tx: Transaction, changed: DataFrame) -> None:
     upsert(tx, "feed_freshness", changed, ["hour_start"])
 

@@ -17,6 +17,7 @@ from tallyhouse.streaming.fact_stream import FEED
 from tallyhouse.streaming.runner import run_stream
 
 FOLD_TALLIES_AFTER = 32
+ORDER_RANGE_BITS = 20
 
 
 def stream_product_pairs(
@@ -42,7 +43,7 @@ def _count_pairs(min_orders: int, tx: Transaction, lines: DataFrame) -> None:
     before = tx["order_products"]
     if tx.folders("order_products"):
         items = materialize(items)
-        before = materialize(lookup(before, "left_semi", order_id=items.select("order_id").distinct()))
+        before = materialize(_earlier_items(before, items))
         items = items.join(before, ITEM, "left_anti")
     tx.append(order_products=items)
     after = before.unionByName(tx.added("order_products"))
@@ -50,6 +51,18 @@ def _count_pairs(min_orders: int, tx: Transaction, lines: DataFrame) -> None:
     _publish(tx, after.select("product_id").distinct(), min_orders)
 
 
+def _earlier_items(stored: DataFrame, items: DataFrame) -> DataFrame:
+    """What is stored for the orders of a batch.
+
+    Order ids tend to rise with time, so even a large batch touches few ranges of them. Cutting the
+    history down to those first keeps most of it out of the shuffle.
+    """
+    id_range = F.shiftright("order_id", ORDER_RANGE_BITS).alias("id_range")
+    ranges = materialize(items.select(id_range).distinct())
+    nearby = lookup(stored.select(*ITEM, id_range), "left_semi", id_range=ranges)
+    return lookup(nearby.select(*ITEM), "left_semi", order_id=items.select("order_id").distinct())
+
+
 def _tally(tx: Transaction, before: DataFrame, after: DataFrame) -> None:
     """Record how orders changed. One that outgrows a basket takes its pairs back and is kept as items instead."""
     old, new = split_orders(before), split_orders(after)

@@ -4,11 +4,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.facts import load_lines
-from tallyhouse.sources.replay import replay
 from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import Commit, Warehouse
 from tallyhouse.streaming.fact_stream import FEED, reload_dimensions
-from tallyhouse.streaming.runner import run_stream
+from tallyhouse.streaming.replay import replay
 
 
 class InterruptedWarehouse(Warehouse):
@@ -39,10 +38,9 @@ def sales_fact_stream_restart(
     reload_dimensions(warehouse, tables["customer_master"], tables["product_master"])
 
     def load(into: Warehouse) -> None:
-        for _, lines in replay(into, "line_no", batches, transaction_feed=tables[FEED]):
-            run_stream(lines, into, FEED, load_lines)
+        replay(tables, into, "drill", "line_no", {FEED: load_lines}, batches)
 
-    failing = InterruptedWarehouse(spark, warehouse.root, FEED, failing_batch)
+    failing = InterruptedWarehouse(spark, warehouse.root, f"drill-{FEED}", failing_batch)
     try:
         load(failing)
     except StreamingQueryException:

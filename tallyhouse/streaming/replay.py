@@ -1,0 +1,76 @@
+"""Play stored tables back as streams, in the order of one of their columns.
+
+A file stream takes files as they land and knows nothing about the order of rows. A replay therefore
+first sorts all files that it hasn't seen into steps of about one batch, and then lands one step at
+a time. A replay that was stopped goes on where it was.
+"""
+
+import math
+import uuid
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.schemas import INPUT_TABLES
+from tallyhouse.sources.sizes import batch_bytes, estimated_bytes
+from tallyhouse.sources.tables import TableFolder
+from tallyhouse.sources.warehouse import Transaction, Warehouse
+from tallyhouse.streaming.runner import BatchStep, run_stream
+
+
+def replay(
+    source: TableFolder, warehouse: Warehouse, name: str, order: str, apply: Mapping[str, BatchStep], min_steps: int = 2
+) -> None:
+    """Run one stream per table in `apply`, taking turns, so that together they move through `order`.
+
+    Steps are equally large as far as ties allow, and all tables are cut at the same values.
+    """
+    home, files = warehouse.stream_folder(f"{name}-steps"), warehouse.files
+    to_land = f"{name} folders to land"
+
+    def stage(tx: Transaction, rows: DataFrame) -> None:
+        staged = f"staged-{uuid.uuid4().hex}"
+        _in_steps(rows, order, min_steps).write.partitionBy("step", "table").parquet(f"{home}/{staged}")
+        tx.commit.marks.setdefault(to_land, []).append(staged)
+
+    def drain(table: str) -> None:
+        if files.names(f"{home}/{table}"):
+            landed = warehouse.spark.readStream.schema(INPUT_TABLES[table]).parquet(f"{home}/{table}/*")
+            run_stream(landed, warehouse, f"{name}-{table}", apply[table])
+
+    def land(staged: str) -> None:
+        for step in sorted(map(_number, files.names(f"{home}/{staged}"))):
+            for number, table in enumerate(apply):
+                folder = f"{home}/{staged}/step={step}/table={number}"
+                if files.exists(folder):
+                    files.move(folder, f"{home}/{table}/{staged}-{step}")
+                    drain(table)
+
+    # A step that an interrupted run had landed comes first.
+    for table in apply:
+        drain(table)
+
+    streams = [source.stream(table, bounded=False).withColumn("table", F.lit(at)) for at, table in enumerate(apply)]
+    new_rows = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), streams)
+    run_stream(new_rows, warehouse, f"{name}-staging", stage)
+
+    for staged in warehouse.snapshot().commit.marks.get(to_land, []):
+        land(staged)
+        with warehouse.transaction(f"{name} landed") as tx:
+            tx.commit.marks[to_land].remove(staged)
+
+
+def _number(step_folder: str) -> int:
+    return int(step_folder.removeprefix("step="))
+
+
+def _in_steps(rows: DataFrame, order: str, min_steps: int) -> DataFrame:
+    steps = max(min_steps, math.ceil(estimated_bytes(rows) / batch_bytes(rows.sparkSession)))
+    placed = rows.withColumn("position", F.col(order).cast("double"))
+    cuts = placed.approxQuantile("position", [step / steps for step in range(1, steps)], 0.01 / steps)
+    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
+    into_steps = Bucketizer(splits=splits, inputCol="position", outputCol="step")
+    return into_steps.transform(placed).withColumn("step", F.col("step").cast("int")).drop("position")

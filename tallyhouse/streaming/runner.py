@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from tallyhouse.sources.sizes import spread
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 
+BatchStep = Callable[[Transaction, DataFrame], object]
+
 
 def run_stream(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    apply: Callable[[Transaction, DataFrame], object],
+    apply: BatchStep,
     output_mode: str = "append",
     every: str | None = None,
 ) -> None:

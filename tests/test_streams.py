@@ -8,12 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.operators.facts import LINE_TABLES, load_lines
 from tallyhouse.plans.fact_loads import sales_fact_batch_load
-from tallyhouse.sources.replay import replay
 from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sql_definitions import sql_definition
 from tallyhouse.streaming import customers, fact_stream, live_marts, product_pairs, recovery
 from tallyhouse.streaming.bounded_wait import BoundedWait
+from tallyhouse.streaming.replay import replay
 from tallyhouse.streaming.runner import run_stream
 from tests.compare import assert_same_rows, duckdb_result
 from tests.rows import at, customer, deliver, fact, line, product, values
@@ -197,8 +197,19 @@ def test_a_return_dethrones_a_leader_and_rewrites_only_its_month(spark, source,
 
 
 def test_a_replay_delivers_every_row_once_and_in_order(spark, odd_folder, target):
-    feed, warehouse, batches = TableFolder(spark, odd_folder)["transaction_feed"], Warehouse(spark, target), []
-    for _, stream in replay(warehouse, "arrived_at", 4, lines=feed):
-        run_stream(stream, warehouse, "lines", lambda _, batch: batches.append(values(batch, "arrived_at", "line_no")))
+    tables, batches = TableFolder(spark, odd_folder), []
+    keep = {"transaction_feed": lambda _, batch: batches.append(values(batch, "arrived_at", "line_no"))}
+    replay(tables, Warehouse(spark, target), "ordered", "arrived_at", keep, min_steps=4)
     assert len(batches) == 4
-    assert [row for batch in batches for row in batch] == values(feed, "arrived_at", "line_no")
+    assert [row for batch in batches for row in batch] == values(tables["transaction_feed"], "arrived_at", "line_no")
+
+
+def test_a_later_replay_takes_only_the_new_files(spark, source, target):
+    def inserted():
+        return values(customers.stream_customer_dim_insert(spark, source, target), "customer_id", "line_no")
+
+    deliver(source, customer_dim=[], customer_arrivals=[customer(1, "7"), customer(2, "x")])
+    assert inserted() == [(7, 1)]
+    deliver(source, customer_arrivals=[customer(4, "7"), customer(3, "8"), customer(2, "x")])
+    assert inserted() == [(7, 1), (8, 3)]
+    assert values(Warehouse(spark, target)["rejected_customers"], "line_no") == [2]
