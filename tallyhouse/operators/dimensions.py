@@ -76,7 +76,7 @@ def absent_rows(stored: Snapshot, parsed: DataFrame, dimensions: Sequence[Dimens
     for dim in dimensions:
         absent[dim.table] = dim.members(rows)
         if stored.folders(dim.table):
-            present = narrowed(stored[dim.table].select(dim.key), dim.key, rows)
+            present = narrowed(stored[dim.table].select(dim.key), rows, dim.key)
             absent[dim.table] = absent[dim.table].join(present, dim.key, "left_anti")
     return absent
 

@@ -8,7 +8,7 @@ No order is expanded by itself, and sets grow from their rarest product, whose o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.pairs import ITEM, Orders, frequent_pairs, items_sold
 from tallyhouse.sources.scratch import materialize
 
@@ -25,9 +25,7 @@ def frequent_sets(orders: Orders, min_orders: int, max_size: int) -> DataFrame:
     holders = _grow(singles, partners.select(F.array("last").alias("products"), "product_id"), members)
     levels = [pairs]
     for size in range(3, max_size + 1):
-        holders = _grow(holders, _extensions(levels[-1], partners), members)
-        if size < max_size:
-            holders = materialize(holders)
+        holders = _grow(holders, materialize(_extensions(levels[-1], partners)), members)
         counts = holders.groupBy("products").agg(F.count("*").alias("order_count"))
         levels.append(counts.where(F.col("order_count") >= min_orders))
     return union_all(levels).withColumn("products", F.sort_array("products"))
@@ -52,5 +50,5 @@ def _extensions(sets: DataFrame, partners: DataFrame) -> DataFrame:
 
 def _grow(holders: DataFrame, extensions: DataFrame, members: DataFrame) -> DataFrame:
     """From the orders that hold each set, those that also hold a product that extends it."""
-    grown = holders.join(extensions, "products").join(members, ITEM)
-    return grown.select("order_id", F.array_append("products", F.col("product_id")).alias("products"))
+    grown = lookup(holders, products=extensions).join(members, ITEM)
+    return materialize(grown.select("order_id", F.array_append("products", F.col("product_id")).alias("products")))

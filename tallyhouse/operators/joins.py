@@ -1,6 +1,11 @@
-"""Joins to keyed tables that hold up when the table is large and a few keys carry much of the input."""
+"""Joins to keyed tables that hold up when the table is large and a few keys carry much of the input.
 
-from collections.abc import Collection, Iterable
+The sizes decide how a join is done. A small table is broadcast. A large table is scanned past the
+broadcast keys of few rows, so that a micro-batch never shuffles a whole dimension. If both sides are
+large they are shuffled, with the hot keys salted.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,57 +17,65 @@ HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 200
 SALTS_PER_TASK = 8
 
+Key = tuple[str, ...]
+
 
 def lookup(rows: DataFrame, how: str = "inner", /, **tables: DataFrame) -> DataFrame:
-    """Join rows to tables, each passed under the name of its key: `lookup(lines, store_id=stores)`.
+    """Join rows to tables, each passed under the name of its key: `lookup(lines, store_id=stores)`."""
+    return _join_all(rows, {(key,): table for key, table in tables.items()}, how)
 
-    The sizes decide how. A small table is broadcast. A large table is scanned past the broadcast
-    keys of few rows, so that a micro-batch never shuffles a whole dimension. If both sides are
-    large they are shuffled, with the hot keys salted.
-    """
-    large = [key for key, table in tables.items() if not fits_broadcast(table)]
-    hot = hot_keys(rows, large) if large and not fits_broadcast(rows) else {}
-    joined = rows
-    for key, table in tables.items():
-        if key in hot:
-            joined = salted_join(joined, table, key, hot[key], how)
-        else:
-            joined = joined.join(narrowed(table, key, rows) if key in large else F.broadcast(table), key, how)
-    return joined
 
+def lookup_on(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
+    """An inner lookup in one table, whose key may have several columns."""
+    return _join_all(rows, {key: table}, "inner")
 
-def narrowed(table: DataFrame, key: str, rows: DataFrame) -> DataFrame:
+
+def narrowed(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
     """A large table cut down, without a shuffle, to the keys of few rows. Otherwise the table as it is."""
     if fits_broadcast(table) or not fits_broadcast(rows):
         return table
-    return table.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
+    return table.join(F.broadcast(rows.select(*key).distinct()), list(key), "left_semi")
 
 
-def hot_keys(rows: DataFrame, keys: Collection[str]) -> dict[str, list]:
-    """Per key column, the values that would fill half a shuffle partition by themselves.
+def hot_keys(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, list[int]]:
+    """Per key, the hashes of the values, null included, that would fill half a shuffle partition by themselves.
 
     They are estimated from a sample. The answer only decides how a join is spread, never its result.
     """
-    sketches = [F.expr(f"approx_top_k({key}, {MAX_HOT_KEYS})").alias(key) for key in keys]
-    seen = rows.sample(HOT_KEY_SAMPLE, seed=0).agg(F.count("*").alias("rows"), *sketches).first()
-    floor = seen["rows"] / (2 * parallelism(rows.sparkSession))
-    return {key: [value for value, count in seen[key] if value is not None and count > floor] for key in keys}
+    sketches = [F.expr(f"approx_top_k(xxhash64({', '.join(key)}), {MAX_HOT_KEYS})") for key in keys]
+    sampled, *commonest = rows.sample(HOT_KEY_SAMPLE, seed=0).agg(F.count("*"), *sketches).first()
+    floor = sampled / (2 * parallelism(rows.sparkSession))
+    return {key: [hashed for hashed, count in counts if count > floor] for key, counts in zip(keys, commonest)}
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: list, how: str = "inner") -> DataFrame:
-    """A shuffle join in which rows with a hot or null key go to all partitions instead of one.
+def salted_join(rows: DataFrame, table: DataFrame, key: Key, hot: Sequence[int], how: str = "inner") -> DataFrame:
+    """A shuffle join in which the rows of each hot key go to all partitions instead of one.
 
     Only the table's hot rows are repeated. The salt is a hash of the row rather than a random
     number, so a task that is run again sends every row the same way.
     """
+    if not hot:
+        return rows.join(table, list(key), how)
     salts = SALTS_PER_TASK * parallelism(rows.sparkSession)
-    is_hot = F.col(key).isin(hot)
-    row_salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(*rows.columns), salts)).otherwise(0)
-    table_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted_table = table.withColumn("_salt", F.explode(table_salts))
-    return rows.withColumn("_salt", row_salt).join(salted_table, [key, "_salt"], how).drop("_salt")
+    # Equal numbers of different types hash differently, so both sides hash the rows' type.
+    is_hot = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key)).isin(*hot)
+    salted_rows = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), salts)).otherwise(0))
+    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted_rows.join(salted_table, [*key, "_salt"], how).drop("_salt")
+
+
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of several frames, matched by column name."""
+    return reduce(lambda first, second: first.unionByName(second, fill_missing), frames)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several frames with the same column names."""
-    return reduce(lambda first, second: first.unionByName(second), frames)
+def _join_all(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str) -> DataFrame:
+    large = [key for key, table in tables.items() if not fits_broadcast(table)]
+    hot = hot_keys(rows, large) if large and not fits_broadcast(rows) else {}
+    joined = rows
+    for key, table in tables.items():
+        if key in large:
+            joined = salted_join(joined, narrowed(table, rows, *key), key, hot.get(key, ()), how)
+        else:
+            joined = joined.join(F.broadcast(table), list(key), how)
+    return joined

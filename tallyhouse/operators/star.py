@@ -44,17 +44,17 @@ class Star:
         """
         dimensions = self._dimensions(by)
         facts = self.facts(during)
-        large = {key: narrowed(table, key, facts) for key, table in dimensions.items() if not fits_broadcast(table)}
+        large = {key: narrowed(table, facts, key) for key, table in dimensions.items() if not fits_broadcast(table)}
         values = {name: F.col(value) if isinstance(value, str) else value for name, value in measures.items()}
         rows = facts.withColumns(values)
         for key, table in dimensions.items():
             if key not in large:
                 rows = rows.join(F.broadcast(table), key)
-        hot = hot_keys(facts, large) if len(large) > 1 else {}
+        hot = hot_keys(facts, [(key,) for key in large]) if len(large) > 1 else {}
         while large:
             rows = sum_by(_keep(rows, [*by, *large, *measures]), measures)
             key, table = large.popitem()
-            rows = salted_join(rows, table, key, hot[key]) if hot.get(key) else rows.join(table, key)
+            rows = salted_join(rows, table, (key,), hot.get((key,), ()))
         return sum_by(rows.select(*by, *measures), measures)
 
     def facts(self, during: Period | None = None) -> DataFrame:

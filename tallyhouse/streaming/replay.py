@@ -8,12 +8,12 @@ a time. A replay that was stopped goes on where it was.
 import math
 import uuid
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import union_all
 from tallyhouse.schemas import INPUT_TABLES
 from tallyhouse.sources.sizes import batch_bytes, estimated_bytes
 from tallyhouse.sources.tables import TableFolder
@@ -54,8 +54,7 @@ def replay(
         drain(table)
 
     streams = [source.stream(table, bounded=False).withColumn("table", F.lit(at)) for at, table in enumerate(apply)]
-    new_rows = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), streams)
-    run_stream(new_rows, warehouse, f"{name}-staging", stage)
+    run_stream(union_all(streams, fill_missing=True), warehouse, f"{name}-staging", stage)
 
     for staged in warehouse.snapshot().commit.marks.get(to_land, []):
         land(staged)

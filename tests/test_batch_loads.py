@@ -8,7 +8,7 @@ from tallyhouse.operators import facts
 from tallyhouse.operators.star import Star
 from tallyhouse.plans import dimension_loads, exports, fact_loads, marts, reports, suite
 from tallyhouse.sources.warehouse import ReconciliationError, Transaction, Warehouse
-from tallyhouse.sql_definitions import sql_definition
+from tallyhouse.sql_definitions import sql_definition, with_relations
 from tests.compare import assert_same_rows, duckdb_result
 from tests.rows import customer, deliver, fact, line, product, values
 
@@ -93,6 +93,12 @@ def test_a_feed_is_appended_once_under_fresh_ids(spark, shop, target):
     assert set(values(star, "product_category")) == {"Old toys"}
 
 
+def test_appended_facts_on_odd_rows(spark, odd_folder):
+    appended = fact_loads.sales_fact_append(spark, odd_folder).drop("sales_id")
+    expected = with_relations(f"SELECT {', '.join(appended.columns)} FROM appended_facts")
+    assert_same_rows(appended, duckdb_result(expected, odd_folder))
+
+
 def test_a_second_retry_adds_nothing(spark, shop, target):
     retried = fact_loads.pending_redrive(spark, shop, target)
     assert values(retried, "line_no", "outcome") == [(4, "fact"), (5, "product"), (6, "pending")]

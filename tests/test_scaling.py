@@ -34,7 +34,8 @@ def skewed(spark):
 
 @pytest.fixture
 def table(spark):
-    return spark.range(0, 60_000, 2).selectExpr("id AS key", "-id AS value")
+    """Every other key, in a narrower type than the rows have."""
+    return spark.range(0, 60_000, 2).selectExpr("int(id) AS key", "-id AS value")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
