@@ -51,15 +51,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, list[int]]:
 def salted_join(rows: DataFrame, table: DataFrame, key: Key, hot: Sequence[int], how: str = "inner") -> DataFrame:
     """A shuffle join in which the rows of each hot key go to all partitions instead of one.
 
-    Only the table's hot rows are repeated. The salt is a hash of the row rather than a random
-    number, so a task that is run again sends every row the same way.
+    Only the table's hot rows are repeated. The salt is a hash of the row and of its partition, so
+    that equal rows spread too. It is not random: a task that is run again sends every row the same way.
     """
     if not hot:
         return rows.join(table, list(key), how)
     salts = SALTS_PER_TASK * parallelism(rows.sparkSession)
     # Equal numbers of different types hash differently, so both sides hash the rows' type.
     is_hot = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key)).isin(*hot)
-    salted_rows = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), salts)).otherwise(0))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+    salted_rows = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted_rows.join(salted_table, [*key, "_salt"], how).drop("_salt")
 

@@ -58,6 +58,13 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(skewed, table, no_broadcast,
     assert max(sizes) < 2 * sum(sizes) / 16
 
 
+def test_a_salted_lookup_spreads_copies_of_one_row(spark, table, no_broadcast, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    copies = spark.range(60_000, numPartitions=40).selectExpr("id div 60000 AS key")
+    sizes = values(lookup(copies, key=table).groupBy(F.spark_partition_id()).count(), "count")
+    assert max(sizes) < sum(sizes) / 2
+
+
 @pytest.mark.parametrize("threshold, fits", [("10MB", True), ("8000", True), ("7k", False), ("-1", False)])
 def test_broadcasts_follow_the_session_threshold(spark, configure, threshold, fits):
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
