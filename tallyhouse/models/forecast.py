@@ -7,6 +7,8 @@ from tallyhouse.operators.calendar import Period
 from tallyhouse.operators.star import AMOUNT, Star
 from tallyhouse.sources.tables import Source
 
+MONTHS = 12
+
 
 def store_sales_forecast(
     spark: SparkSession, source: Source, first_year: int = 2016, last_year: int = 2020
@@ -20,20 +22,22 @@ def store_sales_forecast(
     if last_year <= first_year:
         raise ValueError("a trend needs at least two years")
     history = Period.of_years(first_year, last_year)
-    middle = (first_year + last_year) / 2
-    variation = sum((year - middle) ** 2 for year in history.years)
+    # Twice the distance from the middle year is a whole number, which keeps the sums exact.
+    distance = 2 * F.col("year") - (first_year + last_year)
+    variation = sum((2 * year - first_year - last_year) ** 2 for year in history.years) / 2
+    months_past_middle = MONTHS * (len(history.years) + 1) / 2
 
-    monthly = Star(spark, source).totals(["store_id", "year", "month"], history, sales=AMOUNT)
-    sales = F.coalesce(F.col("sales").cast("double"), F.lit(0.0))
+    monthly = Star(spark, source).totals(["store_id", "year", "month"], history, sales=F.coalesce(AMOUNT, F.lit(0)))
     months = monthly.groupBy("store_id", "month").agg(
-        (F.sum(sales) / len(history.years)).alias("level"),
-        (F.sum(sales * (F.col("year") - middle)) / variation).alias("yearly_slope"),
+        (F.sum("sales").cast("double") / len(history.years)).alias("level"),
+        F.sum(F.col("sales") * distance).alias("covariation"),
     )
+    yearly_trend = F.sum("covariation").cast("double") / (MONTHS * variation)
     stores = months.groupBy("store_id").agg(
         F.map_from_entries(F.collect_list(F.struct("month", "level"))).alias("levels"),
-        (F.sum("yearly_slope") / 12 / 12).alias("monthly_trend"),
+        (yearly_trend / MONTHS).alias("monthly_trend"),
     )
     level = F.coalesce(F.try_element_at("levels", F.col("month")), F.lit(0.0))
-    forecast = level + F.col("monthly_trend") * (12 * (last_year + 1 - middle))
-    next_year = stores.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    forecast = level + F.col("monthly_trend") * months_past_middle
+    next_year = stores.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(MONTHS))))
     return next_year.select("store_id", "month", forecast.alias("forecast_sales"), "monthly_trend")

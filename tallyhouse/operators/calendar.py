@@ -39,6 +39,7 @@ class Period:
         return date_id.between(int(f"{self.first:%Y%m%d}"), int(f"{self.last:%Y%m%d}"))
 
 
+# The days for which the warehouse takes facts.
 CALENDAR = Period.of_years(2015, 2026)
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.functions.measures import total
 from tallyhouse.operators.calendar import CALENDAR, time_dim
+from tallyhouse.operators.dimensions import DIMENSIONS
 from tallyhouse.operators.star import AMOUNT, Star
-from tallyhouse.sources.tables import Source, open_tables
+from tallyhouse.sources.tables import Source, open_tables, start_from
 from tallyhouse.sources.warehouse import ReconciliationError, Warehouse
 
 WIDE_COLUMNS = [
@@ -35,7 +36,9 @@ def sales_fact_compaction(spark: SparkSession, source: Source, target: str | Non
     may be the same warehouse, which folds the small files of many batches into few large ones.
     """
     with Warehouse(spark, target).transaction("compact sales_fact") as tx:
-        facts = open_tables(spark, source)["sales_fact"]
+        tables = open_tables(spark, source)
+        start_from(tx, tables, *(dim.table for dim in DIMENSIONS))
+        facts = tables["sales_fact"]
         dated = facts.join(F.broadcast(time_dim(spark).select("date_id", "year")), "date_id", "left")
         layout = ["year", "date_id", "sales_id"]
         clustered = dated.select(*facts.columns, "year").repartitionByRange(*layout).sortWithinPartitions(*layout)

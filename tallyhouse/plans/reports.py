@@ -19,6 +19,7 @@ from tallyhouse.operators.star import AMOUNT, Star
 from tallyhouse.operators.windows import top_per_group, with_growth
 from tallyhouse.sources.tables import Source
 
+# Defaults: the periods that the reports cover, the length of a ranking, and what counts as a spike.
 REPORT_YEAR = 2020
 REPORT_DATE = date(2020, 12, 31)
 STORE_GROWTH_YEAR = 2017

@@ -1,10 +1,13 @@
 """How large a DataFrame is, and how much the session is set up to handle at once."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 BATCH_BYTES_SETTING = "spark.tallyhouse.batchBytes"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 SPLIT_BYTES = 128 * 2**20
 MIN_SPLIT_BYTES = 4 * 2**20
 MIN_TASK_BYTES = 2**19
@@ -24,7 +27,18 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that the work is meant to be spread over, even while few executors are up."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_SETTING)))
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Change the number of shuffle partitions for a block. A stream that starts in it keeps that number."""
+    before = spark.conf.get(SHUFFLE_SETTING)
+    spark.conf.set(SHUFFLE_SETTING, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_SETTING, before)
 
 
 def batch_bytes(spark: SparkSession) -> int:

@@ -1,7 +1,8 @@
-"""What a job returns, stated independently as one DuckDB query over the input tables.
+"""What jobs return, stated independently as DuckDB queries over the input tables.
 
-A definition lies in the `sql` folder beside its job, under the job's name. It may use the relations
-of `sql/relations.sql`. The tests hold every job to its definition.
+A query lies in the `sql` folder beside its job and may use the relations of `sql/relations.sql`.
+One that has a job's name defines that job's whole result. The others give the exact figures against
+which the tests measure estimates and models.
 """
 
 from collections.abc import Callable
@@ -9,12 +10,17 @@ from importlib import resources
 
 
 def sql_definition(job: Callable) -> str | None:
-    """The job's definition for its default arguments, or None where the result isn't fixed."""
-    file = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    return with_relations(file.read_text("utf-8")) if file.is_file() else None
+    """The job's result for its default arguments, or None where SQL can't state it."""
+    try:
+        return sql_beside(job, job.__name__)
+    except FileNotFoundError:
+        return None
 
 
-def with_relations(query: str) -> str:
-    """A query, preceded by the shared relations."""
-    relations = (resources.files(__package__) / "sql" / "relations.sql").read_text("utf-8")
-    return f"{relations}SELECT * FROM (\n{query}\n) AS result"
+def sql_beside(job: Callable, name: str) -> str:
+    """A query from the job's `sql` folder, preceded by the shared relations."""
+    return f"{_read(__package__, 'relations')}SELECT * FROM (\n{_read(job.__module__.rpartition('.')[0], name)})"
+
+
+def _read(package: str, name: str) -> str:
+    return (resources.files(package) / "sql" / f"{name}.sql").read_text("utf-8")

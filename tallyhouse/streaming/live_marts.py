@@ -24,6 +24,9 @@ from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.fact_stream import FEED, refresh_dimensions
 from tallyhouse.streaming.runner import run_stream
 
+# The state is one row per hour, and every task sums its own lines before it is reached.
+HOURLY_STATE_PARTITIONS = 8
+
 
 def stream_feed_freshness(
     spark: SparkSession, source: str, target: str | None = None, every: str | None = None
@@ -39,7 +42,7 @@ def stream_feed_freshness(
         F.count_if(delay < 0).alias("future_lines"),
         F.max(delay).alias("max_delay_days"),
     )
-    run_stream(hours, warehouse, "feed_freshness", _upsert_hours, "update", every)
+    run_stream(hours, warehouse, "feed_freshness", _upsert_hours, every, HOURLY_STATE_PARTITIONS)
     return warehouse["feed_freshness"]
 
 

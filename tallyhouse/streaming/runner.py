@@ -1,10 +1,11 @@
 """Apply each micro-batch of a stream to the warehouse exactly once."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.sources.sizes import spread
+from tallyhouse.sources.sizes import shuffle_partitions, spread
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 
 BatchStep = Callable[[Transaction, DataFrame], object]
@@ -15,14 +16,17 @@ def run_stream(
     warehouse: Warehouse,
     name: str,
     apply: BatchStep,
-    output_mode: str = "append",
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Call `apply` on every batch, until the input is exhausted or, with `every` ('1 minute'), for good.
 
     What `apply` writes is committed together with the batch's number under the stream's `name`. After
     a failure Spark delivers the last batch again: it is applied if that commit is missing and
     skipped if not. Calling this again with the same name resumes.
+
+    A stream that aggregates hands `apply` its changed rows. If its state is small, `state_partitions`
+    spares it a state store for each of the cluster's shuffle partitions.
     """
     generation = warehouse.snapshot().commit.generation
 
@@ -40,13 +44,14 @@ def run_stream(
                 apply(tx, spread(batch))
                 tx.commit.marks[name] = batch_id
 
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(commit_batch)
-        .outputMode(output_mode)
+        .outputMode("update")
         .option("checkpointLocation", warehouse.stream_folder(name))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .start()
     )
+    with shuffle_partitions(stream.sparkSession, state_partitions) if state_partitions else nullcontext():
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from collections.abc import Callable
 
 import duckdb
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallyhouse.schemas import INPUT_TABLES
-from tallyhouse.sql_definitions import with_relations
+from tallyhouse.sql_definitions import sql_beside
 
 
 def duckdb_result(sql: str, folder: str) -> pa.Table:
@@ -21,9 +22,9 @@ def duckdb_result(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def query(folder: str, sql: str) -> list[tuple]:
-    """The rows of a DuckDB query that may use the shared relations."""
-    return list(_tuples(duckdb_result(with_relations(sql), folder)))
+def exact_rows(job: Callable, name: str, folder: str) -> list[tuple]:
+    """The rows of a query that lies beside the job."""
+    return list(_tuples(duckdb_result(sql_beside(job, name), folder)))
 
 
 def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:

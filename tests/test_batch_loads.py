@@ -8,7 +8,7 @@ from tallyhouse.operators import facts
 from tallyhouse.operators.star import Star
 from tallyhouse.plans import dimension_loads, exports, fact_loads, marts, reports, suite
 from tallyhouse.sources.warehouse import ReconciliationError, Transaction, Warehouse
-from tallyhouse.sql_definitions import sql_definition, with_relations
+from tallyhouse.sql_definitions import sql_beside, sql_definition
 from tests.compare import assert_same_rows, duckdb_result
 from tests.rows import customer, deliver, fact, line, product, values
 
@@ -95,7 +95,7 @@ def test_a_feed_is_appended_once_under_fresh_ids(spark, shop, target):
 
 def test_appended_facts_on_odd_rows(spark, odd_folder):
     appended = fact_loads.sales_fact_append(spark, odd_folder).drop("sales_id")
-    expected = with_relations(f"SELECT {', '.join(appended.columns)} FROM appended_facts")
+    expected = sql_beside(fact_loads.sales_fact_append, "appended_facts_without_ids")
     assert_same_rows(appended, duckdb_result(expected, odd_folder))
 
 
@@ -138,6 +138,12 @@ def test_yearly_reports_open_one_folder_of_a_compacted_warehouse(spark, shop, ta
     assert values(report) == [(1, "Q1", 5, None)]
 
 
+def test_a_compacted_copy_answers_reports_like_its_source(spark, shop, target):
+    exports.sales_fact_compaction(spark, shop, target)
+    report = reports.seasonal_product_sales
+    assert values(report(spark, target)) == values(report(spark, shop)) != []
+
+
 def test_a_faulty_compaction_is_not_published(spark, shop, target, monkeypatch):
     write = Transaction.replace_partitions
 

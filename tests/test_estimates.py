@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from tallyhouse.plans import estimates
-from tests.compare import query
+from tests.compare import exact_rows
 
 
 @pytest.fixture(params=["odd", "sample"])
@@ -16,21 +16,13 @@ def folder(request):
 
 
 def test_distinct_buyers(spark, folder):
-    exact = query(
-        folder,
-        """SELECT store_id, year, count(DISTINCT customer_id), count(DISTINCT order_id)
-        FROM dated_facts JOIN store_dim USING (store_id) GROUP BY ROLLUP (store_id, year)""",
-    )
+    exact = exact_rows(estimates.approx_distinct_buyers, "exact_distinct_buyers", folder)
     estimated = {row[:2]: row[2:] for row in estimates.approx_distinct_buyers(spark, folder).collect()}
     assert estimated == {row[:2]: pytest.approx(row[2:], rel=0.03, abs=1) for row in exact}
 
 
 def test_purchase_quantiles(spark, folder):
-    exact = query(
-        folder,
-        """SELECT stay_in_current_city_years, gender, list(total_sales_amount ORDER BY total_sales_amount)
-        FROM sales_fact JOIN customer_dim USING (customer_id) WHERE total_sales_amount IS NOT NULL GROUP BY ALL""",
-    )
+    exact = exact_rows(estimates.approx_purchase_quantiles, "sorted_purchase_amounts", folder)
     estimated = {row[:2]: row for row in estimates.approx_purchase_quantiles(spark, folder).collect()}
     assert len(estimated) == len(exact)
     for stay, gender, amounts in exact:
@@ -42,12 +34,8 @@ def test_purchase_quantiles(spark, folder):
 
 
 def test_hot_feed_keys(spark, folder):
-    [(lines,)] = query(folder, "SELECT count(*) FROM good_lines")
-    counted = query(
-        folder,
-        """SELECT 'customer', customer_id::VARCHAR, count(*) FROM good_lines GROUP BY ALL
-        UNION ALL SELECT 'product', product_id, count(*) FROM good_lines WHERE product_id IS NOT NULL GROUP BY ALL""",
-    )
+    counted = exact_rows(estimates.approx_hot_feed_keys, "feed_key_counts", folder)
+    lines = sum(count for kind, _, count in counted if kind == "customer")
     exact = {(kind, key): count for kind, key, count in counted}
     estimated = {(kind, key): count for kind, key, count in estimates.approx_hot_feed_keys(spark, folder).collect()}
     assert {key for key, count in exact.items() if count >= 0.01 * lines} <= estimated.keys()

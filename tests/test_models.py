@@ -12,10 +12,13 @@ from tallyhouse.models.purchase_amount import MODEL_MARK, purchase_amount_model
 from tallyhouse.models.recommendations import product_recommendations
 from tallyhouse.models.segments import customer_segments
 from tallyhouse.sources.warehouse import Warehouse
-from tests.compare import query
+from tallyhouse.sql_definitions import sql_beside
+from tests.compare import duckdb_result
 from tests.rows import deliver, fact, values
 
-PURCHASES = "dated_facts JOIN customer_dim USING (customer_id) JOIN product_dim USING (product_id)"
+
+def purchases(folder):
+    return duckdb_result(sql_beside(purchase_amount_model, "purchases"), folder).to_pandas()
 
 
 @pytest.fixture
@@ -53,11 +56,11 @@ def test_forecast_equals_least_squares(spark, sell):
 def test_amounts_are_predicted_better_than_by_the_mean(spark, data_dir, target):
     folder, warehouse = f"{data_dir}/sf0.01", Warehouse(spark, target)
     predictions = values(purchase_amount_model(spark, folder, target))
-    later = f"SELECT sales_id, total_sales_amount AS amount FROM {PURCHASES} WHERE year > 2020 AND amount IS NOT NULL"
-    assert [row[:2] for row in predictions] == sorted(query(folder, later))
+    known = purchases(folder).dropna(subset="amount").sort_values("sales_id")
+    later, mean = known[known.year > 2020], known[known.year <= 2020].amount.mean()
+    sales_ids, actual, predicted = np.array(predictions, float).T
+    assert list(sales_ids) == list(later.sales_id) and np.allclose(actual, later.amount)
 
-    [(mean,)] = query(folder, f"SELECT avg(total_sales_amount) FROM {PURCHASES} WHERE year <= 2020")
-    _, actual, predicted = np.array(predictions, float).T
     error, baseline = np.abs(actual - predicted).mean(), np.abs(actual - mean).mean()
     assert error <= 0.8 * baseline
     assert warehouse["purchase_amount_error"].first() == pytest.approx((len(actual), error, baseline))
@@ -82,17 +85,9 @@ def test_one_training_fact_is_enough(spark, sell):
 def test_segments_are_tight_and_settled(spark, request, target, sample):
     folder = f"{request.getfixturevalue('data_dir')}/sf0.01" if sample else request.getfixturevalue("odd_folder")
     customers, totals, segments = map(np.array, zip(*values(customer_segments(spark, folder, target))))
-    spending = query(
-        folder,
-        """SELECT customer_id, product_category, total_sales_amount::DOUBLE
-        FROM sales_fact JOIN customer_dim USING (customer_id) JOIN product_dim USING (product_id)
-        WHERE total_sales_amount > 0 AND product_category IS NOT NULL""",
-    )
-    assert list(customers) == sorted({row[0] for row in spending})
-    categories = sorted({row[1] for row in spending})
-    spent = np.zeros((len(customers), len(categories)))
-    for customer_id, category, amount in spending:
-        spent[customers.searchsorted(customer_id), categories.index(category)] += amount
+    spending = purchases(folder).query("amount > 0").groupby(["customer_id", "product_category"]).amount.sum().unstack()
+    spent = spending.sort_index(axis=1).fillna(0).to_numpy()
+    assert list(customers) == list(spending.index)
     assert np.allclose(spent.sum(1), totals.astype(float))
 
     profiles = spent / spent.sum(1, keepdims=True)
@@ -117,7 +112,7 @@ def test_six_profiles_get_a_segment_each_however_unequal_their_numbers(spark, se
 def recommend(spark, folder, target=None):
     """Each customer's recommendations in order and earlier purchases, after checking that the lists are whole."""
     bought, recommended = defaultdict(set), defaultdict(list)
-    for customer_id, product_id in query(folder, f"SELECT customer_id, product_id FROM {PURCHASES} WHERE year <= 2020"):
+    for customer_id, product_id in purchases(folder).query("year <= 2020")[["customer_id", "product_id"]].values:
         bought[customer_id].add(product_id)
     for customer_id, rank, product_id in values(product_recommendations(spark, folder, target)):
         recommended[customer_id].append(product_id)
@@ -140,7 +135,7 @@ def test_recommendations_beat_the_best_sellers(spark, data_dir, target):
     buyers = Counter(product for products in bought.values() for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
     later = defaultdict(set)
-    for customer_id, product_id in query(folder, f"SELECT customer_id, product_id FROM {PURCHASES} WHERE year > 2020"):
+    for customer_id, product_id in purchases(folder).query("year > 2020")[["customer_id", "product_id"]].values:
         if customer_id in bought and product_id in buyers and product_id not in bought[customer_id]:
             later[customer_id].add(product_id)
 
