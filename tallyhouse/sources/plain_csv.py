@@ -1,12 +1,11 @@
 """Ordinary UTF-8 CSV files of any size, through Spark's own reader.
 
 A path is one file or a folder of files with the same header. Columns are found by name, and a file
-whose header differs fails the job rather than being misread. `file_id` is the time at which a file
-landed, which orders the files. Spark's reader can't tell an empty field from one that a short
-record lacks; both are empty text.
+whose header differs fails the job rather than being misread. Spark's reader can't tell an empty
+field from one that a short record lacks; both are empty text.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -20,7 +19,7 @@ CHECKED_HEADER = {"header": True, "enforceSchema": False}
 
 
 def read_master(spark: SparkSession, path: str, kind: RecordKind) -> DataFrame:
-    """The raw records of a master, with a `line_no` that rises through each file.
+    """The raw records of a master, with a `file_id` in the order of file names and a rising `line_no`.
 
     Files are read in parallel splits unless a quoted field spans lines. A record's number is its
     split's first byte plus its place in the split, which no record of a later split can undercut.
@@ -32,13 +31,19 @@ def read_master(spark: SparkSession, path: str, kind: RecordKind) -> DataFrame:
     read = reader.csv(path, multiLine=spans_lines).select(*_columns(kind), *(f"_metadata.{name}" for name in split))
     records = materialize(numbered(read))
     shifts = records.groupBy(*split).agg((F.col("file_block_start") - F.min("line_no")).alias("shift"))
-    return records.join(shifts, split).withColumn("line_no", F.col("line_no") + F.col("shift")).drop(*split, "shift")
+    file_id = F.dense_rank().over(Window.orderBy("file_path")).cast("bigint")
+    placed = records.join(shifts.withColumn("file_id", file_id), split)
+    return placed.select("file_id", (F.col("line_no") + F.col("shift")).alias("line_no"), *kind.fields)
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw order lines as a stream. Each is one line of text, so a large file is read by many tasks."""
+    """Raw order lines as a stream. Each is one line of text, so a large file is read by many tasks.
+
+    `file_id` is the `xxhash64` of the file's name, and `arrived_at` the file's date.
+    """
     files = file_stream(spark, path, "csv", _header_schema(spark, path, LINES), **DIALECT, **CHECKED_HEADER)
-    return files.select(*_columns(LINES), F.col("_metadata.file_modification_time").alias("arrived_at"))
+    file_id, arrived_at = F.xxhash64("_metadata.file_name"), F.col("_metadata.file_modification_time")
+    return files.select(file_id.alias("file_id"), arrived_at.alias("arrived_at"), *_columns(LINES))
 
 
 def numbered(records: DataFrame) -> DataFrame:
@@ -55,5 +60,4 @@ def _header_schema(spark: SparkSession, path: str, kind: RecordKind) -> StructTy
 
 
 def _columns(kind: RecordKind) -> list[Column]:
-    fields = [F.coalesce(f"`{header}`", F.lit("")).alias(name) for header, name in zip(kind.csv_header, kind.fields)]
-    return [F.unix_micros("_metadata.file_modification_time").alias("file_id"), *fields]
+    return [F.coalesce(f"`{header}`", F.lit("")).alias(name) for header, name in zip(kind.csv_header, kind.fields)]

@@ -33,7 +33,8 @@ def replay(
 
     def stage(tx: Transaction, rows: DataFrame) -> None:
         staged = f"staged-{uuid.uuid4().hex}"
-        _in_steps(rows, order, min_steps).write.partitionBy("step", "table").parquet(f"{home}/{staged}")
+        cuts = _cuts([source[table] for table in apply], order, min_steps)
+        _in_steps(rows, order, cuts).write.partitionBy("step", "table").parquet(f"{home}/{staged}")
         tx.commit.marks.setdefault(to_land, []).append(staged)
 
     def drain(table: str) -> None:
@@ -66,10 +67,14 @@ def _number(step_folder: str) -> int:
     return int(step_folder.removeprefix("step="))
 
 
-def _in_steps(rows: DataFrame, order: str, min_steps: int) -> DataFrame:
-    steps = max(min_steps, math.ceil(estimated_bytes(rows) / batch_bytes(rows.sparkSession)))
-    placed = rows.withColumn("position", F.col(order).cast("double"))
-    cuts = placed.approxQuantile("position", [step / steps for step in range(1, steps)], 0.01 / steps)
+def _cuts(tables: list[DataFrame], order: str, min_steps: int) -> list[float]:
+    positions = union_all(table.select(F.col(order).cast("double")) for table in tables)
+    steps = max(min_steps, math.ceil(sum(map(estimated_bytes, tables)) / batch_bytes(positions.sparkSession)))
+    return positions.approxQuantile(order, [step / steps for step in range(1, steps)], 0.01 / steps)
+
+
+def _in_steps(rows: DataFrame, order: str, cuts: list[float]) -> DataFrame:
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     into_steps = Bucketizer(splits=splits, inputCol="position", outputCol="step")
-    return into_steps.transform(placed).withColumn("step", F.col("step").cast("int")).drop("position")
+    stepped = into_steps.transform(rows.withColumn("position", F.col(order).cast("double")))
+    return stepped.withColumn("step", F.col("step").cast("int")).drop("position")
