@@ -27,8 +27,8 @@ def purchase_amount_model(
 ) -> DataFrame:
     """Learn line amounts up to a day, and predict those of all later facts.
 
-    Amounts have a long tail and their causes multiply, so the regression works on asinh(amount): a
-    logarithm that also takes free goods and returns. The model is saved in the folder that the
+    Amounts have a long tail and their causes multiply, so the regression works on a signed
+    logarithm, which also takes free goods and returns. The model is saved in the folder that the
     warehouse mark `MODEL_MARK` names. `purchase_amount_error` gets its mean absolute error beside
     that of always predicting the training mean.
     """
@@ -43,7 +43,7 @@ def purchase_amount_model(
     terms = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_COEFFICIENTS)
     regression = LinearRegression(weightCol="facts", solver="normal", regParam=1e-4, standardization=False)
     model = Pipeline(stages=[terms, regression]).fit(cells)
-    predicted = F.round(F.sinh("prediction"), 2).alias("predicted_amount")
+    predicted = F.round(F.signum("prediction") * F.expm1(F.abs("prediction")), 2).alias("predicted_amount")
     with warehouse.transaction("train purchase amount model") as tx:
         tx.commit.marks[MODEL_MARK] = tx.new_folder("purchase_amount_model")
         model.save(warehouse.path(tx.commit.marks[MODEL_MARK]))
@@ -60,7 +60,8 @@ def predictor_terms() -> Column:
 
 def _training_cells(star: Star, during: Period) -> DataFrame:
     """Facts with equal predictors as one weighted row. That gives the same fit from far fewer rows."""
-    cells = star.totals(PREDICTORS, during, facts=F.isnotnull(AMOUNT).cast("int"), spent=AMOUNT, scaled=F.asinh(AMOUNT))
+    scaled = F.signum(AMOUNT) * F.log1p(F.abs(AMOUNT))
+    cells = star.totals(PREDICTORS, during, facts=F.isnotnull(AMOUNT).cast("int"), spent=AMOUNT, scaled=scaled)
     label = (F.col("scaled") / F.col("facts")).alias("label")
     return cells.where(F.col("facts") > 0).select(predictor_terms(), "facts", "spent", label)
 

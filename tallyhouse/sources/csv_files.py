@@ -1,7 +1,7 @@
 """CSV deliveries: many files, each with a header of its own, held one per row.
 
-A row has `file_id`, `file_kind`, `file_name` and `csv_text`. Everything here is a projection, so it
-works on batches and streams alike and needs no shuffle.
+A row has `file_id`, `file_kind`, `file_name` and `csv_text`. Files are parsed where they are read.
+Only the records of a very large file are shuffled, so that no task is left alone with them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv_text
 from tallyhouse.sources.records import RecordKind
+from tallyhouse.sources.sizes import parallelism
+
+LARGE_FILE_BYTES = 2**20
 
 
 def inspect(files: DataFrame, *kinds: RecordKind) -> DataFrame:
@@ -47,7 +50,10 @@ def read_records(files: DataFrame, kind: RecordKind) -> DataFrame:
     """
     places = F.array(*[F.array_position("header", name) for name in kind.csv_header]).cast("array<int>")
     usable = inspect(files, kind).where(F.col("status") == "ok").withColumn("places", places)
-    records = usable.select("file_id", "places", F.posexplode(body_records(F.col("csv_text"))).alias("index", "record"))
+    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    each_record = F.posexplode(body_records(F.col("csv_text"))).alias("index", "record")
+    small, large = (usable.where(size).select("file_id", "places", each_record) for size in (~is_large, is_large))
+    records = small.union(large.repartition(parallelism(files.sparkSession), "file_id", "index"))
     split = records.withColumn("fields", csv_text.fields(F.col("record")))
     picked = [F.try_element_at("fields", F.col("places")[at]).alias(name) for at, name in enumerate(kind.fields)]
     named = split.select("file_id", (F.col("index") + 1).cast("bigint").alias("line_no"), *picked)

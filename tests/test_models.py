@@ -76,9 +76,10 @@ def test_predictions_ignore_later_amounts_and_take_unseen_values(spark, sell):
     assert 10 < unseen < 100
 
 
-def test_one_training_fact_is_enough(spark, sell):
-    source = sell([fact(0, "7"), fact(0, "1", date_id=20210105)])
-    assert values(purchase_amount_model(spark, source), "predicted_amount") == [7]
+@pytest.mark.parametrize("amount", ["7", "0", "-99999999.99"])
+def test_one_training_fact_is_enough(spark, sell, amount):
+    source = sell([fact(0, amount), fact(0, "1", date_id=20210105)])
+    assert values(purchase_amount_model(spark, source), "predicted_amount") == [float(amount)]
 
 
 @pytest.mark.parametrize("sample", [True, False])
