@@ -1,4 +1,4 @@
-"""Facts seen through their dimensions. Every report is a call to `Star.totals` plus its finish."""
+"""Facts seen through their dimensions. Reports, marts and models all start from here."""
 
 from collections.abc import Sequence
 

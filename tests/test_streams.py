@@ -1,6 +1,7 @@
 """Streams under crashes, restarts and every interleaving of lines and customers."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -109,6 +110,14 @@ def test_a_stream_stops_when_the_warehouse_is_reloaded_under_it(spark, masters,
         run_stream(stream, Warehouse(spark, target), "lines", lambda tx, _: tx.reset())
 
 
+def test_a_lost_checkpoint_is_noticed(spark, masters, target):
+    deliver(masters, transaction_feed=[line(1)])
+    with Warehouse(spark, target).transaction("an earlier batch") as tx:
+        tx.commit.marks[fact_stream.FEED] = 5
+    with pytest.raises(StreamingQueryException, match="behind the warehouse"):
+        fact_stream.sales_fact_stream_load(spark, masters, target)
+
+
 def test_a_file_that_lands_with_an_old_date_is_still_loaded(spark, masters, target):
     deliver(masters, transaction_feed=[line(1)])
     os.utime(f"{masters}/transaction_feed.parquet/part-0.parquet")
@@ -139,8 +148,8 @@ def test_a_restart_takes_new_files_and_new_customers(spark, masters, target):
     assert load() == [1, 2, 3]
 
 
-@pytest.mark.parametrize("lines_first", [True, False])
-def test_late_customers_match_alike_in_any_interleaving(spark, masters, target, lines_first):
+@pytest.mark.parametrize("lines_first, at_once", [(True, 1), (False, 1), (True, 2)])
+def test_late_customers_match_alike_in_any_interleaving(spark, masters, target, lines_first, at_once):
     deliver(
         masters,
         transaction_feed=[line(1), line(2, "8"), line(90, "8"), line(3, "9")],
@@ -149,8 +158,10 @@ def test_late_customers_match_alike_in_any_interleaving(spark, masters, target,
     tables, warehouse = TableFolder(spark, masters), Warehouse(spark, target)
     fact_stream.refresh_dimensions(warehouse, tables)
     steps = [("transaction_feed", load_lines), ("customer_arrivals", customers.admit_customers)]
-    for table, step in steps if lines_first else reversed(steps):
-        run_stream(tables.stream(table), warehouse, table, step)
+    with ThreadPoolExecutor(at_once) as pool:
+        ordered = steps if lines_first else reversed(steps)
+        for run in [pool.submit(run_stream, tables.stream(table), warehouse, table, step) for table, step in ordered]:
+            run.result()
     matched = values(warehouse["sales_fact"], "line_no", "coalesce(waited_until, arrived_at)")
     assert matched == [(1, at(minutes=1)), (2, at(hours=1)), (90, at(minutes=90))]
     assert values(warehouse["pending_lines"], "line_no") == [3]
