@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.operators.pairs import ITEM, Orders, frequent_pairs, items_sold
+from tallyhouse.operators.pairs import ITEM, Orders, baskets, frequent_pairs, items_sold
 from tallyhouse.sources.scratch import materialize
 
 
@@ -20,17 +20,25 @@ def frequent_sets(orders: Orders, min_orders: int, max_size: int) -> DataFrame:
     pairs = materialize(_rarest_first(frequent_pairs(orders, min_orders), common))
     partners = pairs.selectExpr("products[0] AS last", "products[1] AS product_id")
 
-    members = materialize(orders.items.distinct())
+    members = materialize(_weighted_items(orders))
     singles = members.select("order_id", F.array("product_id").alias("products"))
     holders = _grow(singles, partners.select(F.array("last").alias("products"), "product_id"), members)
     levels = [pairs]
     for size in range(3, max_size + 1):
         holders = _grow(holders, materialize(_extensions(levels[-1], partners)), members)
-        counts = holders.groupBy("products").agg(F.count("*").alias("order_count"))
+        counts = holders.groupBy("products").agg(F.sum("copies").alias("order_count"))
         levels.append(counts.where(F.col("order_count") >= min_orders))
     return union_all(levels).withColumn("products", F.sort_array("products"))
 
 
+def _weighted_items(orders: Orders) -> DataFrame:
+    """The items of the orders that can hold more than a pair. One order stands for all `copies` of a basket."""
+    equal = baskets(orders.regular).where(F.size("basket") > 2).groupBy("basket")
+    kept = equal.agg(F.min("order_id").alias("order_id"), F.count("*").alias("copies"))
+    items = kept.select("order_id", F.explode("basket").alias("product_id"), "copies")
+    return items if orders.bulk is None else items.unionByName(orders.bulk.withColumn("copies", F.lit(1)))
+
+
 def _rarest_first(pairs: DataFrame, sales: DataFrame) -> DataFrame:
     for side in "ab":
         pairs = pairs.join(sales.toDF(f"product_{side}", f"sold_{side}"), f"product_{side}")
@@ -50,5 +58,6 @@ def _extensions(sets: DataFrame, partners: DataFrame) -> DataFrame:
 
 def _grow(holders: DataFrame, extensions: DataFrame, members: DataFrame) -> DataFrame:
     """From the orders that hold each set, those that also hold a product that extends it."""
-    grown = lookup(holders, products=extensions).join(members, ITEM)
-    return materialize(grown.select("order_id", F.array_append("products", F.col("product_id")).alias("products")))
+    grown = lookup(holders.select("order_id", "products"), products=extensions).join(members, ITEM)
+    products = F.array_append("products", F.col("product_id"))
+    return materialize(grown.select("order_id", products.alias("products"), "copies"))

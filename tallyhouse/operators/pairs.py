@@ -64,10 +64,14 @@ def items_sold(items: DataFrame) -> DataFrame:
     return items.groupBy("product_id").agg(F.count("*").alias("sold"))
 
 
+def baskets(items: DataFrame) -> DataFrame:
+    """Each order's products as a sorted `basket`. The caller has bounded the size of the orders."""
+    return items.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("basket"))
+
+
 def regular_pair_counts(items: DataFrame) -> DataFrame:
-    """`pair_orders` for every pair, lower product first. The caller has bounded the size of the orders."""
-    baskets = items.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("basket"))
-    firsts = baskets.select("basket", F.posexplode("basket").alias("place", "product_a"))
+    """`pair_orders` for every pair, lower product first, in orders of a bounded size."""
+    firsts = baskets(items).select("basket", F.posexplode("basket").alias("place", "product_a"))
     later = F.slice("basket", F.col("place") + 2, F.size("basket"))
     pairs = firsts.select("product_a", F.explode(later).alias("product_b"))
     return pairs.groupBy(*PAIR).agg(F.count("*").alias("pair_orders"))

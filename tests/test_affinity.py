@@ -69,7 +69,7 @@ def test_top_pairs(spark, tiny_baskets, orders):
 
 
 def test_frequent_sets(spark, tiny_baskets):
-    orders = random_orders(3, count=60, products=9)
+    orders = random_orders(3, count=60, products=9) + [["p1", "x", "y", "z"]] * 5
     counted = [subset for size in (2, 3, 4) for subset in count_sets(orders, size).items()]
     expected = sorted((list(products), count) for products, count in counted if count >= 5)
     assert any(len(products) == 4 for products, _ in expected)
