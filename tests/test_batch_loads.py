@@ -3,10 +3,12 @@
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from tallyhouse.operators import facts
 from tallyhouse.operators.star import Star
 from tallyhouse.plans import dimension_loads, exports, fact_loads, marts, reports, suite
+from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import ReconciliationError, Transaction, Warehouse
 from tallyhouse.sql_definitions import sql_beside, sql_definition
 from tests.compare import assert_same_rows, duckdb_result
@@ -80,6 +82,21 @@ def test_a_load_that_loses_lines_is_not_published(spark, shop, target, monkeypat
     assert Warehouse(spark, target).version == 0
 
 
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_a_load_survives_the_failure_of_its_tasks(spark, odd_folder, configure, threshold):
+    def fail_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    stored, load = TableFolder(spark, odd_folder), fact_loads.sales_fact_batch_load
+    feed = stored["transaction_feed"]
+    tables = {name: stored[name] for name in ("customer_master", "product_master")}
+    tables["transaction_feed"] = feed.mapInArrow(fail_at_the_end_of_the_first_attempt, feed.schema)
+    assert_same_rows(load(spark, tables), duckdb_result(sql_definition(load), odd_folder))
+
+
 def test_a_feed_is_appended_once_under_fresh_ids(spark, shop, target):
     appended = values(fact_loads.sales_fact_append(spark, shop, target), "line_no", "sales_id")
     assert [line_no for line_no, _ in appended] == [1, 2, 6]
