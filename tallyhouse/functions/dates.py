@@ -3,9 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Retail seasons follow the calendar quarters, first to fourth.
-SEASONS = ["Winter", "Spring", "Summer", "Fall"]
-
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
@@ -25,11 +22,6 @@ def quarter_label(day: Column) -> Column:
     return F.concat(F.lit("Q"), F.quarter(day).cast("string"))
 
 
-def season(day: Column) -> Column:
-    """The retail season of the day."""
-    return F.element_at(F.lit(SEASONS), F.quarter(day))
-
-
 def utc_day(moment: Column) -> Column:
     """The UTC date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))

@@ -9,8 +9,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import dates
-
 
 @dataclass(frozen=True)
 class Period:
@@ -57,19 +55,17 @@ def months_before(day: date, months: int) -> date:
 def time_dim(spark: SparkSession, period: Period = CALENDAR) -> DataFrame:
     """One row per day of the period. At 366 rows a year it is always safe to broadcast."""
     offsets = spark.range(0, (period.last - period.first).days + 1, numPartitions=1)
-    days = offsets.select(F.date_add(_literal(period.first), F.col("id").cast("int")).alias("full_date"))
-    day = F.col("full_date")
-    is_weekday = F.weekday(day) < 5
-    return days.select(
-        dates.date_id(day).alias("date_id"),
-        day,
-        F.dayofmonth(day).alias("day"),
-        is_weekday.alias("is_weekday"),
-        F.month(day).alias("month"),
-        F.date_format(day, "MMMM").alias("month_name"),
-        dates.quarter_label(day).alias("quarter"),
-        F.year(day).alias("year"),
-        dates.season(day).alias("season"),
-        F.when(F.month(day) <= 6, "H1").otherwise("H2").alias("half_year"),
-        F.when(is_weekday, "Weekday").otherwise("Weekend").alias("day_type"),
+    return offsets.selectExpr(f"date_add(DATE '{period.first}', int(id)) AS full_date").selectExpr(
+        "year(full_date) * 10000 + month(full_date) * 100 + day(full_date) AS date_id",
+        "full_date",
+        "day(full_date) AS day",
+        "weekday(full_date) < 5 AS is_weekday",
+        "month(full_date) AS month",
+        "date_format(full_date, 'MMMM') AS month_name",
+        "concat('Q', quarter(full_date)) AS quarter",
+        "year(full_date) AS year",
+        # Retail seasons follow the calendar quarters, first to fourth.
+        "elt(quarter(full_date), 'Winter', 'Spring', 'Summer', 'Fall') AS season",
+        "if(month(full_date) <= 6, 'H1', 'H2') AS half_year",
+        "if(weekday(full_date) < 5, 'Weekday', 'Weekend') AS day_type",
     )

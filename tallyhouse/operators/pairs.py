@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.windows import top_per_group
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.sizes import parallelism
 
 BASKET_LIMIT = 256
+# Each order that a product sets aside costs a probe per pair. Beyond this many, its orders are listed.
 MAX_SET_ASIDE = 32
+# The best sellers among which the search for the top pairs starts.
 LEADERS = 64
 
 ITEM = ["order_id", "product_id"]
@@ -156,10 +159,9 @@ def _tiled_pairs(items: DataFrame) -> DataFrame:
         F.col("products").alias("partners"),
         F.explode(F.sequence("tile", F.col("tiles") - 1)).alias("tile"),
     )
-    tasks = items.sparkSession.sparkContext.defaultParallelism
     return (
         partners.join(tiles, ["order_id", "tile"])
-        .repartition(tasks, "order_id", "tile", "partner_tile")
+        .repartition(parallelism(items.sparkSession), "order_id", "tile", "partner_tile")
         .withColumn("product", F.explode("products"))
         .withColumn("partner", F.explode("partners"))
         .where((F.col("partner_tile") < F.col("tile")) | (F.col("partner") < F.col("product")))

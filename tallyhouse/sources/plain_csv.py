@@ -31,6 +31,7 @@ def read_master(spark: SparkSession, path: str, kind: RecordKind) -> DataFrame:
     read = reader.csv(path, multiLine=spans_lines).select(*_columns(kind), *(f"_metadata.{name}" for name in split))
     records = materialize(numbered(read))
     shifts = records.groupBy(*split).agg((F.col("file_block_start") - F.min("line_no")).alias("shift"))
+    # The window sees one row per split.
     file_id = F.dense_rank().over(Window.orderBy("file_path")).cast("bigint")
     placed = records.join(shifts.withColumn("file_id", file_id), split)
     return placed.select("file_id", (F.col("line_no") + F.col("shift")).alias("line_no"), *kind.fields)
