@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.sizes import fits_broadcast, parallelism
 
 HOT_KEY_SAMPLE = 0.01
-MAX_HOT_KEYS = 200
 SALTS_PER_TASK = 8
+# A key that a small sample holds no more often than this is not hot.
+CHANCE_REPEATS = 2
+# How many keys a sketch tracks for each that it reports, and the most that Spark lets it track.
+SKETCH_SLACK = 16
+SKETCH_CAPACITY = 1_000_000
 
 Key = tuple[str, ...]
 
@@ -40,11 +44,14 @@ def narrowed(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
 def hot_keys(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, list[int]]:
     """Per key, the hashes of the values, null included, that would fill half a shuffle partition by themselves.
 
-    They are estimated from a sample. The answer only decides how a join is spread, never its result.
+    There can't be more of them than twice the partitions, so the sketch grows with the parallelism and
+    has room for all. They are estimated from a sample, and only decide how a join is spread, never its result.
     """
-    sketches = [F.expr(f"approx_top_k(xxhash64({', '.join(key)}), {MAX_HOT_KEYS})") for key in keys]
+    most = 2 * parallelism(rows.sparkSession)
+    tracked = min(SKETCH_SLACK * most, SKETCH_CAPACITY)
+    sketches = [F.expr(f"approx_top_k(xxhash64({', '.join(key)}), {min(most, tracked)}, {tracked})") for key in keys]
     sampled, *commonest = rows.sample(HOT_KEY_SAMPLE, seed=0).agg(F.count("*"), *sketches).first()
-    floor = sampled / (2 * parallelism(rows.sparkSession))
+    floor = max(sampled / most, CHANCE_REPEATS)
     return {key: [hashed for hashed, count in counts if count > floor] for key, counts in zip(keys, commonest)}
 
 
