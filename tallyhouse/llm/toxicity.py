@@ -32,9 +32,11 @@ LEAD_CODES = 4
 DICTIONARY_BYTES = 2**17
 # A word is typical of one kind of text if it is so many times likelier there, with so much evidence (in nats).
 TYPICAL_RATIO = 8
-TYPICAL_EVIDENCE = 6
+TYPICAL_EVIDENCE = 5
 FOLDS = 5
 THRESHOLDS = (1, 2, 4, 8, 12, 16)
+# Windows are not independent, so log likelihood ratios beyond about this count only logarithmically.
+DAMPING = 4
 RIDGE = 0.1
 
 
@@ -181,11 +183,10 @@ def _count_flags(savings: list[np.ndarray], threshold: int) -> tuple[np.ndarray,
 
 
 def _features(flags: np.ndarray, windows: np.ndarray, rates: tuple[float, float]) -> np.ndarray:
-    """A constant, the damped log likelihood ratio of the flags, and how many there are beyond chance."""
+    """A constant, and the damped log likelihood ratio of the flags."""
     ordinary, toxic = rates
     ratio = flags * np.log(toxic / ordinary) + (windows - flags) * np.log((1 - toxic) / (1 - ordinary))
-    surplus = np.log((1 + flags) / (1 + ordinary * windows))
-    return np.column_stack([np.ones(len(flags)), np.arcsinh(ratio), surplus])
+    return np.column_stack([np.ones(len(flags)), np.arcsinh(ratio / DAMPING)])
 
 
 def _logistic_weights(features: np.ndarray, outcomes: np.ndarray, emphasis: np.ndarray) -> np.ndarray:
