@@ -122,7 +122,7 @@ class TokenFiles:
         spans = self.index.selectExpr("file", "start", "start + n_tokens - 1 AS last")
         stretches = F.expr(f"sequence(start div {STRETCH_TOKENS}, last div {STRETCH_TOKENS})")
         files = materialize(spans.withColumn("stretch", F.explode(stretches)))
-        wanted = positions.selectExpr("long(position) AS position", f"position div {STRETCH_TOKENS} AS stretch")
+        wanted = positions.selectExpr("bigint(position) AS position", f"position div {STRETCH_TOKENS} AS stretch")
         located = lookup(wanted, stretch=files).where("position BETWEEN start AND last").sortWithinPartitions("start")
         return map_batches(located, partial(_read_tokens, self._codes_folder), "position long, token_id long")
 
