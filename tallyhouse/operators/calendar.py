@@ -9,6 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.tables import Tables
+from tallyhouse.sources.warehouse import Snapshot, Transaction
+
 
 @dataclass(frozen=True)
 class Period:
@@ -37,8 +40,29 @@ class Period:
         return date_id.between(int(f"{self.first:%Y%m%d}"), int(f"{self.last:%Y%m%d}"))
 
 
-# The days for which the warehouse takes facts.
-CALENDAR = Period.of_years(2015, 2026)
+# The days for which a warehouse takes facts, unless its loads are given other years.
+FIRST_YEAR, LAST_YEAR = 2015, 2026
+CALENDAR = Period.of_years(FIRST_YEAR, LAST_YEAR)
+# As the period of a report: whatever days the calendar has.
+ALL_DAYS = Period(date.min, date.max)
+_YEARS = "calendar years"
+
+
+def calendar_of(tables: Tables) -> Period:
+    """The days of a warehouse's calendar. Tables from elsewhere have the default one."""
+    years = tables.commit.marks.get(_YEARS) if isinstance(tables, Snapshot) else None
+    return Period.of_years(*years) if years else CALENDAR
+
+
+def extend_calendar(tx: Transaction, days: Period) -> None:
+    """Make the stored calendar cover the years of these days too. It never shrinks, since facts refer to it."""
+    if not days.years:
+        raise ValueError(f"a calendar can't end in {days.last.year} if it begins in {days.first.year}")
+    stored = tx.commit.marks.get(_YEARS, [])
+    years = [min([days.first.year, *stored]), max([days.last.year, *stored])]
+    if years != stored:
+        tx.commit.marks[_YEARS] = years
+        tx.replace(time_dim=time_dim(tx.spark, Period.of_years(*years)))
 
 
 def _literal(day: date) -> Column:

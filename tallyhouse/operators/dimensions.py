@@ -4,16 +4,17 @@ Dimensions are insert-only. A stored row is never changed, so loading a master t
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
-from tallyhouse.operators.calendar import time_dim
+from tallyhouse.operators.calendar import CALENDAR, Period, extend_calendar
 from tallyhouse.operators.joins import narrowed
 from tallyhouse.sources.records import CUSTOMERS, PRODUCTS, RecordKind, accepted, refused
+from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import Tables
 from tallyhouse.sources.warehouse import Snapshot, Transaction
 
@@ -62,6 +63,7 @@ STORE = Dimension("store_dim", schemas.STORE_DIM, "product_master", PRODUCTS, fi
 SUPPLIER = Dimension("supplier_dim", schemas.SUPPLIER_DIM, "product_master", PRODUCTS, first_wins=False)
 PRODUCT_SIDE = (PRODUCT, STORE, SUPPLIER)
 DIMENSIONS = (CUSTOMER, *PRODUCT_SIDE)
+BY_ARRIVAL = ("arrived_at", "line_no")
 
 # Prices order lines and names their store and supplier. Unlike a dimension, each master replaces it.
 PRODUCT_LOOKUP = Dimension(
@@ -83,16 +85,32 @@ def absent_rows(stored: Snapshot, parsed: DataFrame, dimensions: Sequence[Dimens
 
 def merge_master(tx: Transaction, raw: DataFrame, *dimensions: Dimension) -> None:
     """Insert a raw master's absent keys into dimensions that it feeds, and quarantine its malformed rows."""
-    tx.append(**absent_rows(tx, dimensions[0].kind.parse(raw), dimensions))
+    with cached(dimensions[0].kind.parse(raw)) as parsed:
+        tx.append(**absent_rows(tx, parsed, dimensions))
 
 
-def merge_masters(tx: Transaction, customers: DataFrame, products: DataFrame) -> None:
+def merge_masters(tx: Transaction, customers: DataFrame, products: DataFrame, days: Period = CALENDAR) -> None:
     """Bring up to date all that facts refer to: the five dimensions and the product lookup."""
-    parsed_products = PRODUCTS.parse(products)
-    tx.clear("time_dim", "product_lookup")
-    tx.append(
-        **absent_rows(tx, CUSTOMERS.parse(customers), [CUSTOMER]),
-        **absent_rows(tx, parsed_products, PRODUCT_SIDE),
-        product_lookup=PRODUCT_LOOKUP.members(accepted(parsed_products)),
-        time_dim=time_dim(tx.spark),
-    )
+    extend_calendar(tx, days)
+    tx.clear("product_lookup")
+    with cached(CUSTOMERS.parse(customers)) as parsed_customers, cached(PRODUCTS.parse(products)) as parsed_products:
+        tx.append(
+            **absent_rows(tx, parsed_customers, [CUSTOMER]),
+            **absent_rows(tx, parsed_products, PRODUCT_SIDE),
+            product_lookup=PRODUCT_LOOKUP.members(accepted(parsed_products)),
+        )
+
+
+def merge_customer_arrivals(tx: Transaction, arrivals: DataFrame) -> None:
+    """Insert absent customers by their earliest row, so that their `arrived_at` is when they became known."""
+    merge_master(tx, arrivals, replace(CUSTOMER, order=BY_ARRIVAL))
+
+
+def merge_product_arrivals(tx: Transaction, arrivals: DataFrame) -> None:
+    """Insert absent products, stores and suppliers, and keep every new row in `product_changes` to price lines by."""
+    with cached(PRODUCTS.parse(arrivals)) as parsed:
+        stored = tx["product_changes"]
+        tx.append(
+            **absent_rows(tx, parsed, [replace(dim, order=BY_ARRIVAL) for dim in PRODUCT_SIDE]),
+            product_changes=accepted(parsed).select(stored.columns).subtract(narrowed(stored, arrivals, "product_id")),
+        )

@@ -3,14 +3,15 @@
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.dates import date_id, quarter_label
 from tallyhouse.functions.measures import line_amount
 from tallyhouse.functions.parsing import as_date
-from tallyhouse.operators.calendar import CALENDAR
+from tallyhouse.operators.as_of import as_of
+from tallyhouse.operators.calendar import CALENDAR, Period, calendar_of
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.sources.records import LINES
 from tallyhouse.sources.scratch import materialize
@@ -21,6 +22,7 @@ log = logging.getLogger(__name__)
 LINE_TABLES = ("sales_fact", "pending_lines", "rejected_lines")
 FACTS_LOADED = "facts loaded"
 _LAST_SALES_ID = "last sales_id"
+_BACKLOG_TRIED = "pending lines tried up to version"
 
 
 @dataclass(frozen=True)
@@ -36,14 +38,28 @@ class LoadCounts:
         return self.fact_lines + self.pending_lines + self.rejected_lines
 
 
-def triage(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def matched_at() -> Column:
+    """When a line met its customer: the later of their two arrivals."""
+    return F.coalesce("waited_until", "arrived_at")
+
+
+def triage(
+    lines: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    days: Period = CALENDAR,
+    changes: DataFrame | None = None,
+    latest_prices: bool = False,
+) -> DataFrame:
     """Match and price every raw line, and give it the first `outcome` that applies.
 
     'parse': a number can't be read. 'pending': the customer is not known yet. 'product': the product
     is unknown. 'date': the day is unreadable or outside the calendar. 'range': the amount is too
     large to store. Otherwise 'fact'. `waited_until` is when the customer came, if after the line.
 
-    `customers` and `products` are the customer dimension and the product lookup.
+    `customers` and `products` are the customer dimension and the product lookup. `changes` are product
+    rows that came later. The last of them by the time a line is matched, or with `latest_prices` the
+    last of all, takes the lookup's place, and `price_since` says when it came.
     """
     matched = lookup(
         LINES.parse(lines).withColumn("order_date", as_date(F.col("order_date"))),
@@ -51,13 +67,14 @@ def triage(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataF
         customer_id=customers.select("customer_id", F.col("arrived_at").alias("known_at"), F.lit(True).alias("known")),
         product_id=products.select("product_id", "price", "store_id", "supplier_id"),
     )
+    matched = matched.withColumn("waited_until", F.when(F.col("known_at") > F.col("arrived_at"), F.col("known_at")))
+    matched = _with_changed_prices(matched, changes, F.lit(None).cast(schemas.TIME) if latest_prices else matched_at())
     day = F.col("order_date")
     priced = matched.withColumns(
         {
-            "date_id": F.when(CALENDAR.holds(day), date_id(day)),
+            "date_id": F.when(days.holds(day), date_id(day)),
             "unit_price": F.col("price").cast(schemas.AMOUNT),
             "total_sales_amount": line_amount(F.col("quantity"), F.col("price")),
-            "waited_until": F.when(F.col("known_at") > F.col("arrived_at"), F.col("known_at")),
         }
     )
     outcome = (
@@ -77,22 +94,25 @@ def store_sales(triaged: DataFrame) -> DataFrame:
     return triaged.where(F.col("outcome") == "fact").select("store_id", quarter, "total_sales_amount")
 
 
-def load_lines(tx: Transaction, lines: DataFrame) -> LoadCounts:
+def load_lines(tx: Transaction, lines: DataFrame, latest_prices: bool = False) -> LoadCounts:
     """Append each raw line to the facts, the pending lines or the rejected lines, in one pass.
 
     New facts get ids above all earlier ones. Each task numbers its own rows, so ids have gaps.
+    Facts go to one folder per year, so that a yearly report opens only its own.
     """
     last_id = _last_sales_id(tx)
     is_fact = F.col("outcome") == "fact"
-    rows = triage(lines, tx["customer_dim"], tx["product_lookup"]).select(
+    changes = tx["product_changes"] if tx.folders("product_changes") else None
+    rows = triage(lines, tx["customer_dim"], tx["product_lookup"], calendar_of(tx), changes, latest_prices).select(
         F.when(is_fact, F.monotonically_increasing_id() + (last_id + 1)).alias("sales_id"),
         *schemas.WAREHOUSE_TABLES["sales_fact"].names[1:],
         F.when(~is_fact, F.col("outcome")).alias("reason"),
         F.when(~is_fact, F.col("raw")).alias("raw"),
+        F.when(is_fact, F.year("order_date")).alias("year"),
     )
     reason = F.col("reason")
     routes = dict(zip(LINE_TABLES, (reason.isNull(), reason == "pending", reason != "pending")))
-    written = tx.append_split(rows, **routes)
+    written = tx.append_split(rows, "year", **routes)
     highest_id, *sizes = written.agg(F.max("sales_id"), *map(F.count_if, routes.values())).first()
 
     counts = LoadCounts(*sizes)
@@ -103,34 +123,53 @@ def load_lines(tx: Transaction, lines: DataFrame) -> LoadCounts:
     return counts
 
 
-def retry_pending(tx: Transaction, new_customers: DataFrame | None = None) -> None:
+def retry_pending(tx: Transaction) -> None:
     """Load the pending lines whose customer is now known, and leave the others pending.
 
-    A caller who knows which customers are new spares the backlog a join with the whole dimension.
+    Only the customers inserted since the last retry are looked at, whoever inserted them. The
+    backlog is rewritten only if they release a line.
     """
-    if not tx.folders("pending_lines"):
+    new_folders = tx.folders_since("customer_dim", tx.commit.marks.get(_BACKLOG_TRIED, 0))
+    if new_folders:
+        tx.commit.marks[_BACKLOG_TRIED] = tx.commit.version
+    if not new_folders or not tx.folders("pending_lines"):
         return
-    backlog = tx["pending_lines"]
-    known = (tx["customer_dim"] if new_customers is None else new_customers).select("customer_id")
-    released = materialize(lookup(backlog, "left_semi", customer_id=known))
-    tx.replace(pending_lines=lookup(backlog, "left_anti", customer_id=released.select("customer_id").distinct()))
-    load_lines(tx, released.select(*schemas.ORIGIN.names, "raw.*"))
-
-
-def outcomes(load: Snapshot) -> DataFrame:
-    """What became of each line that one commit handled, as read back from the three tables."""
-    no_amount = F.lit(None).cast(schemas.AMOUNT)
-    verdicts = {
-        "sales_fact": (F.lit("fact"), F.col("total_sales_amount")),
-        "pending_lines": (F.lit("pending"), no_amount),
-        "rejected_lines": (F.col("reason"), no_amount),
-    }
-    return union_all(
-        load.added(table).select(
-            *schemas.ORIGIN.names, "customer_id", outcome.alias("outcome"), amount.alias("total_sales_amount")
-        )
-        for table, (outcome, amount) in verdicts.items()
-    )
+    backlog, newcomers = tx["pending_lines"], tx.read("customer_dim", new_folders).select("customer_id")
+    released = materialize(lookup(backlog, "left_semi", customer_id=newcomers))
+    if not released.isEmpty():
+        tx.replace(pending_lines=lookup(backlog, "left_anti", customer_id=released.select("customer_id").distinct()))
+        load_lines(tx, released.select(*schemas.ORIGIN.names, "raw.*"))
+
+
+def retry_rejected(tx: Transaction) -> DataFrame:
+    """Load anew, at the latest prices, the lines rejected for their product or date. Returns them as they were.
+
+    Those that fail again go back to the quarantine with their current reason.
+    """
+    rejected, is_curable = tx["rejected_lines"], F.col("reason").isin("product", "date")
+    tx.replace(rejected_lines=rejected.where(~is_curable))
+    load_lines(tx, rejected.where(is_curable).select(*schemas.ORIGIN.names, "raw.*"), latest_prices=True)
+    return rejected.where(is_curable)
+
+
+def unseen_facts(tx: Transaction, reader: str) -> DataFrame | None:
+    """The facts that a derived table hasn't had yet, or None. The commit records that it has them now.
+
+    Only folders written since are opened. Ids rise from load to load, which tells new facts from compacted ones.
+    """
+    mark = f"{reader} has read up to version and sales_id"
+    version, last_id = tx.commit.marks.get(mark, (0, None))
+    if not (folders := tx.folders_since("sales_fact", version)):
+        return None
+    tx.commit.marks[mark] = [tx.commit.version, _last_sales_id(tx)]
+    facts = tx.read("sales_fact", folders)
+    return facts if last_id is None else facts.where(F.col("sales_id") > last_id)
+
+
+def outcomes(facts: DataFrame, pending: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Rows of the three line tables together, each with its `outcome`. A column that a table lacks is null."""
+    verdicts = ((facts, F.lit("fact")), (pending, F.lit("pending")), (rejected, F.col("reason")))
+    return union_all((rows.withColumn("outcome", outcome) for rows, outcome in verdicts), fill_missing=True)
 
 
 def feed_fingerprint(feed: DataFrame) -> str:
@@ -139,6 +178,16 @@ def feed_fingerprint(feed: DataFrame) -> str:
     return f"{rows}-{(digest or 0) % 2**64:016x}"
 
 
+def _with_changed_prices(lines: DataFrame, changes: DataFrame | None, moment: Column) -> DataFrame:
+    if changes is None:
+        return lines.withColumn("price_since", F.lit(None).cast(schemas.TIME))
+    terms = ["price", "store_id", "supplier_id"]
+    versions = changes.select("product_id", F.col("arrived_at").alias("valid_from"), "line_no", *terms)
+    changed = {term: F.coalesce(f"version.{term}", term) for term in terms}
+    priced = as_of(lines, versions, "product_id", moment)
+    return priced.withColumns(changed | {"price_since": F.col("version.valid_from")}).drop("version")
+
+
 def _last_sales_id(tx: Transaction) -> int:
     if _LAST_SALES_ID in tx.commit.marks or not tx.folders("sales_fact"):
         return tx.commit.marks.get(_LAST_SALES_ID, 0)

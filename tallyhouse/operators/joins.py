@@ -29,9 +29,9 @@ def lookup(rows: DataFrame, how: str = "inner", /, **tables: DataFrame) -> DataF
     return _join_all(rows, {(key,): table for key, table in tables.items()}, how)
 
 
-def lookup_on(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
-    """An inner lookup in one table, whose key may have several columns."""
-    return _join_all(rows, {key: table}, "inner")
+def lookup_on(rows: DataFrame, table: DataFrame, *key: str, how: str = "inner") -> DataFrame:
+    """A lookup in one table, whose key may have several columns."""
+    return _join_all(rows, {key: table}, how)
 
 
 def narrowed(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:

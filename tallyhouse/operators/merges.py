@@ -1,4 +1,8 @@
-"""Upserts into the warehouse's declared tables. Keys are never null."""
+"""Upserts into the warehouse's declared tables. Keys are never null.
+
+A table that is large but changes little is kept as a log: each row that comes is appended with
+`change` 1, and each that goes with -1. A batch then writes only what it changes.
+"""
 
 from collections.abc import Sequence
 
@@ -37,3 +41,18 @@ def upsert_monthly_sums(
     by_month = totals.withColumn("month_id", month_id).hint("rebalance", "month_id")
     tx.replace_partitions(table, by_month, "month_id", months)
     return months
+
+
+def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The log entries that turn some rows into others."""
+    return net_changes(new.withColumn("change", F.lit(1)).unionByName(old.withColumn("change", F.lit(-1))))
+
+
+def net_changes(log: DataFrame) -> DataFrame:
+    """A log without the entries that cancel out."""
+    return sum_by(log, ["change"]).where("change != 0")
+
+
+def current_rows(log: DataFrame) -> DataFrame:
+    """The table that a whole log stands for."""
+    return net_changes(log).drop("change")

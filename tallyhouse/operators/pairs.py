@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import lookup, lookup_on, union_all
 from tallyhouse.operators.windows import top_per_group
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.sizes import parallelism
@@ -23,8 +23,6 @@ from tallyhouse.sources.sizes import parallelism
 BASKET_LIMIT = 256
 # Each order that a product sets aside costs a probe per pair. Beyond this many, its orders are listed.
 MAX_SET_ASIDE = 32
-# The best sellers among which the search for the top pairs starts.
-LEADERS = 64
 
 ITEM = ["order_id", "product_id"]
 PAIR = ["product_a", "product_b"]
@@ -85,11 +83,15 @@ def frequent_pairs(orders: Orders, min_orders: int) -> DataFrame:
     return add_bulk_orders(regular_pair_counts(orders.regular), orders.bulk, min_orders)
 
 
-def pairs_with_orders(orders: Orders, min_orders: int) -> DataFrame:
-    """The frequent pairs with `orders_a` and `orders_b`, the number of orders of each product by itself."""
-    per_product = orders.items.groupBy("product_id").agg(F.count_distinct("order_id"))
-    pairs = frequent_pairs(orders, min_orders).join(per_product.toDF("product_a", "orders_a"), "product_a")
-    return pairs.join(per_product.toDF("product_b", "orders_b"), "product_b")
+def orders_per_product(orders: Orders) -> DataFrame:
+    """In how many `orders` each product is."""
+    return orders.items.groupBy("product_id").agg(F.count_distinct("order_id").alias("orders"))
+
+
+def with_orders(counts: DataFrame, per_product: DataFrame) -> DataFrame:
+    """Pairs with `orders_a` and `orders_b`, the number of orders of each product by itself."""
+    sides = {side: per_product.toDF(side, side.replace("product", "orders")) for side in PAIR}
+    return lookup(counts, **sides)
 
 
 def add_bulk_orders(counts: DataFrame, bulk: DataFrame | None, min_orders: int) -> DataFrame:
@@ -103,8 +105,8 @@ def add_bulk_orders(counts: DataFrame, bulk: DataFrame | None, min_orders: int)
         candidates = materialize(found.where(F.col("pair_orders") + depth >= min_orders))
         counts = sum_pairs(
             candidates,
-            _probe(candidates, aside, "product_a", bulk, "product_b"),
-            _probe(candidates, aside, "product_b", listed, "product_a"),
+            probe(candidates, aside, "product_a", bulk, "product_b"),
+            probe(candidates, aside, "product_b", listed, "product_a"),
         )
     return counts.where(F.col("pair_orders") >= min_orders)
 
@@ -114,33 +116,11 @@ def sum_pairs(*counts: DataFrame) -> DataFrame:
     return union_all(counts).groupBy(*PAIR).agg(F.sum("pair_orders").alias("pair_orders"))
 
 
-def top_pairs(items: DataFrame, top: int) -> DataFrame:
-    """The `top` pairs that share the most orders, best first; ties go to the lower products.
-
-    Pairs among the best-selling products set a bar. A product with fewer items than the bar can't
-    be in a better pair, and usually that rules out all the others without counting their pairs.
-    """
-    best_first = [F.desc("pair_orders"), *PAIR]
-    sales = items_sold(items)
-    ranked = sales.orderBy(F.desc("sold"), "product_id").take(LEADERS + 1)
-    leaders = items.where(F.col("product_id").isin([row.product_id for row in ranked[:LEADERS]]))
-    best = materialize(regular_pair_counts(leaders).orderBy(*best_first).limit(top))
-    scores = [row.pair_orders for row in best.take(top)]
-    bar = min(scores) if scores and len(scores) == top else 0
-
-    if len(ranked) > LEADERS and ranked[LEADERS].sold >= bar:
-        contenders = lookup(items, "left_semi", product_id=materialize(sales.where(F.col("sold") >= bar)))
-        best = frequent_pairs(split_orders(contenders), max(bar, 2))
-        if bar < 2:
-            best = _with_first_single_pairs(best, items, top)
-    return best.orderBy(*best_first).limit(top)
-
-
-def _with_first_single_pairs(repeated: DataFrame, items: DataFrame, top: int) -> DataFrame:
-    """Add the pairs that meet once and can win a tie: they lie among the lowest products of their order."""
-    lowest = top_per_group(items.distinct(), ["order_id"], ["product_id"], top + 1)
-    both = repeated.unionByName(regular_pair_counts(lowest))
-    return both.groupBy(*PAIR).agg(F.max("pair_orders").alias("pair_orders"))
+def probe(candidates: DataFrame, own: DataFrame, side: str, others: DataFrame, other_side: str) -> DataFrame:
+    """One count per candidate and order that the items `own` have for its `side`, and `others` for its other side."""
+    tried = lookup(candidates, **{side: own.withColumnRenamed("product_id", side)})
+    met = lookup_on(tried, others.withColumnRenamed("product_id", other_side), "order_id", other_side, how="left_semi")
+    return met.select(*PAIR, F.lit(1).alias("pair_orders"))
 
 
 def _with_order_size(items: DataFrame) -> DataFrame:
@@ -171,12 +151,3 @@ def _tiled_pairs(items: DataFrame) -> DataFrame:
             F.lit(1).alias("pair_orders"),
         )
     )
-
-
-def _probe(candidates: DataFrame, aside: DataFrame, side: str, items: DataFrame, other_side: str) -> DataFrame:
-    """One count per candidate and order that its `side` set aside and that `items` has for its other side."""
-    return (
-        candidates.join(aside.withColumnRenamed("product_id", side), side)
-        .join(items.withColumnRenamed("product_id", other_side), ["order_id", other_side], "left_semi")
-        .select(*PAIR, F.lit(1).alias("pair_orders"))
-    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tallyhouse.functions.measures import total
-from tallyhouse.operators.calendar import CALENDAR, Period, time_dim
+from tallyhouse.operators.calendar import Period, calendar_of, time_dim
 from tallyhouse.operators.dimensions import DIMENSIONS
 from tallyhouse.operators.joins import hot_keys, lookup, narrowed, salted_join
 from tallyhouse.sources.sizes import fits_broadcast
@@ -24,9 +24,10 @@ class Star:
     in it drop out. Calendar columns need a period; facts of other days then drop out too.
     """
 
-    def __init__(self, spark: SparkSession, source: Source):
+    def __init__(self, spark: SparkSession, source: Source, calendar: Period | None = None):
         self.spark = spark
         self.tables = open_tables(spark, source)
+        self.calendar = calendar or calendar_of(self.tables)
 
     def rows(self, columns: Sequence[str], during: Period | None = None) -> DataFrame:
         """One row per fact, with the given fact, dimension and calendar columns."""
@@ -60,7 +61,7 @@ class Star:
         """All facts, or those of a period together with their calendar columns."""
         if during is None:
             return self.tables["sales_fact"]
-        during = during.within(CALENDAR)
+        during = during.within(self.calendar)
         if isinstance(self.tables, Snapshot):
             facts = self.tables.partitions("sales_fact", "year", during.years)
         else:

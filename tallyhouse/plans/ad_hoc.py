@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.calendar import time_dim
+from tallyhouse.operators.calendar import calendar_of, time_dim
 from tallyhouse.schemas import STAR_TABLES
 from tallyhouse.sources.tables import Source, open_tables
 from tallyhouse.sources.warehouse import Snapshot
@@ -13,5 +13,5 @@ def sql(spark: SparkSession, source: Source, statement: str) -> DataFrame:
     tables = open_tables(spark, source)
     others = tables.commit.folders if isinstance(tables, Snapshot) else ()
     for table in {*STAR_TABLES, *others}:
-        (time_dim(spark) if table == "time_dim" else tables[table]).createOrReplaceTempView(table)
+        (time_dim(spark, calendar_of(tables)) if table == "time_dim" else tables[table]).createOrReplaceTempView(table)
     return spark.sql(statement)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.pairs import order_items, pairs_with_orders, split_orders
+from tallyhouse.operators.pair_classes import strong_links
+from tallyhouse.operators.pairs import frequent_pairs, order_items, orders_per_product, split_orders, with_orders
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Source, open_tables
 
 MIN_PAIR_ORDERS = 3
@@ -22,7 +24,8 @@ def product_pair_rules(spark: SparkSession, source: Source, min_orders: int = MI
     and `lift` how much likelier the other product is in those than in any order.
     """
     orders = split_orders(order_items(open_tables(spark, source)["sales_fact"]))
-    rules = pairs_with_orders(orders, min_orders).selectExpr(
+    pairs = materialize(frequent_pairs(orders, min_orders))
+    rules = with_orders(pairs, materialize(orders_per_product(orders))).selectExpr(
         "stack(2, product_a, product_b, orders_a, orders_b, product_b, product_a, orders_b, orders_a)"
         " AS (product_id, other_product_id, orders, other_orders)",
         "pair_orders",
@@ -61,9 +64,8 @@ def product_affinity_groups(
     one's orders. A product without links is a group of one.
     """
     facts = open_tables(spark, source)["sales_fact"]
-    strong = F.col("pair_orders") * min_share.denominator >= F.greatest("orders_a", "orders_b") * min_share.numerator
-    links = pairs_with_orders(split_orders(order_items(facts)), min_orders).where(strong)
-    members = connected_components(links.selectExpr("product_a AS a", "product_b AS b")).toDF("product_id", "component")
+    links = strong_links(split_orders(order_items(facts)), min_orders, min_share)
+    members = connected_components(links.toDF("a", "b")).toDF("product_id", "component")
     groups = members.groupBy("component").agg(F.min("product_id").alias("lowest"), F.count("*").alias("size"))
     products = facts.select("product_id").distinct().join(lookup(members, component=groups), "product_id", "left")
     return products.selectExpr(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.calendar import CALENDAR
+from tallyhouse.operators.calendar import ALL_DAYS
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.star import AMOUNT, Star
 from tallyhouse.sources.records import LINES
@@ -25,7 +25,7 @@ def approx_distinct_buyers(spark: SparkSession, source: Source) -> DataFrame:
     The facts are sketched once; the subtotals merge those sketches.
     """
     star = Star(spark, source)
-    facts = lookup(star.facts(CALENDAR), "left_semi", store_id=star.tables["store_dim"])
+    facts = lookup(star.facts(ALL_DAYS), "left_semi", store_id=star.tables["store_dim"])
     counted = {"buyers": "customer_id", "order_count": "order_id"}
     sketches = [F.hll_sketch_agg(key, HLL_PRECISION).alias(name) for name, key in counted.items()]
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.measures import total
-from tallyhouse.operators.calendar import CALENDAR, time_dim
+from tallyhouse.operators.calendar import ALL_DAYS, calendar_of, extend_calendar, time_dim
 from tallyhouse.operators.dimensions import DIMENSIONS
 from tallyhouse.operators.star import AMOUNT, Star
 from tallyhouse.sources.tables import Source, open_tables, start_from
@@ -24,7 +24,7 @@ WIDE_COLUMNS = [
 def wide_sales_export(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write each fact with the attributes of all five dimensions, so that analysts need no joins."""
     with Warehouse(spark, target).transaction("export wide sales") as tx:
-        tx.replace(wide_sales=Star(spark, source).rows(WIDE_COLUMNS, CALENDAR))
+        tx.replace(wide_sales=Star(spark, source).rows(WIDE_COLUMNS, ALL_DAYS))
     return tx["wide_sales"]
 
 
@@ -38,8 +38,10 @@ def sales_fact_compaction(spark: SparkSession, source: Source, target: str | Non
     with Warehouse(spark, target).transaction("compact sales_fact") as tx:
         tables = open_tables(spark, source)
         start_from(tx, tables, *(dim.table for dim in DIMENSIONS))
+        extend_calendar(tx, calendar_of(tables))
         facts = tables["sales_fact"]
-        dated = facts.join(F.broadcast(time_dim(spark).select("date_id", "year")), "date_id", "left")
+        days = time_dim(spark, calendar_of(tables)).select("date_id", "year")
+        dated = facts.join(F.broadcast(days), "date_id", "left")
         layout = ["year", "date_id", "sales_id"]
         clustered = dated.select(*facts.columns, "year").repartitionByRange(*layout).sortWithinPartitions(*layout)
         copy = tx.replace_partitions("sales_fact", clustered, "year")

@@ -2,28 +2,56 @@
 
 `target` is the warehouse folder; without it, a new warehouse is made in the shared working folder.
 Lines of unknown customers go to `pending_lines`, other unusable ones to `rejected_lines`.
+`first_year` and `last_year` are the years that the calendar must cover.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.operators.dimensions import CUSTOMER, DIMENSIONS, PRODUCT_LOOKUP, merge_master, merge_masters
-from tallyhouse.operators.facts import feed_fingerprint, load_lines, outcomes, retry_pending, triage
+from tallyhouse.operators.calendar import CALENDAR, FIRST_YEAR, LAST_YEAR, Period, extend_calendar
+from tallyhouse.operators.dimensions import (
+    CUSTOMER,
+    DIMENSIONS,
+    PRODUCT_LOOKUP,
+    merge_master,
+    merge_masters,
+    merge_product_arrivals,
+)
+from tallyhouse.operators.facts import (
+    LINE_TABLES,
+    feed_fingerprint,
+    load_lines,
+    outcomes,
+    retry_pending,
+    retry_rejected,
+    triage,
+)
 from tallyhouse.plans.reports import REPORT_YEAR, top_products_by_month_day_type
 from tallyhouse.sources.sizes import spread
 from tallyhouse.sources.tables import Source, Tables, open_tables, start_from
 from tallyhouse.sources.warehouse import ReconciliationError, Snapshot, Transaction, Warehouse
 
 
-def sales_fact_batch_load(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def sales_fact_batch_load(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+) -> DataFrame:
     """Backfill: replace the warehouse with the masters and the feed. Returns the same facts as the stream would."""
-    loaded = _backfill(Warehouse(spark, target), open_tables(spark, source))
+    loaded = _backfill(Warehouse(spark, target), open_tables(spark, source), Period.of_years(first_year, last_year))
     return loaded["sales_fact"].select("line_no", *schemas.SALES_FACT.names[1:])
 
 
 def sales_fact_append(
-    spark: SparkSession, source: Source, target: str | None = None, feed_id: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    feed_id: str | None = None,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
 ) -> DataFrame:
     """Add a feed to the stored warehouse: absent dimension rows first, then facts. Returns the feed's facts.
 
@@ -35,7 +63,7 @@ def sales_fact_append(
     with warehouse.transaction(mark) as tx:
         if mark not in tx.commit.marks:
             start_from(tx, tables, "sales_fact", *(dim.table for dim in DIMENSIONS))
-            _load_feed(tx, tables)
+            _load_feed(tx, tables, Period.of_years(first_year, last_year))
             tx.commit.marks[mark] = tx.commit.version
     return warehouse.snapshot(tx.commit.marks[mark]).added("sales_fact").select("line_no", *schemas.SALES_FACT.names)
 
@@ -69,7 +97,34 @@ def pending_redrive(spark: SparkSession, source: Source, target: str | None = No
     with warehouse.transaction("retry pending lines") as tx:
         merge_master(tx, tables["customer_arrivals"], CUSTOMER)
         retry_pending(tx)
-    return outcomes(tx).select("line_no", "customer_id", "outcome", "total_sales_amount")
+    retried = outcomes(tx.added("sales_fact"), tx["pending_lines"], tx.added("rejected_lines"))
+    return retried.select("line_no", "customer_id", "outcome", "total_sales_amount")
+
+
+def rejected_line_redrive(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+    extend_to: int = LAST_YEAR + 1,
+) -> DataFrame:
+    """Load the corrected products, extend the calendar, and retry the lines rejected for product or date.
+
+    Returns why each had been rejected and what became of it now. A line that loads leaves the
+    quarantine, so a second retry adds nothing. A warehouse without facts is backfilled first.
+    """
+    tables, warehouse = open_tables(spark, source), Warehouse(spark, target)
+    if "sales_fact" not in warehouse.snapshot():
+        _backfill(warehouse, tables, Period.of_years(first_year, last_year))
+    with warehouse.transaction("retry rejected lines") as tx:
+        merge_product_arrivals(tx, tables["product_arrivals"])
+        extend_calendar(tx, Period.of_years(first_year, max(last_year, extend_to)))
+        retried = retry_rejected(tx)
+    origin = F.struct(*schemas.ORIGIN.names).alias("origin")
+    reasons = retried.select(origin, F.col("reason").alias("first_reason")).dropDuplicates(["origin"])
+    now = outcomes(*map(tx.added, LINE_TABLES)).select("*", origin).join(reasons, "origin")
+    return now.select("line_no", "first_reason", "outcome", "date_id", "store_id", "supplier_id", "total_sales_amount")
 
 
 def feed_to_top_products(
@@ -80,16 +135,16 @@ def feed_to_top_products(
     return top_products_by_month_day_type(spark, loaded, year)
 
 
-def _backfill(warehouse: Warehouse, tables: Tables) -> Snapshot:
+def _backfill(warehouse: Warehouse, tables: Tables, days: Period = CALENDAR) -> Snapshot:
     with warehouse.transaction("backfill") as tx:
         tx.reset(*schemas.STAR_TABLES)
-        _load_feed(tx, tables)
+        _load_feed(tx, tables, days)
     return tx
 
 
-def _load_feed(tx: Transaction, tables: Tables) -> None:
+def _load_feed(tx: Transaction, tables: Tables, days: Period) -> None:
     feed = tables["transaction_feed"]
-    merge_masters(tx, tables["customer_master"], tables["product_master"])
+    merge_masters(tx, tables["customer_master"], tables["product_master"], days)
     lines_in, counts = feed.count(), load_lines(tx, spread(feed))
     if lines_in != counts.lines_out:
         raise ReconciliationError(f"read {lines_in} lines but wrote {counts}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.measures import percent_of, total
-from tallyhouse.operators.calendar import CALENDAR
+from tallyhouse.operators.calendar import ALL_DAYS
 from tallyhouse.operators.dimensions import PRODUCT_LOOKUP
 from tallyhouse.operators.facts import feed_fingerprint, store_sales, triage
 from tallyhouse.operators.joins import union_all
@@ -33,7 +33,7 @@ def store_quarterly_mart_refresh(
     mark = f"refresh mart with feed {feed_id or feed_fingerprint(tables['transaction_feed'])}"
     with warehouse.transaction("write store-quarter mart") as tx:
         if "store_quarterly_mart" not in tx:
-            tx.append(store_quarterly_mart=Star(spark, tables).totals(MART_KEY, CALENDAR, total_sales=AMOUNT))
+            tx.append(store_quarterly_mart=Star(spark, tables).totals(MART_KEY, ALL_DAYS, total_sales=AMOUNT))
     with warehouse.transaction(mark) as tx:
         if mark not in tx.commit.marks:
             tx.replace(store_quarterly_mart=_with_feed(tx["store_quarterly_mart"], tables))
@@ -44,7 +44,7 @@ def store_quarterly_mart_refresh(
 def category_calendar_drilldown(spark: SparkSession, source: Source) -> DataFrame:
     """Each category's sales and volume for all time, per year, per season and per month, in one result."""
     path = ["product_category", "year", "season", "month"]
-    months = Star(spark, source).totals(path, CALENDAR, total_sales=AMOUNT, total_quantity="quantity")
+    months = Star(spark, source).totals(path, ALL_DAYS, total_sales=AMOUNT, total_quantity="quantity")
     levels = months.groupingSets([path[:depth] for depth in range(1, len(path) + 1)], *path).agg(
         F.get(F.lit(DRILL_LEVELS), F.bit_count(F.grouping_id())).alias("drill_level"),
         total("total_sales").alias("total_sales"),
@@ -56,7 +56,7 @@ def category_calendar_drilldown(spark: SparkSession, source: Source) -> DataFram
 def yearly_store_supplier_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Yearly revenue and its growth for each supplier in each store. A null supplier is the store's subtotal."""
     by = ["store_id", "supplier_id", "year"]
-    years = Star(spark, source).totals(by, CALENDAR, total_sales=AMOUNT)
+    years = Star(spark, source).totals(by, ALL_DAYS, total_sales=AMOUNT)
     levels = years.groupingSets([by, ["store_id", "year"]], *by).agg(total("total_sales").alias("total_sales"))
     return with_growth(levels, ["store_id", "supplier_id"], "year", "growth_percent")
 
@@ -85,7 +85,7 @@ def demographic_sales_cube(spark: SparkSession, source: Source, target: str | No
 def trailing_six_month_city_sales(spark: SparkSession, source: Source, months: int = 6) -> DataFrame:
     """Purchases by city category and marital status, per month and over the trailing calendar months."""
     series = ["city_category", "marital_status"]
-    monthly = Star(spark, source).totals([*series, "year", "month"], CALENDAR, month_purchase=AMOUNT)
+    monthly = Star(spark, source).totals([*series, "year", "month"], ALL_DAYS, month_purchase=AMOUNT)
     trailing = Window.partitionBy(*series).orderBy(F.expr("year * 12 + month")).rangeBetween(1 - months, 0)
     return monthly.withColumns(
         {

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.measures import mean, total
-from tallyhouse.operators.calendar import CALENDAR, Period, months_before
-from tallyhouse.operators.pairs import order_items, top_pairs
+from tallyhouse.operators.calendar import ALL_DAYS, Period, months_before
+from tallyhouse.operators.pair_classes import top_pairs
+from tallyhouse.operators.pairs import order_items
 from tallyhouse.operators.star import AMOUNT, Star
 from tallyhouse.operators.windows import top_per_group, with_growth
 from tallyhouse.sources.tables import Source
@@ -67,7 +68,7 @@ def recent_purchases_by_city_marital_status(
 
     Days after the report date count too, and the same month of different years is one row.
     """
-    recent = Period(months_before(report_date, months), CALENDAR.last)
+    recent = Period(months_before(report_date, months), ALL_DAYS.last)
     totals = Star(spark, source).totals(["city_category", "marital_status", "month"], recent, total_purchase=AMOUNT)
     return totals.orderBy("month", "city_category", F.desc("total_purchase"))
 
@@ -110,7 +111,7 @@ def supplier_sales_by_store_category(spark: SparkSession, source: Source) -> Dat
 
 def seasonal_product_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Each product's sales in each season, over all years."""
-    totals = Star(spark, source).totals(["product_id", "product_category", "season"], CALENDAR, total_sales=AMOUNT)
+    totals = Star(spark, source).totals(["product_id", "product_category", "season"], ALL_DAYS, total_sales=AMOUNT)
     return totals.orderBy("product_id", "season")
 
 
@@ -172,7 +173,7 @@ def product_daily_spikes(
 
 def store_quarterly_sales_view(spark: SparkSession, source: Source, view: str = "store_quarterly_sales") -> DataFrame:
     """Publish sales per store and quarter, years merged, as a view for SQL users, and read it."""
-    totals = Star(spark, source).totals(["store_id", "store_name", "quarter"], CALENDAR, total_sales=AMOUNT)
+    totals = Star(spark, source).totals(["store_id", "store_name", "quarter"], ALL_DAYS, total_sales=AMOUNT)
     totals.createOrReplaceTempView(view)
     return spark.table(view).orderBy("store_name", "quarter", "store_id")
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import total
-from tallyhouse.operators.calendar import time_dim
+from tallyhouse.operators.calendar import calendar_of, time_dim
 from tallyhouse.operators.dimensions import DIMENSIONS, Dimension
 from tallyhouse.operators.findings import Test, findings
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.star import AMOUNT
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Source, open_tables
 
 
@@ -18,9 +19,12 @@ def fact_orphan_check(spark: SparkSession, source: Source) -> DataFrame:
     Reports leave such facts out silently; this shows how much they miss.
     """
     tables = open_tables(spark, source)
-    facts = tables["sales_fact"]
-    dimensions = {"date_id": time_dim(spark)} | {dim.key: tables[dim.table] for dim in DIMENSIONS}
-    return union_all(_orphans(facts, key, dimension) for key, dimension in dimensions.items())
+    dimensions = {"date_id": time_dim(spark, calendar_of(tables))} | {dim.key: tables[dim.table] for dim in DIMENSIONS}
+    # One scan sums the facts per value of each key by itself.
+    by_each_key = tables["sales_fact"].groupingSets([[key] for key in dimensions], *dimensions)
+    key_name = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in dimensions)).alias("key_name")
+    totals = materialize(by_each_key.agg(key_name, F.count("*").alias("facts"), F.sum(AMOUNT).alias("amount")))
+    return union_all(_orphans(totals, key, dimension) for key, dimension in dimensions.items())
 
 
 def fact_amount_check(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,14 +47,15 @@ def master_drift_report(spark: SparkSession, source: Source) -> DataFrame:
 
 def calendar_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """The whole calendar dimension with each day's facts and sales, so that days no load covered stand out."""
-    facts = open_tables(spark, source)["sales_fact"]
-    days = facts.groupBy("date_id").agg(F.count("*").alias("fact_rows"), total(AMOUNT).alias("total_sales"))
-    return time_dim(spark).join(days, "date_id", "left").fillna({"fact_rows": 0}).orderBy("date_id")
+    tables = open_tables(spark, source)
+    facts, days = tables["sales_fact"], time_dim(spark, calendar_of(tables))
+    sold = facts.groupBy("date_id").agg(F.count("*").alias("fact_rows"), total(AMOUNT).alias("total_sales"))
+    return days.join(sold, "date_id", "left").fillna({"fact_rows": 0}).orderBy("date_id")
 
 
-def _orphans(facts: DataFrame, key: str, dimension: DataFrame) -> DataFrame:
-    per_key = facts.groupBy(key).agg(F.count("*").alias("facts"), F.sum(AMOUNT).alias("amount"))
-    return per_key.join(dimension, key, "left_anti").agg(
+def _orphans(totals: DataFrame, key: str, dimension: DataFrame) -> DataFrame:
+    orphans = totals.where(F.col("key_name") == key).join(dimension, key, "left_anti")
+    return orphans.agg(
         F.lit(key).alias("key_name"),
         F.coalesce(F.sum("facts"), F.lit(0)).alias("orphan_rows"),
         F.count("*").alias("orphan_keys"),

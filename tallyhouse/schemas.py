@@ -87,6 +87,7 @@ INPUT_TABLES = {
     "customer_master": struct(struct(line_no=ID), CUSTOMER_FIELDS),
     "customer_arrivals": struct(struct(line_no=ID), CUSTOMER_FIELDS, arrived_at=TIME),
     "product_master": struct(struct(line_no=ID), PRODUCT_FIELDS),
+    "product_arrivals": struct(struct(line_no=ID), PRODUCT_FIELDS, arrived_at=TIME),
     "csv_files": struct(file_id=ID, file_kind=TEXT, file_name=TEXT, csv_text=TEXT),
     "sales_fact": SALES_FACT,
     "customer_dim": CUSTOMER_DIM,
@@ -97,6 +98,8 @@ INPUT_TABLES = {
 
 _WAIT_LINES = struct(ORIGIN, customer_id=ID, status=TEXT, wait_micros=COUNT, raw=LINE_FIELDS)
 _PRODUCT_MONTH = struct(year=INT, month=INT, day_type=TEXT)
+_PRODUCT_TOTALS = struct(_PRODUCT_MONTH, product_id=TEXT, total_revenue=TOTAL)
+_PRODUCT_RANKS = struct(_PRODUCT_MONTH, product_rank=INT, product_id=TEXT, total_revenue=TOTAL)
 _ORDER_PRODUCTS = struct(order_id=ID, product_id=TEXT)
 _PRODUCT_PAIRS = struct(product_a=TEXT, product_b=TEXT, pair_orders=COUNT)
 
@@ -107,12 +110,15 @@ WAREHOUSE_TABLES = {
     "store_dim": STORE_DIM,
     "supplier_dim": SUPPLIER_DIM,
     "time_dim": TIME_DIM,
-    "sales_fact": struct(SALES_FACT, ORIGIN, waited_until=TIME),
+    "sales_fact": struct(SALES_FACT, ORIGIN, waited_until=TIME, price_since=TIME),
     # What a load needs and what it sets aside.
     "product_lookup": struct(PRODUCT_DIM, struct(price=PRICE), STORE_DIM, SUPPLIER_DIM, file_id=ID),
+    "product_changes": struct(ORIGIN, product_id=TEXT, price=PRICE, store_id=ID, supplier_id=ID),
+    "new_customer_arrivals": INPUT_TABLES["customer_arrivals"],
+    "new_product_arrivals": INPUT_TABLES["product_arrivals"],
     "raw_lines": struct(struct(file_id=ID, line_no=ID), LINE_FIELDS),
     "pending_lines": struct(ORIGIN, customer_id=ID, raw=LINE_FIELDS),
-    "rejected_lines": struct(ORIGIN, customer_id=ID, reason=TEXT, raw=LINE_FIELDS),
+    "rejected_lines": struct(ORIGIN, customer_id=ID, reason=TEXT, raw=LINE_FIELDS, waited_until=TIME),
     "rejected_customers": struct(ORIGIN, reason=TEXT, raw=CUSTOMER_FIELDS),
     "rejected_products": struct(ORIGIN, reason=TEXT, raw=PRODUCT_FIELDS),
     "rejected_files": struct(file_id=ID, file_kind=TEXT, file_name=TEXT, reason=TEXT),
@@ -123,17 +129,20 @@ WAREHOUSE_TABLES = {
     "waiting_lines": _WAIT_LINES,
     "matched_lines": _WAIT_LINES,
     "expired_lines": _WAIT_LINES,
+    "malformed_lines": struct(ORIGIN, reason=TEXT, raw=LINE_FIELDS),
     "store_quarter_totals": struct(store_id=ID, quarter=TEXT, fact_rows=COUNT, total_sales=TOTAL),
-    "product_month_totals": struct(_PRODUCT_MONTH, product_id=TEXT, total_revenue=TOTAL),
-    "top_products": struct(_PRODUCT_MONTH, product_rank=INT, product_id=TEXT, total_revenue=TOTAL),
+    "product_month_totals": _PRODUCT_TOTALS,
+    "top_products": _PRODUCT_RANKS,
+    "live_month_totals": _PRODUCT_TOTALS,
+    "live_ranking": _PRODUCT_RANKS,
     "product_day_totals": struct(product_id=TEXT, full_date=DATE, daily_sales=TOTAL),
-    "spike_alerts": struct(
-        product_id=TEXT, full_date=DATE, daily_sales=TOTAL, earlier_days=INT, earlier_avg=MEAN_TOTAL
+    "spike_alert_changes": struct(
+        product_id=TEXT, full_date=DATE, daily_sales=TOTAL, earlier_days=INT, earlier_avg=MEAN_TOTAL, change=COUNT
     ),
     "order_products": _ORDER_PRODUCTS,
     "bulk_order_products": _ORDER_PRODUCTS,
     "pair_tallies": _PRODUCT_PAIRS,
-    "product_pairs": _PRODUCT_PAIRS,
+    "product_pair_changes": struct(_PRODUCT_PAIRS, change=COUNT),
     "feed_freshness": struct(
         hour_start=TIME,
         lines_in=COUNT,

@@ -27,6 +27,11 @@ class Files:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def stamp(self, path: str) -> tuple[int, int, int]:
+        """Figures that change when a file is rewritten, or when one is added to a folder."""
+        status, content = self._system.getFileStatus(self._path(path)), self._system.getContentSummary(self._path(path))
+        return status.getModificationTime(), content.getFileCount(), content.getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

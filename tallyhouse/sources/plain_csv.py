@@ -21,14 +21,16 @@ CHECKED_HEADER = {"header": True, "enforceSchema": False}
 def read_master(spark: SparkSession, path: str, kind: RecordKind) -> DataFrame:
     """The raw records of a master, with a `file_id` in the order of file names and a rising `line_no`.
 
-    Files are read in parallel splits unless a quoted field spans lines. A record's number is its
-    split's first byte plus its place in the split, which no record of a later split can undercut.
+    A file is read in parallel splits unless one of its own quoted fields spans lines. A record's number
+    is its split's first byte plus its place in the split, which no record of a later split can undercut.
     """
-    open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    spans_lines = not spark.read.text(path).where(open_quote).isEmpty()
+    file_path, open_quote = F.col("_metadata.file_path"), F.regexp_count("value", F.lit('"')) % 2 == 1
+    unsplittable = file_path.isin(spark.read.text(path).where(open_quote).agg(F.collect_set(file_path)).first()[0])
     reader = spark.read.schema(_header_schema(spark, path, kind)).options(**DIALECT, **CHECKED_HEADER)
     split = ["file_path", "file_block_start"]
-    read = reader.csv(path, multiLine=spans_lines).select(*_columns(kind), *(f"_metadata.{name}" for name in split))
+    columns = [*_columns(kind), *(f"_metadata.{name}" for name in split)]
+    in_splits = reader.csv(path, multiLine=False).where(~unsplittable).select(columns)
+    read = in_splits.union(reader.csv(path, multiLine=True).where(unsplittable).select(columns))
     records = materialize(numbered(read))
     shifts = records.groupBy(*split).agg((F.col("file_block_start") - F.min("line_no")).alias("shift"))
     # The window sees one row per split.

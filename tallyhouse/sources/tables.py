@@ -21,16 +21,13 @@ class Tables(Protocol):
 Source = str | Tables
 
 
-def file_stream(
-    spark: SparkSession, path: str, file_format: str, schema: StructType, bounded: bool = True, **options
-) -> DataFrame:
-    """A file, or the files that land in a folder, read in place. A `bounded` batch takes only so many bytes."""
+def file_stream(spark: SparkSession, path: str, file_format: str, schema: StructType, **options) -> DataFrame:
+    """A file, or the files that land in a folder, read in place and only so many bytes per batch."""
     if not Files(spark, path).is_folder(path):
         # A file stream takes a folder or a pattern, but no plain file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    if bounded:
-        options["maxBytesPerTrigger"] = batch_bytes(spark)
+    options["maxBytesPerTrigger"] = batch_bytes(spark)
     # By default Spark ignores a file that is dated a week before the newest one it has seen.
     return spark.readStream.load(path, file_format, schema, maxFileAge="36500d", **options)
 
@@ -48,8 +45,8 @@ class TableFolder:
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[table]).parquet(self.path(table))
 
-    def stream(self, table: str, bounded: bool = True) -> DataFrame:
-        return file_stream(self.spark, self.path(table), "parquet", INPUT_TABLES[table], bounded)
+    def stream(self, table: str) -> DataFrame:
+        return file_stream(self.spark, self.path(table), "parquet", INPUT_TABLES[table])
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:

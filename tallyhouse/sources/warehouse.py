@@ -12,7 +12,8 @@ import copy
 import json
 import threading
 import uuid
-from collections.abc import Collection, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -27,6 +28,10 @@ from pyspark.sql.types import StructType
 from tallyhouse.schemas import WAREHOUSE_TABLES
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.scratch import new_folder
+from tallyhouse.sources.sizes import SPLIT_BYTES, batch_bytes, estimated_bytes
+
+# So many small folders of a table are rewritten as one.
+FOLD_AFTER = 32
 
 
 class ReconciliationError(RuntimeError):
@@ -46,7 +51,7 @@ class Commit:
     action: str = ""
     folders: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
-    marks: dict[str, int | str | list[str]] = field(default_factory=dict)
+    marks: dict[str, int | str | list[int]] = field(default_factory=dict)
     written: list[str] = field(default_factory=list)
     metrics: dict[str, int] = field(default_factory=dict)
 
@@ -63,7 +68,7 @@ class Snapshot:
         return table in self.commit.folders
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self._read(table, self.folders(table))
+        return self.read(table, self.folders(table))
 
     def folders(self, table: str) -> list[str]:
         """The Parquet folders of a table: relative to the warehouse or, if adopted, with their scheme."""
@@ -72,18 +77,23 @@ class Snapshot:
     def partitions(self, table: str, column: str, values: Collection[int]) -> DataFrame:
         """The table without the folders that hold other values of a partition column."""
         skipped = set(self._other_partitions(table, column, values))
-        return self._read(table, [folder for folder in self.folders(table) if folder not in skipped])
+        return self.read(table, [folder for folder in self.folders(table) if folder not in skipped])
 
     def added(self, table: str) -> DataFrame:
         """The rows that this very commit wrote to a table."""
-        return self._read(table, [folder for folder in self.folders(table) if folder in self.commit.written])
+        return self.read(table, [folder for folder in self.folders(table) if folder in self.commit.written])
+
+    def folders_since(self, table: str, version: int) -> list[str]:
+        """The folders written after a commit. They hold all rows added since, and older ones that were rewritten."""
+        return [folder for folder in self.folders(table) if not version or _version_of(folder) > version]
 
     def _other_partitions(self, table: str, column: str, values: Collection[int]) -> list[str]:
         wanted = {f"{column}={value}" for value in values}
         partitioned = [folder for folder in self.folders(table) if basename(folder).startswith(f"{column}=")]
         return [folder for folder in partitioned if basename(folder) not in wanted]
 
-    def _read(self, table: str, folders: list[str]) -> DataFrame:
+    def read(self, table: str, folders: list[str]) -> DataFrame:
+        """The rows in some of a table's folders."""
         schema = WAREHOUSE_TABLES.get(table) or StructType.fromJson(self.commit.schemas[table])
         if folders:
             return self.spark.read.schema(schema).parquet(*map(self.warehouse.path, folders))
@@ -123,18 +133,42 @@ class Transaction(Snapshot):
         self.clear(*tables)
         self.append(**tables)
 
-    def append_split(self, rows: DataFrame, **conditions: Column) -> DataFrame:
+    def append_split(self, rows: DataFrame, *partition_by: str, **conditions: Column) -> DataFrame:
         """Add each row to the first declared table whose condition it meets, in one pass. Returns them read back.
 
-        `rows` has the columns of all these tables, and each table reads its own.
+        `rows` has the columns of all these tables, and each table reads its own. One more column may
+        divide the rows into partitions.
         """
         part = F.coalesce(*(F.when(condition, number) for number, condition in enumerate(conditions.values())))
-        folder = self._write("lines", rows.withColumn("part", part), "part")
+        folder = self._write("lines", rows.withColumn("part", part), "part", *partition_by)
         tables = {f"part={number}": table for number, table in enumerate(conditions)}
         for written in self._parts(folder):
-            self._list(tables[basename(written)], [written])
+            self._list(tables[basename(written)], self._parts(written) if partition_by else [written])
         return self.spark.read.schema(rows.schema).parquet(self.warehouse.path(folder))
 
+    def append_partitions(self, table: str, rows: DataFrame, column: str) -> None:
+        """Add rows to a declared table in one folder per value of `column`, leaving all stored folders alone."""
+        self._list(table, self._parts(self._write(table, rows.hint("rebalance", column), column)))
+
+    def fold(self, table: str, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite many small folders of a partition as one, so that a long stream doesn't pile them up.
+
+        Only folders that were folded equally often go together, so a row is rewritten few times.
+        `combine` may give fewer rows that mean the same, such as sums.
+        """
+        if len(self.folders(table)) < FOLD_AFTER:
+            return
+        alike, small = defaultdict(list), max(batch_bytes(self.spark), SPLIT_BYTES)
+        for folder in filter(_version_of, self.folders(table)):
+            partition = basename(folder) if "=" in basename(folder) else ""
+            alike[folder.count(".folded"), partition].append(folder)
+        for (times, partition), folders in alike.items():
+            latest = folders[-FOLD_AFTER:]
+            if len(latest) == FOLD_AFTER and estimated_bytes(self.read(table, latest)) <= small:
+                folded = f"{self.new_folder(table + '.folded' * (times + 1))}/{partition}".rstrip("/")
+                combine(self.read(table, latest)).hint("rebalance").write.parquet(self.warehouse.path(folded))
+                self.commit.folders[table] = [*(other for other in self.folders(table) if other not in latest), folded]
+
     def replace_partitions(
         self, table: str, rows: DataFrame, column: str, values: Collection[int] | None = None
     ) -> DataFrame:
@@ -152,9 +186,9 @@ class Transaction(Snapshot):
         """An unused folder of the warehouse, named after the commit that will publish it."""
         return f"data/{name}/{self.commit.version:08d}-{uuid.uuid4().hex}"
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         folder = self.new_folder(name)
-        rows.write.parquet(self.warehouse.path(folder), partitionBy=partition_by)
+        rows.write.parquet(self.warehouse.path(folder), partitionBy=list(partition_by) or None)
         return folder
 
     def _parts(self, folder: str) -> list[str]:
@@ -251,3 +285,8 @@ class Warehouse:
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:08d}.json"
+
+
+def _version_of(folder: str) -> int:
+    """The commit that a folder was written for; 0 for an adopted one."""
+    return 0 if ":" in folder else int(folder.split("/")[2].partition("-")[0])

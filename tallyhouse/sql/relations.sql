@@ -14,16 +14,17 @@ typed_customers AS (
         SELECT 'customer_arrivals' AS source, * FROM customer_arrivals
     ) AS r
 ),
-typed_products AS (
-    SELECT line_no, product_id, product_category, store_name, supplier_name,
+typed_product_rows AS (
+    SELECT line_no, arrived_at, product_id, product_category, store_name, supplier_name,
         CASE WHEN regexp_full_match(r.price, ' *[+-]?[0-9]{1,7}([.][0-9]{1,6})? *')
             THEN try_cast(r.price AS DECIMAL(13, 6)) END AS price,
         CASE WHEN regexp_full_match(r.store_id, ' *[+-]?[0-9]+ *')
             THEN try_cast(r.store_id AS BIGINT) END AS store_id,
         CASE WHEN regexp_full_match(r.supplier_id, ' *[+-]?[0-9]+ *')
             THEN try_cast(r.supplier_id AS BIGINT) END AS supplier_id
-    FROM product_master AS r
+    FROM (SELECT * FROM product_master UNION ALL BY NAME SELECT * FROM product_arrivals) AS r
 ),
+typed_products AS (SELECT * EXCLUDE (arrived_at) FROM typed_product_rows WHERE arrived_at IS NULL),
 typed_lines AS (
     SELECT line_no, arrived_at, product_id,
         CASE WHEN regexp_full_match(r.order_id, ' *[+-]?[0-9]+ *')
@@ -44,10 +45,11 @@ good_customer_rows AS (
 ),
 good_customers AS (SELECT * FROM good_customer_rows WHERE source = 'customer_master'),
 good_arrivals AS (SELECT * FROM good_customer_rows WHERE source = 'customer_arrivals'),
-good_products AS (
-    SELECT * FROM typed_products
+good_product_rows AS (
+    SELECT * FROM typed_product_rows
     WHERE product_id <> '' AND price IS NOT NULL AND store_id IS NOT NULL AND supplier_id IS NOT NULL
 ),
+good_products AS (SELECT * EXCLUDE (arrived_at) FROM good_product_rows WHERE arrived_at IS NULL),
 good_lines AS (
     SELECT * FROM typed_lines WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND quantity IS NOT NULL
 ),

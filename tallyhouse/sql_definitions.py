@@ -19,7 +19,12 @@ def sql_definition(job: Callable) -> str | None:
 
 def sql_beside(job: Callable, name: str) -> str:
     """A query from the job's `sql` folder, preceded by the shared relations."""
-    return f"{_read(__package__, 'relations')}SELECT * FROM (\n{_read(job.__module__.rpartition('.')[0], name)})"
+    return with_relations(_read(job.__module__.rpartition(".")[0], name))
+
+
+def with_relations(query: str) -> str:
+    """A query preceded by the shared relations."""
+    return f"{_read(__package__, 'relations')}SELECT * FROM (\n{query})"
 
 
 def _read(package: str, name: str) -> str:

@@ -7,14 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.operators.dimensions import CUSTOMER, merge_master
+from tallyhouse.operators.dimensions import CUSTOMER, merge_customer_arrivals, merge_master
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.records import LINES
 from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import Transaction, Warehouse
-from tallyhouse.streaming.customers import ARRIVALS, CUSTOMER_BY_ARRIVAL
+from tallyhouse.streaming.customers import ARRIVALS
+from tallyhouse.streaming.deliveries import follow_arrivals
 from tallyhouse.streaming.fact_stream import FEED
-from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.runner import run_stream
 
 _CLOCK = "latest customer arrival"
 
@@ -23,19 +24,19 @@ _CLOCK = "latest customer arrival"
 class BoundedWait:
     """The batch steps that move lines between `waiting_lines`, `matched_lines` and `expired_lines`.
 
-    Time is the latest arrival on the customer stream, which must be in order. A line expires only
-    when that stream has passed its deadline, so it doesn't matter which stream is read faster.
+    Time is the latest arrival on the customer stream, whose deliveries must be in order. A line
+    expires only when that stream has passed its deadline, so either stream may be ahead.
     """
 
     limit: timedelta
 
     def take_lines(self, tx: Transaction, lines: DataFrame) -> None:
-        """Match a batch of raw lines; malformed ones are left out."""
-        self._match(tx, LINES.parse(lines).where(F.isnull("reason")), self._overdue(tx))
+        """Match a batch of raw lines; malformed ones go to `malformed_lines` with a reason."""
+        self._match(tx, LINES.parse(lines), self._overdue(tx))
 
     def take_customers(self, tx: Transaction, arrivals: DataFrame) -> None:
         """Insert a batch of customers, move time on, and match the waiting lines again."""
-        merge_master(tx, arrivals, CUSTOMER_BY_ARRIVAL)
+        merge_customer_arrivals(tx, arrivals)
         latest = arrivals.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
         if latest is not None:
             tx.commit.marks[_CLOCK] = max(latest, tx.commit.marks.get(_CLOCK, latest))
@@ -54,12 +55,12 @@ class BoundedWait:
 
     def _match_waiting(self, tx: Transaction, overdue: Column) -> None:
         if tx.folders("waiting_lines"):
-            waiting = tx["waiting_lines"]
+            waiting = tx["waiting_lines"].withColumn("reason", F.lit(None).cast(schemas.TEXT))
             tx.clear("waiting_lines")
             self._match(tx, waiting, overdue)
 
     def _match(self, tx: Transaction, lines: DataFrame, overdue: Column) -> None:
-        identity = [*schemas.ORIGIN.names, "customer_id"]
+        identity = [*schemas.ORIGIN.names, "customer_id", "reason"]
         customers = tx[CUSTOMER.table].selectExpr("customer_id", "arrived_at AS known_at", "true AS known")
         matched = lookup(lines.select(*identity, "raw"), "left", customer_id=customers)
         wait = F.expr("CASE WHEN known THEN greatest(unix_micros(known_at) - unix_micros(arrived_at), 0) END")
@@ -69,16 +70,20 @@ class BoundedWait:
             *identity,
             F.when(wait == 0, "immediate").when(in_time, "waited").when(given_up, "expired").alias("status"),
             F.when(in_time, wait).alias("wait_micros"),
-            F.when(in_time, None).otherwise(F.col("raw")).alias("raw"),
+            F.when(in_time & F.isnull("reason"), None).otherwise(F.col("raw")).alias("raw"),
         )
         status = F.col("status")
         tx.append_split(
-            rows, waiting_lines=status.isNull(), expired_lines=status == "expired", matched_lines=status != "expired"
+            rows,
+            malformed_lines=F.isnotnull("reason"),
+            waiting_lines=status.isNull(),
+            expired_lines=status == "expired",
+            matched_lines=status != "expired",
         )
 
 
 def stream_bounded_customer_wait(
-    spark: SparkSession, source: str, target: str | None = None, hours: int = 24
+    spark: SparkSession, source: str, target: str | None = None, hours: int = 24, every: str | None = None
 ) -> DataFrame:
     """Match lines to late customers within a time limit. Returns each well-formed line's status and wait.
 
@@ -88,7 +93,8 @@ def stream_bounded_customer_wait(
     with warehouse.transaction("merge customer_master") as tx:
         merge_master(tx, tables["customer_master"], CUSTOMER)
     wait = BoundedWait(timedelta(hours=hours))
-    replay(tables, warehouse, "bounded_wait", "arrived_at", {FEED: wait.take_lines, ARRIVALS: wait.take_customers})
+    customers = follow_arrivals(tables, warehouse, ARRIVALS, wait.take_customers)
+    run_stream(tables.stream(FEED), warehouse, "bounded_wait", wait.take_lines, every, chores=[customers])
     with warehouse.transaction("expire waiting lines") as tx:
         wait.close(tx)
     settled = tx["matched_lines"].unionByName(tx["expired_lines"])

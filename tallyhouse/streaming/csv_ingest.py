@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.operators.calendar import FIRST_YEAR, LAST_YEAR, Period
 from tallyhouse.operators.dimensions import merge_masters
 from tallyhouse.operators.facts import load_lines, retry_pending
+from tallyhouse.operators.star import AMOUNT, Star
 from tallyhouse.sources.csv_files import read_records, unusable_files
 from tallyhouse.sources.plain_csv import numbered, read_master, stream_lines
-from tallyhouse.sources.records import CUSTOMERS, LINES, PRODUCTS, RECORD_KINDS
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.records import CUSTOMERS, LINES, PRODUCTS
+from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import Transaction, Warehouse
+from tallyhouse.streaming.deliveries import on_delivery
 from tallyhouse.streaming.fact_stream import reload_dimensions, star_summary
 from tallyhouse.streaming.runner import run_stream
 
@@ -24,21 +27,31 @@ def plain_csv_load(
     target: str,
     resume: bool = False,
     every: str | None = None,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
 ) -> DataFrame:
     """Build the warehouse from three CSV files, or folders of them. Returns what each table holds.
 
     With `resume`, the stored warehouse is kept: the masters are merged into it, pending lines are
-    retried, and only transaction files that it hasn't seen are loaded.
+    retried, and only transaction files that it hasn't seen are loaded. Masters that change while the
+    load runs are merged in the same way.
     """
-    warehouse = Warehouse(spark, target)
-    masters = read_master(spark, customers, CUSTOMERS), read_master(spark, products, PRODUCTS)
-    lines = stream_lines(spark, transactions)
-    with warehouse.transaction("load master files") as tx:
-        if not resume:
-            tx.reset(*schemas.STAR_TABLES)
-        merge_masters(tx, *masters)
-        retry_pending(tx)
-    run_stream(lines, warehouse, "plain_csv", lambda tx, batch: load_lines(tx, numbered(batch)), every=every)
+    warehouse, lines = Warehouse(spark, target), stream_lines(spark, transactions)
+    starts_over = not resume
+
+    def merge() -> None:
+        nonlocal starts_over
+        masters = read_master(spark, customers, CUSTOMERS), read_master(spark, products, PRODUCTS)
+        with warehouse.transaction("load master files") as tx:
+            if starts_over:
+                tx.reset(*schemas.STAR_TABLES)
+            merge_masters(tx, *masters, Period.of_years(first_year, last_year))
+            retry_pending(tx)
+        starts_over = False
+
+    merge_if_changed = on_delivery(warehouse, [customers, products], merge)
+    merge_if_changed()
+    run_stream(lines, warehouse, "plain_csv", _load_records, every, chores=[merge_if_changed])
     return star_summary(warehouse.snapshot())
 
 
@@ -48,9 +61,11 @@ def csv_warehouse_load(spark: SparkSession, source: str, target: str | None = No
     Returns the facts, each with the file and record that it came from.
     """
     tables, warehouse = TableFolder(spark, source), Warehouse(spark, target)
-    customers, products = (materialize(read_records(tables["csv_files"], kind)) for kind in (CUSTOMERS, PRODUCTS))
-    reload_dimensions(warehouse, customers, products)
-    run_stream(tables.stream("csv_files"), warehouse, "csv_facts", _load_files)
+    master_files = tables["csv_files"].where(F.col("file_kind").isin(CUSTOMERS.name, PRODUCTS.name))
+    with warehouse.transaction("full reload") as tx, cached(master_files):
+        reload_dimensions(tx, read_records(master_files, CUSTOMERS), read_records(master_files, PRODUCTS))
+        tx.append(rejected_files=unusable_files(master_files, CUSTOMERS, PRODUCTS))
+    run_stream(_transaction_files(tables), warehouse, "csv_facts", _load_files)
     return warehouse["sales_fact"].select("file_id", F.col("line_no").alias("record_no"), *schemas.SALES_FACT.names[1:])
 
 
@@ -59,17 +74,33 @@ def transaction_csv_stream_read(
 ) -> DataFrame:
     """Store the records of new transaction files as text, well-formed or not, so that they can be loaded again."""
     warehouse = Warehouse(spark, target)
-    run_stream(TableFolder(spark, source).stream("csv_files"), warehouse, "raw_lines", _store_files, every=every)
+    run_stream(_transaction_files(TableFolder(spark, source)), warehouse, "raw_lines", _store_files, every=every)
     return warehouse["raw_lines"].withColumnRenamed("line_no", "record_no")
 
 
+def named_facts(warehouse: Warehouse) -> DataFrame:
+    """The loaded facts with the free text of their customer, store and supplier, to check it against the files."""
+    keys = ["date_id", "order_id", "customer_id", "product_id", "store_id", "supplier_id"]
+    texts = ["occupation", "store_name", "supplier_name"]
+    return Star(warehouse.spark, warehouse).rows([*keys, "quantity", AMOUNT, *texts])
+
+
+def _transaction_files(tables: TableFolder) -> DataFrame:
+    """The filter is put on the stream, since nothing that a batch step does reaches the scan."""
+    return tables.stream("csv_files").where(F.col("file_kind") == LINES.name)
+
+
+def _load_records(tx: Transaction, records: DataFrame) -> None:
+    load_lines(tx, numbered(records))
+
+
 def _load_files(tx: Transaction, files: DataFrame) -> None:
-    tx.append(rejected_files=unusable_files(files, *RECORD_KINDS))
-    load_lines(tx, read_records(files, LINES))
+    with cached(files):
+        tx.append(rejected_files=unusable_files(files, LINES))
+        load_lines(tx, read_records(files, LINES))
 
 
 def _store_files(tx: Transaction, files: DataFrame) -> None:
-    tx.append(
-        raw_lines=read_records(files, LINES),
-        rejected_files=unusable_files(files, LINES).subtract(tx["rejected_files"]),
-    )
+    with cached(files):
+        rejected = unusable_files(files, LINES).subtract(tx["rejected_files"])
+        tx.append(raw_lines=read_records(files, LINES), rejected_files=rejected)

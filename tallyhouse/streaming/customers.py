@@ -1,35 +1,32 @@
 """Customers who register while the feed is running, and the order lines that wait for them."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dimensions import CUSTOMER, merge_master
-from tallyhouse.operators.facts import load_lines, retry_pending
+from tallyhouse.operators.dimensions import CUSTOMER, merge_customer_arrivals, merge_master
+from tallyhouse.operators.facts import matched_at
 from tallyhouse.sources.tables import TableFolder, start_from
-from tallyhouse.sources.warehouse import Transaction, Warehouse
-from tallyhouse.streaming.fact_stream import FEED, reload_dimensions
-from tallyhouse.streaming.replay import replay
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.deliveries import follow_arrivals, follow_masters
+from tallyhouse.streaming.fact_stream import load_feed
 
 ARRIVALS = "customer_arrivals"
 
-# The earliest row wins, so that a customer's `arrived_at` is the time from which they were known.
-CUSTOMER_BY_ARRIVAL = replace(CUSTOMER, order=("arrived_at", "line_no"))
-
 
-def late_customer_stream_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Reload from two streams, lines and customers, in order of arrival. Returns the facts and when each was matched.
+def late_customer_stream_load(
+    spark: SparkSession, source: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Load from two streams, lines and customers. Returns all facts and when each was matched.
 
     A line waits for its customer without limit and is loaded once. Only waiting lines are kept as
     state, whereas a join of the two streams would have to keep every line for ever.
     """
     tables, warehouse = TableFolder(spark, source), Warehouse(spark, target)
-    reload_dimensions(warehouse, tables["customer_master"], tables["product_master"])
-    replay(tables, warehouse, "late_customers", "arrived_at", {FEED: load_lines, ARRIVALS: admit_customers})
+    customers = follow_arrivals(tables, warehouse, ARRIVALS, merge_customer_arrivals)
+    load_feed(tables, warehouse, [follow_masters(tables, warehouse), customers], every)
     return warehouse["sales_fact"].select(
         *["line_no", "date_id", "customer_id", "product_id", "total_sales_amount"],
-        F.coalesce("waited_until", "arrived_at").alias("matched_at"),
+        matched_at().alias("matched_at"),
         F.isnotnull("waited_until").alias("waited"),
     )
 
@@ -39,17 +36,7 @@ def stream_customer_dim_insert(spark: SparkSession, source: str, target: str | N
     tables, warehouse = TableFolder(spark, source), Warehouse(spark, target)
     with warehouse.transaction("start from stored customers") as tx:
         start_from(tx, tables, CUSTOMER.table)
-    replay(tables, warehouse, "customer_inserts", "line_no", {ARRIVALS: insert_customers})
+    insert_arrivals = follow_arrivals(tables, warehouse, ARRIVALS, lambda tx, rows: merge_master(tx, rows, CUSTOMER))
+    insert_arrivals()
     inserted = warehouse[CUSTOMER.table].where(F.isnotnull("arrived_at"))
     return inserted.select(*CUSTOMER.schema.names, "line_no", "arrived_at")
-
-
-def insert_customers(tx: Transaction, arrivals: DataFrame) -> None:
-    """Insert a batch's absent customers, and quarantine its malformed rows."""
-    merge_master(tx, arrivals, CUSTOMER)
-
-
-def admit_customers(tx: Transaction, arrivals: DataFrame) -> None:
-    """Insert a batch's absent customers and, in the same commit, release the lines that waited for them."""
-    merge_master(tx, arrivals, CUSTOMER_BY_ARRIVAL)
-    retry_pending(tx, tx.added(CUSTOMER.table))

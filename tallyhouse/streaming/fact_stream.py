@@ -3,46 +3,64 @@
 `source` is a folder of input tables, whose feed is read in place as a file stream. `target` is the
 warehouse folder; without it, a new warehouse is made in the shared working folder. A job ends when
 the feed is exhausted, even with lines pending, unless `every` gives an interval to look for more.
+
+All jobs that load the feed share one position in it and one batch step. So they can follow each
+other on one warehouse in any order, and no line is loaded twice or left out of the audit.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.measures import total
+from tallyhouse.operators.calendar import CALENDAR, FIRST_YEAR, LAST_YEAR, Period
 from tallyhouse.operators.dimensions import merge_masters
-from tallyhouse.operators.facts import load_lines, outcomes, retry_pending
+from tallyhouse.operators.facts import LINE_TABLES, load_lines, outcomes, retry_pending
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.star import AMOUNT, sum_by
-from tallyhouse.sources.tables import TableFolder, Tables
+from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import Snapshot, Transaction, Warehouse
-from tallyhouse.streaming.runner import run_stream
+from tallyhouse.streaming.deliveries import follow_masters
+from tallyhouse.streaming.runner import Chore, run_stream
 
 FEED = "transaction_feed"
 
 
-def warehouse_full_reload(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def warehouse_full_reload(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+) -> DataFrame:
     """Rebuild the whole star from both masters and the stream of lines. Returns what each table holds."""
     tables, warehouse = TableFolder(spark, source), Warehouse(spark, target)
-    reload_dimensions(warehouse, tables["customer_master"], tables["product_master"])
-    run_stream(tables.stream(FEED), warehouse, FEED, load_lines)
+    days = Period.of_years(first_year, last_year)
+    with warehouse.transaction("full reload") as tx:
+        reload_dimensions(tx, tables["customer_master"], tables["product_master"], days)
+    load_feed(tables, warehouse)
     return star_summary(warehouse.snapshot())
 
 
 def sales_fact_stream_load(
-    spark: SparkSession, source: str, target: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    every: str | None = None,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
 ) -> DataFrame:
     """Match, price and append the lines that the warehouse hasn't seen yet. Returns all its facts.
 
-    The masters are merged first, which releases the pending lines of customers who are new in them.
-    Every batch logs its counts and the running number of facts, and records them in its commit.
+    The masters are merged first and whenever their files change. A customer who is new in them, or
+    whom another job inserts, releases their pending lines while the load runs. Every batch logs its
+    counts and the running number of facts, and records them in its commit.
     """
     tables, warehouse = TableFolder(spark, source), Warehouse(spark, target)
-    refresh_dimensions(warehouse, tables)
-    with warehouse.transaction("retry pending lines") as tx:
-        retry_pending(tx)
-    run_stream(tables.stream(FEED), warehouse, FEED, load_lines, every=every)
+    load_feed(tables, warehouse, [follow_masters(tables, warehouse, Period.of_years(first_year, last_year))], every)
     return warehouse["sales_fact"].select("line_no", *schemas.SALES_FACT.names)
 
 
@@ -54,8 +72,7 @@ def stream_load_audit(
     Each batch commits its counts to `arrival_audit` together with its facts, so the two always agree.
     """
     tables, warehouse = TableFolder(spark, source), Warehouse(spark, target)
-    refresh_dimensions(warehouse, tables)
-    run_stream(tables.stream(FEED), warehouse, FEED, _load_and_audit, every=every)
+    load_feed(tables, warehouse, [follow_masters(tables, warehouse)], every)
 
     counts = ["fact_lines", "pending_lines", "rejected_lines"]
     days = sum_by(warehouse["arrival_audit"].drop("version"), counts)
@@ -65,17 +82,35 @@ def stream_load_audit(
     return days.select("arrival_date", lines_in.alias("lines_in"), *counts, to_date.alias("facts_to_date"))
 
 
-def reload_dimensions(warehouse: Warehouse, customers: DataFrame, products: DataFrame) -> None:
-    """Drop all tables, create the six of the star anew, and fill the dimensions, as one commit."""
-    with warehouse.transaction("full reload") as tx:
-        tx.reset(*schemas.STAR_TABLES)
-        merge_masters(tx, customers, products)
+def load_feed(
+    tables: TableFolder,
+    warehouse: Warehouse,
+    chores: Sequence[Chore] = (),
+    every: str | None = None,
+    parts: int = 1,
+    derive: Callable[[Transaction], object] = lambda tx: None,
+) -> None:
+    """Load and audit the feed's new lines. Between batches, do the `chores` and release lines that can stop waiting.
+
+    `derive` keeps a table in step with the facts. It is called within every commit that may add some.
+    """
+
+    def load(tx: Transaction, lines: DataFrame) -> None:
+        _load_and_audit(tx, lines)
+        derive(tx)
+
+    def release() -> None:
+        with warehouse.transaction("release pending lines") as tx:
+            retry_pending(tx)
+            derive(tx)
+
+    run_stream(tables.stream(FEED), warehouse, FEED, load, every, chores=[*chores, release], parts=parts)
 
 
-def refresh_dimensions(warehouse: Warehouse, tables: Tables) -> None:
-    """Merge both masters, so that the lines to come find their dimension rows and current prices."""
-    with warehouse.transaction("merge masters") as tx:
-        merge_masters(tx, tables["customer_master"], tables["product_master"])
+def reload_dimensions(tx: Transaction, customers: DataFrame, products: DataFrame, days: Period = CALENDAR) -> None:
+    """Drop all tables, create the six of the star anew, and fill the dimensions."""
+    tx.reset(*schemas.STAR_TABLES)
+    merge_masters(tx, customers, products, days)
 
 
 def star_summary(stored: Snapshot) -> DataFrame:
@@ -94,7 +129,7 @@ def star_summary(stored: Snapshot) -> DataFrame:
 def _load_and_audit(tx: Transaction, lines: DataFrame) -> None:
     load_lines(tx, lines)
     outcome = F.col("outcome")
-    days = outcomes(tx).groupBy(utc_day(F.col("arrived_at")).alias("arrival_date"))
+    days = outcomes(*map(tx.added, LINE_TABLES)).groupBy(utc_day(F.col("arrived_at")).alias("arrival_date"))
     counts = days.agg(
         F.count_if(outcome == "fact").alias("fact_lines"),
         F.count_if(outcome == "pending").alias("pending_lines"),

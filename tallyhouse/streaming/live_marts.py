@@ -5,6 +5,8 @@ in `target` left off, and returns the mart as it stands when the input is exhaus
 an interval, it keeps running instead.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,16 +14,25 @@ from tallyhouse import schemas
 from tallyhouse.functions.dates import month_id, utc_day, utc_hour
 from tallyhouse.functions.measures import mean
 from tallyhouse.functions.parsing import as_date
-from tallyhouse.operators.calendar import CALENDAR
-from tallyhouse.operators.facts import load_lines, store_sales, triage
-from tallyhouse.operators.merges import upsert, upsert_monthly_sums, upsert_sums
-from tallyhouse.operators.star import AMOUNT, Star
+from tallyhouse.operators.calendar import ALL_DAYS, CALENDAR, calendar_of
+from tallyhouse.operators.facts import store_sales, triage, unseen_facts
+from tallyhouse.operators.joins import lookup_on
+from tallyhouse.operators.merges import (
+    changes_between,
+    current_rows,
+    net_changes,
+    upsert,
+    upsert_monthly_sums,
+    upsert_sums,
+)
+from tallyhouse.operators.star import AMOUNT, Star, sum_by
 from tallyhouse.operators.windows import top_per_group
 from tallyhouse.plans.reports import SPIKE_FACTOR, TOP
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import Transaction, Warehouse
-from tallyhouse.streaming.fact_stream import FEED, refresh_dimensions
+from tallyhouse.streaming.deliveries import follow_masters
+from tallyhouse.streaming.fact_stream import FEED, load_feed
 from tallyhouse.streaming.runner import run_stream
 
 # The state is one row per hour, and every task sums its own lines before it is reached.
@@ -51,8 +62,8 @@ def stream_store_quarterly_sales(
 ) -> DataFrame:
     """Facts and sales per store and quarter, years merged, straight from the raw lines."""
     tables, warehouse = TableFolder(spark, source), Warehouse(spark, target)
-    refresh_dimensions(warehouse, tables)
-    run_stream(tables.stream(FEED), warehouse, "store_quarter_totals", _add_store_sales, every=every)
+    masters = follow_masters(tables, warehouse)
+    run_stream(tables.stream(FEED), warehouse, "store_quarter_totals", _add_store_sales, every, chores=[masters])
     stored = warehouse.snapshot()
     named = stored["store_quarter_totals"].join(stored["store_dim"], "store_id")
     return named.select("store_id", "store_name", "quarter", "fact_rows", "total_sales")
@@ -69,7 +80,8 @@ def stream_top_products(
     tables, warehouse = TableFolder(spark, source), Warehouse(spark, target)
 
     def rank(tx: Transaction, facts: DataFrame) -> None:
-        update_ranking(tx, facts, tables["product_dim"], top)
+        star = Star(spark, {"sales_fact": facts, "product_dim": tables["product_dim"]}, calendar_of(tx))
+        update_ranking(tx, star, "product_month_totals", "top_products", top)
 
     run_stream(_product_sales(tables), warehouse, "top_products", rank, every=every)
     return warehouse["top_products"]
@@ -81,7 +93,8 @@ def stream_spike_alerts(
     """The days on which a product sold more than `factor` times its mean over the earlier days of the year.
 
     A late fact moves the mean of all later days, so a batch checks anew each product and year that
-    it touches; that may add, change or withdraw alerts.
+    it touches; that may add, change or withdraw alerts. It writes only its own sums and those
+    changes, to the log `spike_alert_changes`.
     """
     tables, warehouse = TableFolder(spark, source), Warehouse(spark, target)
 
@@ -89,48 +102,55 @@ def stream_spike_alerts(
         update_alerts(tx, facts, tables["product_dim"], factor)
 
     run_stream(_product_sales(tables), warehouse, "spike_alerts", alert, every=every)
-    return warehouse["spike_alerts"]
+    return current_rows(warehouse["spike_alert_changes"])
 
 
 def feed_to_live_ranking(
     spark: SparkSession, source: str, target: str | None = None, every: str | None = None, top: int = TOP
 ) -> DataFrame:
-    """Load the stream of lines and rank their products in the same commits, so the ranking never lags the load."""
+    """Load the stream of lines and rank their products in the same commits, so the ranking never lags the load.
+
+    `live_ranking` records which facts it has counted, and first catches up with any that other jobs loaded.
+    """
     tables, warehouse = TableFolder(spark, source), Warehouse(spark, target)
-    refresh_dimensions(warehouse, tables)
 
-    def load_and_rank(tx: Transaction, lines: DataFrame) -> None:
-        load_lines(tx, lines)
-        update_ranking(tx, tx.added("sales_fact"), tx["product_dim"], top)
+    def rank(tx: Transaction) -> None:
+        if (facts := unseen_facts(tx, "live_ranking")) is not None:
+            star = Star(spark, {"sales_fact": facts, "product_dim": tx["product_dim"]}, calendar_of(tx))
+            update_ranking(tx, star, "live_month_totals", "live_ranking", top)
 
-    run_stream(tables.stream(FEED), warehouse, FEED, load_and_rank, every=every)
-    return warehouse["top_products"]
+    load_feed(tables, warehouse, [follow_masters(tables, warehouse)], every, derive=rank)
+    return warehouse["live_ranking"]
 
 
-def update_ranking(tx: Transaction, facts: DataFrame, products: DataFrame, top: int) -> None:
-    """Add new facts to `product_month_totals`, and rank their months anew in `top_products`."""
-    star = Star(tx.spark, {"sales_fact": facts, "product_dim": products})
+def update_ranking(tx: Transaction, new: Star, totals: str, ranking: str, top: int) -> None:
+    """Add new facts to the table of monthly `totals`, and rank their months anew in the table `ranking`."""
     group, month = ["year", "month", "day_type"], F.expr("year * 100 + month")
-    added = materialize(star.totals([*group, "product_id"], CALENDAR, total_revenue=AMOUNT))
-    months = upsert_monthly_sums(tx, "product_month_totals", added, ["total_revenue"], month)
-    totals = tx.partitions("product_month_totals", "month_id", months)
-    ranking = top_per_group(totals, group, [F.desc("total_revenue"), "product_id"], top, "product_rank")
-    tx.replace(top_products=tx["top_products"].where(~month.isin(months)).unionByName(ranking))
+    added = materialize(new.totals([*group, "product_id"], ALL_DAYS, total_revenue=AMOUNT))
+    months = upsert_monthly_sums(tx, totals, added, ["total_revenue"], month)
+    best_first = [F.desc("total_revenue"), "product_id"]
+    leaders = top_per_group(tx.partitions(totals, "month_id", months), group, best_first, top, "product_rank")
+    tx.replace(**{ranking: tx[ranking].where(~month.isin(months)).unionByName(leaders)})
 
 
 def update_alerts(tx: Transaction, facts: DataFrame, products: DataFrame, factor: int) -> None:
-    """Add new facts to `product_day_totals`, and check their products and years anew in `spike_alerts`."""
-    star = Star(tx.spark, {"sales_fact": facts.where(F.isnotnull(AMOUNT)), "product_dim": products})
-    added = materialize(star.totals(["product_id", "full_date"], CALENDAR, daily_sales=AMOUNT))
-    months = upsert_monthly_sums(tx, "product_day_totals", added, ["daily_sales"], month_id(F.col("full_date")))
-    years = {month // 100 for month in months}
+    """Append the sums of new facts to `product_day_totals`, and log how that changes their products' alerts."""
+    star = Star(tx.spark, {"sales_fact": facts.where(F.isnotnull(AMOUNT)), "product_dim": products}, calendar_of(tx))
+    added = materialize(star.totals(["product_id", "full_date", "year"], ALL_DAYS, daily_sales=AMOUNT))
+    tx.append_partitions("product_day_totals", added, "year")
+    touched = materialize(added.select("product_id", "year").distinct())
+    years = touched.agg(F.collect_set("year")).first()[0]
+
+    def touched_rows(table: str) -> DataFrame:
+        rows = tx.partitions(table, "year", years).withColumn("year", F.year("full_date"))
+        return lookup_on(rows, touched, *touched.columns, how="left_semi")
 
-    series, year = ["product_id", "year"], F.year("full_date").alias("year")
-    touched = added.select("product_id", year).distinct()
-    days = tx.partitions("product_day_totals", "month_id", [100 * y + month for y in years for month in range(1, 13)])
-    alerts = _spikes(days.select("*", year).join(touched, series, "left_semi"), factor)
-    standing = tx.partitions("spike_alerts", "year", years).select("*", year).join(touched, series, "left_anti")
-    tx.replace_partitions("spike_alerts", standing.unionByName(alerts), "year", years)
+    sum_days = partial(sum_by, measures=["daily_sales"])
+    alerts = _spikes(sum_days(touched_rows("product_day_totals")), factor)
+    standing = current_rows(touched_rows("spike_alert_changes"))
+    tx.append_partitions("spike_alert_changes", changes_between(standing, alerts), "year")
+    tx.fold("product_day_totals", sum_days)
+    tx.fold("spike_alert_changes", net_changes)
 
 
 def _product_sales(tables: TableFolder) -> DataFrame:
@@ -143,7 +163,7 @@ def _upsert_hours(tx: Transaction, changed: DataFrame) -> None:
 
 
 def _add_store_sales(tx: Transaction, lines: DataFrame) -> None:
-    sales = store_sales(triage(lines, tx["customer_dim"], tx["product_lookup"]))
+    sales = store_sales(triage(lines, tx["customer_dim"], tx["product_lookup"], calendar_of(tx)))
     added = sales.withColumnRenamed(AMOUNT, "total_sales").withColumn("fact_rows", F.lit(1))
     upsert_sums(tx, "store_quarter_totals", added, ["fact_rows", "total_sales"])
 

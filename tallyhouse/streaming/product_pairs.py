@@ -2,11 +2,11 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.merges import upsert
+from tallyhouse.operators.merges import changes_between, current_rows, net_changes
 from tallyhouse.operators.pairs import ITEM, PAIR, add_bulk_orders, regular_pair_counts, split_orders, sum_pairs
 from tallyhouse.plans.affinity import MIN_PAIR_ORDERS
 from tallyhouse.sources.records import LINES
@@ -16,8 +16,9 @@ from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.fact_stream import FEED
 from tallyhouse.streaming.runner import run_stream
 
-FOLD_TALLIES_AFTER = 32
+# Ranges of order ids take turns in this many partitions of the history.
 ORDER_RANGE_BITS = 20
+HISTORY_PARTITIONS = 64
 
 
 def stream_product_pairs(
@@ -30,56 +31,60 @@ def stream_product_pairs(
     """Keep the pairs of products that share at least `min_orders` orders current from the raw lines.
 
     `order_products` remembers what each order holds. A batch appends to `pair_tallies` the pairs of
-    the orders it changed, less the pairs that those had before, and upserts the affected totals.
+    the orders it changed, less the pairs that those had before. The totals that this changes, and no
+    others, go to the log `product_pair_changes`.
     """
     warehouse = Warehouse(spark, target)
     lines = TableFolder(spark, source).stream(FEED)
     run_stream(lines, warehouse, "product_pairs", partial(_count_pairs, min_orders), every=every)
-    return warehouse["product_pairs"]
+    return current_rows(warehouse["product_pair_changes"])
 
 
 def _count_pairs(min_orders: int, tx: Transaction, lines: DataFrame) -> None:
-    items = LINES.well_formed(lines).where(F.col("product_id") != "").select(*ITEM).distinct()
+    items = materialize(LINES.well_formed(lines).where(F.col("product_id") != "").select(*ITEM).distinct())
     before = tx["order_products"]
     if tx.folders("order_products"):
-        items = materialize(items)
-        before = materialize(_earlier_items(before, items))
+        before = materialize(_earlier_items(tx, items))
         items = items.join(before, ITEM, "left_anti")
-    tx.append(order_products=items)
-    after = before.unionByName(tx.added("order_products"))
-    _tally(tx, before, after)
-    _publish(tx, after.select("product_id").distinct(), min_orders)
+    tx.append_partitions("order_products", items.withColumn("shelf", _shelf()), "shelf")
+    products = _tally(tx, before, before.unionByName(tx.added("order_products")))
+    if not products.isEmpty():
+        _publish(tx, products, min_orders)
+    tx.fold("pair_tallies", sum_pairs)
+    tx.fold("product_pair_changes", net_changes)
 
 
-def _earlier_items(stored: DataFrame, items: DataFrame) -> DataFrame:
-    """What is stored for the orders of a batch.
+def _shelf() -> Column:
+    return F.pmod(F.shiftright("order_id", ORDER_RANGE_BITS), HISTORY_PARTITIONS)
 
-    Order ids tend to rise with time, so even a large batch touches few ranges of them. Cutting the
-    history down to those first keeps most of it out of the shuffle.
-    """
-    id_range = F.shiftright("order_id", ORDER_RANGE_BITS).alias("id_range")
-    ranges = materialize(items.select(id_range).distinct())
-    nearby = lookup(stored.select(*ITEM, id_range), "left_semi", id_range=ranges)
-    return lookup(nearby.select(*ITEM), "left_semi", order_id=items.select("order_id").distinct())
+
+def _earlier_items(tx: Transaction, items: DataFrame) -> DataFrame:
+    """What is stored for the orders of a batch. Order ids tend to rise with time, so few partitions are opened."""
+    nearby = tx.partitions("order_products", "shelf", items.agg(F.collect_set(_shelf())).first()[0])
+    return lookup(nearby, "left_semi", order_id=items.select("order_id").distinct())
 
 
-def _tally(tx: Transaction, before: DataFrame, after: DataFrame) -> None:
-    """Record how orders changed. One that outgrows a basket takes its pairs back and is kept as items instead."""
+def _tally(tx: Transaction, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Record how orders changed, and return the products whose pairs may have changed with them.
+
+    An order that outgrows a basket takes its pairs back and is kept as items instead.
+    """
     old, new = split_orders(before), split_orders(after)
     withdrawn = regular_pair_counts(old.regular).withColumn("pair_orders", -F.col("pair_orders"))
-    tx.append(pair_tallies=regular_pair_counts(new.regular).unionByName(withdrawn))
+    tx.append(pair_tallies=sum_pairs(regular_pair_counts(new.regular), withdrawn).where("pair_orders != 0"))
+    products = tx.added("pair_tallies").select(F.explode(F.array(*PAIR)).alias("product_id"))
     if new.bulk is not None:
         tx.append(bulk_order_products=new.bulk if old.bulk is None else new.bulk.join(old.bulk, ITEM, "left_anti"))
-    if len(tx.folders("pair_tallies")) > FOLD_TALLIES_AFTER:
-        tx.replace(pair_tallies=sum_pairs(tx["pair_tallies"]))
+        products = products.union(new.bulk.select("product_id"))
+    return materialize(products.distinct())
 
 
 def _publish(tx: Transaction, products: DataFrame, min_orders: int) -> None:
-    """Upsert the pairs among the products of the changed orders. No other count can have changed."""
-    tallies = tx["pair_tallies"]
-    for side in PAIR:
-        tallies = tallies.join(products.toDF(side), side, "left_semi")
+    """Count anew the pairs among these products, and log the differences from what was published."""
+    both_sides = {side: products.toDF(side) for side in PAIR}
+    tallies, log = (lookup(tx[table], "left_semi", **both_sides) for table in ("pair_tallies", "product_pair_changes"))
     bulk = None
     if tx.folders("bulk_order_products"):
-        bulk = tx["bulk_order_products"].join(products, "product_id", "left_semi")
-    upsert(tx, "product_pairs", add_bulk_orders(sum_pairs(tallies), bulk, min_orders), PAIR)
+        bulk = lookup(tx["bulk_order_products"], "left_semi", product_id=products)
+    counts = add_bulk_orders(sum_pairs(tallies), bulk, min_orders)
+    tx.append(product_pair_changes=changes_between(current_rows(log), counts))

@@ -3,48 +3,48 @@
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.facts import load_lines
 from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import Commit, Warehouse
-from tallyhouse.streaming.fact_stream import FEED, reload_dimensions
-from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.deliveries import follow_masters
+from tallyhouse.streaming.fact_stream import FEED, load_feed
 
 
 class InterruptedWarehouse(Warehouse):
-    """Fails at the worst moment: when a batch has written all its files but not yet its commit."""
+    """Takes so many commits of a stream, then fails at the worst moment: with all files written but no commit."""
 
-    def __init__(self, spark: SparkSession, root: str, stream: str, batch_id: int):
+    def __init__(self, spark: SparkSession, root: str, stream: str, commits: int):
         super().__init__(spark, root)
         self.stream = stream
-        self.batch_id = batch_id
-        self.interrupted = False
+        self.commits_left = commits
+
+    @property
+    def interrupted(self) -> bool:
+        return self.commits_left < 0
 
     def publish(self, commit: Commit) -> None:
-        if commit.marks.get(self.stream) == self.batch_id:
-            self.interrupted = True
-            raise InterruptedError(f"recovery drill: stopping before the commit of batch {self.batch_id}")
+        if commit.action.startswith(f"{self.stream} batch"):
+            self.commits_left -= 1
+        if self.interrupted:
+            raise InterruptedError(f"recovery drill: stopping before a commit of {commit.action}")
         super().publish(commit)
 
 
 def sales_fact_stream_restart(
-    spark: SparkSession, source: str, target: str | None = None, batches: int = 3, failing_batch: int = 1
+    spark: SparkSession, source: str, target: str | None = None, parts: int = 3, stop_after: int = 1
 ) -> DataFrame:
-    """Reload in several batches, fail in one of them, restart, and return the facts.
+    """Load the new lines, fail after `stop_after` commits, restart, and return all facts.
 
-    The restart knows only what is stored. It must keep the earlier batches, ignore the files of the
-    failed one and load it again, so that the result equals that of an undisturbed load.
+    Until the failure each batch is committed in `parts`, so even a feed of one file stops midway.
+    The restart knows only what is stored. It must keep the earlier commits, ignore the files of the
+    failed one and load its lines again. Like any load, the job resumes after a real stop too.
     """
     tables, warehouse = TableFolder(spark, source), Warehouse(spark, target)
-    reload_dimensions(warehouse, tables["customer_master"], tables["product_master"])
-
-    def load(into: Warehouse) -> None:
-        replay(tables, into, "drill", "line_no", {FEED: load_lines}, batches)
-
-    failing = InterruptedWarehouse(spark, warehouse.root, f"drill-{FEED}", failing_batch)
+    chores = [follow_masters(tables, warehouse)]
+    failing = InterruptedWarehouse(spark, warehouse.root, FEED, stop_after)
     try:
-        load(failing)
+        load_feed(tables, failing, chores, parts=parts)
     except StreamingQueryException:
         if not failing.interrupted:
             raise
-    load(warehouse)
+    load_feed(tables, warehouse, chores)
     return warehouse["sales_fact"].select("line_no", "date_id", "customer_id", "product_id", "total_sales_amount")

@@ -1,14 +1,19 @@
 """Apply each micro-batch of a stream to the warehouse exactly once."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.sizes import shuffle_partitions, spread
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 
 BatchStep = Callable[[Transaction, DataFrame], object]
+Chore = Callable[[], object]
+
+IDLE_SECONDS = 5
 
 
 def run_stream(
@@ -18,6 +23,8 @@ def run_stream(
     apply: BatchStep,
     every: str | None = None,
     state_partitions: int | None = None,
+    chores: Sequence[Chore] = (),
+    parts: int = 1,
 ) -> None:
     """Call `apply` on every batch, until the input is exhausted or, with `every` ('1 minute'), for good.
 
@@ -25,25 +32,45 @@ def run_stream(
     a failure Spark delivers the last batch again: it is applied if that commit is missing and
     skipped if not. Calling this again with the same name resumes.
 
+    `chores` are done at the start, before every batch, and now and then while the stream waits. A
+    file stream can't take less than a file, but with `parts` each batch is committed in that many.
+
     A stream that aggregates hands `apply` its changed rows. If its state is small, `state_partitions`
     spares it a state store for each of the cluster's shuffle partitions.
     """
-    generation = warehouse.snapshot().commit.generation
+    generation, turn = warehouse.snapshot().commit.generation, threading.Lock()
+    unfinished = f"{name} parts done"
 
-    def commit_batch(batch: DataFrame, batch_id: int) -> None:
+    def do_chores() -> None:
+        with turn:
+            for chore in chores:
+                chore()
+
+    def commit_part(batch: DataFrame, batch_id: int) -> bool:
+        """Commit the next part of a batch, and say whether any is left. A begun batch keeps its number of parts."""
         with warehouse.transaction(f"{name} batch {batch_id}") as tx:
-            last_batch = tx.commit.marks.get(name, -1)
+            marks = tx.commit.marks
             if tx.commit.generation != generation:
                 raise RuntimeError(f"the warehouse was reloaded while the stream {name} was running")
-            if batch_id < last_batch:
-                raise RuntimeError(f"the checkpoint of {name} is behind the warehouse, which has batch {last_batch}")
-            if batch_id == last_batch:
+            if batch_id < marks.get(name, -1):
+                raise RuntimeError(f"the checkpoint of {name} is behind the warehouse, which has batch {marks[name]}")
+            if batch_id == marks.get(name):
                 # Stateful operators only save their state when the batch is consumed.
                 batch.write.format("noop").mode("append").save()
-            else:
-                apply(tx, spread(batch))
-                tx.commit.marks[name] = batch_id
+                return False
+            done, total = marks.pop(unfinished, (0, parts))
+            apply(tx, spread(batch.where(F.pmod(F.xxhash64(*batch.columns), total) == done) if total > 1 else batch))
+            marks.update({unfinished: [done + 1, total]} if done + 1 < total else {name: batch_id})
+            for table in tx.commit.folders:
+                tx.fold(table)
+        return unfinished in marks
+
+    def commit_batch(batch: DataFrame, batch_id: int) -> None:
+        do_chores()
+        while commit_part(batch, batch_id):
+            pass
 
+    do_chores()
     writer = (
         stream.writeStream.foreachBatch(commit_batch)
         .outputMode("update")
@@ -53,6 +80,8 @@ def run_stream(
     with shuffle_partitions(stream.sparkSession, state_partitions) if state_partitions else nullcontext():
         query = writer.start()
     try:
+        while every and not query.awaitTermination(IDLE_SECONDS):
+            do_chores()
         query.awaitTermination()
     finally:
         query.stop()

@@ -129,6 +129,10 @@ def write(folder, seed: int = 0) -> str:
         store_dim=[{"store_id": key} | dice.labels("store_name") for key in range(4)],
         supplier_dim=[{"supplier_id": key} | dice.labels("supplier_name") for key in range(6)],
     )
+    changes = [dice.product(number) | {"arrived_at": dice.moment()} for number in range(90)]
+    changes[::2] = [row | {"product_id": dice.choice("AAAF")} for row in changes[::2]]
+    for part in range(FILES):
+        deliver(folder, product_arrivals=changes[part::FILES] + changes[:5])
     return str(folder)
 
 

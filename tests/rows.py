@@ -32,7 +32,7 @@ def customer(line_no, customer_id="1", **fields):
 
 def product(line_no, product_id="A", **fields):
     usual = {"product_category": "Toys", "price": "2.50", "store_id": "1", "store_name": "North"}
-    supplier = {"supplier_id": "1", "supplier_name": "Maker"}
+    supplier = {"supplier_id": "1", "supplier_name": "Maker", "arrived_at": START}
     return {"line_no": line_no, "product_id": product_id} | usual | supplier | fields
 
 
@@ -53,9 +53,11 @@ def deliver(folder, **tables) -> None:
         path = Path(folder) / f"{table}.parquet"
         path.mkdir(exist_ok=True)
         number = len(list(path.iterdir()))
-        file = path / f"part-{number}.parquet"
-        pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_TABLES[table])), file)
-        os.utime(file, (START.timestamp() + number,) * 2)
+        # Spark doesn't see the draft, so a running stream never meets half a file.
+        draft = path / "_draft"
+        pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_TABLES[table])), draft)
+        os.utime(draft, (START.timestamp() + number,) * 2)
+        draft.rename(path / f"part-{number}.parquet")
 
 
 def values(rows: DataFrame, *columns: str) -> list:

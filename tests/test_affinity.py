@@ -2,14 +2,18 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import pairs
+from tallyhouse.operators import pair_classes, pairs
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.itemsets import frequent_sets
+from tallyhouse.plans.affinity import product_affinity_groups
+from tallyhouse.plans.reports import top_product_pairs
+from tallyhouse.sources import warehouse
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.streaming import product_pairs
 from tests.rows import deliver, line, values
@@ -19,7 +23,7 @@ from tests.rows import deliver, line, values
 def tiny_baskets(monkeypatch):
     """Make a good part of the orders bulk orders, and few products leaders."""
     monkeypatch.setattr(pairs, "BASKET_LIMIT", 4)
-    monkeypatch.setattr(pairs, "LEADERS", 3)
+    monkeypatch.setattr(pair_classes, "LEADERS", 3)
     monkeypatch.setattr(pairs, "MAX_SET_ASIDE", 3)
 
 
@@ -65,7 +69,31 @@ def test_orders_of_the_whole_catalogue_are_not_expanded(spark):
 )
 def test_top_pairs(spark, tiny_baskets, orders):
     expected = sorted(expected_pairs(orders, 1), key=lambda pair: -pair[2])[:3]
-    assert pairs.top_pairs(items(spark, orders), 3).collect() == expected
+    assert pair_classes.top_pairs(items(spark, orders), 3).collect() == expected
+
+
+def test_three_equal_orders_of_the_whole_catalogue_are_never_paired(spark):
+    catalogue = spark.range(300_000).selectExpr("-1 - id % 3 AS order_id", "printf('p%05d', id div 3) AS product_id")
+    others = [["p77777", "p88888"], *[["p00001"]] * 28, ["new"]]
+    star = {"sales_fact": materialize(catalogue.unionByName(items(spark, others)))}
+    ties = [("p00000", f"p0000{number}", 3) for number in range(1, 5)]
+    assert top_product_pairs(spark, star).collect() == [("p77777", "p88888", 4), *ties]
+    groups = product_affinity_groups(spark, star).groupBy("group_id", "group_size").count()
+    assert values(groups) == [("new", 1, 1), ("p00000", 99_999, 99_999), ("p00001", 1, 1)]
+
+
+def test_groups_equal_those_of_all_strong_pairs(spark, tiny_baskets):
+    dice = random.Random(4)
+    shelves = [[f"{shelf}{place}" for place in range(5)] for shelf in "abcdefgh"]
+    orders = [sum(dice.sample(shelves, dice.randint(1, 2)), []) for _ in range(18)]
+    orders += [dice.sample(sum(shelves, []), dice.randint(1, 3)) for _ in range(50)]
+    own, group = count_sets(orders, 1), {product: {product} for order in orders for product in order}
+    for first, second, count in expected_pairs(orders, 2):
+        if 5 * count >= 2 * max(own[first,], own[second,]):
+            group.update(dict.fromkeys(merged := group[first] | group[second], merged))
+    assert {1, 5} < set(map(len, group.values()))
+    found = product_affinity_groups(spark, {"sales_fact": items(spark, orders)}, 2, Fraction(2, 5))
+    assert values(found) == sorted((product, min(members), len(members)) for product, members in group.items())
 
 
 def test_frequent_sets(spark, tiny_baskets):
@@ -85,7 +113,7 @@ def test_components_follow_long_chains(spark):
 
 
 def test_streamed_pairs_are_right_after_every_batch(spark, source, target, tiny_baskets, monkeypatch):
-    monkeypatch.setattr(product_pairs, "FOLD_TALLIES_AFTER", 1)
+    monkeypatch.setattr(warehouse, "FOLD_AFTER", 2)
     orders = random_orders(5)
     arriving = [(order_id, product) for order_id, products in enumerate(orders) for product in products]
     random.Random(0).shuffle(arriving)
@@ -97,3 +125,14 @@ def test_streamed_pairs_are_right_after_every_batch(spark, source, target, tiny_
         for _, (order, product) in lines:
             seen[order].append(product)
         assert values(product_pairs.stream_product_pairs(spark, source, target)) == expected_pairs(seen, 3)
+
+
+def test_a_one_line_batch_writes_only_the_pair_that_it_changes(spark, source, target):
+    def written_after(*lines):
+        deliver(source, transaction_feed=[line(0, "1", product, order_id=str(order)) for order, product in lines])
+        product_pairs.stream_product_pairs(spark, source, target)
+        return values(warehouse.Warehouse(spark, target).snapshot().added("product_pair_changes"))
+
+    assert len(written_after((9, "A"), *((order, product) for order in range(3) for product in "ABCDE"))) == 10
+    assert written_after((2**40, "A")) == []
+    assert written_after((9, "B")) == [("A", "B", 3, -1), ("A", "B", 4, 1)]

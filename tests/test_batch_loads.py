@@ -7,7 +7,8 @@ from pyspark import TaskContext
 
 from tallyhouse.operators import facts
 from tallyhouse.operators.star import Star
-from tallyhouse.plans import dimension_loads, exports, fact_loads, marts, reports, suite
+from tallyhouse.plans import dimension_loads, exports, fact_loads, marts, reports, suite, warehouse_checks
+from tallyhouse.schemas import INPUT_TABLES
 from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import ReconciliationError, Transaction, Warehouse
 from tallyhouse.sql_definitions import sql_beside, sql_definition
@@ -21,6 +22,8 @@ def shop(source):
         source,
         customer_master=[customer(1, " 01"), customer(2, "1", gender="M"), customer(3, "x")],
         customer_arrivals=[customer(1, "8")],
+        product_arrivals=[],
+        csv_files=[],
         product_master=[product(1, price="9"), product(2, price="1.005", store_id="2"), product(3, price="free")],
         transaction_feed=[
             line(1, quantity="3"),
@@ -124,6 +127,50 @@ def test_a_second_retry_adds_nothing(spark, shop, target):
     assert [values(warehouse[table], "line_no") for table in facts.LINE_TABLES] == [[1, 2, 4], [6], [3, 5, 7, 8, 9]]
 
 
+def test_rejected_lines_load_once_when_their_product_and_year_exist(spark, shop, target):
+    deliver(
+        shop,
+        product_arrivals=[product(1, "N", price="7", store_id="5"), product(2, "a")],
+        transaction_feed=[line(10, order_date="2027-03-01"), line(11, product_id="N"), line(12, product_id="?")],
+    )
+    still_rejected = [(8, "date", "date", None), (12, "product", "product", None)]
+    columns = ["line_no", "first_reason", "outcome", "total_sales_amount"]
+    released = [(10, "date", "fact", Decimal("1.01")), (11, "product", "fact", 7)]
+    first, second = (values(fact_loads.rejected_line_redrive(spark, shop, target), *columns) for _ in range(2))
+    assert first == sorted([(7, "product", "date", None), *released, *still_rejected])
+    assert second == [(7, "date", "date", None), *still_rejected]
+    warehouse = Warehouse(spark, target)
+    assert values(warehouse["sales_fact"], "line_no") == [1, 2, 10, 11]
+    assert values(warehouse["rejected_lines"], "line_no") == [3, 7, 8, 9, 12]
+    assert values(warehouse["store_dim"], "store_id") == [1, 2, 5] and warehouse["product_changes"].count() == 2
+    assert values(reports.store_quarterly_growth(spark, target, year=2027)) == [(2, "Q1", Decimal("1.01"), None)]
+
+
+def test_a_load_with_other_years_writes_a_folder_for_each(spark, shop, target):
+    fact_loads.sales_fact_batch_load(spark, shop, target, first_year=2014, last_year=2020)
+    assert values(Warehouse(spark, target)["time_dim"], "min(year)", "max(year)") == [(2014, 2020)]
+    report = reports.store_quarterly_growth(spark, target, year=2014)
+    assert {file.split("/")[-2] for file in report.inputFiles() if "/lines/" in file} == {"year=2014"}
+    assert values(report) == [(2, "Q4", Decimal("1.01"), None)]
+
+
+def test_masters_and_checked_facts_are_read_once(spark, shop):
+    stored, rows_read = TableFolder(spark, shop), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    tables = {name: stored[name] for name in INPUT_TABLES}
+    for name in ("customer_master", "product_master", "sales_fact"):
+        tables[name] = tables[name].mapInArrow(counting, tables[name].schema)
+    fact_loads.sales_fact_batch_load(spark, tables)
+    assert rows_read.value == 3 + 3
+    assert ("supplier_id", 2, 1, 15) in values(warehouse_checks.fact_orphan_check(spark, tables))
+    assert rows_read.value == 3 + 3 + 2
+
+
 def test_merging_a_master_again_changes_nothing(spark, shop, target):
     def merge():
         return values(dimension_loads.customer_dim_merge(spark, shop, target), "customer_id", "gender", "inserted")

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.as_of import as_of
+from tallyhouse.operators.joins import hot_keys, lookup
 from tallyhouse.operators.windows import number_rows
 from tallyhouse.plans import reports
 from tallyhouse.plans.suite import REPORTS
@@ -65,6 +66,27 @@ def test_a_salted_lookup_spreads_copies_of_one_row(spark, table, no_broadcast, c
     assert max(sizes) < sum(sizes) / 2
 
 
+def test_as_many_keys_are_salted_as_the_parallelism_calls_for(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    rows = spark.range(3_000_000).selectExpr("if(id % 2 = 0, id % 1000, -id) AS key")
+    assert len(hot_keys(rows, [("key",)])["key",]) == 500
+
+
+def test_an_as_of_join_is_exact_for_long_and_bursty_histories(spark, no_broadcast):
+    seconds = [None, *range(100, 130), 130, 130, 5000, 90_000]
+    history = [(0, since, rank) for rank, since in enumerate(seconds)] + [(1, 120, 0), (2, None, 0)]
+    asked = [(key, at) for key in (0, 1, 2, 3) for at in (None, -5, 99, 100, 115, 130, 4999, 40_000, 90_000, 10**9)]
+    versions = spark.createDataFrame(history, "key int, since long, rank int")
+    dated = versions.select("key", F.timestamp_seconds("since").alias("valid_from"), "rank")
+    found = as_of(spark.createDataFrame(asked, "key int, at long"), dated, "key", F.timestamp_seconds("at"))
+
+    def valid(key, at):
+        begun = [rank for own, since, rank in history if own == key and (None in (since, at) or since <= at)]
+        return max(begun, default=None)
+
+    assert values(found, "key", "at", "version.rank") == [(key, at, valid(key, at)) for key, at in asked]
+
+
 @pytest.mark.parametrize("threshold, fits", [("10MB", True), ("8000", True), ("7k", False), ("-1", False)])
 def test_broadcasts_follow_the_session_threshold(spark, configure, threshold, fits):
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})

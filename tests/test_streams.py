@@ -1,20 +1,25 @@
 """Streams under crashes, restarts and every interleaving of lines and customers."""
 
 import os
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.operators.facts import LINE_TABLES, load_lines
-from tallyhouse.plans.fact_loads import sales_fact_batch_load
+from tallyhouse.operators.dimensions import merge_customer_arrivals
+from tallyhouse.operators.facts import LINE_TABLES, load_lines, retry_pending
+from tallyhouse.plans.dimension_loads import customer_dim_merge
+from tallyhouse.plans.exports import sales_fact_compaction
+from tallyhouse.plans.fact_loads import pending_redrive, sales_fact_batch_load
+from tallyhouse.plans.reports import top_products_by_month_day_type
 from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.sql_definitions import sql_definition
-from tallyhouse.streaming import customers, fact_stream, live_marts, product_pairs, recovery
+from tallyhouse.sql_definitions import sql_beside, sql_definition
+from tallyhouse.streaming import continuous, customers, fact_stream, live_marts, product_pairs, recovery
 from tallyhouse.streaming.bounded_wait import BoundedWait
-from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.deliveries import follow_masters
 from tallyhouse.streaming.runner import run_stream
 from tests.compare import assert_same_rows, duckdb_result
 from tests.rows import at, customer, deliver, fact, line, product, values
@@ -72,12 +77,13 @@ def test_the_fact_load_survives_a_crash(spark, odd_folder, target, one_file_per_
     [
         (fact_stream.stream_load_audit, False),
         (customers.stream_customer_dim_insert, False),
+        (customers.late_customer_stream_load, True),
         (live_marts.stream_store_quarterly_sales, True),
         (live_marts.stream_feed_freshness, False),
         (live_marts.stream_feed_freshness, True),
-        pytest.param(live_marts.stream_top_products, False, marks=pytest.mark.slow),
-        pytest.param(live_marts.stream_spike_alerts, True, marks=pytest.mark.slow),
-        pytest.param(product_pairs.stream_product_pairs, False, marks=pytest.mark.slow),
+        (live_marts.stream_top_products, False),
+        (live_marts.stream_spike_alerts, True),
+        (product_pairs.stream_product_pairs, False),
     ],
 )
 def test_a_resumed_stream_counts_no_row_twice(spark, odd_folder, target, small_batches, crash_once, job, after_commit):
@@ -87,12 +93,130 @@ def test_a_resumed_stream_counts_no_row_twice(spark, odd_folder, target, small_b
     assert_same_rows(job(spark, odd_folder, target), duckdb_result(sql_definition(job), odd_folder))
 
 
-def test_the_drill_abandons_one_written_batch(spark, masters, target):
-    deliver(masters, transaction_feed=[line(number) for number in range(9)])
-    assert values(recovery.sales_fact_stream_restart(spark, masters, target), "line_no") == list(range(9))
+def test_the_drill_abandons_one_written_batch_and_resumes_when_called_again(spark, masters, target):
+    deliver(masters, transaction_feed=[line(number) for number in range(40)])
+    assert values(recovery.sales_fact_stream_restart(spark, masters, target), "line_no") == list(range(40))
     warehouse = Warehouse(spark, target)
-    assert len(warehouse.snapshot().folders("sales_fact")) == 3
-    assert len(warehouse.unused_folders()) == 1
+    stored = warehouse.snapshot().folders("sales_fact")
+    assert len(stored) == 3
+    assert [folder.split("/")[-2] for folder in warehouse.unused_folders()] == ["arrival_audit", "lines"]
+
+    deliver(masters, transaction_feed=[line(40)])
+    assert values(recovery.sales_fact_stream_restart(spark, masters, target), "line_no") == list(range(41))
+    assert warehouse.snapshot().folders("sales_fact")[:3] == stored
+
+
+@pytest.mark.parametrize("by_another_job", [False, True])
+def test_a_customer_who_comes_between_two_batches_releases_their_lines(
+    spark, masters, target, one_file_per_batch, monkeypatch, by_another_job
+):
+    publish = Warehouse.publish
+
+    def publish_and_register(warehouse, commit):
+        publish(warehouse, commit)
+        if commit.action.endswith("batch 0") and by_another_job:
+            newcomer = TableFolder(spark, masters)["customer_master"].replace("1", "8", "customer_id")
+            customer_dim_merge(spark, {"customer_master": newcomer}, target)
+        elif commit.action.endswith("batch 0"):
+            deliver(masters, customer_master=[customer(2, "8")])
+
+    monkeypatch.setattr(Warehouse, "publish", publish_and_register)
+    for number in range(3):
+        deliver(masters, transaction_feed=[line(number, "8"), line(10 + number, "9")])
+    assert values(fact_stream.sales_fact_stream_load(spark, masters, target), "line_no") == [0, 1, 2]
+    assert values(Warehouse(spark, target)["pending_lines"], "line_no") == [10, 11, 12]
+
+
+def test_a_running_load_releases_lines_while_the_feed_is_silent(spark, masters, target):
+    deliver(masters, transaction_feed=[line(1), line(2, "8")], customer_arrivals=[])
+    warehouse = Warehouse(spark, target)
+
+    def wait_for_facts(expected):
+        deadline = time.monotonic() + 180
+        while values(warehouse["sales_fact"], "line_no") != expected:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.5)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(customers.late_customer_stream_load, spark, masters, target, "1 second")
+        try:
+            wait_for_facts([1])
+            deliver(masters, customer_arrivals=[customer(1, "8", arrived_at=at(hours=1))])
+            wait_for_facts([1, 2])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert values(running.result(), "line_no", "matched_at") == [(1, at(minutes=1)), (2, at(hours=1))]
+
+
+def test_the_backlog_is_left_alone_when_newcomers_release_nothing(spark, masters, target):
+    def folders_after_load():
+        customers.late_customer_stream_load(spark, masters, target)
+        return [Warehouse(spark, target).snapshot().folders(table) for table in LINE_TABLES]
+
+    deliver(masters, transaction_feed=[line(1), line(2, "8")], customer_arrivals=[])
+    before = folders_after_load()
+    deliver(masters, customer_arrivals=[customer(1, "7")])
+    assert folders_after_load() == before
+
+
+@pytest.mark.parametrize("order", ["load audit rank redrive compact", "rank redrive load", "audit compact redrive"])
+def test_ranking_and_audit_agree_with_the_facts_after_jobs_in_any_order(spark, source, target, order):
+    deliver(
+        source,
+        customer_master=[customer(1)],
+        customer_arrivals=[customer(1, "8")],
+        product_master=[product(1), product(2, "B")],
+        transaction_feed=[line(1), line(2, "8", "B", quantity="4"), line(3, "9"), line(4, quantity="x")],
+    )
+    jobs = {
+        "load": fact_stream.sales_fact_stream_load,
+        "audit": fact_stream.stream_load_audit,
+        "rank": live_marts.feed_to_live_ranking,
+        "redrive": pending_redrive,
+        "compact": lambda *_: sales_fact_compaction(spark, target, target),
+    }
+    for name in order.split():
+        jobs[name](spark, source, target)
+    deliver(source, transaction_feed=[line(5)])
+    columns = ["month", "day_type", "product_id", "total_revenue"]
+    ranking = values(jobs["rank"](spark, source, target), *columns)
+    assert ranking == values(top_products_by_month_day_type(spark, target), *columns)
+    assert ranking == [(3, "Weekday", "A", 5), (3, "Weekday", "B", 10)]
+    assert values(jobs["audit"](spark, source, target)) == [(at().date(), 5, 2, 2, 1, 2)]
+
+
+def test_the_continuous_load_resumes_and_keeps_the_stored_star(spark, odd_folder, target, small_batches, crash_once):
+    job, stored = continuous.continuous_warehouse_load, TableFolder(spark, odd_folder)["sales_fact"]
+    crash_once(False)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        job(spark, odd_folder, target)
+    lines = job(spark, odd_folder, target)
+    assert_same_rows(lines.drop("sales_id"), duckdb_result(sql_beside(job, "line_outcomes_without_ids"), odd_folder))
+    ids = values(stored, "sales_id") + values(lines.where("outcome = 'fact'"), "sales_id")
+    assert ids == sorted(set(ids)) == values(Warehouse(spark, target)["sales_fact"], "sales_id")
+
+
+def test_a_line_gets_the_price_of_its_moment(spark, masters):
+    changes = [(1, "3", 20), (2, "4", 20), (0, "5", 30)]
+    deliver(
+        masters,
+        product_arrivals=[product(number, price=price, arrived_at=at(minutes=due)) for number, price, due in changes],
+        transaction_feed=[line(19), line(20), line(29), line(31)],
+    )
+    priced = values(continuous.stream_price_changes(spark, masters), "line_no", "unit_price", "price_since")
+    assert priced == [(19, 2.5, None), (20, 4, at(minutes=20)), (29, 4, at(minutes=20)), (31, 5, at(minutes=30))]
+
+
+def test_a_long_stream_folds_its_small_folders(spark, masters, target, one_file_per_batch, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.warehouse.FOLD_AFTER", 2)
+    for number in range(5):
+        deliver(masters, transaction_feed=[line(number), line(10 + number, order_date="2019-01-01")])
+    ranking = live_marts.feed_to_live_ranking(spark, masters, target)
+    assert values(ranking, "year", "total_revenue") == [(2019, 12.5), (2020, 12.5)]
+    stored = Warehouse(spark, target).snapshot()
+    assert len(stored.folders("sales_fact")) == 4
+    assert values(stored.partitions("sales_fact", "year", [2020]), "line_no") == list(range(5))
 
 
 def test_a_full_reload_reads_the_feed_again(spark, masters, target):
@@ -156,8 +280,13 @@ def test_late_customers_match_alike_in_any_interleaving(spark, masters, target,
         customer_arrivals=[customer(1, "8", arrived_at=at(hours=2)), customer(2, "8", arrived_at=at(hours=1))],
     )
     tables, warehouse = TableFolder(spark, masters), Warehouse(spark, target)
-    fact_stream.refresh_dimensions(warehouse, tables)
-    steps = [("transaction_feed", load_lines), ("customer_arrivals", customers.admit_customers)]
+    follow_masters(tables, warehouse)()
+
+    def admit(tx, arrivals):
+        merge_customer_arrivals(tx, arrivals)
+        retry_pending(tx)
+
+    steps = [("transaction_feed", load_lines), ("customer_arrivals", admit)]
     with ThreadPoolExecutor(at_once) as pool:
         ordered = steps if lines_first else reversed(steps)
         for run in [pool.submit(run_stream, tables.stream(table), warehouse, table, step) for table, step in ordered]:
@@ -186,13 +315,16 @@ def test_lines_expire_only_when_the_customer_stream_has_passed_their_deadline(sp
         assert tx["waiting_lines"].isEmpty()
 
 
-def test_a_late_fact_withdraws_an_alert(spark, source, target):
+def test_a_late_fact_withdraws_an_alert_and_writes_nothing_else(spark, source, target):
     days = [("1", "A", 20200102), ("3", "A", 20200203), ("1", "B", 20200102), ("3", "B", 20200203)]
     products = [{"product_id": key} for key in "AB"]
     deliver(source, product_dim=products, sales_fact=[fact(number, *day) for number, day in enumerate(days)])
     assert values(live_marts.stream_spike_alerts(spark, source, target), "product_id") == ["A", "B"]
     deliver(source, sales_fact=[fact(9, "2", "A", 20200101)])
     assert values(live_marts.stream_spike_alerts(spark, source, target), "product_id") == ["B"]
+    last_batch = Warehouse(spark, target).snapshot()
+    assert values(last_batch.added("product_day_totals"), "product_id", "daily_sales") == [("A", 2)]
+    assert values(last_batch.added("spike_alert_changes"), "product_id", "change") == [("A", -1)]
 
 
 def test_a_return_dethrones_a_leader_and_rewrites_only_its_month(spark, source, target):
@@ -207,15 +339,7 @@ def test_a_return_dethrones_a_leader_and_rewrites_only_its_month(spark, source,
     assert values(Warehouse(spark, target).snapshot().added("product_month_totals"), "month") == [3, 3]
 
 
-def test_a_replay_delivers_every_row_once_and_in_order(spark, odd_folder, target):
-    tables, batches = TableFolder(spark, odd_folder), []
-    keep = {"transaction_feed": lambda _, batch: batches.append(values(batch, "arrived_at", "line_no"))}
-    replay(tables, Warehouse(spark, target), "ordered", "arrived_at", keep, min_steps=4)
-    assert len(batches) == 4
-    assert [row for batch in batches for row in batch] == values(tables["transaction_feed"], "arrived_at", "line_no")
-
-
-def test_a_later_replay_takes_only_the_new_files(spark, source, target):
+def test_a_later_insert_takes_only_the_new_files(spark, source, target):
     def inserted():
         return values(customers.stream_customer_dim_insert(spark, source, target), "customer_id", "line_no")
 
