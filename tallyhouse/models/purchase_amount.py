@@ -2,13 +2,13 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.calendar import CALENDAR, Period
+from tallyhouse.operators.calendar import ALL_DAYS, Period
 from tallyhouse.operators.dimensions import CUSTOMER
 from tallyhouse.operators.star import AMOUNT, Star
 from tallyhouse.plans.reports import REPORT_DATE
@@ -17,8 +17,8 @@ from tallyhouse.sources.tables import Source
 from tallyhouse.sources.warehouse import Warehouse
 
 PREDICTORS = [*CUSTOMER.attributes, "product_category", "quarter"]
-# The commonest predictor values get a coefficient each. Rarer and unseen ones count as average.
-MAX_COEFFICIENTS = 512
+# Up to so many coefficients are solved for in one pass; more are found by iteration, which needs no square matrix.
+SOLVED_DIRECTLY = 512
 MODEL_MARK = "purchase amount model"
 
 
@@ -28,21 +28,25 @@ def purchase_amount_model(
     """Learn line amounts up to a day, and predict those of all later facts.
 
     Amounts have a long tail and their causes multiply, so the regression works on a signed
-    logarithm, which also takes free goods and returns. The model is saved in the folder that the
+    logarithm, which also takes free goods and returns. Every predictor value in the training facts has
+    a coefficient, and unseen ones count as average. The model is saved in the folder that the
     warehouse mark `MODEL_MARK` names. `purchase_amount_error` gets its mean absolute error beside
     that of always predicting the training mean.
     """
     star, warehouse = Star(spark, source), Warehouse(spark, target)
-    cells = materialize(_training_cells(star, Period(CALENDAR.first, train_until)))
-    later = star.rows(["sales_id", AMOUNT, *PREDICTORS], Period(train_until + timedelta(days=1), CALENDAR.last))
+    cells = materialize(_training_cells(star, Period(ALL_DAYS.first, train_until)))
+    later = star.rows(["sales_id", AMOUNT, *PREDICTORS], Period(train_until + timedelta(days=1), ALL_DAYS.last))
     later = later.where(F.isnotnull(AMOUNT)).select("sales_id", F.col(AMOUNT).alias("actual_amount"), predictor_terms())
-    training_mean = cells.agg(F.sum("spent").cast("double") / F.sum("facts")).first()[0]
+    facts, training_mean = cells.agg(F.sum("facts"), F.sum("spent").cast("double") / F.sum("facts")).first()
     if training_mean is None:
         return later.select("sales_id", "actual_amount", F.lit(0.0).alias("predicted_amount")).limit(0)
 
-    terms = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_COEFFICIENTS)
-    regression = LinearRegression(weightCol="facts", solver="normal", regParam=1e-4, standardization=False)
-    model = Pipeline(stages=[terms, regression]).fit(cells)
+    terms = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1).fit(cells)
+    solver = "normal" if len(terms.vocabulary) <= SOLVED_DIRECTLY else "l-bfgs"
+    # The ridge never weighs more than one fact, so that it doesn't flatten the values of a large catalogue.
+    ridge = min(1e-4, 1 / facts)
+    regression = LinearRegression(weightCol="facts", solver=solver, regParam=ridge, standardization=False)
+    model = PipelineModel([terms, regression.fit(terms.transform(cells))])
     predicted = F.round(F.signum("prediction") * F.expm1(F.abs("prediction")), 2).alias("predicted_amount")
     with warehouse.transaction("train purchase amount model") as tx:
         tx.commit.marks[MODEL_MARK] = tx.new_folder("purchase_amount_model")

@@ -1,67 +1,97 @@
 """Customer segments by how spending is spread over product categories."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse import schemas
 from tallyhouse.functions.measures import total
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.star import AMOUNT, Star
+from tallyhouse.operators.windows import number_rows
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Source
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import ReconciliationError, Warehouse
 
-# Categories beyond the best-selling ones, should there ever be so many, share one further axis.
-MAX_AXES = 1000
-ATTEMPTS = 3
+# The share of customers who may be nearer to another segment's centre than to their own.
+MAX_MISPLACED = 0.01
+# A clustering that leaves a segment empty or unsettled is started anew, with the next tolerance.
+TOLERANCES = (1e-3, 1e-6, 0.0, 0.0, 0.0)
 
 
 def customer_segments(spark: SparkSession, source: Source, target: str | None = None, segments: int = 6) -> DataFrame:
-    """Cluster customers with k-means on each category's share of their spending.
+    """Cluster customers with k-means on each category's share of their spending, however many categories there are.
 
-    Returns, free goods and products without a category are left out. `segment_centres` gets each
-    segment's mean share of every category, which says what the segment is about.
+    Returns, free goods and products without a category are left out. With no more distinct profiles
+    than segments, each is a segment. `segment_centres` gets each segment's mean share of every
+    category, which says what the segment is about. Nothing is published unless the segments have settled.
     """
     positive = F.when(F.col(AMOUNT) > 0, F.col(AMOUNT))
     spending = materialize(Star(spark, source).totals(["customer_id", "product_category"], spent=positive).dropna())
-    categories = spending.groupBy("product_category").agg(total("spent").alias("spent"))
-    axes = [row.product_category for row in categories.orderBy(F.desc("spent"), "product_category").take(MAX_AXES)]
-    if not axes:
-        return spending.select("customer_id", F.col("spent").alias("total_purchase"), F.lit(0).alias("segment"))
+    categories = spending.select("product_category", F.lit(0).alias("all")).distinct()
+    numbered = number_rows(categories, "all", ["product_category"], "number")
+    axes = materialize(numbered.selectExpr("product_category", "int(number - 1) AS axis"))
+    customers = materialize(_profiles(lookup(spending, product_category=axes)))
+    profiles = materialize(customers.groupBy("profile").agg(F.count("*").alias("customers")))
+    distinct = profiles.count()
+    if distinct > segments:
+        assigned = _cluster(profiles, axes.count(), segments)
+    else:
+        assigned = materialize(profiles.withColumn("segment", F.row_number().over(Window.orderBy("profile")) - 1))
 
-    profiles = materialize(_profiles(spending, axes)).withColumn("features", array_to_vector("shares"))
-    assigned = _fit(profiles, segments).transform(profiles)
-    shares = assigned.select("segment", F.posexplode("shares").alias("axis", "share"))
-    centres = shares.groupBy("segment", "axis").agg(F.avg("share").alias("share"))
+    used = F.explode(F.lit(list(range(min(distinct, segments)))).cast("array<int>")).alias("segment")
+    centres = axes.select(used, "*").join(_centres(assigned), ["segment", "axis"], "left").fillna({"centre": 0})
+    members = lookup(customers, profile=assigned.select("profile", "segment"))
     with Warehouse(spark, target).transaction("segment customers") as tx:
         tx.replace(
-            customer_segments=assigned.select("customer_id", "total_purchase", "segment"),
-            segment_centres=centres.select("segment", F.get(F.lit(axes), "axis").alias("product_category"), "share"),
+            customer_segments=members.select("customer_id", "total_purchase", "segment"),
+            segment_centres=centres.selectExpr("segment", "product_category", "centre AS share"),
         )
     return tx["customer_segments"]
 
 
-def _profiles(spending: DataFrame, axes: list[str]) -> DataFrame:
-    """Shares are quotients of whole cents, so equal profiles are equal to the last bit."""
-    place = F.array_position(F.lit(axes), F.col("product_category")).cast("int")
-    axis = F.when(place > 0, place - 1).otherwise(len(axes)).alias("axis")
-    by_axis = spending.groupBy("customer_id", axis).agg(total("spent").alias("spent"))
-    customers = by_axis.groupBy("customer_id").agg(
+def _profiles(spending: DataFrame) -> DataFrame:
+    """A `profile` lists its axes' shares. They are quotients of whole cents, so equal ones agree to the last bit."""
+    customers = spending.groupBy("customer_id").agg(
         total("spent").alias("total_purchase"),
-        F.expr("map_from_entries(collect_list(struct(axis, cast(spent * 100 AS double))))").alias("cents"),
-        F.expr("cast(sum(spent) * 100 AS double)").alias("all_cents"),
+        F.expr("sort_array(collect_list(struct(axis, double(spent * 100) AS cents)))").alias("parts"),
     )
-    last_axis = len(axes) if len(axes) == MAX_AXES else len(axes) - 1
-    shares = f"transform(sequence(0, {last_axis}), axis -> coalesce(try_element_at(cents, axis), 0) / all_cents)"
-    return customers.select("customer_id", "total_purchase", F.expr(shares).alias("shares"))
+    shares = "transform(parts, part -> struct(part.axis AS axis, part.cents / double(total_purchase * 100) AS share))"
+    return customers.select("customer_id", "total_purchase", F.expr(shares).alias("profile"))
 
 
-def _fit(profiles: DataFrame, segments: int) -> KMeansModel:
-    """A start that leaves a segment empty is followed by a more thorough one."""
-    for attempt in range(ATTEMPTS):
-        steps = segments if attempt else 2
-        k_means = KMeans(k=segments, seed=attempt, initSteps=steps, maxIter=100, tol=1e-3, predictionCol="segment")
-        model = k_means.fit(profiles)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            break
-    return model
+def _cluster(profiles: DataFrame, dimensions: int, segments: int) -> DataFrame:
+    # SQL can't make sparse vectors, but it can write their stored form.
+    stored_form = f"struct(0Y AS type, {dimensions} AS size, profile.axis AS indices, profile.share AS values)"
+    as_vectors = schemas.struct(profiles.schema, features=VectorUDT())
+    points = materialize(profiles.withColumn("features", F.expr(stored_form)), as_vectors)
+    k_means = KMeans(k=segments, initSteps=segments, maxIter=1000, weightCol="customers", predictionCol="segment")
+    for seed, tolerance in enumerate(TOLERANCES):
+        model = k_means.setSeed(seed).setTol(tolerance).fit(points)
+        assigned = materialize(model.transform(points).drop("features"))
+        if all(model.summary.clusterSizes) and _misplaced_share(assigned) <= MAX_MISPLACED:
+            return assigned
+    raise ReconciliationError(f"k-means did not settle on {segments} segments")
+
+
+def _centres(assigned: DataFrame) -> DataFrame:
+    """Each segment's mean share, `centre`, on the axes where it has any."""
+    sizes = materialize(assigned.groupBy("segment").agg(F.sum("customers").alias("members")))
+    shares = assigned.select("segment", "customers", F.inline("profile"))
+    sums = shares.groupBy("segment", "axis").agg(F.expr("sum(share * customers)").alias("summed"))
+    return lookup(materialize(sums), segment=sizes).selectExpr("segment", "axis", "summed / members AS centre")
+
+
+def _misplaced_share(assigned: DataFrame) -> float:
+    """Squared distances are compared without the profile's own squared length, which all of them contain."""
+    centres = materialize(_centres(assigned).withColumnRenamed("segment", "other"))
+    lengths = materialize(centres.groupBy("other").agg(F.expr("sum(centre * centre)").alias("squared")))
+    overlaps = lookup(assigned.select("*", F.inline("profile")), axis=centres)
+    products = overlaps.groupBy(*assigned.columns, "other").agg(F.expr("sum(share * centre)").alias("product"))
+    distance = F.expr("squared - 2 * product")
+    # A centre that shares no axis with a profile has no row, and is as far as it is long.
+    nearest = F.least(F.min(distance), F.lit(lengths.agg(F.min("squared")).first()[0]))
+    is_misplaced = F.min(F.when(F.expr("other = segment"), distance)) > nearest + 1e-12
+    judged = lookup(products, other=lengths).groupBy(*assigned.columns).agg(is_misplaced.alias("is_misplaced"))
+    return judged.selectExpr("sum(if(is_misplaced, customers, 0)) / sum(customers)").first()[0]

@@ -30,7 +30,7 @@ def sell(source):
             source,
             sales_fact=[row | {"sales_id": number} for number, row in enumerate(facts)],
             customer_dim=[{"customer_id": key} for key in range(60)],
-            product_dim=[{"product_id": key, "product_category": key} for key in "ABCDEFGH"],
+            product_dim=[{"product_id": key, "product_category": key} for key in {row["product_id"] for row in facts}],
             store_dim=[{"store_id": 1}],
         )
         return source
@@ -82,6 +82,15 @@ def test_one_training_fact_is_enough(spark, sell, amount):
     assert values(purchase_amount_model(spark, source), "predicted_amount") == [float(amount)]
 
 
+def test_every_one_of_thousands_of_categories_is_learned(spark, sell, target):
+    prices = np.random.default_rng(0).integers(1, 500, 4000)
+    days = (20200106, 20200706, 20210105)
+    facts = [fact(0, str(price), f"P{number}", day) for number, price in enumerate(prices) for day in days]
+    purchase_amount_model(spark, sell(facts), target)
+    errors = Warehouse(spark, target)["purchase_amount_error"].first()
+    assert errors.mean_absolute_error < 0.5 * errors.baseline_error
+
+
 @pytest.mark.parametrize("sample", [True, False])
 def test_segments_are_tight_and_settled(spark, request, target, sample):
     folder = f"{request.getfixturevalue('data_dir')}/sf0.01" if sample else request.getfixturevalue("odd_folder")
@@ -110,6 +119,20 @@ def test_six_profiles_get_a_segment_each_however_unequal_their_numbers(spark, se
     assert set(segments[5:]) == {segments[5]}
 
 
+@pytest.mark.parametrize("profiles", [1, 2, 3, 4, 5])
+def test_fewer_profiles_than_segments_are_a_segment_each(spark, sell, profiles):
+    buyers = range(2 * profiles)
+    facts = [fact(0, 1 + key % profiles * axis, f"P{axis}", customer_id=key) for key in buyers for axis in range(14)]
+    segments = [row[2] for row in values(customer_segments(spark, sell(facts)))]
+    assert segments[:profiles] == segments[profiles:] and set(segments) == set(range(profiles))
+
+
+def test_profiles_that_differ_only_in_the_rarest_of_many_categories_are_told_apart(spark, sell):
+    common = [fact(0, "5", f"P{axis}", customer_id=key) for key in range(7) for axis in range(1000)]
+    rare = [fact(0, "1", f"rare {key}", customer_id=key) for key in range(7)]
+    assert set(values(customer_segments(spark, sell(common + rare)), "segment")) == set(range(6))
+
+
 def recommend(spark, folder, target=None):
     """Each customer's recommendations in order and earlier purchases, after checking that the lists are whole."""
     bought, recommended = defaultdict(set), defaultdict(list)
@@ -130,6 +153,13 @@ def test_recommendations_are_whole_for_customers_who_own_nearly_everything(spark
     assert min(map(len, recommended.values())) < 5
 
 
+def test_a_heavy_buyer_still_gets_what_goes_with_their_purchases(spark, sell):
+    shared, suggested = [f"P{number:03}" for number in range(250)], [f"Q{number}" for number in range(5)]
+    baskets = {0: shared, 1: shared + suggested, 2: shared + suggested} | dict.fromkeys(range(3, 30), "ABCDEFGH")
+    source = sell([fact(0, "1", product, customer_id=key) for key, basket in baskets.items() for product in basket])
+    assert recommend(spark, source)[0][0] == suggested
+
+
 def test_recommendations_beat_the_best_sellers(spark, data_dir, target):
     folder = f"{data_dir}/sf0.1"
     recommended, bought = recommend(spark, folder, target)
