@@ -5,25 +5,32 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from fractions import Fraction
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tallyhouse import models, plans, streaming
 from tallyhouse.session import build_session
 
-OPTION_READERS = {int: int, date: date.fromisoformat, Fraction: Fraction}
+OPTION_READERS = {int: int, float: float, date: date.fromisoformat, Fraction: Fraction}
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name: the public functions of the job packages that take a session first."""
-    modules = [
+
+def jobs() -> Jobs:
+    """All warehouse jobs by name."""
+    return jobs_in(
         importlib.import_module(module.name)
         for package in (streaming, plans, models)
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
+    )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> Jobs:
+    """The modules' public functions that take a session first."""
     return {
         name: function
         for module in modules
@@ -34,10 +41,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Load, check and report on a sales warehouse.")
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a job, and show or write its result.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((offered or jobs()).items()):
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.set_defaults(job=job)
@@ -47,8 +54,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    options = vars(build_parser(offered).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
