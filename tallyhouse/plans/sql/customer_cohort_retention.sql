@@ -10,7 +10,8 @@ WITH purchases AS (
 )
 SELECT cohort_month, date_diff('month', cohort_month, bought_in)::INTEGER AS months_since, cohort_customers,
     count(DISTINCT customer_id) AS active_customers,
-    ((20000 * active_customers + cohort_customers) // (2 * cohort_customers) * 0.01)::DECIMAL(5, 2) AS retention_percent,
+    ((20000 * active_customers + cohort_customers) // (2 * cohort_customers) * 0.01)::DECIMAL(5, 2)
+        AS retention_percent,
     coalesce(sum(total_sales_amount), 0)::DECIMAL(20, 2) AS total_purchase
 FROM months LEFT JOIN purchases USING (cohort_month, bought_in)
 GROUP BY cohort_month, bought_in, cohort_customers

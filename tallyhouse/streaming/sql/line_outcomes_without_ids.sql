@@ -17,7 +17,8 @@ WITH matched AS (
             ELSE 'fact'
         END AS outcome
     FROM matched AS l
-    LEFT JOIN good_product_rows AS p ON l.product_id = p.product_id AND coalesce(p.arrived_at, '-infinity') <= matched_at
+    LEFT JOIN good_product_rows AS p
+        ON l.product_id = p.product_id AND coalesce(p.arrived_at, '-infinity') <= matched_at
     QUALIFY row_number() OVER (PARTITION BY l.line_no ORDER BY p.arrived_at DESC NULLS LAST, p.line_no DESC) = 1
 )
 SELECT line_no, outcome, matched_at, if(outcome = 'fact', store_id, NULL) AS store_id,

@@ -16,7 +16,7 @@ def shop(tmp_path_factory):
     folder, stored = str(tmp_path_factory.mktemp("shop")), {"stay_in_current_city_years": 4, "marital_status": 0}
     deliver(
         folder,
-        customer_master=[customer(1, "01", gender="M"), customer(2, "1"), customer(3, " ", city_category="ÄÖÜÄÖÜ")],
+        customer_master=[customer(1, "01", gender="M"), customer(2), customer(3, " ", city_category="Ä" * 6)],
         customer_arrivals=[
             customer(1, "1", arrived_at=at(days=-400)),
             *[customer(2, "1", gender="M")] * 2,
