@@ -72,10 +72,8 @@ def cross_entropy_difference(
     )
     vocabulary = _vocabulary(target_texts, settings)
     corpus_blocks, target_blocks = (_blocks(texts, vocabulary, settings) for texts in (corpus_texts, target_texts))
-    sizes = [
-        blocks.agg(F.sum(F.size("rows")), F.sum("tokens")).fillna(0).first() for blocks in (target_blocks, corpus_blocks)
-    ]
-    texts, tokens = np.array(sizes).T
+    sizes = [blocks.agg(F.sum(F.size("rows")), F.sum("tokens")).fillna(0) for blocks in (target_blocks, corpus_blocks)]
+    texts, tokens = np.array([size.first() for size in sizes]).T
     shards = max(ceil(tokens.sum() * settings.order / settings.shard_grams), 1)
     models = _Models(settings, shards, len(vocabulary) + FIRST_WORD - 1, texts, tokens)
 

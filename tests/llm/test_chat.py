@@ -56,7 +56,8 @@ def test_fingerprints_ignore_order_values_and_metadata(spark):
 
 def test_a_new_nested_layout_needs_only_a_declaration(spark):
     layout = Layout("log", (Turn("system", ("setup.rules",)), Messages("log.events", "by.name", "said")), optional=())
-    record = {"setup": {"rules": "S"}, "log": {"events": [{"by": {"name": role}, "said": text} for role, text in ASKED]}}
+    events = [{"by": {"name": role}, "said": text} for role, text in ASKED]
+    record = {"setup": {"rules": "S"}, "log": {"events": events}}
     assert converted(spark, [record], [layout])[0].turns == [("system", "S"), *ASKED]
 
 

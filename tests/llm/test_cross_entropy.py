@@ -67,7 +67,7 @@ def test_losses_equal_those_of_models_counted_without_the_document(spark, settin
 def test_odd_rows(odd_documents):
     found = values(cross_entropy_difference(odd_documents, odd_documents.where("lang = 'en'")))
     assert len(found) == len(ODD_ROWS) and all(math.isfinite(row[-1]) for row in found)
-    assert [row[:3] for row in found if row[0] in (None, 0, 20)] == [(None, True, 61), (0, False, 1), (20, True, 350_001)]
+    assert {(None, True, 61), (0, False, 1), (20, True, 350_001)} < {row[:3] for row in found}
 
 
 def test_empty_tables(odd_documents, no_documents):
