@@ -136,8 +136,8 @@ class ToxicityModel:
 
 
 def word_codes(texts: pa.Array) -> list[np.ndarray]:
-    """Each text as the 8-byte codes of its words."""
-    words = split_words(texts)
+    """Each text as the 8-byte codes of its words, without punctuation."""
+    words = split_words(texts, with_marks=False)
     codes = np.fromiter(map(xxh3_64_intdigest, words.distinct.to_numpy(zero_copy_only=False)), np.uint64)
     return np.split(codes[words.places], words.offsets[1:-1])
 

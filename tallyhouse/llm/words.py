@@ -24,14 +24,14 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
-    """A word is a run of letters and digits, or a run of ASCII punctuation."""
+def split_words(texts: pa.Array, with_marks: bool = True) -> Words:
+    """A word is a run of letters and digits, or `with_marks` also a run of ASCII punctuation."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     kinds = BYTE_KINDS[data]
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[1:-1] = kinds[1:] != kinds[:-1]
     is_bound[offsets] = True
     bounds = np.flatnonzero(is_bound)
-    is_word = kinds[bounds[:-1]] != SPACE
+    is_word = kinds[bounds[:-1]] != SPACE if with_marks else kinds[bounds[:-1]] == LETTER
     words = cut_bytes(data, bounds).filter(is_word).dictionary_encode()
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(bounds[:-1][is_word], offsets))
