@@ -7,13 +7,16 @@ been seen.
 
 The counts grow with the corpus and are never in one place. Texts are turned into blocks of word
 ids. A block sends each of its distinct n-grams once, with its count, to the shard that owns it, so
-a hot n-gram costs one entry per block. A shard adds up what it gets and answers with the totals.
+a hot n-gram costs one entry per block. A shard streams over what it gets twice, to add it up and
+to answer with the totals, and holds nothing but the totals of its own n-grams.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, islice
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,7 @@ from tallyhouse.sources.sizes import parallelism
 BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
 ID_BITS = 21
 MAX_WORD_BYTES = 48
+ANSWERS_PER_BATCH = 256
 # The odd multiplier of Fibonacci hashing, which spreads keys over shards.
 SPREAD = 0x9E3779B97F4A7C15
 
@@ -49,7 +53,7 @@ class NgramSettings:
     min_word_share: float = 1e-6
     prior: float = 1000.0
     block_bytes: int = 2**21
-    shard_grams: int = 2**22
+    shard_grams: int = 2**21
 
     def __post_init__(self):
         if not 1 <= self.order <= 63 // ID_BITS or self.min_word_share * 2 ** (ID_BITS - 1) < 1 or self.prior <= 0:
@@ -74,15 +78,17 @@ def cross_entropy_difference(
     corpus_blocks, target_blocks = (_blocks(texts, vocabulary, settings) for texts in (corpus_texts, target_texts))
     sizes = [blocks.agg(F.sum(F.size("rows")), F.sum("tokens")).fillna(0) for blocks in (target_blocks, corpus_blocks)]
     texts, tokens = np.array([size.first() for size in sizes]).T
-    shards = max(ceil(tokens.sum() * settings.order / settings.shard_grams), 1)
-    models = _Models(settings, shards, len(vocabulary) + FIRST_WORD - 1, texts, tokens)
+    words = len(vocabulary) + FIRST_WORD - 1
+    most_grams = sum(min(int(tokens.sum()), words**length) for length in range(1, settings.order + 1))
+    models = _Models(settings, max(ceil(most_grams / settings.shard_grams), 1), words, texts, tokens)
 
     tally = "shard long, block long, keys binary, counts binary"
     told = map_batches(target_blocks.withColumn("block", F.lit(None).cast("long")).drop("rows"), models.tally, tally)
     asked = map_batches(corpus_blocks.drop("rows"), models.tally, tally)
     tasks = parallelism(documents.sparkSession)
-    by_shard = told.union(asked).repartition(tasks, "shard").groupBy("shard")
-    answers = by_shard.applyInArrow(_answer, "shard long, block long, totals binary")
+    twice = told.union(asked).repartition(tasks, "shard").withColumn("is_question", F.explode(F.lit([False, True])))
+    by_shard = twice.where("block IS NOT NULL OR NOT is_question").sortWithinPartitions("shard", "is_question")
+    answers = map_batches(by_shard, partial(_answer, settings.shard_grams), "shard long, block long, totals binary")
 
     places = corpus_blocks.select("block", F.posexplode("rows").alias("place", "row"))
     members = places.join(target_blocks.select(F.explode("rows").alias("row")).distinct(), "row", "left_semi")
@@ -152,11 +158,11 @@ class _Models:
     def score(self, blocks: pa.Table, answers: pa.Table) -> pa.Table:
         """The losses of one block's documents, given the totals of its n-grams in the order they were sent."""
         (block,) = blocks.to_struct_array()
-        lengths = _unpack(block["lengths"])
+        lengths = _unpack(block["lengths"].as_py())
         offsets, owner = offsets_of(lengths), np.repeat(np.arange(len(lengths)), lengths)
         keys, places = np.unique(self._gram_keys(block), return_inverse=True)
         totals = np.empty((2, len(keys)), np.int64)
-        sent = [_unpack(answer).reshape(2, -1) for answer in answers.sort_by("shard")["totals"]]
+        sent = [_unpack(answer.as_py()).reshape(2, -1) for answer in answers.sort_by("shard")["totals"]]
         totals[:, self._deal(keys)[0]] = np.hstack(sent)
         own_counts = [_occurrences(owner * len(keys) + at_order) for at_order in places]
 
@@ -177,7 +183,7 @@ class _Models:
 
     def _gram_keys(self, block: pa.StructScalar) -> np.ndarray:
         """For each length of n-gram (row), the key of the one that ends at each token."""
-        ids, starts = _unpack(block["ids"]), offsets_of(_unpack(block["lengths"]))[:-1]
+        ids, starts = _unpack(block["ids"].as_py()), offsets_of(_unpack(block["lengths"].as_py()))[:-1]
         keys, before_text = [ids], BOUNDARY
         for _ in range(1, self.settings.order):
             contexts = np.roll(keys[-1], 1)
@@ -194,17 +200,40 @@ class _Models:
         return order, shards.astype(np.int64), firsts[1:]
 
 
-def _answer(tallies: pa.Table) -> pa.Table:
-    """Both models' totals for the n-grams that each block of documents sent to one shard."""
-    sent = [np.cumsum(_unpack(steps)) for steps in tallies["keys"]]
-    sizes, counts = [len(keys) for keys in sent], np.concatenate([_unpack(part) for part in tallies["counts"]])
-    places = pa.array(np.concatenate(sent)).dictionary_encode().indices.to_numpy()
-    has_asked = tallies["block"].is_valid().to_numpy()
-    is_background = np.repeat(has_asked, sizes)
-    totals = np.stack([np.bincount(places, counts * side) for side in (~is_background, is_background)])
-    parts = zip(np.split(places, offsets_of(sizes)[1:-1]), has_asked)
-    answers = pa.array([_pack(totals.take(part, axis=1).ravel()) for part, asked in parts if asked], pa.binary())
-    return tallies.select(["shard", "block"]).filter(has_asked).append_column("totals", answers)
+def _answer(shard_grams: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Both models' totals for the n-grams that each block of documents sent to these shards."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (shard, is_question), tallies in groupby(rows, itemgetter("shard", "is_question")):
+        if not is_question:
+            keys, totals = _summed(tallies, shard_grams)
+            continue
+        while questions := list(islice(tallies, ANSWERS_PER_BATCH)):
+            places = (np.searchsorted(keys, np.cumsum(_unpack(question["keys"]))) for question in questions)
+            yield pa.record_batch(
+                {
+                    "shard": [shard] * len(questions),
+                    "block": [question["block"] for question in questions],
+                    "totals": [_pack(totals.take(asked, axis=1).ravel()) for asked in places],
+                }
+            )
+
+
+def _summed(tallies: Iterable[dict], merge_after: int) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's sorted keys, and a row of their totals for each model. The target's tallies name no block."""
+    parts, unmerged = [], 0
+    for tally in tallies:
+        counts = np.outer([tally["block"] is None, tally["block"] is not None], _unpack(tally["counts"]))
+        parts.append((np.cumsum(_unpack(tally["keys"])), counts))
+        unmerged += counts.shape[1]
+        if unmerged > merge_after:
+            parts, unmerged = [_merged(parts)], 0
+    return _merged(parts)
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    all_keys, counts = (np.hstack(arrays) for arrays in zip(*parts))
+    keys, places = np.unique(all_keys, return_inverse=True)
+    return keys, np.stack([np.bincount(places, row) for row in counts])
 
 
 def _occurrences(values: np.ndarray) -> np.ndarray:
@@ -218,6 +247,6 @@ def _pack(numbers: np.ndarray) -> bytes:
     return zstandard.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), level=1)
 
 
-def _unpack(packed: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(8, -1)
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
     return np.ascontiguousarray(planes.T).view("<i8").ravel()
