@@ -18,7 +18,7 @@ from tallyhouse.llm.language import LanguageModel
 from tallyhouse.llm.mixing import mix_sources, word_count
 from tallyhouse.llm.neighbours import nearest_neighbours
 from tallyhouse.llm.pieces import PieceCodec, encode_documents
-from tallyhouse.llm.rows import with_keys
+from tallyhouse.llm.rows import among_ids
 from tallyhouse.llm.simhash import find_near_copies
 from tallyhouse.llm.token_files import LibraryTokenizer, TokenFiles
 from tallyhouse.llm.toxicity import ToxicityModel
@@ -85,8 +85,8 @@ def chat_digests(records: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 def quality_likeness(spark: SparkSession, source: str) -> DataFrame:
     """Every document's cross-entropy difference between the documents labelled as good and the whole corpus."""
     documents = read_table(spark, source, "documents").select("doc_id", "text")
-    good = materialize(read_table(spark, source, "labels").where("quality = 1").select("doc_id"))
-    return cross_entropy_difference(documents, with_keys(documents, good, "doc_id", "left_semi"))
+    good = read_table(spark, source, "labels").where("quality = 1").select("doc_id")
+    return cross_entropy_difference(documents, among_ids(documents, good))
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:

@@ -40,6 +40,16 @@ def without_keys(wide: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return cleared.unionByName(join_narrow(suspects, keys, key, "left_anti"))
 
 
+def among_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` is among many ids, without shuffling their text.
+
+    The ids alone show which other documents would slip through the sieve, and only those need a join.
+    """
+    ids = ids.select(F.col("doc_id").try_cast(documents.schema["doc_id"].dataType))
+    passed = documents.join(*_sieve(ids, "doc_id"), "left_semi").where(F.isnotnull("doc_id"))
+    return without_keys(passed, materialize(passed.select("doc_id").join(ids, "doc_id", "left_anti")), "doc_id")
+
+
 def numbered(rows: DataFrame) -> DataFrame:
     """The rows written down with a `serial` each, which tells even repeated rows apart."""
     return materialize(rows.withColumn("serial", F.monotonically_increasing_id()))

@@ -13,6 +13,7 @@ def test_sieved_joins_are_exact_even_when_the_sieve_is_crowded(spark, no_broadca
     monkeypatch.setattr(rows, "SIEVE_WORDS", 4)
     wide, keys = spark.range(1000), spark.range(0, 2000, 7)
     assert values(rows.with_keys(wide, keys, "id")) == list(range(0, 1000, 7))
+    assert values(rows.among_ids(wide.toDF("doc_id"), keys.toDF("doc_id"))) == list(range(0, 1000, 7))
     assert values(rows.without_keys(wide, keys, "id")) == [number for number in range(1000) if number % 7]
 
 
