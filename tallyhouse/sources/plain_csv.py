@@ -3,8 +3,13 @@
 A path is one file or a folder of files with the same header. Columns are found by name, and a file
 whose header differs fails the job rather than being misread. Spark's reader can't tell an empty
 field from one that a short record lacks; both are empty text.
+
+A file is read in parallel splits unless one of its own quoted fields spans lines.
 """
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -16,22 +21,19 @@ from tallyhouse.sources.tables import file_stream
 
 DIALECT = {"encoding": "UTF-8", "quote": '"', "escape": '"'}
 CHECKED_HEADER = {"header": True, "enforceSchema": False}
+GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+# The columns of Spark's source of whole files. Only `path` is read.
+FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_master(spark: SparkSession, path: str, kind: RecordKind) -> DataFrame:
     """The raw records of a master, with a `file_id` in the order of file names and a rising `line_no`.
 
-    A file is read in parallel splits unless one of its own quoted fields spans lines. A record's number
-    is its split's first byte plus its place in the split, which no record of a later split can undercut.
+    A record's number is its split's first byte plus its place in the split, which no record of a later
+    split can undercut.
     """
-    file_path, open_quote = F.col("_metadata.file_path"), F.regexp_count("value", F.lit('"')) % 2 == 1
-    unsplittable = file_path.isin(spark.read.text(path).where(open_quote).agg(F.collect_set(file_path)).first()[0])
-    reader = spark.read.schema(_header_schema(spark, path, kind)).options(**DIALECT, **CHECKED_HEADER)
     split = ["file_path", "file_block_start"]
-    columns = [*_columns(kind), *(f"_metadata.{name}" for name in split)]
-    in_splits = reader.csv(path, multiLine=False).where(~unsplittable).select(columns)
-    read = in_splits.union(reader.csv(path, multiLine=True).where(unsplittable).select(columns))
-    records = materialize(numbered(read))
+    records = materialize(_numbered_records(spark, [path], kind, _header_schema(spark, path, kind), split))
     shifts = records.groupBy(*split).agg((F.col("file_block_start") - F.min("line_no")).alias("shift"))
     # The window sees one row per split.
     file_id = F.dense_rank().over(Window.orderBy("file_path")).cast("bigint")
@@ -39,18 +41,35 @@ def read_master(spark: SparkSession, path: str, kind: RecordKind) -> DataFrame:
     return placed.select("file_id", (F.col("line_no") + F.col("shift")).alias("line_no"), *kind.fields)
 
 
-def stream_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw order lines as a stream. Each is one line of text, so a large file is read by many tasks.
+def stream_lines(spark: SparkSession, path: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """A stream of the names of transaction files, and the function that reads the raw lines of a batch of them.
 
     `file_id` is the `xxhash64` of the file's name, and `arrived_at` the file's date.
     """
-    files = file_stream(spark, path, "csv", _header_schema(spark, path, LINES), **DIALECT, **CHECKED_HEADER)
-    file_id, arrived_at = F.xxhash64("_metadata.file_name"), F.col("_metadata.file_modification_time")
-    return files.select(file_id.alias("file_id"), arrived_at.alias("arrived_at"), *_columns(LINES))
+    header = _header_schema(spark, path, LINES)
+
+    def read_lines(files: DataFrame) -> DataFrame:
+        paths = [GLOB_CHARACTER.sub(r"\\\g<0>", file.path) for file in files.collect()]
+        records = _numbered_records(spark, paths, LINES, header, ["file_name", "file_modification_time"])
+        origin = ["xxhash64(file_name) AS file_id", "line_no", "file_modification_time AS arrived_at"]
+        return records.selectExpr(*origin, *LINES.fields)
+
+    return file_stream(spark, path, "binaryFile", FILE_LISTING).select("path"), read_lines
+
+
+def _numbered_records(
+    spark: SparkSession, paths: list[str], kind: RecordKind, header: StructType, metadata: list[str]
+) -> DataFrame:
+    """The records with some facts about their file, and a `line_no` that rises, with gaps, within each split."""
+    file_path, open_quote = F.col("_metadata.file_path"), F.regexp_count("value", F.lit('"')) % 2 == 1
+    unsplittable = spark.read.text(paths).where(open_quote).agg(F.collect_set(file_path)).first()[0]
 
+    def read(whole_files: bool) -> DataFrame:
+        files = spark.read.schema(header).options(**DIALECT, **CHECKED_HEADER).csv(paths, multiLine=whole_files)
+        chosen = files.where(file_path.isin(unsplittable) == whole_files)
+        return chosen.select(*_columns(kind), *(f"_metadata.{name}" for name in metadata))
 
-def numbered(records: DataFrame) -> DataFrame:
-    """Give records a `line_no` that rises in the order they are read, with gaps."""
+    records = read(False).union(read(True)) if unsplittable else read(False)
     return records.withColumn("line_no", F.monotonically_increasing_id())
 
 

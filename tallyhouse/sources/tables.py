@@ -21,7 +21,7 @@ class Tables(Protocol):
 Source = str | Tables
 
 
-def file_stream(spark: SparkSession, path: str, file_format: str, schema: StructType, **options) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, file_format: str, schema: StructType | str, **options) -> DataFrame:
     """A file, or the files that land in a folder, read in place and only so many bytes per batch."""
     if not Files(spark, path).is_folder(path):
         # A file stream takes a folder or a pattern, but no plain file.

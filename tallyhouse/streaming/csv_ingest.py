@@ -9,7 +9,7 @@ from tallyhouse.operators.dimensions import merge_masters
 from tallyhouse.operators.facts import load_lines, retry_pending
 from tallyhouse.operators.star import AMOUNT, Star
 from tallyhouse.sources.csv_files import read_records, unusable_files
-from tallyhouse.sources.plain_csv import numbered, read_master, stream_lines
+from tallyhouse.sources.plain_csv import read_master, stream_lines
 from tallyhouse.sources.records import CUSTOMERS, LINES, PRODUCTS
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import TableFolder
@@ -36,8 +36,8 @@ def plain_csv_load(
     retried, and only transaction files that it hasn't seen are loaded. Masters that change while the
     load runs are merged in the same way.
     """
-    warehouse, lines = Warehouse(spark, target), stream_lines(spark, transactions)
-    starts_over = not resume
+    warehouse, starts_over = Warehouse(spark, target), not resume
+    files, read_lines = stream_lines(spark, transactions)
 
     def merge() -> None:
         nonlocal starts_over
@@ -49,9 +49,12 @@ def plain_csv_load(
             retry_pending(tx)
         starts_over = False
 
+    def load(tx: Transaction, batch: DataFrame) -> None:
+        load_lines(tx, read_lines(batch))
+
     merge_if_changed = on_delivery(warehouse, [customers, products], merge)
     merge_if_changed()
-    run_stream(lines, warehouse, "plain_csv", _load_records, every, chores=[merge_if_changed])
+    run_stream(files, warehouse, "plain_csv", load, every, chores=[merge_if_changed])
     return star_summary(warehouse.snapshot())
 
 
@@ -90,10 +93,6 @@ def _transaction_files(tables: TableFolder) -> DataFrame:
     return tables.stream("csv_files").where(F.col("file_kind") == LINES.name)
 
 
-def _load_records(tx: Transaction, records: DataFrame) -> None:
-    load_lines(tx, numbered(records))
-
-
 def _load_files(tx: Transaction, files: DataFrame) -> None:
     with cached(files):
         tx.append(rejected_files=unusable_files(files, LINES))
