@@ -6,11 +6,14 @@ from decimal import Decimal
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tallyhouse.models.forecast import store_sales_forecast
 from tallyhouse.models.purchase_amount import MODEL_MARK, purchase_amount_model
 from tallyhouse.models.recommendations import product_recommendations
 from tallyhouse.models.segments import customer_segments
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sql_definitions import sql_beside
 from tests.compare import duckdb_result
@@ -175,3 +178,15 @@ def test_recommendations_beat_the_best_sellers(spark, data_dir, target):
     rate, baseline_rate = np.mean(hits, axis=0)
     assert rate > 1.1 * baseline_rate
     assert Warehouse(spark, target)["recommendation_hits"].first() == pytest.approx((len(later), rate, baseline_rate))
+
+
+@pytest.mark.slow
+def test_recommendations_follow_each_of_ten_separate_catalogues(spark, data_dir, target):
+    stored, tables = TableFolder(spark, f"{data_dir}/sf0.01"), {}
+    own_keys = {"customer_id": F.expr("customer_id * 10 + copy"), "product_id": F.expr("concat(product_id, '/', copy)")}
+    for name in ("sales_fact", "customer_dim", "product_dim"):
+        copies = stored[name].withColumn("copy", F.explode(F.lit(list(range(10)))))
+        tables[name] = materialize(copies.withColumns({key: own_keys[key] for key in own_keys.keys() & copies.columns}))
+    product_recommendations(spark, tables, target)
+    hits = Warehouse(spark, target)["recommendation_hits"].first()
+    assert hits.hit_rate > max(0.25, 2 * hits.baseline_hit_rate)
