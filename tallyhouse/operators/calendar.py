@@ -54,15 +54,19 @@ def calendar_of(tables: Tables) -> Period:
     return Period.of_years(*years) if years else CALENDAR
 
 
-def extend_calendar(tx: Transaction, days: Period) -> None:
-    """Make the stored calendar cover the years of these days too. It never shrinks, since facts refer to it."""
+def extended_calendar(tx: Transaction, days: Period) -> dict[str, DataFrame]:
+    """Let the calendar cover the years of these days too, and return what must be appended for that, if anything.
+
+    It never shrinks, since facts refer to it.
+    """
     if not days.years:
         raise ValueError(f"a calendar can't end in {days.last.year} if it begins in {days.first.year}")
     stored = tx.commit.marks.get(_YEARS, [])
-    years = [min([days.first.year, *stored]), max([days.last.year, *stored])]
-    if years != stored:
-        tx.commit.marks[_YEARS] = years
-        tx.replace(time_dim=time_dim(tx.spark, Period.of_years(*years)))
+    tx.commit.marks[_YEARS] = years = [min([days.first.year, *stored]), max([days.last.year, *stored])]
+    if years == stored:
+        return {}
+    covered = time_dim(tx.spark, Period.of_years(*years))
+    return {"time_dim": covered.where(~F.col("year").between(*stored)) if stored else covered}
 
 
 def _literal(day: date) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
-from tallyhouse.operators.calendar import CALENDAR, Period, extend_calendar
+from tallyhouse.operators.calendar import CALENDAR, Period, extended_calendar
 from tallyhouse.operators.joins import narrowed
 from tallyhouse.sources.records import CUSTOMERS, PRODUCTS, RecordKind, accepted, refused
 from tallyhouse.sources.scratch import cached
@@ -91,10 +91,10 @@ def merge_master(tx: Transaction, raw: DataFrame, *dimensions: Dimension) -> Non
 
 def merge_masters(tx: Transaction, customers: DataFrame, products: DataFrame, days: Period = CALENDAR) -> None:
     """Bring up to date all that facts refer to: the five dimensions and the product lookup."""
-    extend_calendar(tx, days)
     tx.clear("product_lookup")
     with cached(CUSTOMERS.parse(customers)) as parsed_customers, cached(PRODUCTS.parse(products)) as parsed_products:
         tx.append(
+            **extended_calendar(tx, days),
             **absent_rows(tx, parsed_customers, [CUSTOMER]),
             **absent_rows(tx, parsed_products, PRODUCT_SIDE),
             product_lookup=PRODUCT_LOOKUP.members(accepted(parsed_products)),

@@ -1,13 +1,13 @@
 """From raw order lines to facts. Batch loads, streams and retries all go through here."""
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.functions.dates import date_id, quarter_label
+from tallyhouse.functions.dates import date_id, quarter_label, utc_day
 from tallyhouse.functions.measures import line_amount
 from tallyhouse.functions.parsing import as_date
 from tallyhouse.operators.as_of import as_of
@@ -15,7 +15,7 @@ from tallyhouse.operators.calendar import CALENDAR, Period, calendar_of
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.sources.records import LINES
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Snapshot, Transaction
+from tallyhouse.sources.warehouse import Transaction
 
 log = logging.getLogger(__name__)
 
@@ -94,11 +94,12 @@ def store_sales(triaged: DataFrame) -> DataFrame:
     return triaged.where(F.col("outcome") == "fact").select("store_id", quarter, "total_sales_amount")
 
 
-def load_lines(tx: Transaction, lines: DataFrame, latest_prices: bool = False) -> LoadCounts:
+def load_lines(tx: Transaction, lines: DataFrame, latest_prices: bool = False, audited: bool = False) -> LoadCounts:
     """Append each raw line to the facts, the pending lines or the rejected lines, in one pass.
 
     New facts get ids above all earlier ones. Each task numbers its own rows, so ids have gaps.
-    Facts go to one folder per year, so that a yearly report opens only its own.
+    Facts go to one folder per year, so that a yearly report opens only its own. If the load is
+    `audited`, its counts per arrival day go to `arrival_audit`.
     """
     last_id = _last_sales_id(tx)
     is_fact = F.col("outcome") == "fact"
@@ -113,7 +114,14 @@ def load_lines(tx: Transaction, lines: DataFrame, latest_prices: bool = False) -
     reason = F.col("reason")
     routes = dict(zip(LINE_TABLES, (reason.isNull(), reason == "pending", reason != "pending")))
     written = tx.append_split(rows, "year", **routes)
-    highest_id, *sizes = written.agg(F.max("sales_id"), *map(F.count_if, routes.values())).first()
+    counters = {field.name: F.count_if(route) for field, route in zip(fields(LoadCounts), routes.values())}
+    days = written.groupBy(utc_day(F.col("arrived_at")).alias("arrival_date")).agg(
+        F.max("sales_id").alias("last_sales_id"), *(count.alias(name) for name, count in counters.items())
+    )
+    if audited:
+        tx.append(arrival_audit=days.withColumn("version", F.lit(tx.commit.version).cast("bigint")))
+        days = tx.added("arrival_audit")
+    highest_id, *sizes = days.coalesce(1).agg(F.max("last_sales_id"), *map(F.sum, counters)).fillna(0).first()
 
     counts = LoadCounts(*sizes)
     tx.commit.marks[_LAST_SALES_ID] = highest_id if counts.fact_lines else last_id

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.measures import total
-from tallyhouse.operators.calendar import ALL_DAYS, calendar_of, extend_calendar, time_dim
+from tallyhouse.operators.calendar import ALL_DAYS, calendar_of, extended_calendar, time_dim
 from tallyhouse.operators.dimensions import DIMENSIONS
 from tallyhouse.operators.star import AMOUNT, Star
 from tallyhouse.sources.tables import Source, open_tables, start_from
@@ -38,7 +38,7 @@ def sales_fact_compaction(spark: SparkSession, source: Source, target: str | Non
     with Warehouse(spark, target).transaction("compact sales_fact") as tx:
         tables = open_tables(spark, source)
         start_from(tx, tables, *(dim.table for dim in DIMENSIONS))
-        extend_calendar(tx, calendar_of(tables))
+        tx.append(**extended_calendar(tx, calendar_of(tables)))
         facts = tables["sales_fact"]
         days = time_dim(spark, calendar_of(tables)).select("date_id", "year")
         dated = facts.join(F.broadcast(days), "date_id", "left")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.operators.calendar import CALENDAR, FIRST_YEAR, LAST_YEAR, Period, extend_calendar
+from tallyhouse.operators.calendar import CALENDAR, FIRST_YEAR, LAST_YEAR, Period, extended_calendar
 from tallyhouse.operators.dimensions import (
     CUSTOMER,
     DIMENSIONS,
@@ -119,7 +119,7 @@ def rejected_line_redrive(
         _backfill(warehouse, tables, Period.of_years(first_year, last_year))
     with warehouse.transaction("retry rejected lines") as tx:
         merge_product_arrivals(tx, tables["product_arrivals"])
-        extend_calendar(tx, Period.of_years(first_year, max(last_year, extend_to)))
+        tx.append(**extended_calendar(tx, Period.of_years(first_year, max(last_year, extend_to))))
         retried = retry_rejected(tx)
     origin = F.struct(*schemas.ORIGIN.names).alias("origin")
     reasons = retried.select(origin, F.col("reason").alias("first_reason")).dropDuplicates(["origin"])

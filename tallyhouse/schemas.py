@@ -124,7 +124,7 @@ WAREHOUSE_TABLES = {
     "rejected_files": struct(file_id=ID, file_kind=TEXT, file_name=TEXT, reason=TEXT),
     # Tables that streams keep current.
     "arrival_audit": struct(
-        version=ID, arrival_date=DATE, fact_lines=COUNT, pending_lines=COUNT, rejected_lines=COUNT
+        version=ID, arrival_date=DATE, fact_lines=COUNT, pending_lines=COUNT, rejected_lines=COUNT, last_sales_id=ID
     ),
     "waiting_lines": _WAIT_LINES,
     "matched_lines": _WAIT_LINES,

@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.measures import total
 from tallyhouse.operators.calendar import CALENDAR, FIRST_YEAR, LAST_YEAR, Period
 from tallyhouse.operators.dimensions import merge_masters
-from tallyhouse.operators.facts import LINE_TABLES, load_lines, outcomes, retry_pending
+from tallyhouse.operators.facts import load_lines, retry_pending
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.star import AMOUNT, sum_by
 from tallyhouse.sources.tables import TableFolder
@@ -75,7 +74,7 @@ def stream_load_audit(
     load_feed(tables, warehouse, [follow_masters(tables, warehouse)], every)
 
     counts = ["fact_lines", "pending_lines", "rejected_lines"]
-    days = sum_by(warehouse["arrival_audit"].drop("version"), counts)
+    days = sum_by(warehouse["arrival_audit"].select("arrival_date", *counts), counts)
     # One row per day is left here, however many lines came.
     to_date = F.sum("fact_lines").over(Window.orderBy("arrival_date"))
     lines_in = F.expr(" + ".join(counts))
@@ -96,7 +95,7 @@ def load_feed(
     """
 
     def load(tx: Transaction, lines: DataFrame) -> None:
-        _load_and_audit(tx, lines)
+        load_lines(tx, lines, audited=True)
         derive(tx)
 
     def release() -> None:
@@ -124,15 +123,3 @@ def star_summary(stored: Snapshot) -> DataFrame:
         )
         for table in schemas.STAR_TABLES
     )
-
-
-def _load_and_audit(tx: Transaction, lines: DataFrame) -> None:
-    load_lines(tx, lines)
-    outcome = F.col("outcome")
-    days = outcomes(*map(tx.added, LINE_TABLES)).groupBy(utc_day(F.col("arrived_at")).alias("arrival_date"))
-    counts = days.agg(
-        F.count_if(outcome == "fact").alias("fact_lines"),
-        F.count_if(outcome == "pending").alias("pending_lines"),
-        F.count_if(~outcome.isin("fact", "pending")).alias("rejected_lines"),
-    )
-    tx.append(arrival_audit=counts.withColumn("version", F.lit(tx.commit.version).cast("bigint")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.functions.dates import month_id, utc_day, utc_hour
+from tallyhouse.functions.dates import utc_day, utc_hour
 from tallyhouse.functions.measures import mean
 from tallyhouse.functions.parsing import as_date
 from tallyhouse.operators.calendar import ALL_DAYS, CALENDAR, calendar_of
