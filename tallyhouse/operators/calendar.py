@@ -66,7 +66,10 @@ def extended_calendar(tx: Transaction, days: Period) -> dict[str, DataFrame]:
     if years == stored:
         return {}
     covered = time_dim(tx.spark, Period.of_years(*years))
-    return {"time_dim": covered.where(~F.col("year").between(*stored)) if stored else covered}
+    if stored:
+        return {"time_dim": covered.where(~F.col("year").between(*stored))}
+    tx.clear("time_dim")
+    return {"time_dim": covered}
 
 
 def _literal(day: date) -> Column:
