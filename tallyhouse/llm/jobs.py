@@ -18,7 +18,7 @@ from tallyhouse.llm.language import LanguageModel
 from tallyhouse.llm.mixing import mix_sources, word_count
 from tallyhouse.llm.neighbours import nearest_neighbours
 from tallyhouse.llm.pieces import PieceCodec, encode_documents
-from tallyhouse.llm.rows import among_ids
+from tallyhouse.llm.rows import among_ids, with_keys, without_keys
 from tallyhouse.llm.simhash import find_near_copies
 from tallyhouse.llm.token_files import LibraryTokenizer, TokenFiles
 from tallyhouse.llm.toxicity import ToxicityModel
@@ -62,14 +62,16 @@ def formatted_chats(records: DataFrame, template: ChatTemplate = ChatTemplate())
 def chat_digests(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Write the formatted chats, and digest each conversation's turns and masked text as read back from them.
 
-    A digest can't be made in parts, so this check, unlike the formatting, brings a conversation together.
+    A digest can't be made in parts, so this check, unlike the formatting, brings the parts of a
+    divided conversation together. All others are digested where they are read.
     """
-    written = materialize(formatted_chats(records, template))
-    masked = template.masked_text(F.col("formatted"), "loss_spans")
+    written = materialize(formatted_chats(records, template)).withColumn("chat", F.struct("conv_id"))
+    divided = materialize(written.groupBy("chat").count().where("count > 1").select("chat"))
+    masked, chars = template.masked_text(F.col("formatted"), "loss_spans"), F.length("formatted").cast("long")
     read = F.struct(F.isnull("part"), "part", template.parse("formatted").alias("turns"), masked.alias("masked"))
-    whole = written.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read)).alias("parts"), F.sum(F.length("formatted")).alias("formatted_chars")
-    )
+    by_chat = with_keys(written, divided, "chat").groupBy("conv_id")
+    gathered = by_chat.agg(F.sort_array(F.collect_list(read)).alias("parts"), F.sum(chars).alias("formatted_chars"))
+    whole = gathered.union(without_keys(written, divided, "chat").select("conv_id", F.array(read), chars))
     turns, learnt = F.flatten("parts.turns"), F.array_join("parts.masked", "")
     lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return whole.select(
