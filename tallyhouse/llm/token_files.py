@@ -42,19 +42,27 @@ from tallyhouse.sources.sizes import parallelism
 READ_TOKENS = 2**17
 # Positions find their file by an equi-join on stretches of this many ids.
 STRETCH_TOKENS = 2**22
-# The split pattern and the normalisers of word tokenizers that drop white space and set punctuation apart.
+# The split pattern, splitters and normalisers of word tokenizers that drop white space and set punctuation apart.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 WORD_NORMALISERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
+# Latin, Greek and Cyrillic, whose letters never combine with each other.
+SIMPLE_SCRIPTS = range(0x500)
 
 
 class LibraryTokenizer:
     """Any file of the tokenizers library, used without added special tokens, truncation or padding.
 
-    A word tokenizer is asked only once about each distinct word. Others get every whole text.
+    A word tokenizer certainly splits at white space and between an ASCII letter and punctuation. So it
+    is asked only once about each distinct word, and a word of plain letters goes straight to its model.
+    Other tokenizers get every whole text.
     """
 
     def __init__(self, tokenizer_file: str | os.PathLike):
@@ -70,11 +78,22 @@ class LibraryTokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        definition, model = json.loads(self._definition), tokenizer.model
+        cuts, spellings = np.zeros((256, 256), bool), {}
+        if _splits_words(definition):
+            cuts[:, list(b" \t\r\n")] = cuts[list(b"\t\r\n"), :] = True
+            cuts[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
+            spellings = _letter_spellings(tokenizer)
+        letters, respell = frozenset(spellings), str.maketrans(spellings)
 
-        def encode_all(texts: list[str]) -> Iterator[list[int]]:
-            return (encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        def encode_one(segment: str) -> list[int]:
+            word = segment.removeprefix(" ")
+            if word and letters.issuperset(word):
+                return [token.id for token in model.tokenize(word.translate(respell))]
+            return tokenizer.encode_batch_fast([segment], add_special_tokens=False)[0].ids
 
-        return SegmentEncoder(_word_cuts(json.loads(self._definition)), encode_all)
+        added = (token["content"] for token in definition["added_tokens"])
+        return SegmentEncoder(keep_together(cuts, added), partial(map, encode_one))
 
 
 @dataclass(frozen=True)
@@ -143,15 +162,23 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.LocalFileSystem(use_mmap=True) if isinstance(system, fs.LocalFileSystem) else system, path
 
 
-def _word_cuts(definition: dict) -> np.ndarray:
-    """Where a word tokenizer certainly splits: at white space, and between an ASCII letter and punctuation."""
-    cuts = np.zeros((256, 256), bool)
-    word_split = {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True}
-    splits = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
-    if splits[:1] == [word_split] and (definition["normalizer"] or {}).get("normalizers") == WORD_NORMALISERS:
-        cuts[:, list(b" \t\r\n")] = cuts[list(b"\t\r\n"), :] = True
-        cuts[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
-    return keep_together(cuts, (token["content"] for token in definition["added_tokens"]))
+def _splits_words(definition: dict) -> bool:
+    """Whether a run of letters is always one word for the model, whatever stands around it."""
+    return (
+        (definition["pre_tokenizer"] or {}).get("pretokenizers") == WORD_SPLITTERS
+        and (definition["normalizer"] or {}).get("normalizers") == WORD_NORMALISERS
+        and not any(token["normalized"] or token["content"].strip().isalpha() for token in definition["added_tokens"])
+    )
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """What the tokenizer hands its model for each letter that it treats alike in every word."""
+    normalised = {letter: tokenizer.normalizer.normalize_str(letter) for letter in map(chr, SIMPLE_SCRIPTS)}
+    return {
+        letter: tokenizer.pre_tokenizer.pre_tokenize_str(form)[0][0]
+        for letter, form in normalised.items()
+        if letter.isalpha() and form.isalpha()
+    }
 
 
 def _write_files(

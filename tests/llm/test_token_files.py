@@ -83,6 +83,13 @@ def test_segments_give_the_ids_of_the_whole_text(either_tokenizer, parts):
     assert ours.encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_simple_scripts_get_the_ids_of_the_library(either_tokenizer):
+    ours, library = either_tokenizer
+    characters, dice = list(map(chr, range(0x500))), np.random.default_rng(0)
+    text = " ".join(characters + ["".join(word) for word in dice.choice(characters, (5000, 3))])
+    assert ours.encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_odd_rows_are_written_in_order(odd_documents, tokenizer, tmp_path):
     rows = odd_documents.orderBy("doc_id", F.xxhash64("text")).select("doc_id", "text").collect()
     ids = library_ids(row.text for row in rows)
