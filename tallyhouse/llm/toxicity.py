@@ -1,22 +1,24 @@
 """Toxicity by compression distance: does text compress better with a toxic or an ordinary dictionary?
 
-Two steps make that difference tell. Every word is replaced by a fixed-length code before
-compression, so that a dictionary matches whole words and not chance fragments. And each dictionary
-is trained on its own texts without the words that both kinds use alike, so that it isn't spent on
-the common language.
+Two steps make that difference tell. Every word is replaced by fixed-length codes of itself and of
+its stem before compression, so that a dictionary matches words and their other forms, not chance
+fragments. And each dictionary is trained on its own texts without the words that both kinds use
+alike, so that it isn't spent on the common language.
 
 A text is cut into windows. A window is flagged if the toxic dictionary saves at least a threshold
-of bytes on it. The threshold, and the score for so many flags among so many windows, are calibrated
-on labelled texts that the dictionaries at hand have not seen.
+of bytes on it. A text is judged as a whole and by its worst passage, so clean text around a toxic
+passage doesn't hide it. The threshold and the score are calibrated on labelled texts that the
+dictionaries at hand have not seen.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import compress
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,9 @@ from tallyhouse.llm.tasks import offsets_of, slices, sums_between, text_function
 from tallyhouse.llm.words import split_words
 
 WINDOW_WORDS = 16
+# A word's stem is its first letters, which needs no rules of any language. Each of the two has a code of 8 bytes.
+STEM_LETTERS = 6
+WORD_BYTES = 16
 # Zstandard stores a block as it is if too little is gained. Blank codes in front make every saving show.
 LEAD_CODES = 4
 DICTIONARY_BYTES = 2**17
@@ -56,7 +61,7 @@ class Dictionaries:
     def savings(self, texts: list[np.ndarray]) -> list[np.ndarray]:
         """For each window of each text, by how many bytes it is shorter under the toxic dictionary."""
         as_ordinary, as_toxic = _compressor(self.ordinary).compress, _compressor(self.toxic).compress
-        lead, step, savings = bytes(8 * LEAD_CODES), 8 * WINDOW_WORDS, []
+        lead, step, savings = bytes(8 * LEAD_CODES), WORD_BYTES * WINDOW_WORDS, []
         for coded in map(np.ndarray.tobytes, texts):
             windows = (lead + coded[first : first + step] for first in range(0, len(coded), step))
             savings.append(np.fromiter((len(as_ordinary(each)) - len(as_toxic(each)) for each in windows), np.int16))
@@ -79,15 +84,15 @@ class Calibration:
         for threshold in THRESHOLDS:
             flags, windows = _count_flags(savings, threshold)
             rates = tuple((flags[kind].sum() + 0.5) / (windows[kind].sum() + 1) for kind in (~is_toxic, is_toxic))
-            features = _features(flags, windows, rates)
+            features = _features(savings, threshold, rates)
             weights = _logistic_weights(features, is_toxic, emphasis)
             loss = emphasis @ np.logaddexp(0, np.where(is_toxic, -1, 1) * (features @ weights))
             fits.append((loss, cls(threshold, rates, weights)))
         return min(fits, key=lambda fit: fit[0])[1]
 
     def probabilities(self, savings: list[np.ndarray]) -> np.ndarray:
-        flags, windows = _count_flags(savings, self.threshold)
-        return np.where(windows > 0, _sigmoid(_features(flags, windows, self.rates) @ self.weights), 0.0)
+        has_words = [len(text) > 0 for text in savings]
+        return np.where(has_words, _sigmoid(_features(savings, self.threshold, self.rates) @ self.weights), 0.0)
 
 
 @dataclass(frozen=True)
@@ -123,7 +128,7 @@ class ToxicityModel:
         return cls(toxic_share, Dictionaries.train(texts, is_toxic), Calibration.fit(savings, is_toxic, toxic_share))
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
-        """The probability that a whole text is toxic; 0 for a null or blank one.
+        """The probability that a text is toxic, in whole or in part; 0 for a null or blank one.
 
         A model that saw only one kind of text, or none, gives every text the share of toxic labels.
         """
@@ -136,10 +141,15 @@ class ToxicityModel:
 
 
 def word_codes(texts: pa.Array) -> list[np.ndarray]:
-    """Each text as the 8-byte codes of its words, without punctuation."""
+    """Each text as the codes of its words, each followed by that of its stem, without punctuation."""
     words = split_words(texts, with_marks=False)
-    codes = np.fromiter(map(xxh3_64_intdigest, words.distinct.to_numpy(zero_copy_only=False)), np.uint64)
-    return np.split(codes[words.places], words.offsets[1:-1])
+    stems = pc.utf8_slice_codeunits(words.distinct.cast(pa.large_string()), 0, STEM_LETTERS).cast(pa.large_binary())
+    codes = np.column_stack([_hashes(words.distinct, seed=0), _hashes(stems, seed=1)])
+    return [text.ravel() for text in np.split(codes[words.places], words.offsets[1:-1])]
+
+
+def _hashes(strings: pa.Array, seed: int) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, strings.to_numpy(zero_copy_only=False), repeat(seed)), np.uint64)
 
 
 def _typical_parts(own: list[np.ndarray], other: list[np.ndarray]) -> list[bytes]:
@@ -182,11 +192,19 @@ def _count_flags(savings: list[np.ndarray], threshold: int) -> tuple[np.ndarray,
     return sums_between(np.concatenate(savings) >= threshold, offsets_of(windows)), windows
 
 
-def _features(flags: np.ndarray, windows: np.ndarray, rates: tuple[float, float]) -> np.ndarray:
-    """A constant, and the damped log likelihood ratio of the flags."""
+def _features(savings: list[np.ndarray], threshold: int, rates: tuple[float, float]) -> np.ndarray:
+    """A constant, and the damped log likelihood ratio of each text's flags."""
     ordinary, toxic = rates
-    ratio = flags * np.log(toxic / ordinary) + (windows - flags) * np.log((1 - toxic) / (1 - ordinary))
-    return np.column_stack([np.ones(len(flags)), np.arcsinh(ratio / DAMPING)])
+    flagged, unflagged = np.log(toxic / ordinary), np.log((1 - toxic) / (1 - ordinary))
+    ratios = np.array([_evidence(np.where(text >= threshold, flagged, unflagged)) for text in savings])
+    return np.column_stack([np.ones(len(ratios)), np.arcsinh(ratios / DAMPING)])
+
+
+def _evidence(ratios: np.ndarray) -> float:
+    """The sum over all windows or, if that is more, over the worst passage, less the cost of picking that one."""
+    running = np.append(0, ratios.cumsum())
+    passages = max(len(ratios) * (len(ratios) + 1) // 2, 1)
+    return max(running[-1], (running - np.minimum.accumulate(running)).max() - np.log(passages))
 
 
 def _logistic_weights(features: np.ndarray, outcomes: np.ndarray, emphasis: np.ndarray) -> np.ndarray:

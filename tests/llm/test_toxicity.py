@@ -43,6 +43,17 @@ def test_insults_are_found_wherever_they_stand(spark, model):
     assert min(found[0], found[1]) > 0.9 and max(found[2], found[3]) < 0.05
 
 
+def test_a_short_toxic_passage_is_not_hidden_by_a_long_text(spark, model):
+    book = " ".join([prose(1, 20_000), *map(insulting, range(1000, 1005)), prose(2, 20_000)])
+    found = dict(scores(spark, model, table(spark, enumerate([book, prose(1, 40_000)]))))
+    assert found[0] > 0.9 and found[1] < 0.05
+
+
+def test_an_unseen_form_of_an_insult_counts_but_a_shared_beginning_does_not(model):
+    inflected, similar = model.dictionaries.savings(word_codes(pa.array(["er snarferish an", "er snarfing an"])))
+    assert inflected[0] > similar[0] == 0
+
+
 def test_odd_rows(spark, model, odd_documents, no_documents):
     found = scores(spark, model, odd_documents)
     assert len(found) == len(ODD_ROWS) and all(0 <= score < 0.3 for _, score in found)
