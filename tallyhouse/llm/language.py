@@ -3,7 +3,8 @@
 Each language has a tree of byte contexts. A byte is coded in the longest context that has seen it,
 after an escape from every longer one (method C, with exclusions). Statistics are frozen, so a
 byte's cost depends only on the bytes just before it, and is worked out once per distinct n-gram of
-a slice. A text belongs to the language that codes it in the fewest bits.
+a slice. A text belongs to the language that codes it in the fewest bits. If even that takes far
+more than its plain bytes, it is in none of the learned languages.
 
 An n-gram is an integer whose lowest byte is the latest. Texts begin after zero bytes.
 """
@@ -34,6 +35,8 @@ from tallyhouse.llm.tasks import (
 UNDETERMINED = "und"
 MAX_ORDER = 6
 BYTE_VALUES = 256
+# What it costs to say that a text is in no learned language, so that a few odd bytes can't decide that.
+UNLEARNED_BITS = 64
 
 
 @dataclass(frozen=True)
@@ -113,7 +116,8 @@ class LanguageModel:
     def predict(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """A struct of the best `language` for a whole text and its posterior probability, `score`.
 
-        A tie goes to the first name. A null text, one without a letter, and any text if nothing was
+        A tie goes to the first name. A text in an unlearned script, or encoded data, gets the nearest
+        language with a score near 0. A null text, one without a letter, and any text if nothing was
         learned, is 'und' with score 0.
         """
         undetermined = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
@@ -134,7 +138,9 @@ class LanguageModel:
 
     def _best_languages(self, texts: pa.Array) -> pa.Array:
         lengths = self.code_lengths(texts)
-        score = 1 / np.exp2(lengths.min(axis=1, keepdims=True) - lengths).sum(axis=1)
+        rivals = np.column_stack([lengths, 8.0 * pc.binary_length(texts).to_numpy() + UNLEARNED_BITS])
+        odds = np.exp2(rivals.min(axis=1, keepdims=True) - rivals)
+        score = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
         language = pa.array(list(self.trees)).take(lengths.argmin(axis=1))
         return pa.StructArray.from_arrays([language, score], ["language", "score"])
 

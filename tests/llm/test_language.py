@@ -80,7 +80,16 @@ def test_odd_rows(spark, odd_documents):
     assert all(guess == lang and 0.99 < score <= 1 for _, lang, guess, score in found if lang)
     kept = keep_identified(odd_documents, model)
     assert kept.dtypes == odd_documents.dtypes
-    assert values(kept, "doc_id") == [doc_id for doc_id, _, guess, _ in found if guess != "und"]
+    assert values(kept, "doc_id") == [None, 3, 20, 21, 21, 22, 22]
+
+
+def test_text_in_no_learned_language_is_rejected_but_a_quotation_of_it_is_not(spark, model):
+    # Made up: sentences in two other scripts, and encoded data.
+    foreign = ["これは天気についての短い文です。", "Это простой текст о погоде.", "VGhpcyBpcyBtYWRlIHVwIGRhdGEu" * 3]
+    documents = table(spark, enumerate([*foreign, *(f"{prose(7, 200)} {text}" for text in foreign)]))
+    found = values(documents.withColumn("best", model.predict(spark)), "doc_id", "best.*")
+    assert all(guess in SYLLABLES and score < 0.01 for _, guess, score in found[:3])
+    assert values(keep_identified(documents, model), "doc_id") == [3, 4, 5]
 
 
 def test_nothing_is_identified_without_lessons(odd_documents, no_documents, model):

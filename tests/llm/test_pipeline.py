@@ -4,7 +4,7 @@ from collections import Counter
 
 import corpus_pipeline
 from tallyhouse.sources.scratch import materialize
-from tests.llm.corpus import ODD_TEXTS, prose, table
+from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, prose, table, with_clashing_columns
 from tests.rows import values
 
 
@@ -22,7 +22,8 @@ def test_every_stage_takes_effect(spark):
     clean = [(number, prose(number), "en", "big" if number < 90 else "small") for number in range(100)]
     long = prose(100, 2000)
     planted = [(100, "0 1 2 3"), (101, clean[0][1].upper()), (102, long), (103, f"{long} th")]
-    documents = table(spark, clean + [(*row, "en", "big") for row in planted])
+    unlabelled = [(104, "Это простой текст о погоде.", None, "big")]
+    documents = table(spark, clean + [(*row, "en", "big") for row in planted] + unlabelled)
     identified, distinct, dissimilar, mixed, encoded = after_each_stage(spark, documents)
     assert identified == [*range(100), 101, 102, 103]
     assert distinct == identified[1:]
@@ -31,10 +32,13 @@ def test_every_stage_takes_effect(spark):
     assert encoded == mixed
 
 
-def test_odd_rows(spark, odd_documents):
-    identified, distinct, dissimilar, mixed, encoded = after_each_stage(spark, odd_documents)
-    assert identified == [None, 3, *range(5, len(ODD_TEXTS)), 20, 21, 21, 22, 22]
-    assert distinct == dissimilar == [None, 3, *range(5, len(ODD_TEXTS)), 20, 21, 22, 22]
+def test_odd_rows(spark):
+    # The odd texts are taught as a language, so that they reach the later stages.
+    lesson = (30, " ".join(ODD_TEXTS[1:]), "odd", "web")
+    documents = with_clashing_columns(table(spark, [*ODD_ROWS, lesson]))
+    identified, distinct, dissimilar, mixed, encoded = after_each_stage(spark, documents)
+    assert identified == [None, 3, *range(5, len(ODD_TEXTS)), 20, 21, 21, 22, 22, 30]
+    assert distinct == dissimilar == [None, 3, *range(5, len(ODD_TEXTS)), 20, 21, 22, 22, 30]
     assert set(mixed) == set(dissimilar) and encoded == mixed
 
 
