@@ -19,8 +19,8 @@ from tallyhouse.sources.scratch import materialize
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that `lang` names, and keep the texts that are more likely in one of them than not.
 
-    Null and empty texts and those without a letter go. A document needs no `lang` of its own to
-    stay, but if none has one, nothing can be identified.
+    Null and empty texts go, as do those without a letter and those that no learned language can
+    compress. A document needs no `lang` of its own to stay, but if none has one, nothing can be identified.
     """
     return keep_identified(docs, LanguageModel.fit(docs))
 
