@@ -49,9 +49,9 @@ _YEARS = "calendar years"
 
 
 def calendar_of(tables: Tables) -> Period:
-    """The days of a warehouse's calendar. Tables from elsewhere have the default one."""
+    """The days of a warehouse's calendar. Tables from elsewhere have the default one, unless they name another."""
     years = tables.commit.marks.get(_YEARS) if isinstance(tables, Snapshot) else None
-    return Period.of_years(*years) if years else CALENDAR
+    return Period.of_years(*years) if years else getattr(tables, "calendar", CALENDAR)
 
 
 def extended_calendar(tx: Transaction, days: Period) -> dict[str, DataFrame]:

@@ -15,6 +15,7 @@ from tallyhouse.sources.tables import Source, open_tables
 from tallyhouse.sources.warehouse import Snapshot
 
 AMOUNT = "total_sales_amount"
+AMOUNT_COUNT = "amount_count"
 
 
 class Star:
@@ -68,6 +69,10 @@ class Star:
             facts = self.tables["sales_fact"]
         return facts.where(during.bounds(F.col("date_id"))).join(F.broadcast(time_dim(self.spark, during)), "date_id")
 
+    def amount_count(self) -> Column:
+        """How many amounts a fact stands for: one or none, unless the facts are sums already."""
+        return F.col(AMOUNT_COUNT) if AMOUNT_COUNT in self.facts().columns else F.isnotnull(AMOUNT).cast("int")
+
     def _dimensions(self, columns: Sequence[str]) -> dict[str, DataFrame]:
         return {
             dim.key: self.tables[dim.table].select(dim.key, *(name for name in dim.attributes if name in columns))

@@ -75,8 +75,8 @@ def recent_purchases_by_city_marital_status(
 
 def avg_purchase_by_stay_gender(spark: SparkSession, source: Source) -> DataFrame:
     """The mean amount of an order line, by gender and years lived in the current city."""
-    by = ["stay_in_current_city_years", "gender"]
-    totals = Star(spark, source).totals(by, spent=AMOUNT, amounts=F.isnotnull(AMOUNT).cast("int"))
+    star, by = Star(spark, source), ["stay_in_current_city_years", "gender"]
+    totals = star.totals(by, spent=AMOUNT, amounts=star.amount_count())
     average = mean(F.col("spent"), F.col("amounts"), schemas.MEAN_AMOUNT)
     return totals.select(*by, average.alias("avg_purchase")).orderBy(*by)
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import DIMENSIONS
 from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.star import Star
+from tallyhouse.operators.summaries import summarise
 from tallyhouse.plans import reports
 from tallyhouse.sources.tables import Source, TableFolder, open_tables
 from tallyhouse.sources.warehouse import Warehouse
@@ -33,18 +35,45 @@ REPORTS = [
     reports.store_quarterly_sales_view,
 ]
 
+# The reports that name no single customer or product, by the grain of the summary that answers them.
+SUMMED_REPORTS = {
+    ("customer_id", "product_id"): [
+        reports.purchases_by_gender_age_city,
+        reports.category_sales_by_occupation,
+        reports.top_occupations_per_category,
+        reports.avg_purchase_by_stay_gender,
+        reports.top_cities_per_category,
+    ],
+    ("customer_id", "date_id"): [
+        reports.quarterly_purchases_by_gender_age,
+        reports.recent_purchases_by_city_marital_status,
+        reports.weekend_weekday_sales_by_age,
+    ],
+    ("store_id", "supplier_id", "product_id", "date_id"): [
+        reports.category_monthly_growth,
+        reports.store_quarterly_growth,
+        reports.supplier_sales_by_store_category,
+        reports.store_supplier_monthly_volatility,
+        reports.store_quarterly_sales_view,
+    ],
+}
+
 
 def report_suite_run(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Run the twenty reports side by side on one state of the star, and publish all results together.
 
-    Each result becomes a table named after its report. Returns the number, name and row count of each.
+    Thirteen reports share one aggregation of the facts; only those about single products read them
+    again. Each result becomes a table named after its report. Returns the number, name and row count of each.
     """
     state = open_tables(spark, source)
     if isinstance(state, TableFolder):
         # A DataFrame keeps the files it listed, so a load that lands meanwhile changes no report.
         state = {table: state[table] for table in ("sales_fact", *(dim.table for dim in DIMENSIONS))}
+    sources = dict.fromkeys(REPORTS, state)
+    for grain, summary in summarise(Star(spark, state), SUMMED_REPORTS).items():
+        sources |= dict.fromkeys(SUMMED_REPORTS[grain], summary)
     with Warehouse(spark, target).transaction("run reports") as tx:
-        tx.replace(**{report.__name__: report(spark, state) for report in dict.fromkeys(REPORTS)})
+        tx.replace(**{report.__name__: report(spark, tables) for report, tables in sources.items()})
 
     sizes = (
         tx[report.__name__].agg(
