@@ -5,7 +5,17 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.plans import customer_history, dimension_loads, input_checks, marts, reports, warehouse_checks
+from tallyhouse.plans import (
+    affinity,
+    customer_history,
+    dimension_loads,
+    exports,
+    fact_loads,
+    input_checks,
+    marts,
+    reports,
+    warehouse_checks,
+)
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.bounded_wait import stream_bounded_customer_wait
 from tests.rows import at, customer, deliver, fact, line, product, values
@@ -46,6 +56,41 @@ def shop(tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def catalogue(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("catalogue"))
+    deliver(
+        folder,
+        product_master=[
+            product(1),
+            product(2, "a", store_id="02", supplier_id="2"),
+            product(3, price="0.125", product_category=None, store_id=" 1", store_name="", supplier_name="Renamed"),
+            product(4, price="x", product_category="Lost", store_name="Lost", supplier_name="Lost"),
+        ],
+        customer_master=[customer(1)],
+        transaction_feed=[
+            line(1),
+            line(2),
+            line(3, order_date="2020-3-7", quantity="3"),
+            line(4, order_date="2019-03-02"),
+            line(5, "8"),
+        ],
+        product_dim=[{"product_id": "A", "product_category": "Old"}],
+        store_dim=[{"store_id": 1, "store_name": "South"}],
+        supplier_dim=[{"supplier_id": 9, "supplier_name": "Gone"}],
+    )
+    return folder
+
+
+@pytest.fixture(scope="module")
+def ten_orders(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("orders"))
+    orders = [*enumerate(["ABC"] * 5 + ["ABA", "AD", "AD", "B", "B"]), (None, "AD")]
+    items = [(order_id, key) for order_id, basket in orders for key in basket]
+    deliver(folder, sales_fact=[fact(number, "1", key, order_id=order) for number, (order, key) in enumerate(items)])
+    return folder
+
+
 def test_unreadable_fields(spark, shop):
     assert values(input_checks.parse_error_report(spark, shop)) == [
         ("customer_master", 3, "customer_id", " "),
@@ -147,3 +192,102 @@ def test_the_bounded_wait_quarantines_malformed_lines(spark, shop, target):
     assert values(stream_bounded_customer_wait(spark, shop, target), "status") == ["expired"] * 3
     malformed = Warehouse(spark, target)["malformed_lines"]
     assert values(malformed, "line_no", "reason", "raw.customer_id") == [(10, "parse:quantity", "1")]
+
+
+def test_a_customers_first_row_wins(spark, shop):
+    assert values(dimension_loads.customer_dim_load(spark, shop)) == [(1, "M", "25-34", "Cook", "A", 4, 0)]
+
+
+@pytest.mark.parametrize(
+    "job, expected",
+    [
+        (dimension_loads.product_dim_load, [("A", None), ("a", "Toys")]),
+        (dimension_loads.store_dim_load, [(1, ""), (2, "North")]),
+        (dimension_loads.supplier_dim_load, [(1, "Renamed"), (2, "Maker")]),
+    ],
+)
+def test_the_last_well_formed_product_row_wins(spark, catalogue, job, expected):
+    assert values(job(spark, catalogue)) == expected
+
+
+def test_a_merge_inserts_only_absent_keys(spark, catalogue):
+    assert values(dimension_loads.product_side_dims_merge(spark, catalogue)) == [
+        ("product_dim", "A", "Old", False),
+        ("product_dim", "a", "Toys", True),
+        ("store_dim", "1", "South", False),
+        ("store_dim", "2", "North", True),
+        ("supplier_dim", "1", "Renamed", True),
+        ("supplier_dim", "2", "Maker", True),
+        ("supplier_dim", "9", "Gone", False),
+    ]
+
+
+def test_lines_are_rounded_before_they_are_ranked(spark, catalogue):
+    assert values(fact_loads.feed_to_top_products(spark, catalogue)) == [
+        ("A", None, 3, "Weekday", Decimal("0.26")),
+        ("A", None, 3, "Weekend", Decimal("0.38")),
+    ]
+
+
+def test_each_level_of_the_drilldown_adds_up(spark, shop):
+    assert values(marts.category_calendar_drilldown(spark, shop)) == [
+        (None, "all", None, None, None, 113, 7),
+        (None, "month", 2019, "Fall", 12, 3, 3),
+        (None, "month", 2020, "Spring", 6, 100, 2),
+        (None, "month", 2020, "Winter", 3, 10, 2),
+        (None, "season", 2019, "Fall", None, 3, 3),
+        (None, "season", 2020, "Spring", None, 100, 2),
+        (None, "season", 2020, "Winter", None, 10, 2),
+        (None, "year", 2019, None, None, 3, 3),
+        (None, "year", 2020, None, None, 110, 4),
+    ]
+
+
+def test_subtotals_grow_over_subtotals(spark, shop):
+    years = [(2019, 3, None), (2020, 110, Decimal("3566.67"))]
+    expected = [(1, supplier, *year) for supplier in (None, 1) for year in years]
+    assert values(marts.yearly_store_supplier_trend(spark, shop)) == expected
+
+
+def test_shares_keep_their_sign(spark, source):
+    deliver(
+        source,
+        store_dim=[{"store_id": 1}],
+        supplier_dim=[{"supplier_id": key} for key in (1, 2)],
+        product_dim=[{"product_id": key} for key in "AB"],
+        sales_fact=[fact(1), fact(2, "3", "B", date_id=0), fact(3, "-1", supplier_id=2), fact(4, "9", "unknown")],
+    )
+    assert values(marts.product_share_of_store(spark, source)) == [
+        (1, 1, "A", 1, Decimal("33.3333"), Decimal("133.3333")),
+        (1, 1, "B", 3, 100, Decimal("133.3333")),
+        (1, 2, "A", -1, Decimal("-33.3333"), Decimal("-33.3333")),
+    ]
+
+
+def test_the_export_has_every_matched_fact_with_all_attributes(spark, shop):
+    exported = values(exports.wide_sales_export(spark, shop))
+    day, buyer = (date(2020, 3, 2), 2020, "Q1", "Weekday"), (1, "F", "25-34", "Cook", "A", 4, 0)
+    assert [row[0] for row in exported] == [1, 2, 3, 4, 5, 6]
+    assert exported[3] == (4, 1, *day, *buyer, "A", None, 1, "South", 1, "Maker", 2, 10, 10)
+
+
+def test_pair_rules(spark, ten_orders):
+    measures = [f"round({name}, 6)" for name in ("support", "confidence", "lift")]
+    rules = affinity.product_pair_rules(spark, ten_orders)
+    assert values(rules, "product_id", "other_product_id", "pair_orders", *measures) == [
+        ("A", "B", 6, 0.6, 0.75, 0.9375),
+        ("A", "C", 5, 0.5, 0.625, 1.25),
+        ("B", "A", 6, 0.6, 0.75, 0.9375),
+        ("B", "C", 5, 0.5, 0.625, 1.25),
+        ("C", "A", 5, 0.5, 1, 1.25),
+        ("C", "B", 5, 0.5, 1, 1.25),
+    ]
+
+
+def test_frequent_sets(spark, ten_orders):
+    assert values(affinity.frequent_product_sets(spark, ten_orders)) == [
+        ("A", "B", None, None, 2, 6),
+        ("A", "B", "C", None, 3, 5),
+        ("A", "C", None, None, 2, 5),
+        ("B", "C", None, None, 2, 5),
+    ]
