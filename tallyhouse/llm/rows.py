@@ -12,7 +12,7 @@ from tallyhouse.sources.sizes import fits_broadcast
 
 # The 64-bit words of a sieve, which bound its broadcast to 16 MB of data.
 SIEVE_WORDS = 2**20
-# Enough for a full sample even if most texts are copies.
+# Enough for a full sample, however unevenly the sizes of the texts fall.
 SHARES_IN_FRONT = 8
 
 
@@ -114,17 +114,18 @@ def text_key() -> Column:
 def training_sample(documents: DataFrame, labelled: DataFrame, max_bytes: int) -> DataFrame:
     """Distinct whole `text`s with their `label`, at most `max_bytes` in all and an equal share for each label.
 
-    `labelled` pairs a `label` with a `text_key`. Texts are drawn in the order of their hash. Null
-    labels, null and empty texts, and texts larger than a whole share are not drawn.
+    `labelled` pairs a `label` with a `text_key`. Texts are drawn in the order of their hash, so copies
+    change nothing. Null labels, null and empty texts, and texts larger than a whole share are not drawn.
     """
-    offers = materialize(labelled.where("label IS NOT NULL AND text_key.size > 0").select("label", "text_key"))
     size = F.col("text_key.size")
+    offers = materialize(labelled.where(F.isnotnull("label") & (size > 0)).select("label", "text_key").distinct())
+    share = max_bytes // max(offers.select("label").distinct().count(), 1)
+    offers = offers.where(size <= share)
     totals = materialize(offers.groupBy("label").agg(F.sum(size).alias("total")))
-    share = max_bytes // max(totals.count(), 1)
     # Only the texts at the front of that order, a few shares' worth, go on to a label's one window.
     way_in = F.col("text_key.hash") / 2.0**64 + 0.5
-    front = lookup(offers, label=totals).where((way_in * F.col("total") <= SHARES_IN_FRONT * share) & (size <= share))
-    placed = front.distinct().withColumn("before", total_before(size, ["label"], ["text_key"]))
+    front = lookup(offers, label=totals).where(way_in * F.col("total") <= SHARES_IN_FRONT * share)
+    placed = front.withColumn("before", total_before(size, ["label"], ["text_key"]))
     chosen = materialize(placed.where(F.col("before") + size <= share).select("text_key", "label"))
     texts = documents.select(text_key(), whole_text().alias("text"))
     return with_keys(texts, chosen, "text_key").select("label", "text").distinct()

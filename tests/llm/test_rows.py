@@ -32,3 +32,12 @@ def test_a_sample_keeps_its_bound_and_takes_whole_distinct_texts(spark):
     sizes = Counter(label for text, label in drawn for _ in text)
     assert len(set(drawn)) == len(drawn) and set(drawn) <= set(texts)
     assert 4400 < sizes["common"] <= 5000 and sizes["rare"] == 5
+
+
+def test_neither_copies_nor_huge_texts_crowd_others_out_of_the_sample(spark):
+    texts = [(prose(seed), "flooded") for seed in range(5)] + [(prose(5), "only copies"), (prose(6), "books")]
+    books = [(prose(seed, 1000), "books") for seed in range(200)]
+    copies = F.explode(F.sequence(F.lit(1), F.when(F.col("doc_id").isin(4, 5), 20_000).otherwise(1)))
+    documents = table(spark, [(number, *row) for number, row in enumerate(texts + books)]).withColumn("copy", copies)
+    labelled = documents.select(F.col("lang").alias("label"), rows.text_key())
+    assert values(rows.training_sample(documents, labelled, 10_000), "text", "label") == sorted(texts)
