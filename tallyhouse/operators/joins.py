@@ -7,8 +7,9 @@ large they are shuffled, with the hot keys salted.
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.sizes import fits_broadcast, parallelism
@@ -20,6 +21,10 @@ CHANCE_REPEATS = 2
 # How many keys a sketch tracks for each that it reports, and the most that Spark lets it track.
 SKETCH_SLACK = 16
 SKETCH_CAPACITY = 1_000_000
+# More keys than this touch most pages of a file anyway.
+MAX_SOUGHT_KEYS = 250
+# Of a longer IN list, Parquet compares only the least and the greatest value with its statistics.
+KEYS_PER_LIST = 10
 
 Key = tuple[str, ...]
 
@@ -41,6 +46,18 @@ def narrowed(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
     return table.join(F.broadcast(rows.select(*key).distinct()), list(key), "left_semi")
 
 
+def seek(rows: DataFrame, key: str) -> Column:
+    """A filter by which a scan of files sorted by `key` opens only the pages that have the keys of these rows.
+
+    If there are too many keys for that to pay, all rows pass. So it precedes a join and never replaces it.
+    """
+    keys = [value for (value,) in rows.select(key).distinct().head(MAX_SOUGHT_KEYS + 1)]
+    if len(keys) > MAX_SOUGHT_KEYS:
+        return F.lit(True)
+    lists = (keys[first : first + KEYS_PER_LIST] for first in range(0, len(keys), KEYS_PER_LIST))
+    return reduce(or_, map(F.col(key).isin, lists), F.lit(False))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, list[int]]:
     """Per key, the hashes of the values, null included, that would fill half a shuffle partition by themselves.
 

@@ -153,6 +153,15 @@ WAREHOUSE_TABLES = {
     ),
 }
 
+# The files of these tables are sorted by a column, so that a small batch can seek its keys instead of scanning.
+SORT_KEYS = {
+    "product_day_totals": "product_id",
+    "spike_alert_changes": "product_id",
+    "order_products": "order_id",
+    "pair_tallies": "product_a",
+    "product_pair_changes": "product_a",
+}
+
 STAR_TABLES = ("customer_dim", "product_dim", "store_dim", "supplier_dim", "time_dim", "sales_fact")
 
 # Widths, in characters, of the text columns in a relational copy of the dimensions.

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.schemas import WAREHOUSE_TABLES
+from tallyhouse.schemas import SORT_KEYS, WAREHOUSE_TABLES
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.scratch import new_folder
 from tallyhouse.sources.sizes import SPLIT_BYTES, batch_bytes, estimated_bytes
@@ -166,7 +166,7 @@ class Transaction(Snapshot):
             latest = folders[-FOLD_AFTER:]
             if len(latest) == FOLD_AFTER and estimated_bytes(self.read(table, latest)) <= small:
                 folded = f"{self.new_folder(table + '.folded' * (times + 1))}/{partition}".rstrip("/")
-                combine(self.read(table, latest)).hint("rebalance").write.parquet(self.warehouse.path(folded))
+                self._write_to(folded, table, combine(self.read(table, latest)).hint("rebalance"))
                 self.commit.folders[table] = [*(other for other in self.folders(table) if other not in latest), folded]
 
     def replace_partitions(
@@ -188,9 +188,14 @@ class Transaction(Snapshot):
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         folder = self.new_folder(name)
-        rows.write.parquet(self.warehouse.path(folder), partitionBy=list(partition_by) or None)
+        self._write_to(folder, name, rows, *partition_by)
         return folder
 
+    def _write_to(self, folder: str, table: str, rows: DataFrame, *partition_by: str) -> None:
+        if table in SORT_KEYS:
+            rows = rows.sortWithinPartitions(*partition_by, SORT_KEYS[table])
+        rows.write.parquet(self.warehouse.path(folder), partitionBy=list(partition_by) or None)
+
     def _parts(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in self.warehouse.files.names(self.warehouse.path(folder))]
 

@@ -16,7 +16,7 @@ from tallyhouse.functions.measures import mean
 from tallyhouse.functions.parsing import as_date
 from tallyhouse.operators.calendar import ALL_DAYS, CALENDAR, calendar_of
 from tallyhouse.operators.facts import store_sales, triage, unseen_facts
-from tallyhouse.operators.joins import lookup_on
+from tallyhouse.operators.joins import lookup_on, seek
 from tallyhouse.operators.merges import (
     changes_between,
     current_rows,
@@ -139,10 +139,10 @@ def update_alerts(tx: Transaction, facts: DataFrame, products: DataFrame, factor
     added = materialize(star.totals(["product_id", "full_date", "year"], ALL_DAYS, daily_sales=AMOUNT))
     tx.append_partitions("product_day_totals", added, "year")
     touched = materialize(added.select("product_id", "year").distinct())
-    years = touched.agg(F.collect_set("year")).first()[0]
+    years, sought = touched.agg(F.collect_set("year")).first()[0], seek(touched, "product_id")
 
     def touched_rows(table: str) -> DataFrame:
-        rows = tx.partitions(table, "year", years).withColumn("year", F.year("full_date"))
+        rows = tx.partitions(table, "year", years).where(sought).withColumn("year", F.year("full_date"))
         return lookup_on(rows, touched, *touched.columns, how="left_semi")
 
     sum_days = partial(sum_by, measures=["daily_sales"])

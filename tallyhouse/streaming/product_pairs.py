@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, seek
 from tallyhouse.operators.merges import changes_between, current_rows, net_changes
 from tallyhouse.operators.pairs import ITEM, PAIR, add_bulk_orders, regular_pair_counts, split_orders, sum_pairs
 from tallyhouse.plans.affinity import MIN_PAIR_ORDERS
@@ -61,7 +61,7 @@ def _shelf() -> Column:
 def _earlier_items(tx: Transaction, items: DataFrame) -> DataFrame:
     """What is stored for the orders of a batch. Order ids tend to rise with time, so few partitions are opened."""
     nearby = tx.partitions("order_products", "shelf", items.agg(F.collect_set(_shelf())).first()[0])
-    return lookup(nearby, "left_semi", order_id=items.select("order_id").distinct())
+    return lookup(nearby.where(seek(items, "order_id")), "left_semi", order_id=items.select("order_id").distinct())
 
 
 def _tally(tx: Transaction, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -82,7 +82,10 @@ def _tally(tx: Transaction, before: DataFrame, after: DataFrame) -> DataFrame:
 def _publish(tx: Transaction, products: DataFrame, min_orders: int) -> None:
     """Count anew the pairs among these products, and log the differences from what was published."""
     both_sides = {side: products.toDF(side) for side in PAIR}
-    tallies, log = (lookup(tx[table], "left_semi", **both_sides) for table in ("pair_tallies", "product_pair_changes"))
+    sought = seek(both_sides["product_a"], "product_a")
+    tallies, log = (
+        lookup(tx[table].where(sought), "left_semi", **both_sides) for table in ("pair_tallies", "product_pair_changes")
+    )
     bulk = None
     if tx.folders("bulk_order_products"):
         bulk = lookup(tx["bulk_order_products"], "left_semi", product_id=products)

@@ -7,10 +7,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.as_of import as_of
-from tallyhouse.operators.joins import hot_keys, lookup
+from tallyhouse.operators.joins import MAX_SOUGHT_KEYS, hot_keys, lookup, seek
 from tallyhouse.operators.windows import number_rows
 from tallyhouse.plans import reports
 from tallyhouse.plans.suite import REPORTS
+from tallyhouse.sources import warehouse as warehouses
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.sizes import fits_broadcast
 from tallyhouse.sql_definitions import sql_definition
@@ -120,3 +121,26 @@ def test_large_dimensions_are_joined_after_aggregating(spark, odd_folder, plan,
 @pytest.mark.parametrize("report", dict.fromkeys(REPORTS))
 def test_reports_need_no_cross_join_and_no_python(spark, odd_folder, plan, report):
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan(report(spark, odd_folder)))
+
+
+@pytest.mark.parametrize("folds", [False, True])
+def test_few_keys_open_few_pages_of_a_long_history(spark, target, monkeypatch, folds):
+    monkeypatch.setattr(warehouses, "FOLD_AFTER", 2 if folds else 3)
+    history = spark.range(1_000_000).selectExpr("id * 7919 % 1000000 AS order_id", "'A' AS product_id", "0 AS shelf")
+    with warehouses.Warehouse(spark, target).transaction("history") as tx:
+        for half in range(2):
+            tx.append_partitions("order_products", history.where(f"order_id div 500000 = {half}"), "shelf")
+        tx.fold("order_products")
+    assert len(tx.folders("order_products")) == (1 if folds else 2)
+
+    both_ends = spark.range(-15, 15).selectExpr("pmod(id, 1000000) AS order_id")
+    found = tx["order_products"].where(seek(both_ends, "order_id"))
+    assert sorted(row.order_id for row in found.collect()) == values(both_ends)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 200_000
+
+
+def test_seeking_many_keys_loses_no_row_and_seeking_none_finds_none(spark):
+    stored = spark.range(1000)
+    counts = (0, MAX_SOUGHT_KEYS, MAX_SOUGHT_KEYS + 1)
+    assert [stored.where(seek(spark.range(count), "id")).count() for count in counts] == [0, MAX_SOUGHT_KEYS, 1000]
