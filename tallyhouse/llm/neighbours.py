@@ -4,6 +4,9 @@ Each block of queries meets each block of candidates in one task, tile by tile.
 int8 tiles gives every score to within a known error. Only pairs whose upper bound reaches a query's
 current last place are recomputed in double precision, so the search loses no neighbour. Heaps keep
 the best within a task, and merge the tasks' lists.
+
+No bound can tell copies of a vector apart. But ties go to the smaller id, so only the first few copies
+in a block can be anyone's neighbour, and the others need no score.
 """
 
 from __future__ import annotations
@@ -116,11 +119,22 @@ def _by_meeting(rows: DataFrame, meetings: Column) -> GroupedData:
     return copies.repartition(parallelism(rows.sparkSession), *key).groupBy(*key)
 
 
-def _tiles(block: pa.Table, tile_rows: int) -> list[Tile]:
-    """The block's rows by rising id."""
+def _by_rising_id(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The block's ids and the matrix of their vectors."""
     block = block.sort_by("vec_id")
-    ids = block["vec_id"].to_numpy()
-    vectors = block["embedding"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    return block["vec_id"].to_numpy(), block["embedding"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
+
+
+def _contenders(ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows but for those that lose to `k` earlier copies even if one more copy is the query itself."""
+    contents = vectors.view(f"V{vectors[0].nbytes}").ravel()
+    order = np.argsort(contents, kind="stable")
+    earlier, later = order[: -(k + 1)], order[k + 1 :]
+    beaten = later[contents[earlier] == contents[later]]
+    return np.delete(ids, beaten), np.delete(vectors, beaten, axis=0)
+
+
+def _tiles(ids: np.ndarray, vectors: np.ndarray, tile_rows: int) -> list[Tile]:
     cuts = range(tile_rows, len(ids), tile_rows)
     return list(map(Tile.quantise, np.split(ids, cuts), np.split(vectors, cuts)))
 
@@ -128,8 +142,8 @@ def _tiles(block: pa.Table, tile_rows: int) -> list[Tile]:
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     found = {}
     if len(queries) and len(candidates):
-        offered = _tiles(candidates, CANDIDATE_TILE)
-        for asking in _tiles(queries, QUERY_TILE):
+        offered = _tiles(*_contenders(*_by_rising_id(candidates), k), CANDIDATE_TILE)
+        for asking in _tiles(*_by_rising_id(queries), QUERY_TILE):
             heaps = [[] for _ in asking.ids]
             for tile in offered:
                 _offer_tile(asking, tile, heaps, k)

@@ -47,6 +47,16 @@ def test_no_neighbour_is_lost_among_copies_and_near_ties(spark, block_bytes):
     assert values(found) == brute_force(vectors, range(0, 12_000, 37), 10)
 
 
+def test_each_of_many_equal_vectors_finds_the_first_others(spark):
+    vectors = np.ones((300, 4), np.float32)
+    rows = table(spark, enumerate(vectors.tolist()), VECTORS)
+    # Ids that share a block, so that no other block can make up for a missing copy.
+    rows = rows.where(f"pmod(xxhash64(vec_id), {spark.sparkContext.defaultParallelism}) = 0")
+    ids = values(rows, "vec_id")
+    expected = [(own, other) for own in ids for other in [other for other in ids if other != own][:3]]
+    assert values(nearest_neighbours(rows, rows, 3), "query_id", "vec_id") == expected
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [1, math.inf], [-math.inf, 1]]
     usable = [(1, [1, 0]), (1, [1, 0]), (2, [-2, 0]), (2, [-3, 0]), (-(2**63), [0, 1]), (4, [1, 1, 1]), (None, [1, 1])]
