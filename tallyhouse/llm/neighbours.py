@@ -84,8 +84,8 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, block_
     spark = queries.sparkSession
     ship_library(spark)
     queries, candidates = _usable(queries), _usable(candidates)
-    # A place in a query's heap is a tuple of two Python numbers.
-    query_blocks = _blocks_needed(queries, block_bytes, row_bytes=128 * k)
+    # Every block of queries gets a copy of all candidates. A neighbour found takes a score and an id.
+    query_blocks = _blocks_needed(queries, block_bytes, row_bytes=16 * k)
     to_fill_cores = math.ceil(spark.sparkContext.defaultParallelism / query_blocks)
     candidate_blocks = max(_blocks_needed(candidates, block_bytes, row_bytes=48), to_fill_cores)
 
@@ -140,15 +140,15 @@ def _tiles(ids: np.ndarray, vectors: np.ndarray, tile_rows: int) -> list[Tile]:
 
 
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    found = {}
+    found = [_as_lists({})]
     if len(queries) and len(candidates):
         offered = _tiles(*_contenders(*_by_rising_id(candidates), k), CANDIDATE_TILE)
         for asking in _tiles(*_by_rising_id(queries), QUERY_TILE):
             heaps = [[] for _ in asking.ids]
             for tile in offered:
                 _offer_tile(asking, tile, heaps, k)
-            found.update(zip(asking.ids.tolist(), (sorted(heap, reverse=True) for heap in heaps)))
-    return _as_lists(found)
+            found.append(_as_lists(dict(zip(asking.ids.tolist(), (sorted(heap, reverse=True) for heap in heaps)))))
+    return pa.concat_tables(found).combine_chunks()
 
 
 def _offer_tile(asking: Tile, offered: Tile, heaps: list[list[tuple[float, int]]], k: int) -> None:
