@@ -59,6 +59,23 @@ def formatted_chats(records: DataFrame, template: ChatTemplate = ChatTemplate())
     return turns.withColumns(made).select("conv_id", "part", "layout", *made)
 
 
+def format_chat_files(spark: SparkSession, source: str) -> DataFrame:
+    """Format chats from files of JSON lines, whose layouts may differ from line to line.
+
+    Each line that is not blank gives its `file`, `layout`, `formatted` text and `loss_spans`. If it is
+    no JSON or fits no layout, the last three are null and `unread` holds the line.
+    """
+    template, lines = ChatTemplate(), spark.read.text(source).withColumn("file", F.col("_metadata.file_path"))
+    turns = canonical_turns(lines.where(F.col("value").rlike(r"\S")), F.try_parse_json("value"), ["file", "value"])
+    return turns.select(
+        "file",
+        "layout",
+        template.render("turns").alias("formatted"),
+        template.loss_spans("turns").alias("loss_spans"),
+        F.when(F.isnull("layout"), F.col("value")).alias("unread"),
+    )
+
+
 def chat_digests(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Write the formatted chats, and digest each conversation's turns and masked text as read back from them.
 

@@ -117,3 +117,17 @@ def test_odd_rows_are_read_back_in_order_without_python(spark, capsys, turns_per
 
 def test_no_conversations(spark):
     assert digests(table(spark, [], ROWS), 2).isEmpty()
+
+
+def test_files_of_mixed_layouts_are_formatted_and_bad_lines_kept(spark, tmp_path):
+    # The chats and the broken line are made up for the test.
+    lines = ['{"prompt": "Hi", "completion": "Yes"}', " ", '{"question": "Hi", "answer": "Yes"}', '{"prompt": ', "{}"]
+    (tmp_path / "chats.jsonl").write_text("\n".join(lines))
+    chats = jobs.format_chat_files(spark, str(tmp_path))
+    learnt = ChatTemplate().masked_text(F.col("formatted"), "loss_spans")
+    assert values(chats.select("layout", learnt, "unread", F.col("file").endswith("chats.jsonl"))) == [
+        (None, None, '{"prompt": ', True),
+        (None, None, "{}", True),
+        ("completion", "Yes", None, True),
+        ("question", "Yes", None, True),
+    ]
