@@ -31,7 +31,7 @@ from tallyhouse.sources.sizes import parallelism
 CODE_LIMIT = 127
 QUERY_TILE, CANDIDATE_TILE = 256, 2048
 # Added to each vector's relative error, to cover the rounding in the bounds themselves.
-ROUNDING_SLACK = 1e-9
+ROUNDING_SLACK = 1e-6
 LISTS = "query_id long, scores array<double>, vec_ids array<long>"
 
 
@@ -57,11 +57,24 @@ class Tile:
 
     def bounds(self, other: Tile) -> tuple[np.ndarray, np.ndarray]:
         """An estimate of every inner product with the other tile, and the most by which it can be wrong."""
-        # BLAS has no integer product, but floats hold these sums exactly.
-        exact_type = np.float32 if self.codes.shape[1] * CODE_LIMIT**2 < 2**24 else np.float64
-        products = self.codes.astype(exact_type) @ other.codes.astype(exact_type).T
-        own = np.column_stack([self.errors, self.lengths + self.errors])
-        return products * self.scales[:, None] * other.scales, own @ np.stack([other.lengths, other.errors])
+        estimates = self._products(other) * self.scales[:, None] * other.scales
+        return estimates, self._error_weights @ np.stack([other.lengths, other.errors])
+
+    def may_reach(self, other: Tile, needed: np.ndarray) -> np.ndarray:
+        """The pairs whose upper bound reaches the score `needed` in their row.
+
+        Most pairs fail even with the other tile's largest error, which takes one comparison with a
+        number for the whole row. Only the rest get bounds of their own.
+        """
+        products, weights, unit = self._products(other), self._error_weights, other.scales.max()
+        with np.errstate(over="ignore"):
+            least = (needed - weights @ [other.lengths.max(), other.errors.max()]) / self.scales / unit
+            reaches = products * (other.scales / unit).astype(products.dtype) >= least.astype(products.dtype)[:, None]
+        rows, columns = _places(reaches)
+        estimates = products[rows, columns] * self.scales[rows] * other.scales[columns]
+        errors = weights[rows, 0] * other.lengths[columns] + weights[rows, 1] * other.errors[columns]
+        reaches[rows, columns] = estimates + errors >= needed[rows]
+        return reaches
 
     def scores(self, other: Tile, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """Inner products of chosen pairs, summed from left to right so that equal vectors always tie."""
@@ -70,6 +83,16 @@ class Tile:
             scores += own[rows].astype(np.float64) * others[columns]
         return scores
 
+    def _products(self, other: Tile) -> np.ndarray:
+        # BLAS has no integer product, but floats hold these sums exactly.
+        exact_type = np.float32 if self.codes.shape[1] * CODE_LIMIT**2 < 2**24 else np.float64
+        return self.codes.astype(exact_type) @ other.codes.astype(exact_type).T
+
+    @property
+    def _error_weights(self) -> np.ndarray:
+        """What another vector's length and error each add to the error of an estimate."""
+        return np.column_stack([self.errors, self.lengths + self.errors])
+
 
 def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, block_bytes: int = 2**25) -> DataFrame:
     """Each query's `k` candidates with the largest inner product: `query_id`, `rank` from 1, `vec_id`, `score`.
@@ -153,16 +176,19 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 
 def _offer_tile(asking: Tile, offered: Tile, heaps: list[list[tuple[float, int]]], k: int) -> None:
     """Update each query's heap of (score, -id). Ids rise from tile to tile, so a tie never gets in."""
-    estimates, errors = asking.bounds(offered)
     _, own_rows, own_columns = np.intersect1d(asking.ids, offered.ids, assume_unique=True, return_indices=True)
-    estimates[own_rows, own_columns] = -np.inf
-    last_place = needed = np.array([heap[0][0] if len(heap) == k else -np.inf for heap in heaps])
+    last_place = np.array([heap[0][0] if len(heap) == k else -np.inf for heap in heaps])
     if len(offered.ids) > k and np.isneginf(last_place).any():
+        # Until a heap is full, the tile's own best lower bounds stand in for it.
+        estimates, errors = asking.bounds(offered)
+        estimates[own_rows, own_columns] = -np.inf
         needed = np.maximum(last_place, np.partition(estimates - errors, -k, axis=1)[:, -k])
-    survives = estimates + errors >= needed[:, None]
+        survives = estimates + errors >= needed[:, None]
+    else:
+        survives = asking.may_reach(offered, last_place)
     survives[own_rows, own_columns] = False
 
-    rows, columns = np.nonzero(survives)
+    rows, columns = _places(survives)
     scores = asking.scores(offered, rows, columns)
     better = scores > last_place[rows]
     entries = zip(scores[better].tolist(), (-vec_id for vec_id in offered.ids[columns[better]].tolist()))
@@ -170,6 +196,11 @@ def _offer_tile(asking: Tile, offered: Tile, heaps: list[list[tuple[float, int]]
         (heapq.heappush if len(heaps[row]) < k else heapq.heappushpop)(heaps[row], entry)
 
 
+def _places(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the marks. Where they are few, this is much faster than `nonzero`."""
+    return np.divmod(np.flatnonzero(marks), marks.shape[1])
+
+
 def _merge_lists(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     found = {}

@@ -36,6 +36,17 @@ def test_the_error_bounds_hold_and_are_tight(dimensions):
     assert (errors < 0.03 * np.outer(tile.lengths, tile.lengths)).all()
 
 
+@pytest.mark.parametrize("dimensions", [1, 64, 1500])
+@pytest.mark.parametrize("magnitudes", [0, 30])
+def test_the_quick_bound_loses_no_pair_that_ties_or_wins(dimensions, magnitudes):
+    dice = np.random.default_rng(dimensions)
+    vectors = dice.normal(size=(100, dimensions)) * 10.0 ** dice.uniform(-magnitudes, magnitudes, (100, 1))
+    tile, exact = Tile.quantise(np.arange(100), vectors), vectors @ vectors.T
+    for needed in exact.T:
+        assert tile.may_reach(tile, needed)[exact >= needed[:, None]].all()
+    assert magnitudes or tile.may_reach(tile, np.quantile(exact, 0.9, axis=1)).mean() < 0.3
+
+
 @pytest.mark.parametrize("block_bytes", [2**25, 2**18])
 def test_no_neighbour_is_lost_among_copies_and_near_ties(spark, block_bytes):
     dice = np.random.default_rng(0)
