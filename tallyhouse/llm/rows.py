@@ -122,10 +122,10 @@ def training_sample(documents: DataFrame, labelled: DataFrame, max_bytes: int) -
     share = max_bytes // max(offers.select("label").distinct().count(), 1)
     offers = offers.where(size <= share)
     totals = materialize(offers.groupBy("label").agg(F.sum(size).alias("total")))
-    # Only the texts at the front of that order, a few shares' worth, go on to a label's one window.
+    # Only the texts at the front of that order, a few shares' worth, have to be sorted.
     way_in = F.col("text_key.hash") / 2.0**64 + 0.5
     front = lookup(offers, label=totals).where(way_in * F.col("total") <= SHARES_IN_FRONT * share)
-    placed = front.withColumn("before", total_before(size, ["label"], ["text_key"]))
+    placed = with_total_before(front.withColumn("size", size), ["label"], ["text_key"], "size", "before")
     chosen = materialize(placed.where(F.col("before") + size <= share).select("text_key", "label"))
     texts = documents.select(text_key(), whole_text().alias("text"))
     return with_keys(texts, chosen, "text_key").select("label", "text").distinct()
