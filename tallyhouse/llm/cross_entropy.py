@@ -5,10 +5,14 @@ the same vocabulary, order and Dirichlet smoothing, and the background's counts
 target's size. Each document is left out of the counts that score it, so none gains from having
 been seen.
 
-The counts grow with the corpus and are never in one place. Texts are turned into blocks of word
-ids. A block sends each of its distinct n-grams once, with its count, to the shard that owns it, so
+The vocabulary is every word of the target and of the documents, however rare or long. Words and
+longer n-grams are known by 64-bit hashes, odd and even ones, so no list of them is needed.
+
+The counts grow with the corpus and are never in one place. Texts are turned into blocks of hashed
+words. A block sends each of its distinct n-grams once, with its count, to the shard that owns it, so
 a hot n-gram costs one entry per block. A shard streams over what it gets twice, to add it up and
-to answer with the totals, and holds nothing but the totals of its own n-grams.
+to answer with the totals, and holds nothing but the totals of its own n-grams. A target text that
+is also a document is sent only as that, with counts for both models.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,43 +24,39 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from tallyhouse.llm.rows import row_key
+from tallyhouse.llm.rows import row_key, with_keys
 from tallyhouse.llm.tasks import map_batches, offsets_of, sums_between, text_slices, whole_text
 from tallyhouse.llm.words import split_words
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.sizes import parallelism
 
-# The boundary precedes and ends every text. No id is 0, so n-grams of different lengths have different keys.
-BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
-ID_BITS = 21
-MAX_WORD_BYTES = 48
+# The boundary precedes and ends every text. It is the empty word, which no text holds.
+BOUNDARY = np.uint64(xxh3_64_intdigest(b"") | 1).view(np.int64)
 ANSWERS_PER_BATCH = 256
-# The odd multiplier of Fibonacci hashing, which spreads keys over shards.
+# The odd multiplier of Fibonacci hashing.
 SPREAD = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
 class NgramSettings:
-    """The vocabulary has the words that make up `min_word_share` of the target, and occur there twice or more.
+    """`prior` is the weight, in tokens, of the next shorter model in each context.
 
-    So it has at most 1 / `min_word_share` entries. All other words are the one unknown word. `prior` is
-    the weight, in tokens, of the next shorter model in each context. The sizes of blocks and shards
-    bound a task's memory and change no result.
+    The sizes of blocks and shards bound a task's memory and change no result.
     """
 
     order: int = 2
-    min_word_share: float = 1e-6
     prior: float = 1000.0
     block_bytes: int = 2**21
     shard_grams: int = 2**21
 
     def __post_init__(self):
-        if not 1 <= self.order <= 63 // ID_BITS or self.min_word_share * 2 ** (ID_BITS - 1) < 1 or self.prior <= 0:
+        if self.order < 1 or self.prior <= 0:
             raise ValueError(f"impossible settings: {self}")
 
 
@@ -74,26 +74,28 @@ def cross_entropy_difference(
         rows.select(F.col("doc_id").cast("long"), "text").select(row_key(), whole_text().alias("text"))
         for rows in (documents, target)
     )
-    vocabulary = _vocabulary(target_texts, settings)
-    corpus_blocks, target_blocks = (_blocks(texts, vocabulary, settings) for texts in (corpus_texts, target_texts))
-    sizes = [blocks.agg(F.sum(F.size("rows")), F.sum("tokens")).fillna(0) for blocks in (target_blocks, corpus_blocks)]
-    texts, tokens = np.array([size.first() for size in sizes]).T
-    words = len(vocabulary) + FIRST_WORD - 1
-    most_grams = sum(min(int(tokens.sum()), words**length) for length in range(1, settings.order + 1))
-    models = _Models(settings, max(ceil(most_grams / settings.shard_grams), 1), words, texts, tokens)
-
-    tally = "shard long, block long, keys binary, counts binary"
+    corpus_blocks = _blocks(corpus_texts, settings)
+    listed, missing = _find_target(corpus_blocks, target_texts)
+    target_blocks = _blocks(with_keys(target_texts, missing, "row", "left_semi"), settings)
+
+    measures = F.sum(F.size("rows")), F.sum("tokens"), F.sum(F.size("words"))
+    outside, corpus = (np.array(blocks.agg(*measures).fillna(0).first()) for blocks in (target_blocks, corpus_blocks))
+    inside = listed.agg(F.sum("texts"), F.sum("tokens")).fillna(0).first()
+    texts, tokens = np.array([outside[:2] + inside, corpus[:2]]).T
+    _, all_tokens, most_words = (outside + corpus).tolist()
+    most_grams = sum(min(all_tokens, (most_words + 1) ** length) for length in range(1, settings.order + 1))
+    models = _Models(settings, max(ceil(most_grams / settings.shard_grams), 1), texts, tokens)
+
+    tasks, tally = parallelism(documents.sparkSession), "shard long, block long, keys binary, counts binary"
+    marked = corpus_blocks.repartition(tasks, "block").join(listed.select("block", "members"), "block", "left")
     told = map_batches(target_blocks.withColumn("block", F.lit(None).cast("long")).drop("rows"), models.tally, tally)
-    asked = map_batches(corpus_blocks.drop("rows"), models.tally, tally)
-    tasks = parallelism(documents.sparkSession)
+    asked = map_batches(marked, models.tally, tally)
     twice = told.union(asked).repartition(tasks, "shard").withColumn("is_question", F.explode(F.lit([False, True])))
     by_shard = twice.where("block IS NOT NULL OR NOT is_question").sortWithinPartitions("shard", "is_question")
-    answers = map_batches(by_shard, partial(_answer, settings.shard_grams), "shard long, block long, totals binary")
+    answer = "shard long, block long, words long, totals binary"
+    answers = map_batches(by_shard, partial(_answer, settings.shard_grams), answer)
 
-    places = corpus_blocks.select("block", F.posexplode("rows").alias("place", "row"))
-    members = places.join(target_blocks.select(F.explode("rows").alias("row")).distinct(), "row", "left_semi")
-    listed = materialize(members.groupBy("block").agg(F.collect_list("place").alias("members")))
-    by_block = corpus_blocks.repartition(tasks, "block").join(listed, "block", "left").groupBy("block")
+    by_block = marked.groupBy("block")
     scores = by_block.cogroup(answers.repartition(tasks, "block").groupBy("block")).applyInArrow(
         lambda block, totals: models.score(block, totals),
         "doc_id long, in_target boolean, n_tokens long, target_bits double, background_bits double",
@@ -101,34 +103,50 @@ def cross_entropy_difference(
     return scores.withColumn("difference", F.col("target_bits") - F.col("background_bits"))
 
 
-def _vocabulary(texts: DataFrame, settings: NgramSettings) -> pa.Array:
-    tallies = map_batches(texts.select("text"), _count_words, "word binary, count long")
-    counts = materialize(tallies.groupBy("word").agg(F.sum("count").alias("count")))
-    needed = max(settings.min_word_share * (counts.agg(F.sum("count")).first()[0] or 0), 2)
-    words = counts.where((F.col("count") >= needed) & (F.length("word") <= MAX_WORD_BYTES)).toArrow()
-    return words.sort_by([("count", "descending"), ("word", "ascending")])["word"].combine_chunks()
-
+def _find_target(blocks: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per block its `members` of the target and the `texts` and `tokens` that they stand for; and the missing rows.
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        words = split_words(batch["text"])
-        yield pa.record_batch({"word": words.distinct.cast(pa.binary()), "count": np.bincount(words.places)})
+    A member has a `place` in its block. The first copy of a row has all the `times` that it is in the target.
+    """
+    wanted = materialize(target.groupBy("row").count())
+    zipped = blocks.select("block", F.posexplode(F.arrays_zip("rows", "lengths")).alias("place", "text"))
+    places = materialize(zipped.selectExpr("block", "place", "text.rows AS row", "text.lengths AS tokens"))
+    spot = F.struct("block", "place")
+    firsts = materialize(wanted.join(places.groupBy("row").agg(F.min(spot).alias("first")), "row", "left"))
+    times = F.when(spot == F.col("first"), F.col("count")).otherwise(0)
+    by_block = lookup(places, row=firsts).groupBy("block")
+    listed = by_block.agg(
+        F.collect_list(F.struct("place", times.alias("times"))).alias("members"),
+        F.sum(times).alias("texts"),
+        F.sum(times * F.col("tokens")).alias("tokens"),
+    )
+    return materialize(listed), materialize(firsts.where(F.isnull("first")).select("row"))
 
 
-def _blocks(texts: DataFrame, vocabulary: pa.Array, settings: NgramSettings) -> DataFrame:
+def _blocks(texts: DataFrame, settings: NgramSettings) -> DataFrame:
     """Blocks are written down, so that their numbers and contents stay the same when a task is run again."""
-    encode = partial(_encode_blocks, vocabulary, settings.block_bytes)
-    schema = "rows array<struct<doc_id: long, text_hash: long>>, tokens long, lengths binary, ids binary"
+    encode, rows = partial(_encode_blocks, settings.block_bytes), "array<struct<doc_id: long, text_hash: long>>"
+    schema = f"rows {rows}, tokens long, lengths array<long>, words array<long>, ids binary"
     return materialize(map_batches(texts, encode, schema).withColumn("block", F.monotonically_increasing_id()))
 
 
-def _encode_blocks(vocabulary: pa.Array, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A block's `ids` count from 1 in `words`, the hashes of its own distinct words. Id 0 is the boundary."""
     for batch in text_slices(batches, size):
         words = split_words(batch["text"])
-        known = pc.index_in(words.distinct, value_set=vocabulary).fill_null(UNKNOWN - FIRST_WORD).to_numpy()
-        ids = np.insert((known + FIRST_WORD)[words.places], words.offsets[1:], BOUNDARY)
-        rows, lengths = pa.ListArray.from_arrays([0, len(batch)], batch["row"]), np.diff(words.offsets) + 1
-        yield pa.record_batch({"rows": rows, "tokens": [len(ids)], "lengths": [_pack(lengths)], "ids": [_pack(ids)]})
+        hashes = np.fromiter(map(xxh3_64_intdigest, words.distinct.to_numpy(zero_copy_only=False)), np.uint64) | 1
+        # Common words get small ids, which pack best.
+        by_count = np.argsort(-np.bincount(words.places), kind="stable")
+        ids = np.insert((np.argsort(by_count) + 1)[words.places], words.offsets[1:], 0)
+        yield pa.record_batch(
+            {
+                "rows": pa.ListArray.from_arrays([0, len(batch)], batch["row"]),
+                "tokens": [len(ids)],
+                "lengths": pa.ListArray.from_arrays([0, len(batch)], np.diff(words.offsets) + 1),
+                "words": pa.ListArray.from_arrays([0, len(hashes)], hashes[by_count].view(np.int64)),
+                "ids": [_pack(ids)],
+            }
+        )
 
 
 @dataclass(frozen=True)
@@ -137,40 +155,45 @@ class _Models:
 
     settings: NgramSettings
     shards: int
-    vocabulary_size: int
     texts: np.ndarray
     tokens: np.ndarray
 
     def tally(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each block's distinct n-grams and their counts, as one row per shard. Rising keys are sent as steps."""
+        """Each block's distinct n-grams and their counts, as a row for every shard. Rising keys are sent as steps."""
         for block in (block for batch in batches for block in batch.to_struct_array()):
-            keys, counts = np.unique(self._gram_keys(block), return_counts=True)
-            order, shards, cuts = self._deal(keys)
+            grams = self._gram_keys(block)
+            keys, occurrences = np.unique(grams, return_counts=True)
+            counts = np.outer([not block["block"].is_valid, block["block"].is_valid], occurrences)
+            if block["block"].is_valid:
+                times = np.repeat(_membership(block)[1], _lengths(block))
+                for at_order in grams[:, times > 0]:
+                    np.add.at(counts[0], np.searchsorted(keys, at_order), times[times > 0])
+            # Each shard owns an equal range of keys.
+            cuts = np.searchsorted(((keys >> 32) + 2**31) * self.shards >> 32, np.arange(1, self.shards))
             yield pa.record_batch(
                 {
-                    "shard": shards,
-                    "block": pa.repeat(block["block"], len(shards)),
-                    "keys": [_pack(np.diff(part, prepend=0)) for part in np.split(keys[order], cuts)],
-                    "counts": [_pack(part) for part in np.split(counts[order], cuts)],
+                    "shard": np.arange(self.shards),
+                    "block": pa.repeat(block["block"], self.shards),
+                    "keys": [_pack(np.diff(part, prepend=0)) for part in np.split(keys, cuts)],
+                    "counts": [_pack(part.ravel()) for part in np.split(counts, cuts, axis=1)],
                 }
             )
 
     def score(self, blocks: pa.Table, answers: pa.Table) -> pa.Table:
         """The losses of one block's documents, given the totals of its n-grams in the order they were sent."""
         (block,) = blocks.to_struct_array()
-        lengths = _unpack(block["lengths"].as_py())
+        lengths, vocabulary_size = _lengths(block), answers["words"].to_numpy().sum()
         offsets, owner = offsets_of(lengths), np.repeat(np.arange(len(lengths)), lengths)
         keys, places = np.unique(self._gram_keys(block), return_inverse=True)
-        totals = np.empty((2, len(keys)), np.int64)
         sent = [_unpack(answer.as_py()).reshape(2, -1) for answer in answers.sort_by("shard")["totals"]]
-        totals[:, self._deal(keys)[0]] = np.hstack(sent)
+        totals = np.hstack(sent)
         own_counts = [_occurrences(owner * len(keys) + at_order) for at_order in places]
 
-        in_target = np.isin(np.arange(len(lengths)), block["members"].as_py() or [])
+        in_target = _membership(block)[0]
         scores = {"doc_id": block["rows"].values.field("doc_id"), "in_target": in_target, "n_tokens": lengths}
         for model, (name, is_member) in enumerate({"target_bits": in_target[owner], "background_bits": 1}.items()):
             scale = self.tokens[0] / max(self.tokens[model], 1)
-            probability, prior = 1 / self.vocabulary_size, self.vocabulary_size
+            probability, prior = 1 / vocabulary_size, vocabulary_size
             contexts = self.tokens[model] - is_member * lengths[owner]
             for at_order, own in zip(places, own_counts):
                 counts = totals[model][at_order] - is_member * own
@@ -183,29 +206,44 @@ class _Models:
 
     def _gram_keys(self, block: pa.StructScalar) -> np.ndarray:
         """For each length of n-gram (row), the key of the one that ends at each token."""
-        ids, starts = _unpack(block["ids"].as_py()), offsets_of(_unpack(block["lengths"].as_py()))[:-1]
-        keys, before_text = [ids], BOUNDARY
+        words = np.append(BOUNDARY, block["words"].values.to_numpy())[_unpack(block["ids"].as_py())]
+        starts = offsets_of(_lengths(block))[:-1]
+        keys, before_text = [words], np.array([BOUNDARY])
         for _ in range(1, self.settings.order):
             contexts = np.roll(keys[-1], 1)
             contexts[starts] = before_text
-            keys.append(contexts << ID_BITS | ids)
-            before_text = before_text << ID_BITS | BOUNDARY
+            keys.append(_extended(contexts, words))
+            before_text = _extended(before_text, BOUNDARY)
         return np.stack(keys)
 
-    def _deal(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The order that sorts keys by shard, the shards that get any, and the cuts between them."""
-        owners = ((keys.view(np.uint64) * SPREAD >> 32) % self.shards).astype(np.min_scalar_type(self.shards))
-        order = np.argsort(owners, kind="stable")
-        shards, firsts = np.unique(owners[order], return_index=True)
-        return order, shards.astype(np.int64), firsts[1:]
+
+def _lengths(block: pa.StructScalar) -> np.ndarray:
+    return block["lengths"].values.to_numpy()
+
+
+def _membership(block: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each document of a block is in the target, and for how many of its rows it stands."""
+    in_target, times = np.zeros(len(block["lengths"]), bool), np.zeros(len(block["lengths"]), np.int64)
+    for member in block["members"].as_py() or []:
+        in_target[member["place"]], times[member["place"]] = True, member["times"]
+    return in_target, times
+
+
+def _extended(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The keys of n-grams that are one word longer. The context is scrambled, so that the order of words counts."""
+    mixed = contexts.view(np.uint64)
+    for _ in range(2):
+        mixed = (mixed ^ mixed >> 32) * SPREAD
+    return (mixed.view(np.int64) ^ words) & ~1
 
 
 def _answer(shard_grams: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Both models' totals for the n-grams that each block of documents sent to these shards."""
+    """Both models' totals for the n-grams that each block of documents sent, and how many `words` a shard owns."""
     rows = (row for batch in batches for row in batch.to_pylist())
     for (shard, is_question), tallies in groupby(rows, itemgetter("shard", "is_question")):
         if not is_question:
             keys, totals = _summed(tallies, shard_grams)
+            words = np.count_nonzero(keys & 1)
             continue
         while questions := list(islice(tallies, ANSWERS_PER_BATCH)):
             places = (np.searchsorted(keys, np.cumsum(_unpack(question["keys"]))) for question in questions)
@@ -213,16 +251,17 @@ def _answer(shard_grams: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
                 {
                     "shard": [shard] * len(questions),
                     "block": [question["block"] for question in questions],
+                    "words": [words] * len(questions),
                     "totals": [_pack(totals.take(asked, axis=1).ravel()) for asked in places],
                 }
             )
 
 
 def _summed(tallies: Iterable[dict], merge_after: int) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's sorted keys, and a row of their totals for each model. The target's tallies name no block."""
+    """A shard's sorted keys, and a row of their totals for each model."""
     parts, unmerged = [], 0
     for tally in tallies:
-        counts = np.outer([tally["block"] is None, tally["block"] is not None], _unpack(tally["counts"]))
+        counts = _unpack(tally["counts"]).reshape(2, -1)
         parts.append((np.cumsum(_unpack(tally["keys"])), counts))
         unmerged += counts.shape[1]
         if unmerged > merge_after:

@@ -21,24 +21,24 @@ def words(text):
     return re.findall(r"\w+|[^\w\s]+", (text or "").lower())
 
 
-def counted(rows, vocabulary, order):
+def counted(rows, order):
     """How often each token follows each context of fewer than `order` tokens."""
     counts = Counter()
     for _, text in rows:
-        tokens = ["<edge>"] * order + [word if word in vocabulary else "<unk>" for word in words(text)] + ["<edge>"]
+        tokens = ["<edge>"] * order + words(text) + ["<edge>"]
         counts.update(tuple(tokens[at - back : at + 1]) for at in range(order, len(tokens)) for back in range(order))
     return counts
 
 
 def mean_loss(row, rows, vocabulary, settings):
-    own = counted([row], vocabulary, settings.order)
-    counts = counted(rows, vocabulary, settings.order) - (own if row in rows else Counter())
+    own = counted([row], settings.order)
+    counts = counted(rows, settings.order) - (own if row in rows else Counter())
     scale = sum(len(words(text)) + 1 for _, text in TARGET) / sum(len(words(text)) + 1 for _, text in rows)
 
     def probability(gram):
         if not gram:
-            return 1 / (len(vocabulary) + 2)
-        prior = settings.prior if len(gram) > 1 else len(vocabulary) + 2
+            return 1 / (len(vocabulary) + 1)
+        prior = settings.prior if len(gram) > 1 else len(vocabulary) + 1
         context = sum(count for other, count in counts.items() if other[:-1] == gram[:-1])
         return (scale * counts[gram] + prior * probability(gram[1:])) / (scale * context + prior)
 
@@ -49,14 +49,12 @@ def mean_loss(row, rows, vocabulary, settings):
     "settings",
     [
         NgramSettings(),
-        NgramSettings(order=1, min_word_share=0.02),
+        NgramSettings(order=1),
         NgramSettings(order=3, prior=2.0, block_bytes=500, shard_grams=400),
     ],
 )
 def test_losses_equal_those_of_models_counted_without_the_document(spark, settings):
-    in_target = Counter(word for _, text in TARGET for word in words(text))
-    needed = max(2, settings.min_word_share * in_target.total())
-    vocabulary = {word for word, count in in_target.items() if count >= needed}
+    vocabulary = {word for _, text in TARGET + ROWS for word in words(text)}
     expected = []
     for row in sorted(ROWS, key=lambda row: row[0]):
         target, background = (mean_loss(row, rows, vocabulary, settings) for rows in (TARGET, ROWS))
@@ -64,6 +62,20 @@ def test_losses_equal_those_of_models_counted_without_the_document(spark, settin
     assert np.allclose(values(cross_entropy_difference(table(spark, ROWS), table(spark, TARGET), settings)), expected)
 
 
+@pytest.mark.parametrize("word, filler", [("rare", 3_000_000), ("long" * 20, 10)])
+def test_a_target_word_counts_however_rare_or_long(spark, word, filler):
+    target = table(spark, [(10, "a " * filler), (11, f"{word} {word}")])
+    documents = table(spark, [(0, word), (1, "other"), (2, "a a a")])
+    known, unseen, _ = values(cross_entropy_difference(documents, target), "doc_id", "target_bits")
+    assert known[1] < unseen[1] - 0.5
+
+
+def test_words_outside_the_target_are_told_apart(spark):
+    documents = table(spark, [(0, "common"), (1, "scarce"), (2, "common " * 50)])
+    common, scarce, _ = values(cross_entropy_difference(documents, table(spark, TARGET)), "doc_id", "difference")
+    assert common[1] > scarce[1] + 1
+
+
 def test_odd_rows(odd_documents):
     found = values(cross_entropy_difference(odd_documents, odd_documents.where("lang = 'en'")))
     assert len(found) == len(ODD_ROWS) and all(math.isfinite(row[-1]) for row in found)
