@@ -163,6 +163,18 @@ def test_a_heavy_buyer_still_gets_what_goes_with_their_purchases(spark, sell):
     assert recommend(spark, source)[0][0] == suggested
 
 
+@pytest.mark.parametrize("options", [{}, {"large_account": 25}])
+def test_recommendations_sum_the_votes_of_all_products_before_choosing(spark, sell, options):
+    dice = np.random.default_rng(0)
+    owns = dice.random((60, 80)) < dice.uniform(0.1, 0.6, (60, 1))
+    source = sell([fact(0, "1", f"P{product:02}", customer_id=int(key)) for key, product in np.argwhere(owns)])
+    votes = (owns.T * np.round(owns.sum(1) ** -0.5, 6)) @ owns
+    affinity = np.where(owns, -1, (owns / (owns.sum(0) + 20)) @ votes)
+    best = np.argsort(-affinity)[:, :5]
+    expected = [(key, rank + 1, f"P{product:02}") for (key, rank), product in np.ndenumerate(best)]
+    assert values(product_recommendations(spark, source, **options)) == expected
+
+
 def test_recommendations_beat_the_best_sellers(spark, data_dir, target):
     folder = f"{data_dir}/sf0.1"
     recommended, bought = recommend(spark, folder, target)
