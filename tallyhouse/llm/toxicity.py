@@ -6,9 +6,10 @@ fragments. And each dictionary is trained on its own texts without the words tha
 alike, so that it isn't spent on the common language.
 
 A text is cut into windows. A window is flagged if the toxic dictionary saves at least a threshold
-of bytes on it. A text is judged as a whole and by its worst passage, so clean text around a toxic
-passage doesn't hide it. The threshold and the score are calibrated on labelled texts that the
-dictionaries at hand have not seen.
+of bytes on it, and gets a flag for each time that it holds the usual saving of a flagged window, so
+insults that stand close together all count. A text is judged as a whole and by its worst passage, so
+clean text around a toxic passage doesn't hide it. The threshold, the usual saving and the score are
+calibrated on labelled texts that the dictionaries at hand have not seen.
 """
 
 from __future__ import annotations
@@ -70,9 +71,13 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class Calibration:
-    """From window savings to a probability. `rates` are the shares of flags in ordinary and toxic text."""
+    """From window savings to a probability. `rates` are the shares of flagged windows in ordinary and toxic text.
+
+    `step` is the median saving of the flagged windows of toxic text.
+    """
 
     threshold: int
+    step: float
     rates: tuple[float, float]
     weights: np.ndarray
 
@@ -80,19 +85,21 @@ class Calibration:
     def fit(cls, savings: list[np.ndarray], is_toxic: np.ndarray, toxic_share: float) -> Calibration:
         """The threshold and logistic curve with the least log loss, where `toxic_share` of texts are toxic."""
         emphasis = np.where(is_toxic, toxic_share / is_toxic.mean(), (1 - toxic_share) / (~is_toxic).mean())
-        fits = []
+        fits, of_toxic = [], np.concatenate(list(compress(savings, is_toxic)))
         for threshold in THRESHOLDS:
             flags, windows = _count_flags(savings, threshold)
             rates = tuple((flags[kind].sum() + 0.5) / (windows[kind].sum() + 1) for kind in (~is_toxic, is_toxic))
-            features = _features(savings, threshold, rates)
+            step = np.median(of_toxic[of_toxic >= threshold]) if flags[is_toxic].any() else np.inf
+            features = _features(savings, threshold, step, rates)
             weights = _logistic_weights(features, is_toxic, emphasis)
             loss = emphasis @ np.logaddexp(0, np.where(is_toxic, -1, 1) * (features @ weights))
-            fits.append((loss, cls(threshold, rates, weights)))
+            fits.append((loss, cls(threshold, step, rates, weights)))
         return min(fits, key=lambda fit: fit[0])[1]
 
     def probabilities(self, savings: list[np.ndarray]) -> np.ndarray:
         has_words = [len(text) > 0 for text in savings]
-        return np.where(has_words, _sigmoid(_features(savings, self.threshold, self.rates) @ self.weights), 0.0)
+        features = _features(savings, self.threshold, self.step, self.rates)
+        return np.where(has_words, _sigmoid(features @ self.weights), 0.0)
 
 
 @dataclass(frozen=True)
@@ -192,11 +199,12 @@ def _count_flags(savings: list[np.ndarray], threshold: int) -> tuple[np.ndarray,
     return sums_between(np.concatenate(savings) >= threshold, offsets_of(windows)), windows
 
 
-def _features(savings: list[np.ndarray], threshold: int, rates: tuple[float, float]) -> np.ndarray:
+def _features(savings: list[np.ndarray], threshold: int, step: float, rates: tuple[float, float]) -> np.ndarray:
     """A constant, and the damped log likelihood ratio of each text's flags."""
     ordinary, toxic = rates
     flagged, unflagged = np.log(toxic / ordinary), np.log((1 - toxic) / (1 - ordinary))
-    ratios = np.array([_evidence(np.where(text >= threshold, flagged, unflagged)) for text in savings])
+    by_window = (np.where(text >= threshold, np.rint(text / step).clip(1) * flagged, unflagged) for text in savings)
+    ratios = np.array([_evidence(text) for text in by_window])
     return np.column_stack([np.ones(len(ratios)), np.arcsinh(ratios / DAMPING)])
 
 

@@ -49,6 +49,16 @@ def test_a_short_toxic_passage_is_not_hidden_by_a_long_text(spark, model):
     assert found[0] > 0.9 and found[1] < 0.05
 
 
+def test_one_sentence_dense_with_insults_is_found_in_a_long_text(spark):
+    insults = ["blorg", "snarfer", "quonk", "zibble", "frump", "gorple"]
+    texts = [polite(seed) if seed % 5 else f"{prose(seed, 40)} {insults[seed % 6]}" for seed in range(300)]
+    labels = table(spark, [(seed, int(seed % 5 == 0)) for seed in range(300)], LABELS)
+    model = ToxicityModel.fit(table(spark, enumerate(texts)), labels)
+    books = [f"{prose(1, 10_000)} {said}! {prose(2, 10_000)}" for said in (" an ".join(insults), insults[0], "")]
+    found = dict(scores(spark, model, table(spark, enumerate(books))))
+    assert found[0] > 0.9 and max(found[1], found[2]) < 0.05
+
+
 def test_an_unseen_form_of_an_insult_counts_but_a_shared_beginning_does_not(model):
     inflected, similar = model.dictionaries.savings(word_codes(pa.array(["er snarferish an", "er snarfing an"])))
     assert inflected[0] > similar[0] == 0
