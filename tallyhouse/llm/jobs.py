@@ -109,9 +109,9 @@ def quality_likeness(spark: SparkSession, source: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
-    """One row for each draw of a document in a temperature mix as large as the corpus."""
-    sized = read_table(spark, source, "documents").select("doc_id", "source", word_count().alias("n_tokens"))
-    draws = mix_sources(materialize(sized), tokens=F.col("n_tokens")).draws
+    """A temperature mix as large as the corpus: one row, with its text, for each draw of a document, in order."""
+    sized = read_table(spark, source, "documents").select("doc_id", "source", "text", word_count().alias("n_tokens"))
+    draws = mix_sources(sized, tokens=F.col("n_tokens")).draws
     return draws.select("document.*", *draws.drop("document").columns)
 
 

@@ -3,7 +3,7 @@
 A source's weight is its share of all tokens raised to an exponent, normalised. Exponent 1 keeps the
 natural shares and 0 weighs all sources alike. The weights divide a token budget. A source fills its
 quota from hashed blocks of documents, in a new permutation for every epoch. Only rows that stand for
-blocks are sorted and summed, so no step gathers a source.
+blocks are summed, so no step gathers a source. One distributed sort of the draws interleaves the sources.
 """
 
 from __future__ import annotations
@@ -51,8 +51,8 @@ class MixTarget:
 class Mixture:
     """The `exponent`, the `sources` with their `tokens`, `weight` and `quota`, and the `draws`.
 
-    A draw has the whole input row as `document`, its source's `weight` and an `epoch` from 0. Sorted by
-    `progress` and `turn`, every stretch of draws that spans many blocks has the sources at their weights.
+    A draw has the whole input row as `document`, its source's `weight` and an `epoch` from 0. Draws are sorted
+    by `progress` and `turn`, so every stretch of them that spans many blocks has the sources at their weights.
     """
 
     exponent: float
@@ -61,7 +61,7 @@ class Mixture:
 
     @property
     def documents(self) -> DataFrame:
-        """Each document as often as it is drawn, with all its columns."""
+        """Each document as often as it is drawn, with all its columns, in the order of the draws."""
         return self.draws.select("document.*")
 
 
@@ -85,7 +85,7 @@ def mix_sources(documents: DataFrame, target: MixTarget = MixTarget(), tokens: C
     return Mixture(
         exponent,
         sources.select("origin.source", "tokens", "weight", "quota"),
-        drawn.select("document", "weight", "epoch", "progress", "turn"),
+        drawn.select("document", "weight", "epoch", "progress", "turn").orderBy("progress", "turn"),
     )
 
 

@@ -49,6 +49,15 @@ def test_the_first_half_of_the_schedule_is_mixed_like_the_whole(mixture):
     assert shares == pytest.approx(dict(values(mixture.sources, "source", "weight")), abs=0.03)
 
 
+def test_the_documents_come_with_their_sources_interleaved(mixture):
+    scheduled = [row[2] for row in values(mixture.draws, "progress", "turn", "document.doc_id")]
+    mixed, weights = mixture.documents.collect(), dict(values(mixture.sources, "source", "weight"))
+    assert [row.doc_id for row in mixed] == scheduled
+    for quarter in np.array_split([row.source for row in mixed], 4):
+        shares = {source: count / len(quarter) for source, count in Counter(quarter).items()}
+        assert shares == pytest.approx(weights, abs=0.08)
+
+
 def test_draws_depend_on_the_seed_and_not_on_the_plan(documents, mixture, no_broadcast):
     def draws(seed):
         target = MixTarget(entropy=0.9, max_epochs=10, block_tokens=50, seed=seed)
@@ -84,3 +93,5 @@ def test_the_job_draws_as_many_tokens_as_there_are_without_python(spark, sample,
     assert not re.search("Python|Arrow|Pandas|RDD|Cartesian", capsys.readouterr().out)
     sizes = [len(text.split()) for text in values(jobs.read_table(spark, sample, "documents"), "text")]
     assert sum(sizes) - 20 <= draws.agg(F.sum("n_tokens")).first()[0] < sum(sizes) + 20 * max(sizes)
+    texts = values(jobs.read_table(spark, sample, "documents"), "doc_id", "text")
+    assert set(values(draws, "doc_id", "text")) <= set(texts)
