@@ -12,6 +12,9 @@ from itertools import chain, combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.rows import numbered, with_keys, with_total_before, without_keys
+from tallyhouse.sources.scratch import materialize
+
 TURNS = "array<struct<role: string, text: string>>"
 
 
@@ -140,10 +143,21 @@ def gather_turns(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
     A conversation is cut into parts by turn number, so that no task has to hold all of a huge one.
     Rows go by `turn`, then role and text; those without a turn come last, in the null part. Null
     roles and texts are empty, repeated rows all count, and a null `conv_id` is an id like any other.
+    If null or equal turns would overfill a part, that conversation is cut by a running count of its rows.
     """
     part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    numbered = F.struct("turn", _turn(F.col("role"), F.col("text")).alias("said"))
-    return rows.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(numbered))["said"].alias("turns"))
+    said, chat = _turn(F.col("role"), F.col("text")).alias("said"), F.struct("conv_id").alias("chat")
+    placed = rows.select("conv_id", chat, part, "turn", said)
+    sizes = placed.groupBy("chat", "part").count()
+    crowded = materialize(sizes.where(F.col("count") > turns_per_part).select("chat").distinct())
+    if not crowded.isEmpty():
+        marks = {"is_last": F.isnull("turn"), "one": F.lit(1)}
+        apart = numbered(with_keys(placed, crowded, "chat").withColumns(marks))
+        counted = with_total_before(apart, ["chat"], ["is_last", "turn", "said", "serial"], "one", "before")
+        renumbered = counted.withColumn("turn", F.col("before")).withColumn("part", part)
+        placed = without_keys(placed, crowded, "chat").unionByName(renumbered.select(placed.columns))
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "said")))
+    return placed.groupBy("conv_id", "part").agg(in_order["said"].alias("turns"))
 
 
 def _fingerprint(sorted_paths: Column) -> Column:

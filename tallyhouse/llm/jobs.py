@@ -5,8 +5,12 @@ of null, empty and repeated values.
 """
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import groupby
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +24,7 @@ from tallyhouse.llm.neighbours import nearest_neighbours
 from tallyhouse.llm.pieces import PieceCodec, encode_documents
 from tallyhouse.llm.rows import among_ids, with_keys, without_keys
 from tallyhouse.llm.simhash import find_near_copies
+from tallyhouse.llm.tasks import map_batches
 from tallyhouse.llm.token_files import LibraryTokenizer, TokenFiles
 from tallyhouse.llm.toxicity import ToxicityModel
 from tallyhouse.sources.scratch import materialize, new_folder
@@ -76,22 +81,25 @@ def format_chat_files(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def chat_digests(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def chat_digests(records: DataFrame, template: ChatTemplate = ChatTemplate(), row_chars: int = 2**23) -> DataFrame:
     """Write the formatted chats, and digest each conversation's turns and masked text as read back from them.
 
     A digest can't be made in parts, so this check, unlike the formatting, brings the parts of a
-    divided conversation together. All others are digested where they are read.
+    divided conversation together: in one row up to `row_chars`, and beyond that as a stream through
+    one task. All others are digested where they are read.
     """
     written = materialize(formatted_chats(records, template)).withColumn("chat", F.struct("conv_id"))
-    divided = materialize(written.groupBy("chat").count().where("count > 1").select("chat"))
     masked, chars = template.masked_text(F.col("formatted"), "loss_spans"), F.length("formatted").cast("long")
     read = F.struct(F.isnull("part"), "part", template.parse("formatted").alias("turns"), masked.alias("masked"))
-    by_chat = with_keys(written, divided, "chat").groupBy("conv_id")
+    sizes = written.groupBy("chat").agg(F.count("*").alias("count"), F.sum(chars).alias("chars"))
+    sizes, is_huge = materialize(sizes.where("count > 1").fillna(0)), F.col("chars") > row_chars
+    divided, huge = sizes.select("chat"), sizes.where(is_huge).select("chat")
+    by_chat = with_keys(written, sizes.where(~is_huge).select("chat"), "chat").groupBy("conv_id")
     gathered = by_chat.agg(F.sort_array(F.collect_list(read)).alias("parts"), F.sum(chars).alias("formatted_chars"))
     whole = gathered.union(without_keys(written, divided, "chat").select("conv_id", F.array(read), chars))
     turns, learnt = F.flatten("parts.turns"), F.array_join("parts.masked", "")
     lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return whole.select(
+    digests = whole.select(
         "conv_id",
         F.size(turns).cast("long").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
@@ -99,6 +107,36 @@ def chat_digests(records: DataFrame, template: ChatTemplate = ChatTemplate()) ->
         F.sha2(learnt, 256).alias("loss_sha256"),
         "formatted_chars",
     )
+    if huge.isEmpty():
+        return digests
+    parts = with_keys(written, huge, "chat").select("conv_id", "part", read.alias("read"), chars.alias("chars"))
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    return digests.union(map_batches(in_order, _stream_digests, digests.schema.simpleString()))
+
+
+def _stream_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The digests of conversations whose parts come in order. If a part is unreadable, the turns are unknown."""
+    rows = (row for batch in batches for row in batch.to_struct_array())
+    for _, parts in groupby(rows, lambda row: row["conv_id"].as_py()):
+        said, learnt, n_turns, loss_chars, chars, is_whole = sha256(), sha256(), 0, 0, 0, True
+        for part in parts:
+            turns, masked = part["read"]["turns"].as_py(), part["read"]["masked"].as_py()
+            if turns is None:
+                is_whole = False
+                continue
+            said.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in turns).encode())
+            learnt.update(masked.encode())
+            n_turns, loss_chars, chars = n_turns + len(turns), loss_chars + len(masked), chars + part["chars"].as_py()
+        yield pa.record_batch(
+            {
+                "conv_id": pa.repeat(part["conv_id"], 1),
+                "n_turns": pa.array([n_turns if is_whole else None], pa.int64()),
+                "turns_sha256": pa.array([said.hexdigest() if is_whole else None], pa.string()),
+                "loss_chars": [loss_chars],
+                "loss_sha256": [learnt.hexdigest()],
+                "formatted_chars": [chars],
+            }
+        )
 
 
 def quality_likeness(spark: SparkSession, source: str) -> DataFrame:

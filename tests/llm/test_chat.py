@@ -115,6 +115,19 @@ def test_odd_rows_are_read_back_in_order_without_python(spark, capsys, turns_per
     assert not re.search("Python|Arrow|Pandas|RDD", capsys.readouterr().out)
 
 
+def test_null_and_equal_turns_are_divided_and_digested_as_a_stream(spark):
+    # The turns are made up for the test.
+    in_order = [(turn, "assistant", f"{number // 2} é{turn}") for turn in (5, None) for number in range(10)]
+    rows = table(spark, [(None, *row) for row in reversed(in_order)] + [(1, 0, "user", "")], ROWS)
+    parts = gather_turns(rows, 3)
+    assert max(values(parts, "size(turns)")) == 3
+    records = parts.withColumn("record", F.to_variant_object(F.struct("turns")))
+    streamed = values(jobs.chat_digests(records, row_chars=100))
+    said = "".join(f"{role}\n{text}\n" for _, role, text in in_order)
+    assert streamed[0][:3] == (None, 20, sha256(said.encode()).hexdigest())
+    assert streamed == values(jobs.chat_digests(records))
+
+
 def test_no_conversations(spark):
     assert digests(table(spark, [], ROWS), 2).isEmpty()
 
