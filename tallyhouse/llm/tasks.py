@@ -4,11 +4,8 @@ The work is sent as a broadcast, so each Python worker unpickles a model once an
 derives from it for all its tasks.
 """
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,29 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.files import Files
-from tallyhouse.sources.scratch import new_folder
+from tallyhouse.sources.shipping import ship_library
 
 SLICE_BYTES = 2**21
 
-_supplied_applications: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application."""
-    context = spark.sparkContext
-    if context.applicationId in _supplied_applications:
-        return
-    package, archive = Path(__file__).parents[1], io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as content:
-        for module in package.rglob("*.py"):
-            content.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{new_folder(spark, 'library')}.zip"
-    files = Files(spark, path)
-    files.write_bytes(path, archive.getvalue())
-    context.addPyFile(files.absolute(path))
-    _supplied_applications.add(context.applicationId)
-
 
 def whole_text(text: Column | str = "text") -> Column:
     """Text as all operators read it: null is empty, and bytes that are not UTF-8 are U+FFFD."""

@@ -18,7 +18,8 @@ def duckdb_result(sql: str, folder: str) -> pa.Table:
         connection.sql("SET TimeZone = 'UTC'")
         for table in INPUT_TABLES:
             path = f"{folder}/{table}.parquet"
-            connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(table)
+            if os.path.exists(path):
+                connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(table)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tallyhouse.models import charts
 from tallyhouse.models.forecast import store_sales_forecast
 from tallyhouse.models.purchase_amount import MODEL_MARK, purchase_amount_model
 from tallyhouse.models.recommendations import product_recommendations
@@ -17,6 +18,7 @@ from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sql_definitions import sql_beside
 from tests.compare import duckdb_result
+from tests.costs import task_costs
 from tests.rows import deliver, fact, values
 
 
@@ -175,6 +177,27 @@ def test_recommendations_sum_the_votes_of_all_products_before_choosing(spark, se
     assert values(product_recommendations(spark, source, **options)) == expected
 
 
+def test_recommendations_shuffle_few_bytes_for_a_pair_of_products(spark, sell):
+    owns = np.random.default_rng(0).random((12, 2000)) < 0.2
+    source = sell([fact(0, "1", f"P{product}", customer_id=int(key)) for key, product in np.argwhere(owns)])
+    with task_costs(spark) as costs:
+        assert product_recommendations(spark, source).count() == 60
+    assert costs.shuffled_bytes < 4 * (owns.sum(1) ** 2).sum()
+
+
+def test_passing_over_shelves_keeps_the_highest_affinities_and_their_ties(spark, monkeypatch):
+    monkeypatch.setattr(charts, "SHELF_VOTES", 500)
+    monkeypatch.setattr(charts, "BAR_PLACES", (8, 40))
+    owns = np.random.default_rng(1).random((200, 300)) < 0.7 / np.arange(1, 301) ** 0.9
+    buyers = owns.sum(0).tolist()
+    rows = [(key, at + 1, 1.0, charts.VOTE_UNITS, buyers[at]) for key, at in np.argwhere(owns).tolist()]
+    readings = spark.createDataFrame(rows, "customer_id long, chart long, weight double, vote long, buyers long")
+    affinity = np.where(owns, 0, owns @ (owns.T.astype(int) @ owns))
+    best = np.argsort(-affinity, kind="stable")[:, :5]
+    expected = [(key, at + 1, affinity[key, at]) for (key, _), at in np.ndenumerate(best) if affinity[key, at]]
+    assert values(charts.highest_affinities(readings, 5)) == sorted(expected)
+
+
 def test_recommendations_beat_the_best_sellers(spark, data_dir, target):
     folder = f"{data_dir}/sf0.1"
     recommended, bought = recommend(spark, folder, target)
