@@ -11,6 +11,8 @@ SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 SPLIT_BYTES = 128 * 2**20
 MIN_SPLIT_BYTES = 4 * 2**20
 MIN_TASK_BYTES = 2**19
+# Narrow rows take tens of times their compressed size once they are hashed and sorted.
+SMALL_TASK_BYTES = 8 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -20,9 +22,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp])?b?", setting.strip().lower()).groups("b")
-    return estimated_bytes(table) <= int(number) * 1024 ** "bkmgtp".index(unit)
+    return estimated_bytes(table) <= _bytes_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -41,6 +41,13 @@ def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
         spark.conf.set(SHUFFLE_SETTING, before)
 
 
+def keep_tasks_small(spark: SparkSession, stored_bytes: int, least_partitions: int) -> None:
+    """Set a session up so that more data makes more tasks, not larger ones. Rows about double in a shuffle."""
+    spark.conf.set(SHUFFLE_SETTING, max(least_partitions, 2 * stored_bytes // SMALL_TASK_BYTES))
+    for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+        spark.conf.set(setting, min(_bytes_setting(spark, setting), SMALL_TASK_BYTES))
+
+
 def batch_bytes(spark: SparkSession) -> int:
     """The most input that a micro-batch takes: the setting, or else one file split per task."""
     return int(spark.conf.get(BATCH_BYTES_SETTING, None) or SPLIT_BYTES * parallelism(spark))
@@ -51,3 +58,8 @@ def spread(rows: DataFrame) -> DataFrame:
     size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
     return rows.repartition(tasks, *rows.columns) if tasks > 1 + size // MIN_SPLIT_BYTES else rows
+
+
+def _bytes_setting(spark: SparkSession, name: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp])?b?", spark.conf.get(name).strip().lower()).groups("b")
+    return int(number) * 1024 ** "bkmgtp".index(unit)

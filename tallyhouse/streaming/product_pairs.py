@@ -14,7 +14,7 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.fact_stream import FEED
-from tallyhouse.streaming.runner import run_stream
+from tallyhouse.streaming.runner import in_small_tasks, run_stream
 
 # Ranges of order ids take turns in this many partitions of the history.
 ORDER_RANGE_BITS = 20
@@ -36,12 +36,15 @@ def stream_product_pairs(
     """
     warehouse = Warehouse(spark, target)
     lines = TableFolder(spark, source).stream(FEED)
-    run_stream(lines, warehouse, "product_pairs", partial(_count_pairs, min_orders), every=every)
+    count = in_small_tasks(partial(_count_pairs, min_orders), "pair_tallies", "bulk_order_products")
+    run_stream(lines, warehouse, "product_pairs", count, every=every)
     return current_rows(warehouse["product_pair_changes"])
 
 
 def _count_pairs(min_orders: int, tx: Transaction, lines: DataFrame) -> None:
-    items = materialize(LINES.well_formed(lines).where(F.col("product_id") != "").select(*ITEM).distinct())
+    arrived = LINES.well_formed(lines).where(F.col("product_id") != "").select(*ITEM)
+    # The stream's splits may be large, so their rows are shuffled before any task gathers them.
+    items = materialize(arrived.repartition(*ITEM).distinct())
     before = tx["order_products"]
     if tx.folders("order_products"):
         before = materialize(_earlier_items(tx, items))

@@ -7,7 +7,7 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.sizes import shuffle_partitions, spread
+from tallyhouse.sources.sizes import estimated_bytes, keep_tasks_small, parallelism, shuffle_partitions, spread
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 
 BatchStep = Callable[[Transaction, DataFrame], object]
@@ -85,3 +85,18 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def in_small_tasks(apply: BatchStep, *history: str) -> BatchStep:
+    """The same step, with as many tasks as the batch and the `history` tables that it reads call for.
+
+    It runs in the stream's own copy of the session, so other jobs keep their settings.
+    """
+
+    def step(tx: Transaction, batch: DataFrame) -> object:
+        tx.spark = batch.sparkSession
+        stored = sum(estimated_bytes(tx[table]) for table in history if tx.folders(table))
+        keep_tasks_small(tx.spark, estimated_bytes(batch) + stored, parallelism(tx.warehouse.spark))
+        return apply(tx, batch)
+
+    return step

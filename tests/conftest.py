@@ -81,3 +81,10 @@ def no_broadcast(configure):
 def small_batches(configure):
     """Batches of about one file of the odd tables, so that their streams take several."""
     configure({BATCH_BYTES_SETTING: "10000"})
+
+
+@pytest.fixture
+def small_tasks(configure, monkeypatch):
+    """Let a few thousand rows fill a task of the streams that size their tasks by the data."""
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    monkeypatch.setattr("tallyhouse.sources.sizes.SMALL_TASK_BYTES", 2**14, raising=False)

@@ -136,3 +136,13 @@ def test_a_one_line_batch_writes_only_the_pair_that_it_changes(spark, source, ta
     assert len(written_after((9, "A"), *((order, product) for order in range(3) for product in "ABCDE"))) == 10
     assert written_after((2**40, "A")) == []
     assert written_after((9, "B")) == [("A", "B", 3, -1), ("A", "B", 4, 1)]
+
+
+def test_a_large_batch_of_orders_is_paired_in_more_tasks_than_the_session_has(spark, source, target, small_tasks):
+    items = [(order, f"{order // 3}/{place}") for order in range(6000) for place in range(3)]
+    deliver(source, transaction_feed=[line(0, "1", product, order_id=str(order)) for order, product in items])
+    settings = spark.conf.getAll
+    assert product_pairs.stream_product_pairs(spark, source, target).where("pair_orders = 3").count() == 6000
+    tallies = warehouse.Warehouse(spark, target)["pair_tallies"].select(F.input_file_name().alias("task"))
+    assert max(values(tallies.groupBy("task").count(), "count")) < 6000 / 6
+    assert spark.conf.getAll == settings
