@@ -33,7 +33,7 @@ from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.deliveries import follow_masters
 from tallyhouse.streaming.fact_stream import FEED, load_feed
-from tallyhouse.streaming.runner import run_stream
+from tallyhouse.streaming.runner import in_small_tasks, run_stream
 
 # The state is one row per hour, and every task sums its own lines before it is reached.
 HOURLY_STATE_PARTITIONS = 8
@@ -99,9 +99,10 @@ def stream_spike_alerts(
     tables, warehouse = TableFolder(spark, source), Warehouse(spark, target)
 
     def alert(tx: Transaction, facts: DataFrame) -> None:
-        update_alerts(tx, facts, tables["product_dim"], factor)
+        # The stream's splits may be large, so their rows are shuffled before any task sums them.
+        update_alerts(tx, facts.hint("rebalance", "product_id", "date_id"), tables["product_dim"], factor)
 
-    run_stream(_product_sales(tables), warehouse, "spike_alerts", alert, every=every)
+    run_stream(_product_sales(tables), warehouse, "spike_alerts", in_small_tasks(alert, "product_day_totals"), every)
     return current_rows(warehouse["spike_alert_changes"])
 
 

@@ -22,6 +22,7 @@ from tallyhouse.streaming.bounded_wait import BoundedWait
 from tallyhouse.streaming.deliveries import follow_masters
 from tallyhouse.streaming.runner import run_stream
 from tests.compare import assert_same_rows, duckdb_result
+from tests.costs import task_costs
 from tests.rows import at, customer, deliver, fact, line, product, values
 
 
@@ -348,3 +349,13 @@ def test_a_later_insert_takes_only_the_new_files(spark, source, target):
     deliver(source, customer_arrivals=[customer(4, "7"), customer(3, "8"), customer(2, "x")])
     assert inserted() == [(7, 1), (8, 3)]
     assert values(Warehouse(spark, target)["rejected_customers"], "line_no") == [2]
+
+
+def test_a_large_batch_of_facts_is_checked_for_spikes_in_small_tasks(spark, source, small_tasks):
+    products = [f"P{number}" for number in range(2000)]
+    deliver(source, product_dim=[{"product_id": key} for key in products])
+    for day in range(1, 25):
+        deliver(source, sales_fact=[fact(0, "3" if day == 24 else "1", key, 20200100 + day) for key in products])
+    with task_costs(spark) as costs:
+        assert live_marts.stream_spike_alerts(spark, source).count() == 2000
+    assert costs.most_rows < 24 * 2000 / 4
