@@ -12,7 +12,8 @@ The counts grow with the corpus and are never in one place. Texts are turned int
 words. A block sends each of its distinct n-grams once, with its count, to the shard that owns it, so
 a hot n-gram costs one entry per block. A shard streams over what it gets twice, to add it up and
 to answer with the totals, and holds nothing but the totals of its own n-grams. A target text that
-is also a document is sent only as that, with counts for both models.
+is also a document is sent only as that, with counts for both models. The answers come to the bucket
+in which a block is stored, so the blocks themselves are never shuffled.
 """
 
 from collections.abc import Iterable, Iterator
@@ -33,7 +34,7 @@ from tallyhouse.llm.rows import row_key, with_keys
 from tallyhouse.llm.tasks import map_batches, offsets_of, sums_between, text_slices, whole_text
 from tallyhouse.llm.words import split_words
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_by
 from tallyhouse.sources.sizes import parallelism
 
 # The boundary precedes and ends every text. It is the empty word, which no text holds.
@@ -87,7 +88,8 @@ def cross_entropy_difference(
     models = _Models(settings, max(ceil(most_grams / settings.shard_grams), 1), texts, tokens)
 
     tasks, tally = parallelism(documents.sparkSession), "shard long, block long, keys binary, counts binary"
-    marked = corpus_blocks.repartition(tasks, "block").join(listed.select("block", "members"), "block", "left")
+    members = listed.select("block", "members").repartition(tasks, "block")
+    marked = corpus_blocks.join(members.hint("shuffle_hash"), "block", "left")
     told = map_batches(target_blocks.withColumn("block", F.lit(None).cast("long")).drop("rows"), models.tally, tally)
     asked = map_batches(marked, models.tally, tally)
     twice = told.union(asked).repartition(tasks, "shard").withColumn("is_question", F.explode(F.lit([False, True])))
@@ -127,7 +129,8 @@ def _blocks(texts: DataFrame, settings: NgramSettings) -> DataFrame:
     """Blocks are written down, so that their numbers and contents stay the same when a task is run again."""
     encode, rows = partial(_encode_blocks, settings.block_bytes), "array<struct<doc_id: long, text_hash: long>>"
     schema = f"rows {rows}, tokens long, lengths array<long>, words array<long>, ids binary"
-    return materialize(map_batches(texts, encode, schema).withColumn("block", F.monotonically_increasing_id()))
+    blocks = map_batches(texts, encode, schema).withColumn("block", F.monotonically_increasing_id())
+    return materialize_by(blocks, "block", parallelism(texts.sparkSession))
 
 
 def _encode_blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,6 +42,21 @@ def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(schema or rows.schema).parquet(folder)
 
 
+def materialize_by(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """An intermediate result in buckets, which are joined and grouped by `key` without a shuffle.
+
+    Each task writes a file for each bucket that it has rows for, so this suits few and large rows.
+    The catalog lists the table only until it is opened. It is external, so its files stay.
+    """
+    spark, name = rows.sparkSession, f"tallyhouse_step_{uuid.uuid4().hex}"
+    folder = new_folder(spark, "step")
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=Files(spark, folder).absolute(folder))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for all the actions in a block. What a lost executor held is computed again."""

@@ -9,6 +9,8 @@ import pytest
 
 from tallyhouse.llm import jobs
 from tallyhouse.llm.cross_entropy import NgramSettings, cross_entropy_difference
+from tallyhouse.sources.scratch import materialize
+from tests.costs import task_costs
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, prose, table
 from tests.rows import values
 
@@ -76,6 +78,17 @@ def test_words_outside_the_target_are_told_apart(spark):
     assert common[1] > scarce[1] + 1
 
 
+def test_counts_are_shuffled_but_texts_are_not(spark):
+    dice, tables = np.random.default_rng(0), spark.catalog.listTables()
+    documents = table(spark, [(key, " ".join(dice.choice(list("abcdefghijklmnop"), 100_000))) for key in range(8)])
+    documents, target = materialize(documents), materialize(table(spark, TARGET))
+    with task_costs(spark) as costs:
+        assert values(cross_entropy_difference(documents, target), "n_tokens") == [100_001] * 8
+    # However they are packed, these words take 400,000 bytes.
+    assert costs.shuffled_bytes < 100_000
+    assert spark.catalog.listTables() == tables
+
+
 def test_odd_rows(odd_documents):
     found = values(cross_entropy_difference(odd_documents, odd_documents.where("lang = 'en'")))
     assert len(found) == len(ODD_ROWS) and all(math.isfinite(row[-1]) for row in found)
